@@ -23,3 +23,8 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def slot_number(time: Column | str, seconds: int) -> Column:
     """Which of the back-to-back periods of this length, counted from the epoch, holds `time`."""
     return F.floor(F.unix_seconds(time) / seconds)
+
+
+def arrived_within(time: str, seconds: int) -> Column:
+    """Whether a row is dated, and at most that long before or after its `received_at`. Never null."""
+    return F.coalesce(F.abs(F.unix_micros("received_at") - F.unix_micros(time)) <= seconds * 1_000_000, F.lit(False))

@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Join facts to a much smaller table that has one row per key. `how` is left, inner or left_semi.
 
@@ -26,7 +26,7 @@ def lookup(
 
 
 def with_machine(
-    facts: DataFrame, machines: DataFrame, columns: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame, machines: DataFrame, columns: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Add register columns to facts. With `how="inner"`, facts of unregistered machines are left out."""
     return lookup(facts, machines.select("machine_id", *columns), ["machine_id"], spread_by, how)

@@ -56,7 +56,7 @@ def moments_of(value: Column) -> Total:
     def running(part: Column, window: WindowSpec) -> Column:
         # Measuring from the run's first value keeps the squares small however large the values are.
         origin = F.first(part["mean"], ignorenulls=True).over(window)
-        shift = part["mean"] - origin
+        shift = F.coalesce(part["mean"] - origin, F.lit(0.0))
         count = F.sum(part["count"]).over(window)
         shifts = F.sum(part["count"] * shift).over(window)
         squares = F.sum(part["squares"] + part["count"] * shift * shift).over(window)

@@ -39,15 +39,16 @@ def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: Ba
         _rewrite(table, set(partitions), rows, keys, batch)
 
 
-def append_new(table: Table, rows: DataFrame) -> None:
-    """Append the distinct rows that the table does not hold yet; null equals null."""
+def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
+    """Append the distinct rows whose `identity`, by default all columns, the table does not hold yet."""
+    identity = identity or rows.columns
     rows = rows.distinct()
     if table.exists():
         rows, partitions = stage_and_measure(rows, F.collect_set(table.partitioning.value()))
         if not partitions:
             return
-        known = _having_keys(table.read(partitions=set(partitions)), rows, rows.columns, "left_semi")
-        rows = _having_keys(rows, known, rows.columns, "left_anti")
+        known = _having_keys(table.read(partitions=set(partitions)), rows, identity, "left_semi")
+        rows = _having_keys(rows, known, identity, "left_anti")
     table.append(rows)
 
 

@@ -1,0 +1,4 @@
+SELECT 'machines' AS table_name, 'machines.csv' AS source_file, count(*) AS row_count, 7 AS column_count FROM machines
+UNION ALL SELECT 'sensor', 'sensor_readings.csv', count(*), 10 FROM sensor_readings
+UNION ALL SELECT 'maintenance', 'maintenance_logs.csv', count(*), 9 FROM maintenance_logs
+UNION ALL SELECT 'production', 'production_output.csv', count(*), 8 FROM production_output

@@ -1,0 +1,2 @@
+SELECT machine_id, nullif(COLUMNS(* EXCLUDE machine_id), ''), 'machines.csv' AS source_file
+FROM machines

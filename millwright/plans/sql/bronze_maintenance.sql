@@ -1,0 +1,3 @@
+SELECT log_id, machine_id, nullif(COLUMNS(* EXCLUDE (log_id, machine_id, received_at)), ''), received_at,
+       'maintenance_logs.csv' AS source_file
+FROM maintenance_logs

@@ -1,0 +1,3 @@
+SELECT record_id, machine_id, nullif(COLUMNS(* EXCLUDE (record_id, machine_id, received_at)), ''), received_at,
+       'production_output.csv' AS source_file
+FROM production_output

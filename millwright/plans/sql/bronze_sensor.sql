@@ -1,0 +1,3 @@
+SELECT reading_id, machine_id, nullif(COLUMNS(* EXCLUDE (reading_id, machine_id, received_at)), ''), received_at,
+       'sensor_readings.csv' AS source_file
+FROM sensor_readings

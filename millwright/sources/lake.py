@@ -44,12 +44,16 @@ class Partitioning:
 
     @classmethod
     def by_day(cls, time: str) -> "Partitioning":
-        return cls(f"by_{time}", f"CAST(`{time}` AS DATE)")
+        return cls(f"day_of_{time}", f"CAST(`{time}` AS DATE)")
+
+    @classmethod
+    def by_week(cls, time: str) -> "Partitioning":
+        return cls(f"week_of_{time}", f"trunc(`{time}`, 'week')")
 
     @classmethod
     def by_id_range(cls, key: str, ids_per_range: int = 2**20, partitions: int = 1024) -> "Partitioning":
         """Ids issued in sequence share a partition; the ranges wrap around so that any ids fit."""
-        return cls(f"by_{key}_{ids_per_range}x{partitions}", f"pmod(`{key}` DIV {ids_per_range}, {partitions})")
+        return cls(f"range_of_{key}_{ids_per_range}x{partitions}", f"pmod(`{key}` DIV {ids_per_range}, {partitions})")
 
     def value(self) -> Column:
         return F.expr(f"coalesce(CAST({self.rule} AS STRING), 'none')")
@@ -99,6 +103,9 @@ class Table:
     def exists(self) -> bool:
         return self._files.exists(_version_file(1))
 
+    def partitions(self) -> set[str]:
+        return {folder.rpartition("=")[2] for folder in self.version().folders}
+
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().batches.get(batch.writer, -1) >= batch.number
 
