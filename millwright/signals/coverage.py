@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_readings
@@ -13,28 +13,35 @@ from millwright.settings import HOUR, LIMITED_CHANNELS, REPORTING_DAY
 def sensor_hourly_grid(spark: SparkSession, folder: str, carry_hours: int = 6) -> DataFrame:
     """Each machine's last known values at every full hour, carried forward for less than `carry_hours`.
 
-    Readings are reduced to the newest values before each full hour, and only those are offered to
-    the hours that follow, so a machine that reports every second costs no more than an hourly one.
+    Readings are first reduced to the newest values up to each full hour, so the calendar bounds
+    each machine's window. Every such hour then fills the grid up to the next one.
     """
-    dated_values = [
-        F.max(F.when(F.isnotnull(channel), F.struct("timestamp", "reading_id", channel))).alias(channel)
-        for channel in LIMITED_CHANNELS
-    ]
+
+    def newest(channel: str) -> Column:
+        return F.max_by(channel, F.when(F.isnotnull(channel), F.struct("timestamp", "reading_id"))).alias(channel)
+
     hours = (
         dated_readings(Fleet(spark, folder).readings)
         .groupBy("machine_id", F.ceil(F.unix_seconds("timestamp") / HOUR).alias("hour"))
-        .agg(F.max("timestamp").alias("newest"), *dated_values)
+        .agg(F.max("timestamp").alias("newest"), *map(newest, LIMITED_CHANNELS))
     )
-    grid = (
-        hours.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + (carry_hours - 1))))
-        .groupBy("machine_id", F.timestamp_seconds(F.col("hour") * HOUR).alias("grid_time"))
-        .agg(*[F.max(name).alias(name) for name in ("newest", *LIMITED_CHANNELS)])
-    )
-    return grid.select(
-        "machine_id",
-        "grid_time",
-        *[f"{channel}.{channel}" for channel in LIMITED_CHANNELS],
-        seconds_between("newest", "grid_time").alias("age_seconds"),
+    in_order = Window.partitionBy("machine_id").orderBy("hour")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    expiry = F.col("hour") + carry_hours
+    carried = {"until": F.least(F.lead("hour").over(in_order), expiry)}
+    for channel in LIMITED_CHANNELS:
+        carried[f"last_{channel}"] = F.last(channel, ignorenulls=True).over(so_far)
+        carried[f"{channel}_expiry"] = F.max(F.when(F.isnotnull(channel), expiry)).over(so_far)
+    grid_time = F.timestamp_seconds(F.col("grid_hour") * HOUR)
+    return (
+        hours.withColumns(carried)
+        .withColumn("grid_hour", F.expr("explode(sequence(hour, until - 1))"))
+        .select(
+            "machine_id",
+            grid_time.alias("grid_time"),
+            *[F.expr(f"IF(grid_hour < {name}_expiry, last_{name}, NULL) AS {name}") for name in LIMITED_CHANNELS],
+            seconds_between("newest", grid_time).alias("age_seconds"),
+        )
     )
 
 

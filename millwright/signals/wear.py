@@ -18,14 +18,21 @@ MIN_NOISE = 0.005
 
 
 def day_aggregates() -> list[Column]:
-    """What `with_wear` needs to know about one machine-day of readings."""
-    parts = {
-        "level": "coalesce(regr_avgy({0}, rpm), avg({0}))",
-        "load": "regr_avgx({0}, rpm)",
-        "load_squares": "regr_sxx({0}, rpm)",
-        "load_products": "regr_sxy({0}, rpm)",
-    }
-    return [F.expr(sql.format(name)).alias(f"{name}_{part}") for name in LIMITED_CHANNELS for part, sql in parts.items()]
+    """What `with_wear` needs to know about one machine-day: each channel's mean level and load, and their co-moments.
+
+    They are spelled as plain sums because a dozen `regr_*` buffers are too wide for generated code.
+    """
+    aggregates = []
+    for name in LIMITED_CHANNELS:
+        level, load = f"IF(rpm IS NULL, NULL, {name})", f"IF({name} IS NULL, NULL, rpm)"
+        pairs = f"nullif(count({load}), 0)"
+        aggregates += [
+            f"coalesce(sum({level}) / {pairs}, avg({name})) AS {name}_level",
+            f"sum({load}) / {pairs} AS {name}_load",
+            f"sum({load} * rpm) - pow(sum({load}), 2) / {pairs} AS {name}_load_squares",
+            f"sum({name} * rpm) - sum({level}) * sum({load}) / {pairs} AS {name}_load_products",
+        ]
+    return [F.expr(aggregate) for aggregate in aggregates]
 
 
 def sensor_days(readings: DataFrame) -> DataFrame:
@@ -47,7 +54,8 @@ def with_wear(days: DataFrame, history: WindowSpec) -> DataFrame:
     excess, wear = {}, {}
     for name in LIMITED_CHANNELS:
         level, load = F.col(f"{name}_level"), F.col(f"{name}_load")
-        slope = F.try_divide(F.sum(f"{name}_load_products").over(history), F.sum(f"{name}_load_squares").over(history))
+        # The added 1 gives a machine whose rpm never varies a slope of 0.
+        slope = F.try_divide(F.sum(f"{name}_load_products").over(history), F.sum(f"{name}_load_squares").over(history) + 1)
         usual = F.avg(level).over(history) + F.coalesce(slope * (load - F.avg(load).over(history)), F.lit(0.0))
         excess[f"{name}_excess"] = F.nanvl(F.try_divide(level - usual, F.abs(usual)), F.lit(None))
         # Weighting by depth, not cutting at 0, keeps a day at the usual level from tipping either way.

@@ -1,4 +1,4 @@
-"""CSV feeds: `<source>/<feed>.csv` is one file with a header, or a folder of such files."""
+"""CSV input: whole feeds for a full load, and the small files that arrive in between."""
 
 from dataclasses import dataclass
 
@@ -21,7 +21,7 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A folder with the four CSV feeds.
+    """A folder with the four feeds, where `<feed>.csv` is a file with a header or a folder of such files.
 
     `multi_line` lets quoted cells hold line breaks, at the price of one task per file. Turn it
     off for feeds that come as a few huge files without such cells, and Spark splits the files.
@@ -34,7 +34,7 @@ class CsvSource:
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The feed under its declared schema. A wrong header or a malformed row fails the read."""
-        if self.stamped:
+        if self.stamped or "received_at" not in feed.raw.names:
             return self._read(spark, feed, schema=feed.raw)
         unstamped = StructType([feed.raw[name] for name in feed.source_columns])
         return self._read(spark, feed, schema=unstamped).withColumn("received_at", F.current_timestamp())
@@ -54,3 +54,16 @@ class CsvSource:
 
     def _path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.file_name}"
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `<folder>/<feed>/*.csv` as landing rows. A file that is sent again later gets a new id."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = F.split("path", "/")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.element_at(path, -2).alias("feed"),
+        F.element_at(path, -1).alias("file_name"),
+        F.col("content").cast("string").alias("csv_text"),
+        F.col("modificationTime").alias("received_at"),
+    )

@@ -28,14 +28,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; an existing one is never replaced."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.uri}/{new_name}")
 
     def create_temporary_folder(self, prefix: str) -> str:
         """Create a subfolder with a new random name, removed again when this application ends."""

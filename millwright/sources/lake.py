@@ -51,7 +51,7 @@ class Partitioning:
         return cls(f"week_of_{time}", f"trunc(`{time}`, 'week')")
 
     @classmethod
-    def by_id_range(cls, key: str, ids_per_range: int = 2**20, partitions: int = 1024) -> "Partitioning":
+    def by_id_range(cls, key: str, ids_per_range: int = 2**17, partitions: int = 1024) -> "Partitioning":
         """Ids issued in sequence share a partition; the ranges wrap around so that any ids fit."""
         return cls(f"range_of_{key}_{ids_per_range}x{partitions}", f"pmod(`{key}` DIV {ids_per_range}, {partitions})")
 

@@ -1,7 +1,9 @@
 """What the streaming jobs share: reading an inbox, writing through lake tables, and replaying history."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millwright.schemas import Feed
+from millwright.session import run_concurrently
+from millwright.sources.files import Folder
 from millwright.sources.lake import Batch, Lake
 from millwright.sources.replay import split_evenly
 from millwright.sources.scratch import scratch_folder
 
+ROWS_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -32,7 +38,7 @@ class Streams:
         return cls(lake or Lake.temporary(spark), scratch_folder(spark, "inbox"))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.lake.spark.readStream.schema(schema).parquet(f"{self.inbox}/{name}")
+        return self.lake.spark.readStream.schema(schema).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
 
     def read_feed(self, feed: Feed) -> DataFrame:
         """A feed's raw rows as they arrive, each with its `source_file`."""
@@ -52,7 +58,8 @@ class Streams:
         )
 
     def deliver(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.inbox}/{name}")
+        """Put rows into the inbox as one delivery, which streams see whole or not at all."""
+        self._reveal(name, self._prepare(name, rows))
 
     def replay(
         self,
@@ -61,11 +68,25 @@ class Streams:
         deliveries: int = 3,
     ) -> None:
         """Deliver past feeds in order of arrival, restarting `job` from its checkpoint for each delivery."""
-        for parts in zip(*[split_evenly(rows, deliveries) for rows in history.values()]):
-            for name, rows in zip(history, parts):
-                self.deliver(name, rows)
+
+        def prepare_all(name: str) -> list[str]:
+            return run_concurrently(spark, partial(self._prepare, name), split_evenly(history[name], deliveries))
+
+        spark = self.lake.spark
+        for prepared in zip(*run_concurrently(spark, prepare_all, history)):
+            for name, delivery in zip(history, prepared):
+                self._reveal(name, delivery)
             wait_for(job(self))
 
+    def _prepare(self, name: str, rows: DataFrame) -> str:
+        """Write a delivery under a name that starts with an underscore, which Spark does not list."""
+        delivery = uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.inbox}/{name}/_{delivery}")
+        return delivery
+
+    def _reveal(self, name: str, delivery: str) -> None:
+        Folder(self.lake.spark, f"{self.inbox}/{name}").rename(f"_{delivery}", delivery)
+
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
