@@ -17,11 +17,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         package = importlib.import_module(f"millwright.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name)).values()
-            queries |= {member.__name__: member for member in members if _is_query(member)}
+            queries |= {member.__name__: member for member in members if _is_query(member, found.name)}
     return queries
 
 
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+def _is_query(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
         return False
     return list(inspect.signature(member).parameters)[:2] in (["spark", "folder"], ["spark", "archive"])

@@ -9,9 +9,11 @@ from millwright.functions.measures import all_present
 from millwright.operators.cleaning import clean
 from millwright.operators.series import Series
 from millwright.schemas import FEEDS, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed
+from millwright.settings import CHANNELS
 from millwright.sources.archive import read_feed
 from millwright.sources.files import Folder
 from millwright.sources.lake import Lake
+from millwright.sources.scratch import stage
 
 
 class Fleet:
@@ -37,6 +39,16 @@ class Fleet:
             return self._lake.table("silver", feed.table).read().select(feed.clean.names)
         return clean(self.raw(feed), feed)
 
+    def rescannable(self, rows: DataFrame) -> DataFrame:
+        """A selection from a clean table that is cheap to read repeatedly: an archive's is cleaned only once."""
+        return rows if self._lake else stage(rows)
+
+    def series(self, *channels: str, complete: bool = False) -> Series:
+        """Each machine's dated readings in order of time, then id; if `complete`, only those with all `channels`."""
+        needed = all_present("machine_id", "timestamp", *(channels if complete else ()))
+        rows = self.readings.where(needed).select("reading_id", "machine_id", "timestamp", *channels)
+        return Series.of(self.rescannable(rows), "machine_id", ["timestamp", "reading_id"])
+
     def stages(self) -> Iterator[tuple[str, Feed, DataFrame]]:
         """Every feed before and after cleaning, labelled 'raw' and 'silver'."""
         for feed in FEEDS:
@@ -60,6 +72,12 @@ class Fleet:
         return self.clean(PRODUCTION)
 
 
+def complete_readings(fleet: Fleet) -> DataFrame:
+    """The readings that have a machine and all four channels, ready for several passes."""
+    complete = fleet.readings.where(all_present("machine_id", *CHANNELS))
+    return fleet.rescannable(complete.select("reading_id", "machine_id", *CHANNELS))
+
+
 def dated_readings(readings: DataFrame) -> DataFrame:
     """The readings that can be placed in a machine's history."""
     return readings.where(all_present("machine_id", "timestamp"))
@@ -68,9 +86,3 @@ def dated_readings(readings: DataFrame) -> DataFrame:
 def dated_logs(logs: DataFrame) -> DataFrame:
     """The maintenance logs that can be placed in a machine's history."""
     return logs.where(all_present("machine_id", "maintenance_date"))
-
-
-def machine_series(readings: DataFrame, *channels: str) -> Series:
-    """Each machine's dated readings in order of time, then id, with the given channels."""
-    rows = dated_readings(readings).select("reading_id", "machine_id", "timestamp", *channels)
-    return Series.of(rows, "machine_id", ["timestamp", "reading_id"])

@@ -30,8 +30,9 @@ def empty_to_null(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(r"^ *+[-+.0-9eE]++ *+\z") & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(r"^ *+[-+.0-9eE]++ *+\z"), text).try_cast("double")
+    # Zero times infinity is NaN. Unlike a condition on the value, this form parses the text only once.
+    return F.nanvl(value + 0 * value, F.lit(None))
 
 
 def parse_count(text: Column) -> Column:

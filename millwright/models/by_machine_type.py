@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet, dated_readings
+from millwright.fleet import Fleet, complete_readings, dated_readings
 from millwright.functions.measures import all_present
 from millwright.operators.joins import lookup, with_machine
 from millwright.operators.moments import factorise, is_invertible, least_squares, with_squared_distance
 from millwright.reports.production import plausible_days
 from millwright.settings import CHANNELS, LIMITED_CHANNELS
-from millwright.sources.scratch import rescannable, stage
+from millwright.sources.scratch import stage
 
 # The 99.9th percentile of chi-squared with four degrees of freedom.
 OUTLIER_SCORE = 18.47
@@ -23,10 +23,9 @@ def multivariate_anomaly_scores(spark: SparkSession, folder: str, outlier_score:
     It is high for unusual combinations, such as heat at low rpm, that no single limit catches.
     """
     fleet = Fleet(spark, folder)
-    complete = rescannable(fleet.readings.where(all_present(*CHANNELS)).select("reading_id", "machine_id", *CHANNELS))
     # As a struct, the null type joins like any other.
     machines = fleet.machines.withColumn("kind", F.struct("machine_type"))
-    readings = with_machine(complete, machines, ["kind"], "reading_id", "inner")
+    readings = with_machine(complete_readings(fleet), machines, ["kind"], "reading_id", "inner")
     usable = (F.col("row_count") >= MIN_READINGS_PER_TYPE) & is_invertible(len(CHANNELS))
     shapes = stage(factorise(readings, "kind", CHANNELS)).where(usable)
     return with_squared_distance(lookup(readings, shapes, ["kind"], "reading_id"), CHANNELS, "score").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.fleet import Fleet, dated_logs
 from millwright.functions.calendar import midnight
 from millwright.models.classifier import Classifier
-from millwright.models.features import FAILURE_WEAR, wear_features
+from millwright.models.features import FAILURE_WEAR, feature_columns, wear_features
 from millwright.models.registry import model_table, publish_predictions
 from millwright.settings import HOLDOUT_START
 from millwright.signals.wear import past_days, sensor_days, with_wear
@@ -38,8 +38,8 @@ def logs_with_symptoms(readings: DataFrame, logs: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(F.date_add("day", 1), "valid_until")))
     )
     repairs = dated_logs(logs).withColumn("day", F.to_date("maintenance_date"))
-    return repairs.join(symptoms, ["machine_id", "day"], "left").selectExpr(
-        "log_id", "machine_id", "issue_type", "maintenance_date", *[f"{sql} AS {name}" for name, sql in FEATURES.items()]
+    return repairs.join(symptoms, ["machine_id", "day"], "left").select(
+        "log_id", "machine_id", "issue_type", "maintenance_date", *feature_columns(FEATURES)
     )
 
 
@@ -58,8 +58,9 @@ def issue_type_model(
         model = Classifier.fit(repairs.where(in_training), list(FEATURES), "issue_type", issues)
         diagnosis = model.store(model_table(lake, ISSUE_MODEL)).most_likely()
 
-    held_out = repairs.where(~in_training).select("log_id", "machine_id", "issue_type", diagnosis.alias("predicted_issue"))
-    return publish_predictions(lake, ISSUE_MODEL, held_out, _quality)
+    held_out = repairs.where(~in_training)
+    predictions = held_out.select("log_id", "machine_id", "issue_type", diagnosis.alias("predicted_issue"))
+    return publish_predictions(lake, ISSUE_MODEL, predictions, _quality)
 
 
 def _quality(predictions: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the maintenance models know about a machine on a day. No feature looks past that day."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.measures import all_present
@@ -18,6 +20,10 @@ def wear_features(column: str, channel: str) -> dict[str, str]:
     return {f"{column}_progress": _clipped(progress, -0.3, 1.5), f"{column}_onset": _clipped(progress, 0.1, 0.4)}
 
 
+def feature_columns(features: Mapping[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in features.items()]
+
+
 def _clipped(value: str, low: float, high: float) -> str:
     return f"least(greatest({value}, {low}D), {high}D)"
 
@@ -80,5 +86,5 @@ def machine_days(readings: DataFrame, logs: DataFrame, production: DataFrame) ->
         .withColumns(signals)
         .withColumn("days_to_repair", F.datediff(F.min(repair_day).over(future), "day"))
         .where("readings > 0")
-        .selectExpr("machine_id", "day", "days_to_repair", *SIGNALS, *[f"{sql} AS {name}" for name, sql in FEATURES.items()])
+        .select("machine_id", "day", "days_to_repair", *SIGNALS, *feature_columns(FEATURES))
     )

@@ -69,7 +69,9 @@ def forecast_units(history: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
-def production_forecast(spark: SparkSession, folder: str, first_day: date = LAST_WEEK_START, days: int = 7) -> DataFrame:
+def production_forecast(
+    spark: SparkSession, folder: str, first_day: date = LAST_WEEK_START, days: int = 7
+) -> DataFrame:
     """Each machine's daily output from `first_day` on, forecast from earlier days, beside what it really made."""
     produced = daily_production(Fleet(spark, folder).production).drop("defect_count")
     produced = stage(produced.where(all_present("machine_id", "date") & (F.col("units_produced") > 0)))

@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet
-from millwright.functions.measures import all_present
+from millwright.fleet import Fleet, complete_readings
 from millwright.models.registry import model_table
 from millwright.operators.joins import lookup
 from millwright.settings import CHANNELS
 from millwright.sources.lake import Lake
-from millwright.sources.scratch import rescannable, stage
+from millwright.sources.scratch import stage
 
 MODES_MODEL = "operating_modes"
 
@@ -22,10 +21,8 @@ TOLERANCE = 0.01
 MAX_STEPS = 30
 
 
-def standardised_readings(readings: DataFrame) -> DataFrame:
-    """The complete readings, each channel in deviations from its machine's mean; 0 if the machine's is constant."""
-    complete = readings.where(all_present("machine_id", *CHANNELS)).select("reading_id", "machine_id", *CHANNELS)
-    complete = rescannable(complete)
+def standardised_readings(complete: DataFrame) -> DataFrame:
+    """Each channel of complete readings in deviations from its machine's mean; 0 if the machine's is constant."""
     scales = [
         F.expr(sql)
         for name in CHANNELS
@@ -63,7 +60,7 @@ def fit_centres(points: DataFrame, modes: int) -> np.ndarray:
 
 def operating_modes(spark: SparkSession, folder: str, lake: Lake | None = None, modes: int = 3) -> DataFrame:
     """Each complete reading's operating mode, from 0 for idling up to the heaviest load."""
-    points = stage(standardised_readings(Fleet(spark, folder).readings))
+    points = stage(standardised_readings(complete_readings(Fleet(spark, folder))))
     table = model_table(lake or Lake.temporary(spark), MODES_MODEL)
     fitted = fit_centres(points, modes)
     table.replace(spark.createDataFrame(pa.table({"operating_mode": range(modes), **dict(zip(CHANNELS, fitted.T))})))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.joins import stack
 from millwright.operators.series import Series
+from millwright.sources.scratch import stage
 
 
 def as_of_join(
@@ -31,6 +32,7 @@ def as_of_join(
     marked = marks.where(F.isnotnull(key)).select(
         key, F.struct(value.alias("value")).alias("_mark"), *placed(mark_order, is_row=False)
     )
-    series = Series.of(stack([rows.select("*", *placed(row_order, is_row=True)), marked]), key, ["_time", "_is_row", "_tie"])
+    merged = stage(stack([rows.select("*", *placed(row_order, is_row=True)), marked]))
+    series = Series.of(merged, key, ["_time", "_is_row", "_tie"])
     found = series.previous(latest_mark=F.col("_mark")).rows.where("_is_row")
     return found.select(*rows.columns, F.col("latest_mark.value").alias(name))

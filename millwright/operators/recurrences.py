@@ -41,7 +41,8 @@ def exponential_average(series: Series, value: str, weight: float, name: str) ->
 
     row = F.struct((current + F.col("_trail")).alias("alone"), "_position", "_first")
     series = series.carry({"_before": series.final(row)}, _fold(continued))
-    return series.with_columns(**{name: continued(F.col("_before"), row)}).drop("_trail", "_position", "_first", "_before")
+    averaged = series.with_columns(**{name: continued(F.col("_before"), row)})
+    return averaged.drop("_trail", "_position", "_first", "_before")
 
 
 def floored_sum(series: Series, step: Column, name: str) -> Series:

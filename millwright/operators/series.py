@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millwright.sources.scratch import rescannable
-
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
@@ -43,14 +41,13 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Series":
-        """Slice `rows`, whose `key` is an integer or text column. This runs two small Spark jobs."""
-        rows = rescannable(rows)
+        """Slice `rows`, whose `key` is an integer or text column.
+
+        The rows are counted and sampled here and read again later, so they should be stored or staged.
+        """
         cuts = _sample_cuts(rows.select(key, *order), key, order)
         series = cls(rows, key, tuple(order), frozenset(cut.get(key) for cut in cuts))
-        if not cuts:
-            return series
-        number = F.when(series._is_heavy(), _cuts_passed(rows.select(key, *order), cuts))
-        return series.with_columns(**{_SLICE: F.coalesce(number, F.lit(0))})
+        return replace(series, sliced=_with_slice(rows, [key, *order], cuts, series._is_heavy())) if cuts else series
 
     @property
     def rows(self) -> DataFrame:
@@ -162,13 +159,14 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
     return json.loads(cuts.first()[0])
 
 
-def _cuts_passed(positions: DataFrame, cuts: list[dict]) -> Column:
-    """How many cuts lie at or before a row, by binary search."""
-    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema))
-    position = F.struct(*positions.columns)
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(listed, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
+def _with_slice(rows: DataFrame, position: list[str], cuts: list[dict], is_heavy: Column) -> DataFrame:
+    """Number each heavy row by how many cuts lie at or before it; other rows get 0.
+
+    The binary search is written out as one projection per step, which keeps it in generated code.
+    """
+    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(position).schema))
+    rows = rows.withColumns({"_cuts": listed, "_position": F.when(is_heavy, F.struct(*position)), _SLICE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        ahead = f"{_SLICE} + {2**power}"
+        rows = rows.withColumn(_SLICE, F.expr(f"IF(_position >= get(_cuts, {ahead} - 1), {ahead}, {_SLICE})"))
+    return rows.drop("_cuts", "_position")

@@ -43,10 +43,6 @@ def least_of(value: Column) -> Total:
     return Total(F.min(value), lambda part, window: F.min(part).over(window), F.least)
 
 
-def greatest_of(value: Column) -> Total:
-    return Total(F.max(value), lambda part, window: F.max(part).over(window), F.greatest)
-
-
 def moments_of(value: Column) -> Total:
     """A struct of the values' `count`, their `mean` and `squares`, the summed squared distances from the mean."""
 

@@ -1,61 +1,75 @@
 """Merging rows into a partitioned lake table at a cost that follows the batch, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.sources.lake import Batch, Table
-from millwright.sources.scratch import rescannable, stage_and_measure
+from millwright.sources.scratch import briefly_staged
 
 
 def upsert(table: Table, arrivals: DataFrame, key: str, survivor: Column) -> None:
     """Leave one row per key: the struct that the aggregate `survivor` makes of its stored and arriving rows.
 
-    Only stored rows whose key arrives are shuffled. New keys are appended, and a partition is
+    Only stored rows whose key arrives take part. New keys are appended, and a partition is
     rewritten only if one of its rows really changes, so a repeated batch rewrites nothing.
     """
     if not table.exists():
         table.append(arrivals.groupBy(key).agg(survivor.alias("row")).select("row.*"))
         return
-    arrivals = rescannable(arrivals)
-    rivals = _having_keys(table.read(partitions=table.partitioning.of(arrivals)), arrivals, [key], "left_semi")
-    changes, outdated_partitions = stage_and_measure(
+    rivals = _having_keys(stored_near(table, arrivals, key), arrivals, [key], "left_semi")
+    changed = (
         rivals.withColumn("_stored", F.struct(*rivals.columns))
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy(key)
         .agg(survivor.alias("after"), F.first("_stored", ignorenulls=True).alias("before"))
         .where("NOT after <=> before")
-        .select("after.*", F.col("before").isNotNull().alias("_replaces")),
-        F.collect_set(F.when(F.col("_replaces"), table.partitioning.value())),
+        .select("after.*", F.isnotnull("before").alias("_replaces"))
     )
-    _rewrite(table, set(outdated_partitions), changes.drop("_replaces"), [key])
+    with briefly_staged(changed, table.partitioning.touched(F.col("_replaces"))) as (changes, outdated):
+        _rewrite(table, outdated, changes.drop("_replaces"), [key])
 
 
 def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
     """Store `rows`, which have one row per key, in the place of any stored rows with their keys."""
-    rows, partitions = stage_and_measure(rows, F.collect_set(table.partitioning.value()))
-    if partitions or not table.exists():
-        _rewrite(table, set(partitions), rows, keys, batch)
+    if not table.exists():
+        table.append(rows, batch)
+        return
+    with briefly_staged(rows, table.partitioning.touched()) as (staged, partitions):
+        if partitions:
+            _rewrite(table, partitions, staged, keys, batch)
+
+
+def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Append the distinct rows whose `identity` the table does not hold yet. Its first column is an id."""
+    if not table.exists():
+        table.append(rows.distinct())
+        return
+    with briefly_staged(rows.distinct(), *_reach(table, identity[0])) as (candidates, partitions, low, high):
+        if partitions:
+            known = _having_keys(_read(table, identity[0], partitions, low, high), candidates, identity, "left_semi")
+            table.append(_having_keys(candidates, known, identity, "left_anti"))
+
+
+def stored_near(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows in the partitions and the key range of `rows`: all that may share a key with them."""
+    return _read(table, key, *rows.agg(*_reach(table, key)).first())
+
+
+def _reach(table: Table, key: str) -> list[Column]:
+    return [table.partitioning.touched(), F.min(key), F.max(key)]
 
 
-def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
-    """Append the distinct rows whose `identity`, by default all columns, the table does not hold yet."""
-    identity = identity or rows.columns
-    rows = rows.distinct()
-    if table.exists():
-        rows, partitions = stage_and_measure(rows, F.collect_set(table.partitioning.value()))
-        if not partitions:
-            return
-        known = _having_keys(table.read(partitions=set(partitions)), rows, identity, "left_semi")
-        rows = _having_keys(rows, known, identity, "left_anti")
-    table.append(rows)
+def _read(table: Table, key: str, partitions: Collection[str], low: int | None, high: int | None) -> DataFrame:
+    """Ids mostly rise with time, so the range lets the scan skip older files by their statistics."""
+    return table.read(partitions=partitions).where(F.col(key).between(low, high) | F.isnull(key))
 
 
 def _rewrite(
-    table: Table, partitions: set[str], rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    table: Table, partitions: Collection[str], rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
 ) -> None:
-    if partitions and table.exists():
+    if partitions:
         rows = _having_keys(table.read(partitions=partitions), rows, keys, "left_anti").unionByName(rows)
     table.replace_partitions(partitions, rows, batch)
 

@@ -1,15 +1,14 @@
 """The bronze layer: the four CSV feeds stored as delivered, with a record of where and when they came."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import stack
 from millwright.quality.checks import require_files
-from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
+from millwright.schemas import FEEDS, LINEAGE, Feed, schema
 from millwright.session import run_concurrently
 from millwright.sources.csv_feeds import CsvSource
 from millwright.sources.lake import Batch, Lake, Table
-from millwright.sources.replay import as_csv_source
 
 
 def bronze_table(lake: Lake, feed: Feed) -> Table:
@@ -46,34 +45,3 @@ def bronze_summary(lake: Lake) -> DataFrame:
         )
 
     return stack(map(describe, FEEDS))
-
-
-def bronze_machines(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
-    """The equipment register, loaded from CSV into bronze and read back."""
-    return _replay_feed(spark, archive, MACHINES, lake)
-
-
-def bronze_sensor(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
-    """The sensor feed, loaded from CSV into bronze and read back, junk and repeats included."""
-    return _replay_feed(spark, archive, SENSOR, lake)
-
-
-def bronze_maintenance(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
-    """The maintenance logs, loaded from CSV into bronze and read back, multi-line notes intact."""
-    return _replay_feed(spark, archive, MAINTENANCE, lake)
-
-
-def bronze_production(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
-    """The daily production records, loaded from CSV into bronze and read back."""
-    return _replay_feed(spark, archive, PRODUCTION, lake)
-
-
-def bronze_layer_run(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
-    """Load an archive's four feeds from CSV into bronze and report what was stored."""
-    return run_bronze(lake or Lake.temporary(spark), as_csv_source(spark, archive))
-
-
-def _replay_feed(spark: SparkSession, archive: str, feed: Feed, lake: Lake | None) -> DataFrame:
-    lake = lake or Lake.temporary(spark)
-    load_feed(lake, as_csv_source(spark, archive, [feed]), feed)
-    return bronze_table(lake, feed).read()

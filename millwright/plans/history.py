@@ -15,6 +15,7 @@ from millwright.schemas import MACHINES
 from millwright.settings import Limits
 from millwright.sources.archive import read_machine_updates
 from millwright.sources.lake import Lake
+from millwright.sources.scratch import stage
 
 ATTRIBUTES = MACHINES.clean.names[1:]
 
@@ -29,7 +30,7 @@ def register_versions(states: DataFrame) -> DataFrame:
     """The states that changed something, numbered, each valid until the next. A null bound is open."""
     entry = F.struct(*ATTRIBUTES)
     changes = (
-        Series.of(states.drop("update_id"), "machine_id", ["changed_at"])
+        Series.of(stage(states.drop("update_id")), "machine_id", ["changed_at"])
         .previous(entry_before=entry)
         .where(~entry.eqNullSafe(F.col("entry_before")))
     )

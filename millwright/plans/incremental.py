@@ -15,6 +15,7 @@ from millwright.functions.calendar import midnight
 from millwright.functions.measures import reading_counts
 from millwright.operators.cleaning import COPY_ORDER, clean
 from millwright.operators.joins import stack
+from millwright.operators.upserts import stored_near
 from millwright.plans.gold import gold_table
 from millwright.reports.machine_measures import (
     latest_logs,
@@ -27,7 +28,7 @@ from millwright.session import run_concurrently
 from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START, LIMITED_CHANNELS, Limits
 from millwright.sources.lake import Batch, Lake, Partitioning, Table
 from millwright.sources.replay import split_at
-from millwright.sources.scratch import rescannable, stage_and_measure
+from millwright.sources.scratch import stage_and_measure
 
 
 def apply_health_load(lake: Lake, machines: DataFrame, facts: Mapping[Feed, DataFrame], load: int) -> None:
@@ -81,7 +82,7 @@ def add_to_daily_table(lake: Lake, readings: DataFrame, load: int, limits: Limit
     )
     affected = []
     if table.exists():
-        days, affected = stage_and_measure(days, F.collect_set(table.partitioning.value()))
+        days, affected = stage_and_measure(days, table.partitioning.touched())
         days = _add_up(days.unionByName(table.read(partitions=affected).select(days.columns)), keys)
     table.replace_partitions(affected, days.withColumns(_channel_means(CHANNELS)), Batch("daily_load", load))
 
@@ -90,13 +91,14 @@ def health_changes(lake: Lake, old_version: int, new_version: int) -> DataFrame:
     """The machines whose latest maintenance or downtime differs between two versions of the snapshot."""
     watched = ("last_maintenance_date", "last_issue_type", "downtime_days")
     shown = (*watched, "lifetime_units_produced")
+    side_by_side = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in shown for age in ("old", "new")]
     table = gold_table(lake, "machine_health")
     return (
         table.read(old_version)
         .alias("old")
         .join(table.read(new_version).alias("new"), "machine_id", "full")
         .where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in watched))
-        .select("machine_id", *[F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in shown for age in ("old", "new")])
+        .select("machine_id", *side_by_side)
     )
 
 
@@ -119,8 +121,8 @@ def sensor_daily_backfill(
     spark: SparkSession, folder: str, lake: Lake | None = None, cutoff: date = LAST_WEEK_START
 ) -> DataFrame:
     """Build the daily sensor table from what arrived before `cutoff`, backfill the rest and read it back."""
-    lake = lake or Lake.temporary(spark)
-    readings = rescannable(Fleet(spark, folder).readings.drop("reading_id"))
+    fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
+    readings = fleet.rescannable(fleet.readings.drop("reading_id"))
     for number, delivery in enumerate(split_at(readings, [midnight(cutoff)])):
         add_to_daily_table(lake, delivery, number)
     counts = ["readings", "added_readings", "flagged"]
@@ -149,7 +151,7 @@ def _unseen(lake: Lake, facts: Mapping[Feed, DataFrame], feed: Feed) -> DataFram
     rows, seen = clean(facts[feed], feed), _seen_ids(lake, feed)
     if not seen.exists():
         return rows
-    return rows.join(seen.read(partitions=seen.partitioning.of(facts[feed])), feed.key, "left_anti")
+    return rows.join(stored_near(seen, facts[feed], feed.key), feed.key, "left_anti")
 
 
 def _channel_totals(channels: Iterable[str]) -> list[Column]:

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from millwright.functions import csv_text
 from millwright.functions.parsing import empty_to_null
 from millwright.plans.bronze import add_lineage
-from millwright.schemas import FEEDS, SENSOR, Feed
+from millwright.schemas import FEEDS, MACHINES, SENSOR, Feed
 from millwright.session import run_concurrently
 from millwright.sources.archive import read_landing_files
 from millwright.sources.lake import Batch, Lake, Table
 
+_MOST_COLUMNS = max(len(feed.source_columns) for feed in FEEDS)
+
+
+def declared_names() -> Column:
+    """The columns that a file of the row's `feed` should have; null for an unknown feed."""
+    by_feed = F.create_map(*[F.lit(part) for feed in FEEDS for part in (feed.name, feed.source_columns)])
+    return F.try_element_at(by_feed, "feed")
+
 
 def inspect_headers(files: DataFrame) -> DataFrame:
     """Add each file's `lines`, its `header` and `declared` names, and a `status` that compares the two."""
-    declared = F.create_map(*[F.lit(part) for feed in FEEDS for part in (feed.name, feed.source_columns)])
     status = """
         CASE WHEN declared IS NULL THEN 'unknown_feed'
              WHEN header IS NULL THEN 'empty'
@@ -28,7 +35,7 @@ def inspect_headers(files: DataFrame) -> DataFrame:
              WHEN sort_array(header) = sort_array(declared) THEN 'reordered'
              ELSE 'mismatch' END"""
     return (
-        files.withColumns({"lines": csv_text.lines(F.col("csv_text")), "declared": F.try_element_at(declared, "feed")})
+        files.withColumns({"lines": csv_text.lines(F.col("csv_text")), "declared": declared_names()})
         .withColumn("header_line", F.get(F.array_remove("lines", ""), 0))
         .withColumn("header", csv_text.header_names(F.col("header_line")))
         .withColumn("status", F.expr(status))
@@ -36,33 +43,37 @@ def inspect_headers(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its `line_no`, `text`, `fields` and the `reason` to refuse it, if any.
+    """One row per record and `line_no`: its `cells` in declared order, or its `text` and the `reason` to refuse it.
 
     Every file also has one row with a null `line_no`, so that files without records stay visible.
     """
-    numbered_lines = F.posexplode_outer(
-        F.transform("lines", lambda line: F.struct(line.alias("text"), csv_text.fields(line).alias("fields")))
+    of_file = ["file_id", "feed", "source_file", "received_at", "status"]
+    described = inspect_headers(files.withColumnRenamed("file_name", "source_file")).withColumns(
+        {
+            "header_no": F.array_position("lines", F.col("header_line")),
+            "places": F.expr("transform(declared, name -> int(array_position(header, name)) - 1)"),
+        }
     )
-    file_columns = ["file_id", "feed", "source_file", "received_at", "status", "header"]
-    lines = inspect_headers(files.withColumnRenamed("file_name", "source_file")).select(
-        *file_columns,
-        "lines",
-        F.get("declared", 0).alias("key_name"),
-        F.array_position("lines", F.col("header_line")).alias("header_no"),
+    is_record = (F.col("index") >= F.col("header_no")) & (F.col("text") != "")
+    lines = (
+        described.select(*of_file, "header_no", "places", F.posexplode_outer("lines").alias("index", "text"))
+        .where(is_record | (F.coalesce("index", F.lit(0)) == 0))
+        .withColumn("line_no", F.when(is_record, F.col("index") + 1).cast("bigint"))
     )
-    is_record = (F.col("index") >= F.col("header_no")) & (F.col("line.text") != "")
-    sound_ids = _field(F.col("key_name")).rlike(r"^[0-9]{1,18}\z") & _field("machine_id").rlike(r"^[0-9]{0,18}\z")
+    cells = F.array(*[F.expr(f"get(fields, get(places, {index}))") for index in range(_MOST_COLUMNS)])
+    # The first column is the feed's key. In every feed but the register, the second is an optional machine id.
+    sound_machine = (F.col("feed") == MACHINES.name) | cells[1].rlike(r"^[0-9]{0,18}\z")
     reason = (
         F.when(~F.col("status").isin("ok", "reordered"), F.col("status"))
         .when(F.isnull("fields"), "bad_quoting")
-        .when(F.size("fields") != F.size("header"), "wrong_field_count")
-        .when(~sound_ids, "unsound_id")
+        .when(F.size("fields") != F.size("places"), "wrong_field_count")
+        .when(~(cells[0].rlike(r"^[0-9]{1,18}\z") & sound_machine), "unsound_id")
     )
     return (
-        lines.select(*file_columns, "key_name", "header_no", numbered_lines.alias("index", "line"))
-        .where(is_record | (F.coalesce("index", F.lit(0)) == 0))
-        .select(*file_columns, "key_name", F.when(is_record, F.col("index") + 1).alias("line_no"), "line.*")
-        .select(*file_columns, F.col("line_no").cast("bigint"), "text", "fields", reason.alias("reason"))
+        lines.withColumn("fields", _computed_once(csv_text.fields(F.col("text"))))
+        .withColumn("reason", reason)
+        .withColumns({"cells": F.when(F.isnull("reason"), cells), "text": F.when(F.isnotnull("reason"), F.col("text"))})
+        .select(*of_file, "line_no", "cells", "text", "reason")
     )
 
 
@@ -73,7 +84,8 @@ def accepted_records(records: DataFrame) -> DataFrame:
 def feed_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """A feed's accepted records under its raw schema, each traced to its file and line."""
     cells = [
-        empty_to_null(_field(name)).try_cast(feed.raw[name].dataType).alias(name) for name in feed.source_columns
+        empty_to_null(F.col("cells")[index]).try_cast(feed.raw[name].dataType).alias(name)
+        for index, name in enumerate(feed.source_columns)
     ]
     of_feed = accepted_records(records).where(F.col("feed") == feed.name)
     return of_feed.select("file_id", "line_no", *cells, "source_file", "received_at")
@@ -158,6 +170,6 @@ def _hand_out(lake: Lake, loads: Table, feeds: Sequence[Feed] = FEEDS) -> None:
     loaded_files_table(lake).append(file_audit(records), batch)
 
 
-def _field(name: Column | str) -> Column:
-    """The field of a record that stands under `name` in its file's header."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+def _computed_once(value: Column) -> Column:
+    """Spark copies a column's expression into each later filter on it, but not if a generator made the column."""
+    return F.explode_outer(F.array(value))

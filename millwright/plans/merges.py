@@ -18,7 +18,7 @@ from millwright.schemas import INTEGER, MACHINES, PRODUCTION, SENSOR, TIME, sche
 from millwright.sources.archive import read_landing_files, read_machine_updates
 from millwright.sources.lake import Lake, Partitioning, Table
 from millwright.sources.replay import split_evenly
-from millwright.sources.scratch import stage
+from millwright.sources.scratch import briefly_staged
 
 
 def merged_sensor_table(lake: Lake) -> Table:
@@ -35,10 +35,10 @@ def merge_readings(lake: Lake, delivered: DataFrame) -> None:
 
 def merge_sensor_files(lake: Lake, files: DataFrame) -> None:
     """Merge the sound records of arrived sensor files into silver and quarantine the others."""
-    records = stage(split_records(files.where(F.col("feed") == SENSOR.name)))
-    quarantine = lake.table("quarantine", "sensor_merge", partitioning=Partitioning.by_id_range("file_id"))
-    append_new(quarantine, refused_records(records))
-    merge_readings(lake, add_lineage(feed_rows(records, SENSOR), F.col("source_file")))
+    quarantine = lake.table("quarantine", "sensor_merge", partitioning=Partitioning.by_day("received_at"))
+    with briefly_staged(split_records(files.where(F.col("feed") == SENSOR.name))) as (records,):
+        append_new(quarantine, refused_records(records), ["file_id", "line_no"])
+        merge_readings(lake, add_lineage(feed_rows(records, SENSOR), F.col("source_file")))
 
 
 def current_production_table(lake: Lake) -> Table:

@@ -53,11 +53,12 @@ def approx_reporting_machines(spark: SparkSession, folder: str) -> DataFrame:
     Ids go into one sketch per day, and the longer periods are unions of those sketches.
     """
     counted = {"approx_machines": "machine_id", "approx_readings": "reading_id"}
+    sketches = [F.hll_sketch_agg(ids, SKETCH_PRECISION).alias(ids) for ids in counted.values()]
     days = (
         Fleet(spark, folder)
         .raw(SENSOR)
         .groupBy(F.to_date("received_at").alias("day"))
-        .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(ids, SKETCH_PRECISION).alias(ids) for ids in counted.values()])
+        .agg(F.count("*").alias("rows"), *sketches)
     )
     periods = F.create_map(F.lit("day"), "day", F.lit("week"), week_start("day"), F.lit("all"), F.lit(None))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(ids)).alias(name) for name, ids in counted.items()]

@@ -7,7 +7,7 @@ from millwright.fleet import Fleet
 from millwright.functions.measures import total
 from millwright.functions.parsing import ISO_DATE, ISO_TIMES, parse_number, parse_time
 from millwright.operators.joins import stack
-from millwright.plans.landing import accepted_records, split_records
+from millwright.plans.landing import accepted_records, declared_names, split_records
 from millwright.schemas import FEEDS, Feed
 from millwright.sources.archive import read_landing_files
 
@@ -53,7 +53,8 @@ def infer_types(cells: DataFrame) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
     """Column types inferred from all arrived files, showing where a few bad cells force a column to text."""
     records = accepted_records(split_records(read_landing_files(spark, archive)))
-    return infer_types(records.select("feed", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "text")))
+    cells = records.select("feed", "cells", F.posexplode(declared_names()).alias("place", "column_name"))
+    return infer_types(cells.selectExpr("feed", "column_name", "cells[place] AS text"))
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:

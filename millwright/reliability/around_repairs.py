@@ -16,6 +16,7 @@ from millwright.operators.joins import stack
 from millwright.operators.series import Series
 from millwright.operators.trailing import SECOND, count_of, least_of, sum_of, totals_before_probes
 from millwright.settings import HOUR, LIMITED_CHANNELS, Limits
+from millwright.sources.scratch import stage
 
 # The limits in use, each with the alternatives that it is tested against.
 CANDIDATE_THRESHOLDS = {
@@ -112,7 +113,7 @@ def threshold_backtest(
     second, is_log = F.col(SECOND), F.isnotnull("log_id")
     # Logs have no reading_id and so sort before the readings of their second, which must not match them.
     neighbours = (
-        Series.of(events, "machine_id", [SECOND, "reading_id", "log_id"])
+        Series.of(stage(events), "machine_id", [SECOND, "reading_id", "log_id"])
         .previous(**{f"alert_{index}": F.when(alert, second) for index, alert in enumerate(alerts)})
         .reversed()
         .previous(next_log=F.when(is_log, second))

@@ -24,7 +24,7 @@ def running_spells(machines: DataFrame, logs: DataFrame, as_of: date) -> DataFra
     A machine's last stretch is still running at `as_of`, so `ended` is false: it is censored.
     """
     repairs = dated_logs(logs).where(F.col("maintenance_date") < midnight(as_of))
-    starts = repairs.select("machine_id", "maintenance_date").distinct()
+    starts = stage(repairs.select("machine_id", "maintenance_date").distinct())
     spells = Series.of(starts, "machine_id", ["maintenance_date"]).reversed().previous(end=F.col("maintenance_date"))
     return with_machine(spells.rows, machines, ["machine_type"], "maintenance_date", "inner").select(
         "machine_type",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet, dated_readings, machine_series
+from millwright.fleet import Fleet, dated_readings
 from millwright.operators.recurrences import exponential_average, floored_sum
 from millwright.operators.trailing import SECOND, moments_of, totals_before_events
 from millwright.settings import HOUR
@@ -31,7 +31,7 @@ def sensor_rolling_baseline(spark: SparkSession, folder: str, hours: int = 24, s
 
 def vibration_smoothing(spark: SparkSession, folder: str, weight: float = 0.2) -> DataFrame:
     """Each machine's vibration, smoothed exponentially so that wear stands out from single spikes."""
-    series = machine_series(Fleet(spark, folder).readings.where("vibration IS NOT NULL"), "vibration")
+    series = Fleet(spark, folder).series("vibration", complete=True)
     return exponential_average(series, "vibration", weight, "smoothed").rows
 
 
@@ -41,7 +41,8 @@ def pressure_drift_alarms(spark: SparkSession, folder: str, slack: float = 0.5,
     Each reading adds its distance above the machine's mean, in deviations, less `slack`.
     """
     series = (
-        machine_series(Fleet(spark, folder).readings.where("pressure IS NOT NULL"), "pressure")
+        Fleet(spark, folder)
+        .series("pressure", complete=True)
         .overall(mean=F.avg("pressure"), sd=F.stddev_pop("pressure"), low=F.min("pressure"), high=F.max("pressure"))
         .where("low < high")
     )

@@ -1,9 +1,9 @@
 """Runs of consecutive readings: fault episodes and frozen sensors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet, machine_series
+from millwright.fleet import Fleet
 from millwright.functions.measures import is_flagged
 from millwright.settings import CHANNELS, LIMITED_CHANNELS, Limits
 
@@ -17,7 +17,8 @@ def anomaly_episodes(spark: SparkSession, folder: str, limits: Limits = Limits()
     flagged = F.col("flagged")
     normal = (~flagged).cast("int")
     series = (
-        machine_series(Fleet(spark, folder).readings, *LIMITED_CHANNELS)
+        Fleet(spark, folder)
+        .series(*LIMITED_CHANNELS)
         .with_columns(flagged=F.coalesce(is_flagged(limits), F.lit(False)))
         .running_sum(normal_so_far=normal)
     )
@@ -45,14 +46,14 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, min_readings: int = 5) -
 
     All channels share one sort, and only the readings that repeat a value are grouped.
     """
-    series = machine_series(Fleet(spark, folder).readings, *CHANNELS)
+    series = Fleet(spark, folder).series(*CHANNELS)
     series = series.previous(**{f"earlier_{channel}": F.col(channel) for channel in CHANNELS})
 
-    def opens_run(channel: str):
+    def opens_run(channel: str) -> Column:
         changed = F.expr(f"{channel} IS NOT NULL AND NOT {channel} <=> earlier_{channel}")
         return F.when(changed, F.struct("reading_id", "timestamp"))
 
-    def repeat(channel: str):
+    def repeat(channel: str) -> Column:
         found = F.struct(
             F.lit(channel).alias("channel"),
             F.col(f"opening_{channel}.reading_id").alias("first_reading_id"),

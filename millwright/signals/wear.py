@@ -54,8 +54,9 @@ def with_wear(days: DataFrame, history: WindowSpec) -> DataFrame:
     excess, wear = {}, {}
     for name in LIMITED_CHANNELS:
         level, load = F.col(f"{name}_level"), F.col(f"{name}_load")
+        products, squares = (F.sum(f"{name}_load_{part}").over(history) for part in ("products", "squares"))
         # The added 1 gives a machine whose rpm never varies a slope of 0.
-        slope = F.try_divide(F.sum(f"{name}_load_products").over(history), F.sum(f"{name}_load_squares").over(history) + 1)
+        slope = F.try_divide(products, squares + 1)
         usual = F.avg(level).over(history) + F.coalesce(slope * (load - F.avg(load).over(history)), F.lit(0.0))
         excess[f"{name}_excess"] = F.nanvl(F.try_divide(level - usual, F.abs(usual)), F.lit(None))
         # Weighting by depth, not cutting at 0, keeps a day at the usual level from tipping either way.

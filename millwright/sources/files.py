@@ -41,12 +41,18 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"{self.uri}/{new_name}")
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Create a subfolder with a new random name, removed again when this application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
-        self._system.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
-
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder of `parent` with a random name, removed at the latest when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path(""))
+        self._system.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        self._system.delete(self._path(""), True)
+        self._system.cancelDeleteOnExit(self._path(""))

@@ -58,14 +58,14 @@ class Partitioning:
     def value(self) -> Column:
         return F.expr(f"coalesce(CAST({self.rule} AS STRING), 'none')")
 
-    def of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall into."""
-        return set(rows.agg(F.collect_set(self.value())).first()[0])
+    def touched(self, condition: Column | bool = True) -> Column:
+        """Aggregate: the partitions of the rows that meet `condition`. Each rule here has a bounded number."""
+        return F.collect_set(F.when(F.lit(condition), self.value()))
 
     def may_hold(self, folder: str, partitions: Collection[str]) -> bool:
         """A folder written without this partitioning may hold rows of any partition."""
         _, labelled, value = folder.partition(f"/{self.label}=")
-        return value in partitions if labelled else bool(partitions)
+        return value in partitions or not labelled
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,13 @@ class Table:
         """Put `rows` in the place of everything that `read(partitions=partitions)` returns."""
         self._publish(rows, partitions, batch)
 
-    def _publish(self, rows, replaced_partitions, batch, audit=None) -> None:
+    def _publish(
+        self,
+        rows: DataFrame,
+        replaced_partitions: Collection[str] | None,
+        batch: Batch | None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         if self.has_applied(batch):
             return
         current = self.version()
@@ -165,7 +171,8 @@ class Table:
     def _folders(self, version: Version, partitions: Collection[str] | None) -> list[str]:
         if partitions is None:
             return version.folders
-        return [folder for folder in version.folders if partitions and self.partitioning.may_hold(folder, partitions)]
+        wanted = set(partitions)
+        return [folder for folder in version.folders if wanted and self.partitioning.may_hold(folder, wanted)]
 
     def _check_schema(self, actual: StructType, current: Version) -> None:
         stored = StructType.fromJson(current.schema) if current.schema else None
@@ -193,7 +200,7 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in scratch space."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake").uri)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.base}/{layer}/{name}"

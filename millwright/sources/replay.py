@@ -1,23 +1,10 @@
-"""Play an archive back the way it first arrived: as CSV feeds, or as a sequence of deliveries."""
+"""Cutting an archived feed back into the sequence of deliveries in which it arrived."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.schemas import FEEDS, Feed
-from millwright.session import run_concurrently
-from millwright.sources.archive import read_feed
-from millwright.sources.csv_feeds import CsvSource
-from millwright.sources.scratch import scratch_folder
-
-
-def as_csv_source(spark: SparkSession, archive: str, feeds: Iterable[Feed] = FEEDS) -> CsvSource:
-    """Export archived feeds to CSV files in scratch space."""
-    source = CsvSource(scratch_folder(spark, "csv"))
-    run_concurrently(spark, lambda feed: source.write(read_feed(spark, archive, feed), feed), feeds)
-    return source
-
 
 def split_at(rows: DataFrame, boundaries: Sequence[Column], time: str = "received_at") -> list[DataFrame]:
     """Consecutive deliveries that together hold every row; each boundary begins a new one."""

@@ -1,17 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from millwright.sources.files import Folder
+from millwright.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary_folder(f"millwright-{purpose}")
+    return TemporaryFolder(spark, _shared_folder(spark), f"millwright-{purpose}")
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -20,23 +23,30 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but later scans prune columns, take pushed filters
     and have a measured size for the choice of join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows)[0]
 
 
-def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """`stage`, together with the value of one aggregate over the rows, taken during the write."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, aggregate.alias("value")))
-    return staged, observation.get["value"]
+def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """The staged rows, followed by the value of each aggregate over them, taken during the write."""
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows, *aggregates)
 
 
-def rescannable(rows: DataFrame) -> DataFrame:
-    """`rows`, staged if every further pass over them would otherwise repeat a shuffle."""
-    shuffles = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
-    return stage(rows) if shuffles else rows
+@contextmanager
+def briefly_staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple[Any, ...]]:
+    """`stage_and_measure` for the length of a block, so that a job that runs for months piles nothing up."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _stage_in(folder, rows, *aggregates)
+    finally:
+        folder.remove()
+
+
+def _stage_in(folder: TemporaryFolder, rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    path, observation = f"{folder.uri}/rows", Observation()
+    named = {f"figure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    observed = rows.observe(observation, *[figure.alias(name) for name, figure in named.items()]) if named else rows
+    observed.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), *[observation.get[name] for name in named]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ can touch. Spark's streaming deduplication, session windows and stream joins wou
 of a key's rows to one task; as batch steps they get map-side aggregation and skew handling.
 """
 
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -22,9 +23,12 @@ from millwright.reports.machine_measures import sensor_anomalies
 from millwright.schemas import MAINTENANCE, SENSOR, Feed
 from millwright.settings import DAY, HOUR, LIMITED_CHANNELS, WEEK, Limits
 from millwright.sources.lake import Batch, Lake, Partitioning, Table
-from millwright.sources.scratch import stage_and_measure
+from millwright.sources.scratch import briefly_staged
 from millwright.streaming.runner import Streams
 
+# More slots spread a busy machine over more tasks and pair fewer rows in vain, but repeat each log more often.
+SLOTS_PER_LEAD = 6
+
 
 def alerts_table(lake: Lake) -> Table:
     return lake.table("gold", "sensor_alerts", partitioning=Partitioning.by_id_range("reading_id"))
@@ -104,18 +108,22 @@ def _add_to_incidents(table: Table, gap: int, alerts: DataFrame, batch: Batch) -
     spans = alerts.groupBy("machine_id", slot_number("time", gap).alias("slot")).agg(
         F.min("time").alias("started_at"), F.max("time").alias("last_alert_at"), F.count("*").alias("alerts")
     )
-    spans, reachable = spans.drop("slot"), set()
-    if table.exists():
-        earliest_reach = F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - gap)
-        spans, first_week = stage_and_measure(spans, week_start(earliest_reach).cast("string"))
-        if first_week is None:
-            return
-        reachable = {week for week in table.partitions() if week >= first_week}
-        spans = spans.unionByName(table.read(partitions=reachable))
-
+    if not table.exists():
+        table.append(_joined_up(spans, gap), batch)
+        return
+    week_reached = week_start(F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - gap)).cast("string")
+    with briefly_staged(spans.drop("slot"), week_reached) as (new, first_week):
+        if first_week:
+            reachable = {week for week in table.partitions() if week >= first_week}
+            incidents = _joined_up(new.unionByName(table.read(partitions=reachable)), gap)
+            table.replace_partitions(reachable, incidents, batch)
+
+
+def _joined_up(spans: DataFrame, gap: int) -> DataFrame:
+    """One incident for every chain of a machine's spans that overlap or lie at most `gap` seconds apart."""
     in_order = Window.partitionBy("machine_id").orderBy("started_at")
     reached = F.max("last_alert_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    incidents = (
+    return (
         spans.withColumn("opens", seconds_between(reached, "started_at") > gap)
         .withColumn("incident", F.count_if("opens").over(in_order))
         .groupBy("machine_id", "incident")
@@ -124,27 +132,32 @@ def _add_to_incidents(table: Table, gap: int, alerts: DataFrame, batch: Batch) -
             F.max("last_alert_at").alias("last_alert_at"),
             F.sum("alerts").alias("alerts"),
         )
+        .drop("incident")
     )
-    table.replace_partitions(reachable, incidents.drop("incident"), batch)
 
 
 def _add_matches(lake: Lake, lead: int, events: DataFrame, batch: Batch) -> None:
     """Remember new alerts and logs, and match them with each other and with those of nearby weeks."""
     memory = lake.table("state", "alerts_and_repairs", partitioning=Partitioning.by_week("time"))
-    new, weeks = stage_and_measure(events.distinct(), F.collect_set(memory.partitioning.value()))
-    memory.append(new, batch)
-    reach = -(-lead // WEEK)
-    nearby = {str(date.fromisoformat(week) + timedelta(weeks=step)) for week in weeks for step in range(-reach, reach + 1)}
-    known = memory.read(partitions=nearby)
-    append_new(matches_table(lake), _matches(new, known, lead).unionByName(_matches(known, new, lead)))
+    reach = math.ceil(lead / WEEK)
+    steps = [timedelta(weeks=step) for step in range(-reach, reach + 1)]
+    with briefly_staged(events.distinct(), memory.partitioning.touched()) as (new, weeks):
+        memory.append(new, batch)
+        known = memory.read(partitions={str(date.fromisoformat(week) + step) for week in weeks for step in steps})
+        matches = _matches(new, known, lead).unionByName(_matches(known, new, lead))
+        append_new(matches_table(lake), matches, matches.columns)
 
 
 def _matches(alert_side: DataFrame, log_side: DataFrame, lead: int) -> DataFrame:
-    """A log is offered only to its own slot of time and the one before, so the work follows the matches."""
-    slot = slot_number("time", lead)
+    """A log is offered only to the slots of time that its lead touches, so the work follows the matches."""
+    width = math.ceil(lead / SLOTS_PER_LEAD)
+    slot = slot_number("time", width)
     alerts = alert_side.where("reading_id IS NOT NULL").select("machine_id", slot.alias("slot"), "reading_id", "time")
     logs = log_side.where("log_id IS NOT NULL").select(
-        "machine_id", F.explode(F.array(slot - 1, slot)).alias("slot"), "log_id", F.col("time").alias("repaired_at")
+        "machine_id",
+        F.explode(F.sequence(slot - SLOTS_PER_LEAD, slot)).alias("slot"),
+        "log_id",
+        F.col("time").alias("repaired_at"),
     )
     return (
         alerts.join(logs, ["machine_id", "slot"])

@@ -35,7 +35,7 @@ class Streams:
 
     @classmethod
     def with_new_inbox(cls, spark: SparkSession, lake: Lake | None = None) -> "Streams":
-        return cls(lake or Lake.temporary(spark), scratch_folder(spark, "inbox"))
+        return cls(lake or Lake.temporary(spark), scratch_folder(spark, "inbox").uri)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.lake.spark.readStream.schema(schema).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)

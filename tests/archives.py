@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from millwright.schemas import FEEDS, LANDING_FILES, MACHINE_UPDATES, SENSOR
+from millwright.schemas import FEEDS, LANDING_FILES, MACHINE_UPDATES, MACHINES, SENSOR
 
-SCHEMAS = {**{feed.name: feed.raw for feed in FEEDS}, "machine_updates": MACHINE_UPDATES, "landing_files": LANDING_FILES}
+SCHEMAS = {feed.name: feed.raw for feed in FEEDS} | {"machine_updates": MACHINE_UPDATES, "landing_files": LANDING_FILES}
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us")}
 SENSOR_HEADER = ",".join(SENSOR.source_columns)
 NOON = datetime(2024, 3, 1, 12)
@@ -137,11 +137,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     repeats = [",".join(f'"{cell or ""}"' for cell in row[:-1]) for row in pick.sample(readings, 60)]
     texts = [*ODD_FILES, *["\n".join([SENSOR_HEADER, *repeats[start : start + 30]]) for start in (0, 15, 30)]]
     files = [landing_file(number, text, received=arrival(instant())) for number, text in enumerate(texts)]
-    machines_header = "machine_id,machine_type,plant_location,manufacturer,install_date"
+    register_text = ",".join(MACHINES.source_columns) + "\n,a,b,c,d\n5,1,1.5,,2020-01-01\n6,x, 2 ,,2020-01-01T10:00:00"
     files += [
         landing_file(100, f"{SENSOR_HEADER}\n1,1,a,b,c,d,e", feed="Sensor_Readings"),
         landing_file(101, None, feed="weather"),
-        landing_file(102, f"{machines_header}\n,a,b,c,d\n5,1,1.5,,2020-01-01\n6,x, 2 ,,2020-01-01T10:00:00", "machines"),
+        landing_file(102, register_text, feed="machines"),
     ]
     register = [machine(1), machine(2), machine(3, None, None, "", "n/a"), machine(4, "", "South", " ", None)]
     return {
