@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from millwright.operators.joins import stack
 from millwright.operators.series import Series
-from millwright.sources.scratch import stage
 
 
 def as_of_join(
@@ -21,7 +20,8 @@ def as_of_join(
 
     Each order is a time and a unique id; of marks with the same time the greatest id counts. A
     mark with a null time precedes everything. `name` is null if no mark applies, and always for a
-    null key. Rows and marks are sorted into one series, so the work is linear in both.
+    null key. Rows and marks are sorted into one series, so the work is linear in both. Both are
+    read more than once, so they should be stored or staged.
     """
 
     def placed(order: tuple[Column | str, str], is_row: bool) -> list[Column]:
@@ -32,7 +32,7 @@ def as_of_join(
     marked = marks.where(F.isnotnull(key)).select(
         key, F.struct(value.alias("value")).alias("_mark"), *placed(mark_order, is_row=False)
     )
-    merged = stage(stack([rows.select("*", *placed(row_order, is_row=True)), marked]))
+    merged = stack([rows.select("*", *placed(row_order, is_row=True)), marked])
     series = Series.of(merged, key, ["_time", "_is_row", "_tie"])
     found = series.previous(latest_mark=F.col("_mark")).rows.where("_is_row")
     return found.select(*rows.columns, F.col("latest_mark.value").alias(name))

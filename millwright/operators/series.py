@@ -13,6 +13,7 @@ is collected or broadcast here. Without a heavy key the plan is a plain window.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,19 +25,23 @@ MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 
 _SLICE = "_slice"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Makes what a slice receives out of its key's slice summaries, given a window over the earlier slices.
 Combine = Callable[[Column, WindowSpec], Column]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Series:
-    """Rows that `order` ranks within `key`, without ties. Every method returns a series with more columns."""
+    """Rows that `order` ranks within `key`, without ties. Every method returns a series with more columns.
+
+    `is_heavy` selects the rows of the keys that were cut, and is None if there are none.
+    """
 
     sliced: DataFrame
     key: str
     order: tuple[str, ...]
-    heavy_keys: frozenset
+    is_heavy: Column | None = None
     descending: bool = False
 
     @classmethod
@@ -46,8 +51,12 @@ class Series:
         The rows are counted and sampled here and read again later, so they should be stored or staged.
         """
         cuts = _sample_cuts(rows.select(key, *order), key, order)
-        series = cls(rows, key, tuple(order), frozenset(cut.get(key) for cut in cuts))
-        return replace(series, sliced=_with_slice(rows, [key, *order], cuts, series._is_heavy())) if cuts else series
+        if not cuts:
+            return cls(rows, key, tuple(order))
+        keys = {cut.get(key) for cut in cuts}
+        listed = F.col(key).isin(sorted(keys - {None}))
+        is_heavy = listed | F.isnull(key) if None in keys else listed
+        return cls(_with_slice(rows, [key, *order], cuts, is_heavy), key, tuple(order), is_heavy)
 
     @property
     def rows(self) -> DataFrame:
@@ -56,7 +65,7 @@ class Series:
     @property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order."""
-        slices = [self.key, _SLICE] if self.heavy_keys else [self.key]
+        slices = [self.key] if self.is_heavy is None else [self.key, _SLICE]
         return Window.partitionBy(*slices).orderBy(*map(self._direction, self.order))
 
     def reversed(self) -> "Series":
@@ -89,11 +98,12 @@ class Series:
         """Each aggregate over all rows of the row's key."""
         whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         values = {name: aggregate.over(whole_slice) for name, aggregate in aggregates.items()}
-        if not self.heavy_keys:
+        if self.is_heavy is None:
             return self.with_columns(**values)
-        totals = self._summarise([self.key], {f"_{name}": aggregate for name, aggregate in aggregates.items()})
+        of_key = {f"_{name}": aggregate for name, aggregate in aggregates.items()}
+        totals = self._summarise([self.key], {**of_key, _SLICE: F.sequence(F.min(_SLICE), F.max(_SLICE))})
         values = {name: F.coalesce(f"_{name}", value) for name, value in values.items()}
-        return self._attach(totals, [self.key]).with_columns(**values).drop(*[f"_{name}" for name in values])
+        return self._attach(totals.withColumn(_SLICE, F.explode(_SLICE))).with_columns(**values).drop(*of_key)
 
     def final(self, value: Column) -> Column:
         """Aggregate: the last non-null `value` of a slice."""
@@ -105,28 +115,20 @@ class Series:
 
         The columns are null for keys that were not cut.
         """
-        if not self.heavy_keys:
+        if self.is_heavy is None:
             return self.with_columns(**dict.fromkeys(summaries, F.lit(None)))
-        slices = [self.key, _SLICE]
         in_order = Window.partitionBy(self.key).orderBy(self._direction(_SLICE))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: combine(F.col(name), earlier) for name in summaries}
-        return self._attach(self._summarise(slices, summaries).withColumns(carried), slices)
+        return self._attach(self._summarise([self.key, _SLICE], summaries).withColumns(carried))
 
     def _summarise(self, keys: list[str], aggregates: Mapping[str, Column]) -> DataFrame:
-        heavy = self.sliced.where(self._is_heavy())
+        heavy = self.sliced.where(self.is_heavy)
         return heavy.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
-    def _attach(self, summaries: DataFrame, keys: list[str]) -> "Series":
+    def _attach(self, summaries: DataFrame) -> "Series":
         """Join summaries, of which there is at most one per slice of a heavy key: few enough to broadcast."""
-        aliases = {key: f"_of_{key}" for key in keys}
-        same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        joined = self.sliced.join(F.broadcast(summaries.withColumnsRenamed(aliases)), same, "left")
-        return replace(self, sliced=joined.drop(*aliases.values()))
-
-    def _is_heavy(self) -> Column:
-        listed = F.col(self.key).isin(sorted(self.heavy_keys - {None}))
-        return listed | F.isnull(self.key) if None in self.heavy_keys else listed
+        return replace(self, sliced=self.sliced.join(F.broadcast(summaries.drop(self.key)), _SLICE, "left"))
 
     def _direction(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
@@ -141,7 +143,10 @@ def _last(value: Column, window: WindowSpec) -> Column:
 
 
 def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
-    """The positions at which a new slice begins, in ascending order. Light keys get none."""
+    """The positions at which a new slice begins, in ascending order. Light keys get none.
+
+    A heavy key's first cut names only the key. Nulls sort first, so it lies before all of the key's rows.
+    """
     spark = positions.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     row_count = positions.count()
@@ -154,9 +159,10 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
         positions.sample(stride / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
         .where(F.col("_rank") % stride == 0)
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*positions.columns)))))
+        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*positions.columns))), _EXACT_TIMES))
     )
-    return json.loads(cuts.first()[0])
+    by_key = groupby(json.loads(cuts.first()[0]), lambda cut: cut.get(key))
+    return [cut for value, of_key in by_key for cut in ({key: value}, *of_key)]
 
 
 def _with_slice(rows: DataFrame, position: list[str], cuts: list[dict], is_heavy: Column) -> DataFrame:
@@ -164,7 +170,7 @@ def _with_slice(rows: DataFrame, position: list[str], cuts: list[dict], is_heavy
 
     The binary search is written out as one projection per step, which keeps it in generated code.
     """
-    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(position).schema))
+    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(position).schema), _EXACT_TIMES)
     rows = rows.withColumns({"_cuts": listed, "_position": F.when(is_heavy, F.struct(*position)), _SLICE: F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
         ahead = f"{_SLICE} + {2**power}"

@@ -10,29 +10,25 @@ spoils no period but those it lies in.
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.operators.joins import lookup, stack
+from millwright.operators.joins import stack
 
 SECOND = "second"
 
 
 class Total(NamedTuple):
-    """An aggregate in three steps: over one second's events, over a run of seconds, and head with tail."""
+    """A value of each event, an aggregate that also combines its own results, and the same for just two of them."""
 
-    per_second: Column
-    running: Callable[[Column, WindowSpec], Column]
+    value: Column
+    aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def sum_of(value: Column) -> Total:
     """The sum of the non-null values, 0 if there are none."""
-    return Total(
-        F.sum(value),
-        lambda part, window: F.sum(part).over(window),
-        lambda head, tail: F.coalesce(head, F.lit(0)) + F.coalesce(tail, F.lit(0)),
-    )
+    return Total(value, F.sum, lambda head, tail: F.coalesce(head, F.lit(0)) + F.coalesce(tail, F.lit(0)))
 
 
 def count_of(condition: Column) -> Total:
@@ -40,40 +36,20 @@ def count_of(condition: Column) -> Total:
 
 
 def least_of(value: Column) -> Total:
-    return Total(F.min(value), lambda part, window: F.min(part).over(window), F.least)
-
-
-def moments_of(value: Column) -> Total:
-    """A struct of the values' `count`, their `mean` and `squares`, the summed squared distances from the mean."""
-
-    def moments(count: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-    def running(part: Column, window: WindowSpec) -> Column:
-        # Measuring from the run's first value keeps the squares small however large the values are.
-        origin = F.first(part["mean"], ignorenulls=True).over(window)
-        shift = F.coalesce(part["mean"] - origin, F.lit(0.0))
-        count = F.sum(part["count"]).over(window)
-        shifts = F.sum(part["count"] * shift).over(window)
-        squares = F.sum(part["squares"] + part["count"] * shift * shift).over(window)
-        return F.when(count > 0, moments(count, origin + shifts / count, squares - shifts * shifts / count))
-
-    def merge(head: Column, tail: Column) -> Column:
-        count, gap = head["count"] + tail["count"], tail["mean"] - head["mean"]
-        squares = head["squares"] + tail["squares"] + gap * gap * head["count"] * tail["count"] / count
-        both = moments(count, head["mean"] + gap * tail["count"] / count, squares)
-        return F.coalesce(F.when(count.isNotNull(), both), head, tail)
-
-    return Total(moments(F.count(value), F.avg(value), F.var_pop(value) * F.count(value)), running, merge)
+    return Total(value, F.min, F.least)
 
 
 def totals_before_events(events: DataFrame, key: str, period: int, totals: Mapping[str, Total]) -> DataFrame:
     """Add to each event the totals of its key's events from `period` seconds before it up to, not including, it.
 
-    `events` has a non-null key and the integer column SECOND.
+    `events` has a non-null key and the integer column SECOND. Each second is repeated one block
+    later, so that head and tail meet in the same window.
     """
-    seconds = _in_two_blocks(_per_second(events, key, totals), period).withColumn("_wanted", F.col("_is_head"))
-    return events.join(_scan(seconds, key, period, totals), [key, SECOND])
+    is_head = F.col("_is_head")
+    doubled = _per_second(events, key, totals).withColumn("_is_head", F.explode(F.lit([True, False])))
+    scanned = _scan(doubled, key, period, totals, shift=period, in_tails=~is_head)
+    merged = [total.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, total in totals.items()]
+    return events.join(scanned.where(is_head).select(key, SECOND, *merged), [key, SECOND])
 
 
 def totals_before_probes(
@@ -81,38 +57,37 @@ def totals_before_probes(
 ) -> DataFrame:
     """Like `totals_before_events`, but for the rows of `probes`, which have the same two columns.
 
-    Events in blocks that no probe looks at are left out before anything else is done with them.
+    Probes are the fewer, so here they are the ones repeated: one block earlier, to fetch their tails.
     """
-    block = _block(period)
-    needed = probes.select(key, F.explode(F.array(block - 1, block)).alias("_block")).distinct()
-    nearby = lookup(events.withColumn("_block", block), needed, [key, "_block"], SECOND, "left_semi")
-    wanted = probes.select(key, SECOND).distinct().withColumn("_wanted", F.lit(True))
-    seconds = stack([_in_two_blocks(_per_second(nearby, key, totals), period), wanted])
-    return probes.join(_scan(seconds, key, period, totals), [key, SECOND])
+    is_head = F.col("_is_head")
+    seconds = _per_second(events, key, totals).withColumn("_is_head", F.lit(True))
+    sides = {"_is_probe": F.lit(True), "_is_head": F.explode(F.lit([True, False]))}
+    wanted = probes.select(key, SECOND).distinct().withColumns(sides)
+    scanned = _scan(stack([seconds, wanted]), key, period, totals, shift=-period, in_tails=is_head)
 
+    def merged(name: str, total: Total) -> Column:
+        head, tail = F.when(is_head, F.col(f"_head_{name}")), F.when(~is_head, F.col(f"_tail_{name}"))
+        return total.merge(total.aggregate(head), total.aggregate(tail)).alias(name)
 
-def _block(period: int) -> Column:
-    return F.floor(F.col(SECOND) / period)
+    found = scanned.where("_is_probe").groupBy(key, SECOND).agg(*[merged(*named) for named in totals.items()])
+    return probes.join(found, [key, SECOND])
 
 
 def _per_second(events: DataFrame, key: str, totals: Mapping[str, Total]) -> DataFrame:
-    return events.groupBy(key, SECOND).agg(*[total.per_second.alias(name) for name, total in totals.items()])
-
-
-def _in_two_blocks(seconds: DataFrame, period: int) -> DataFrame:
-    """Each second in its own block, for the heads, and moved on by one block, for the tails."""
-    doubled = seconds.withColumn("_is_head", F.explode(F.lit([True, False])))
-    return doubled.withColumn(SECOND, F.expr(f"IF(_is_head, {SECOND}, {SECOND} + {period})"))
+    aggregates = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+    return events.groupBy(key, SECOND).agg(*aggregates)
 
 
-def _scan(seconds: DataFrame, key: str, period: int, totals: Mapping[str, Total]) -> DataFrame:
-    """At each wanted second: the heads strictly before it, merged with the tails at or after it."""
+def _scan(
+    seconds: DataFrame, key: str, period: int, totals: Mapping[str, Total], shift: int, in_tails: Column
+) -> DataFrame:
+    """Move the rows that are not heads by `shift`, then total each block's heads before a row and tails from it on."""
+    place = F.expr(f"IF(_is_head, {SECOND}, {SECOND} + {shift})")
     block = Window.partitionBy(key, "_block")
-    before = block.orderBy(SECOND).rangeBetween(Window.unboundedPreceding, -1)
-    onwards = block.orderBy(F.desc(SECOND)).rangeBetween(Window.unboundedPreceding, 0)
-    is_head = F.col("_is_head")
-    heads = {f"_head_{name}": total.running(F.when(is_head, F.col(name)), before) for name, total in totals.items()}
-    tails = {f"_tail_{name}": total.running(F.when(~is_head, F.col(name)), onwards) for name, total in totals.items()}
-    merged = [total.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, total in totals.items()]
-    scanned = seconds.withColumn("_block", _block(period)).withColumns(heads).withColumns(tails)
-    return scanned.where("_wanted").select(key, SECOND, *merged)
+    before = block.orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
+    onwards = block.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, 0)
+    scanned = seconds.withColumns({"_place": place, "_block": F.floor(place / period)})
+    for side, counts, window in (("head", F.col("_is_head"), before), ("tail", in_tails, onwards)):
+        running = {f"_{side}_{name}": total.aggregate(F.when(counts, F.col(name))) for name, total in totals.items()}
+        scanned = scanned.withColumns({name: total.over(window) for name, total in running.items()})
+    return scanned

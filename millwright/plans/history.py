@@ -40,12 +40,10 @@ def register_versions(states: DataFrame) -> DataFrame:
     )
 
 
-def weekly_anomalies_by_plant(states: DataFrame, readings: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    dated = readings.where(F.isnotnull("timestamp")).select(
-        "machine_id", "timestamp", "reading_id", is_flagged(limits).alias("is_flagged")
-    )
+def weekly_anomalies_by_plant(states: DataFrame, judged: DataFrame) -> DataFrame:
+    """Count dated readings, each with `is_flagged`, by week and by the plant that `states` name for their time."""
     placed = as_of_join(
-        dated,
+        judged,
         states,
         "machine_id",
         row_order=("timestamp", "reading_id"),
@@ -72,4 +70,7 @@ def anomalies_by_plant_as_of(spark: SparkSession, archive: str, limits: Limits =
     """Weekly readings and anomalies by the plant in which each machine stood when it was measured."""
     fleet = Fleet(spark, archive)
     states = register_states(fleet.machines, read_machine_updates(spark, archive))
-    return weekly_anomalies_by_plant(states, fleet.readings, limits)
+    judged = fleet.readings.where(F.isnotnull("timestamp")).select(
+        "machine_id", "timestamp", "reading_id", is_flagged(limits).alias("is_flagged")
+    )
+    return weekly_anomalies_by_plant(stage(states), fleet.rescannable(judged))

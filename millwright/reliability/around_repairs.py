@@ -30,8 +30,8 @@ def readings_since_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with its machine's latest maintenance at or before it, and the hours since."""
     fleet = Fleet(spark, folder)
     matched = as_of_join(
-        fleet.readings.select("reading_id", "machine_id", "timestamp"),
-        dated_logs(fleet.logs),
+        fleet.rescannable(fleet.readings.select("reading_id", "machine_id", "timestamp")),
+        fleet.rescannable(dated_logs(fleet.logs).select("log_id", "machine_id", "maintenance_date", "issue_type")),
         "machine_id",
         row_order=("timestamp", "reading_id"),
         mark_order=("maintenance_date", "log_id"),
