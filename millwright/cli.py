@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,23 @@ from millwright.plans.bronze import run_bronze
 from millwright.plans.full_run import file_inventory, run_lake
 from millwright.plans.gold import run_gold
 from millwright.plans.landing import load_files, loaded_files_table
+from millwright.plans.merges import merge_sensor_files
 from millwright.plans.silver import run_silver
+from millwright.schemas import FEEDS
 from millwright.session import build_session
 from millwright.settings import LIMITED_CHANNELS, Limits
 from millwright.sources.csv_feeds import CsvSource, read_landing_folder
-from millwright.sources.lake import Lake
+from millwright.sources.lake import Lake, Table
 from millwright.streaming import alerts, ingest, monitors
 from millwright.streaming.runner import Streams, wait_for
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
+# How `--set` reads a value for each type of query parameter.
+PARAMETER_TYPES = {int: int, float: float, date: date.fromisoformat}
+
 STREAMING_JOBS = {
+    "csv_ingest": lambda streams, fleet, limits: ingest.start_csv_ingest(streams),
     "bronze_ingest": lambda streams, fleet, limits: ingest.start_bronze_ingest(streams),
     "silver_sensor": lambda streams, fleet, limits: ingest.start_silver_sensor(streams),
     "sensor_alerts": lambda streams, fleet, limits: alerts.start_sensor_alerts(streams, fleet.machines, limits),
@@ -47,7 +56,15 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--base", required=True, help="the lake's base folder, as any URI that Spark can write to")
     lake.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="file format of new tables")
-    lake.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
+
+    table = argparse.ArgumentParser(add_help=False, parents=[lake])
+    table.add_argument("table", help="layer and name, such as gold/machine_health")
+
+    version = argparse.ArgumentParser(add_help=False, parents=[table])
+    version.add_argument("--version", type=int, help="an earlier version instead of the latest")
+
+    landing = argparse.ArgumentParser(add_help=False, parents=[lake])
+    landing.add_argument("--files", required=True, help="the folder with <feed>/*.csv")
 
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the folder with the four CSV feeds")
@@ -62,33 +79,48 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe every query.")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[lake, *parents], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=list(parents), help=run.__doc__, description=run.__doc__)
+        added.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
         added.set_defaults(run=run)
         return added
 
-    command("bronze", _bronze, source)
-    command("silver", _silver)
-    command("gold", _gold, limits)
-    command("run", _run, source, limits).add_argument("--resume", action="store_true", help="finish a stopped run")
-    command("inventory", _inventory)
-    command("land", _land).add_argument("--files", required=True, help="the folder with <feed>/*.csv")
-
-    show = command("show", _show)
-    show.add_argument("table", help="layer and name, such as gold/machine_health")
-    show.add_argument("--version", type=int, help="an earlier version instead of the latest")
-
-    query = command("query", _query, limits)
+    command("preview", _preview, source).add_argument("feed", choices=FEEDS_BY_NAME)
+    command("bronze", _bronze, lake, source)
+    command("silver", _silver, lake)
+    command("gold", _gold, lake, limits)
+    run = command("run", _run, lake, source, limits)
+    run.add_argument("--resume", action="store_true", help="finish a stopped run")
+    command("land", _land, landing)
+    command("merge", _merge, landing)
+    command("inventory", _inventory, lake)
+    command("show", _show, version)
+    command("compact", _compact, table)
+    command("sql", _sql, lake).add_argument("statement")
+
+    export = command("export", _export, version)
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
+    export.add_argument("--as", dest="export_format", default="parquet", help="any format that the cluster can write")
+
+    query = command("query", _query, lake, limits)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` prints")
     query.add_argument("--data", help="the archive or lake to read, if not the lake at --base")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as as_of=2024-05-01")
 
-    stream = command("stream", _stream, limits)
+    stream = command("stream", _stream, lake, limits)
     stream.add_argument("jobs", nargs="+", choices=STREAMING_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which <feed>/ deliveries appear")
     stream.add_argument("--interval", help='keep running and take new deliveries this often, such as "1 minute"')
     return parser
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Print the types that Spark infers for a CSV feed, and its first rows."""
+    rows = _source(options).read_inferred(spark, FEEDS_BY_NAME[options.feed])
+    rows.printSchema()
+    return rows
+
+
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the four CSV feeds into the bronze layer."""
     return run_bronze(_lake(spark, options), _source(options))
@@ -117,24 +149,45 @@ def _inventory(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append newly arrived CSV files to bronze, quarantining malformed records."""
     lake = _lake(spark, options)
-    load_files(lake, read_landing_folder(spark, options.files))
+    load_files(lake, read_landing_folder(spark.read, options.files))
     return loaded_files_table(lake).read().groupBy("feed", "status").sum("accepted", "quarantined")
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge newly arrived sensor CSV files into silver, without rebuilding it."""
+    merge_sensor_files(_lake(spark, options), read_landing_folder(spark.read, options.files))
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print a stored table's schema and first rows."""
-    rows = _lake(spark, options).table(*options.table.split("/", 1)).read(options.version)
+    rows = _table(spark, options).read(options.version)
     rows.printSchema()
     return rows
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather a table's many small appends into few files."""
+    _table(spark, options).compact()
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the stored tables, which are named like gold_machine_health."""
+    _lake(spark, options).create_views()
+    return spark.sql(options.statement)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a stored table to a plain folder for other tools."""
+    _table(spark, options).read(options.version).write.save(options.to, options.export_format, header=True)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a query and store its result as the table reports/<name>."""
     lake, query = _lake(spark, options), all_queries()[options.name]
     offered = {"lake": lake, "limits": _limits(options)}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     table = lake.table("reports", options.name)
-    table.replace(query(spark, options.data or options.base, **accepted))
+    table.replace(query(spark, options.data or options.base, **accepted, **_settings(query, options.set)))
     return table.read()
 
 
@@ -148,6 +201,21 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.base, options.format)
 
 
+def _table(spark: SparkSession, options: argparse.Namespace) -> Table:
+    layer, _, name = options.table.partition("/")
+    return _lake(spark, options).open(layer, name)
+
+
+def _settings(query: Callable, assignments: Sequence[str]) -> dict:
+    """`NAME=VALUE` texts as arguments of the types that the query declares."""
+    parameters = inspect.signature(query).parameters.values()
+    readers = {each.name: PARAMETER_TYPES[each.annotation] for each in parameters if each.annotation in PARAMETER_TYPES}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := texts.keys() - readers.keys():
+        raise SystemExit(f"{query.__name__} has no {', '.join(unknown)}; it takes: {', '.join(readers) or 'nothing'}")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _source(options: argparse.Namespace) -> CsvSource:
     return CsvSource(options.source, multi_line=not options.single_line, stamped=not options.unstamped)
 

@@ -27,21 +27,21 @@ class Fleet:
         self.spark = spark
         self.folder = str(folder)
         files = Folder(spark, self.folder)
-        self._lake = Lake(spark, self.folder) if files.exists("silver") or files.exists("bronze") else None
+        self.lake = Lake(spark, self.folder) if files.exists("silver") or files.exists("bronze") else None
 
     def raw(self, feed: Feed) -> DataFrame:
-        if self._lake:
-            return self._lake.table("bronze", feed.table).read().select(feed.raw.names)
+        if self.lake:
+            return self.lake.table("bronze", feed.table).read().select(feed.raw.names)
         return read_feed(self.spark, self.folder, feed)
 
     def clean(self, feed: Feed) -> DataFrame:
-        if self._lake:
-            return self._lake.table("silver", feed.table).read().select(feed.clean.names)
+        if self.lake:
+            return self.lake.table("silver", feed.table).read().select(feed.clean.names)
         return clean(self.raw(feed), feed)
 
     def rescannable(self, rows: DataFrame) -> DataFrame:
         """A selection from a clean table that is cheap to read repeatedly: an archive's is cleaned only once."""
-        return rows if self._lake else stage(rows)
+        return rows if self.lake else stage(rows)
 
     def series(self, *channels: str, complete: bool = False) -> Series:
         """Each machine's dated readings in order of time, then id; if `complete`, only those with all `channels`."""

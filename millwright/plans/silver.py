@@ -57,8 +57,8 @@ def silver_summary(lake: Lake) -> DataFrame:
 
 
 def delivered_rows(fleet: Fleet, feed: Feed) -> DataFrame:
-    """A fleet's raw rows in the form that bronze stores them."""
-    return add_lineage(fleet.raw(feed), feed.file_name)
+    """A fleet's raw rows with lineage: that which its lake has stored, or that of this load for an archive."""
+    return bronze_table(fleet.lake, feed).read() if fleet.lake else add_lineage(fleet.raw(feed), feed.file_name)
 
 
 def silver_machines(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millwright.schemas import Feed
@@ -17,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,9 @@ class CsvSource:
         return f"{self.folder}/{feed.file_name}"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The files `<folder>/<feed>/*.csv` as landing rows. A file that is sent again later gets a new id."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.load(folder, "binaryFile", _WHOLE_FILES, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.split("path", "/")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

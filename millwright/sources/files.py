@@ -13,6 +13,9 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path(""))
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -50,7 +53,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path(""))
+        self.create()
         self._system.deleteOnExit(self._path(""))
 
     def remove(self) -> None:

@@ -11,6 +11,7 @@ itself, and older versions stay readable. Nothing is ever deleted. A table has o
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from millwright.session import use_utc
 from millwright.sources.files import Folder
 from millwright.sources.scratch import scratch_folder
 
+LAYERS = ("bronze", "silver", "gold", "reports", "models", "quarantine", "audit", "state")
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns and types of the table they were to be written to."""
@@ -73,6 +76,7 @@ class Version:
     number: int = 0
     table_format: str | None = None
     schema: dict | None = None
+    partitioning: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -103,8 +107,9 @@ class Table:
     def exists(self) -> bool:
         return self._files.exists(_version_file(1))
 
-    def partitions(self) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in self.version().folders}
+    def partitions(self) -> Counter[str]:
+        """Each partition with the number of folders that it is spread over."""
+        return Counter(folder.partition("=")[2] for folder in self.version().folders)
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().batches.get(batch.writer, -1) >= batch.number
@@ -129,6 +134,14 @@ class Table:
         """Put `rows` in the place of everything that `read(partitions=partitions)` returns."""
         self._publish(rows, partitions, batch)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders. The rows stay the same."""
+        scattered = [partition for partition, folders in self.partitions().items() if folders > 1]
+        if scattered and self.partitioning:
+            self.replace_partitions(scattered, self.read(partitions=scattered))
+        elif scattered:
+            self.replace(self.read().hint("rebalance"))
+
     def _publish(
         self,
         rows: DataFrame,
@@ -147,6 +160,7 @@ class Table:
             number=current.number + 1,
             table_format=table_format,
             schema=rows.schema.jsonValue(),
+            partitioning=self.partitioning and asdict(self.partitioning),
             folders=[folder for folder in current.folders if folder not in replaced] + written,
             batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
         )
@@ -210,6 +224,22 @@ class Lake:
     ) -> Table:
         return Table(self.spark, self.path(layer, name), self.table_format, schema, partitioning)
 
+    def open(self, layer: str, name: str) -> Table:
+        """A table with the partitioning that it was last written with."""
+        stored = self.table(layer, name).version().partitioning
+        return self.table(layer, name, partitioning=stored and Partitioning(**stored))
+
+    def tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every published table."""
+        files = Folder(self.spark, self.base)
+        found = [(layer, name) for layer in LAYERS if files.exists(layer) for name in files.children(layer)]
+        return [(layer, name) for layer, name in found if self.table(layer, name).exists()]
+
+    def create_views(self) -> None:
+        """Make each table's latest version available to Spark SQL as the view `<layer>_<name>`."""
+        for layer, name in self.tables():
+            self.table(layer, name).read().createOrReplaceTempView(f"{layer}_{name}")
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:06d}.json"

@@ -10,6 +10,7 @@ from millwright.plans.landing import landed_table, load_files
 from millwright.plans.merges import merge_readings, merged_sensor_table
 from millwright.schemas import LANDING_FILES, SENSOR
 from millwright.sources.archive import read_landing_files
+from millwright.sources.csv_feeds import read_landing_folder
 from millwright.sources.lake import Lake
 from millwright.streaming.runner import Streams
 
@@ -20,6 +21,12 @@ def start_bronze_ingest(streams: Streams) -> list[StreamingQuery]:
     return [streams.start("bronze_ingest", files, lambda rows, _: load_files(streams.lake, rows, [SENSOR]))]
 
 
+def start_csv_ingest(streams: Streams) -> list[StreamingQuery]:
+    """Do the same for all feeds with the plain CSV files that are moved into `<inbox>/<feed>/`."""
+    files = read_landing_folder(streams.lake.spark.readStream, streams.inbox)
+    return [streams.start("csv_ingest", files, lambda rows, _: load_files(streams.lake, rows))]
+
+
 def start_silver_sensor(streams: Streams) -> list[StreamingQuery]:
     """Clean arriving readings and merge them into silver.
 

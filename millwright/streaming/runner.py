@@ -38,7 +38,10 @@ class Streams:
         return cls(lake or Lake.temporary(spark), scratch_folder(spark, "inbox").uri)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.lake.spark.readStream.schema(schema).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
+        """The rows delivered under `name` as they arrive. A job may start before the first delivery."""
+        folder = Folder(self.lake.spark, f"{self.inbox}/{name}")
+        folder.create()
+        return self.lake.spark.readStream.schema(schema).parquet(folder.uri, recursiveFileLookup=True)
 
     def read_feed(self, feed: Feed) -> DataFrame:
         """A feed's raw rows as they arrive, each with its `source_file`."""
