@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millwright.schemas import PERCENT
-from millwright.settings import LIMITED_CHANNELS, Limits
+from millwright.settings import HOUR, LIMITED_CHANNELS, Limits
 
 
 def is_flagged(limits: Limits = Limits()) -> Column:
@@ -34,6 +34,11 @@ def channel_averages(channels: Iterable[str] = LIMITED_CHANNELS) -> list[Column]
     return [F.avg(channel).alias(f"avg_{channel}") for channel in channels]
 
 
+def stop_seconds() -> Column:
+    """How long a maintenance log stops its machine, rounded. It stays a double, which no logged value overflows."""
+    return F.round(F.col("downtime_hours") * HOUR)
+
+
 def total(column: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet
+from millwright.fleet import Fleet, dated_readings
 from millwright.functions.calendar import seconds_between, week_start
 from millwright.functions.measures import all_present
 from millwright.schemas import SENSOR
@@ -31,6 +31,27 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def faulty_clocks(spark: SparkSession, folder: str, behind_days: int = 30) -> DataFrame:
+    """The machines whose clocks need setting: they date readings after their arrival, or implausibly long before."""
+    delay = seconds_between("timestamp", "received_at")
+    ahead, behind = delay < 0, delay > behind_days * DAY
+    wrong_arrival = F.when(ahead | behind, F.col("received_at"))
+    return (
+        dated_readings(Fleet(spark, folder).readings)
+        .groupBy("machine_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(ahead).alias("readings_ahead"),
+            F.count_if(behind).alias("readings_behind"),
+            F.max(F.when(ahead, -delay)).alias("max_seconds_ahead"),
+            F.min(wrong_arrival).alias("first_wrong_at"),
+            F.max(wrong_arrival).alias("last_wrong_at"),
+            (F.max(wrong_arrival) == F.max("received_at")).alias("still_wrong"),
+        )
+        .where("last_wrong_at IS NOT NULL")
+    )
+
+
 def missing_production_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each stretch of days without a production record between two days that have one.
 

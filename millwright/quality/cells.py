@@ -1,4 +1,4 @@
-"""Cell-level quality: missing values, time formats and text that cleaning cannot read."""
+"""Cell-level quality: missing values, time formats, text that cleaning cannot read and misspelt labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,11 @@ from millwright.fleet import Fleet
 from millwright.functions.parsing import TIME_FORMATS, empty_to_null, has_shape, parse_time
 from millwright.operators.cleaning import PARSERS
 from millwright.operators.joins import stack
-from millwright.schemas import FEEDS, MAINTENANCE, SENSOR, TEXT, Feed
+from millwright.operators.picks import first_per_key
+from millwright.schemas import FEEDS, MACHINES, MAINTENANCE, SENSOR, TEXT, Feed
+
+# The text columns that reports group by.
+LABELS = {MACHINES: ["machine_type", "plant_location", "manufacturer"], MAINTENANCE: ["issue_type"]}
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:
@@ -70,3 +74,22 @@ def unparsed_cells(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("table_name", "column_name", "raw_value")
         .agg(F.count("*").alias("cell_count"), F.min("row_id").alias("first_id"))
     )
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that differ from a more usual one only in case or outer spaces, and so split a group in reports."""
+    fleet = Fleet(spark, folder)
+    labels = stack(
+        fleet.clean(feed).unpivot([F.lit(feed.table).alias("table_name")], names, "column_name", "label")
+        for feed, names in LABELS.items()
+    )
+    spellings = (
+        labels.where("label IS NOT NULL")
+        .groupBy("table_name", "column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(F.trim("label")))
+    )
+    same = ["table_name", "column_name", "folded"]
+    usual = first_per_key(spellings, same, [F.desc("row_count"), "label"])
+    renamed = usual.withColumnsRenamed({"label": "usual_label", "row_count": "usual_row_count"})
+    return spellings.join(renamed, same).where("label <> usual_label").drop("folded")

@@ -16,11 +16,14 @@ KINDS = ["bigint", "double", "date", "timestamp", "string"]
 
 
 def cell_kind(text: Column) -> Column:
-    """The narrowest of KINDS that can hold the text; null for an empty cell."""
+    """The narrowest of KINDS that can hold the text; null for an empty cell.
+
+    Dates are tried before doubles because they have only a number's characters, and a failing cast is slow.
+    """
     kind = (
         F.when(text.rlike(r"^ *+[-+]?[0-9]{1,18} *+\z"), "bigint")
-        .when(parse_number(text).isNotNull(), "double")
         .when(parse_time(text, [ISO_DATE]).isNotNull(), "date")
+        .when(parse_number(text).isNotNull(), "double")
         .when(parse_time(text, ISO_TIMES).isNotNull(), "timestamp")
         .otherwise("string")
     )

@@ -1,13 +1,14 @@
 """Downtime from the maintenance logs: its causes, weekly availability and repair intervals."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_logs
 from millwright.functions.calendar import midnight, seconds_between, slot_number
-from millwright.settings import HOUR, PERIOD_START, WEEK
+from millwright.functions.measures import stop_seconds
+from millwright.settings import DAY, HOUR, PERIOD_START, PERIOD_WEEKS, REPORTING_DAY, WEEK
 
 
 def downtime_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,47 +37,76 @@ def downtime_pareto(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weekly_down_seconds(logs: DataFrame, first_monday: date, weeks: int) -> DataFrame:
-    """Per machine and `week` number: the seconds covered by at least one stop.
+def down_seconds(logs: DataFrame, first_day: date, periods: int, days_each: int) -> DataFrame:
+    """Per machine and `period_start`: the seconds of that period which at least one stop covers.
 
-    Stops are cut at week boundaries and reduced to the longest per starting second, so a window
-    holds at most one row per second of a week. Each stop then adds what reaches beyond all earlier ones.
+    Stops are cut at the periods' boundaries and reduced to the longest per starting second, so a window
+    holds at most one row per second of a period. Each stop then adds what reaches beyond all earlier ones.
     """
-    begin = seconds_between(midnight(first_monday), "maintenance_date")
-    end = begin + F.round(F.col("downtime_hours") * HOUR)
+    length = days_each * DAY
+    begin = seconds_between(midnight(first_day), "maintenance_date")
     stops = dated_logs(logs).select(
         "machine_id",
         *[
-            F.least(F.greatest(bound, F.lit(0)), F.lit(weeks * WEEK)).cast("bigint").alias(name)
-            for name, bound in (("begin", begin), ("end", end))
+            F.least(F.greatest(bound, F.lit(0)), F.lit(periods * length)).cast("bigint").alias(name)
+            for name, bound in (("begin", begin), ("end", begin + stop_seconds()))
         ],
     )
     pieces = (
         stops.where("begin < end")
-        .withColumn("week", F.expr(f"explode(sequence(begin DIV {WEEK}, (end - 1) DIV {WEEK}))"))
-        .groupBy("machine_id", "week", F.expr(f"greatest(begin, week * {WEEK}) AS begin"))
-        .agg(F.expr(f"max(least(end, (week + 1) * {WEEK})) AS end"))
+        .withColumn("period", F.expr(f"explode(sequence(begin DIV {length}, (end - 1) DIV {length}))"))
+        .groupBy("machine_id", "period", F.expr(f"greatest(begin, period * {length}) AS begin"))
+        .agg(F.expr(f"max(least(end, (period + 1) * {length})) AS end"))
     )
-    earlier = Window.partitionBy("machine_id", "week").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("machine_id", "period").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(F.col("end") - F.greatest("begin", F.max("end").over(earlier)), F.lit(0))
-    return pieces.withColumn("added", added).groupBy("machine_id", "week").agg(F.sum("added").alias("down_seconds"))
+    covered = pieces.withColumn("added", added).groupBy("machine_id", "period").agg(F.sum("added").alias("seconds"))
+    period_start = F.date_add(F.lit(first_day), F.col("period").cast("int") * days_each)
+    return covered.select("machine_id", period_start.alias("period_start"), F.col("seconds").alias("down_seconds"))
+
+
+def weekly_availability(machines: DataFrame, logs: DataFrame, first_monday: date, weeks: int) -> DataFrame:
+    mondays = F.lit([first_monday + timedelta(weeks=week) for week in range(weeks)])
+    stopped = down_seconds(logs, first_monday, weeks, days_each=7).withColumnRenamed("period_start", "week_start")
+    return (
+        machines.select("machine_id", F.explode(mondays).alias("week_start"))
+        .join(stopped, ["machine_id", "week_start"], "left")
+        .fillna({"down_seconds": 0})
+        .withColumn("availability", (WEEK - F.col("down_seconds")) / WEEK)
+    )
 
 
 def machine_availability(
-    spark: SparkSession, folder: str, first_monday: date = PERIOD_START, weeks: int = 9
+    spark: SparkSession, folder: str, first_monday: date = PERIOD_START, weeks: int = PERIOD_WEEKS
 ) -> DataFrame:
     """The share of each week in which each registered machine ran; overlapping repairs count once."""
     fleet = Fleet(spark, folder)
-    calendar = fleet.machines.select("machine_id", F.expr(f"explode(sequence(0L, {weeks - 1}L)) AS week"))
+    return weekly_availability(fleet.machines, fleet.logs, first_monday, weeks)
+
+
+def downtime_reconciliation(
+    spark: SparkSession, folder: str, first_day: date = PERIOD_START, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """The machine-days that production counts as downtime, or that the logs say it should, with a finding.
+
+    The health snapshot takes a day without reported units as a day down. That is 'explained' if a
+    logged stop touches the day and an 'unlogged_stop' otherwise. Units made on a day that stops
+    cover entirely are 'made_while_down'.
+    """
+    fleet = Fleet(spark, folder)
+    day = F.col("date")
+    stopped = down_seconds(fleet.logs, first_day, (as_of - first_day).days, days_each=1)
+    finding = f"""
+        CASE WHEN units_produced IS NULL THEN IF(down_seconds > 0, 'explained', 'unlogged_stop')
+             WHEN units_produced > 0 AND down_seconds = {DAY} THEN 'made_while_down' END"""
     return (
-        calendar.join(weekly_down_seconds(fleet.logs, first_monday, weeks), ["machine_id", "week"], "left")
+        fleet.production.where(F.isnotnull("machine_id") & (day >= first_day) & (day < as_of))
+        .groupBy("machine_id", "date")
+        .agg(F.expr("max(IF(units_reported, units_produced, NULL)) AS units_produced"))
+        .join(stopped.withColumnRenamed("period_start", "date"), ["machine_id", "date"], "left")
         .fillna({"down_seconds": 0})
-        .select(
-            "machine_id",
-            F.date_add(F.lit(first_monday), F.col("week").cast("int") * 7).alias("week_start"),
-            "down_seconds",
-            ((WEEK - F.col("down_seconds")) / WEEK).alias("availability"),
-        )
+        .withColumn("finding", F.expr(finding))
+        .where("finding IS NOT NULL")
     )
 
 

@@ -24,6 +24,7 @@ CHANNELS = (*LIMITED_CHANNELS, "rpm")
 PERIOD_START = date(2024, 2, 5)
 HOLDOUT_START = date(2024, 3, 18)
 REPORTING_DAY = date(2024, 4, 8)
+PERIOD_WEEKS = (REPORTING_DAY - PERIOD_START).days // 7
 LAST_WEEK_START = REPORTING_DAY - timedelta(weeks=1)
 
 # Durations in seconds.

@@ -1,14 +1,18 @@
-"""The usual level of each channel per machine type, to compare with the fixed limits."""
+"""The usual level of each channel per machine type, to compare with the fixed limits and over time."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet
+from millwright.functions.calendar import midnight
 from millwright.operators.iteration import iterate
 from millwright.operators.joins import lookup, with_machine
-from millwright.settings import CHANNELS, LIMITED_CHANNELS
+from millwright.operators.series import Series
+from millwright.settings import CHANNELS, LAST_WEEK_START, LIMITED_CHANNELS
 from millwright.sources.scratch import stage
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -69,6 +73,41 @@ def clipped_sensor_baselines(spark: SparkSession, folder: str, sigmas: float = 3
     )
 
 
+def sensor_distribution_shift(
+    spark: SparkSession, folder: str, cutoff: date = LAST_WEEK_START, significance: float = 0.001
+) -> DataFrame:
+    """How far each machine type's readings since `cutoff` differ from earlier ones: a sign to refit limits and models.
+
+    `distance` is the exact two-sample Kolmogorov-Smirnov statistic, the widest gap between the two
+    cumulative distributions. It is computed from a count per distinct value.
+    """
+    group = ["machine_type", "channel"]
+    readings = _readings_by_type(Fleet(spark, folder)).withColumn("recent", F.col("timestamp") >= midnight(cutoff))
+    histogram = (
+        readings.unpivot(["machine_type", "recent"], CHANNELS, "channel", "value")
+        .where("value IS NOT NULL AND recent IS NOT NULL")
+        .groupBy(*group, "value")
+        .agg(F.expr("count_if(NOT recent) AS earlier"), F.count_if("recent").alias("recent"))
+        .withColumn("group", F.to_json(F.struct(*group)))
+    )
+    cumulative = (
+        Series.of(stage(histogram), "group", ["value"])
+        .overall(earlier_count=F.sum("earlier"), recent_count=F.sum("recent"))
+        .running_sum(earlier_so_far=F.col("earlier"), recent_so_far=F.col("recent"))
+    )
+    critical = math.sqrt(-math.log(significance / 2) / 2) * F.expr("sqrt(1 / earlier_count + 1 / recent_count)")
+    return (
+        cumulative.rows.where("earlier_count > 0 AND recent_count > 0")
+        .groupBy(*group, "earlier_count", "recent_count")
+        .agg(
+            F.expr("sum(earlier * value) / earlier_count AS earlier_mean"),
+            F.expr("sum(recent * value) / recent_count AS recent_mean"),
+            F.expr("max(abs(earlier_so_far / earlier_count - recent_so_far / recent_count)) AS distance"),
+        )
+        .withColumn("has_shifted", F.col("distance") > critical)
+    )
+
+
 def _readings_by_type(fleet: Fleet) -> DataFrame:
     return with_machine(fleet.readings, fleet.machines, ["machine_type"], "reading_id", "inner")
 
