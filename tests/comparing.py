@@ -36,8 +36,8 @@ def as_tuples(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal as multisets of rows; floats may differ by the tolerance."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    if isinstance(expected, pa.Table):
+        assert actual.schema.names == expected.schema.names
     actual, expected = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert found == wanted or _close(found, wanted, tolerance), f"{found} instead of {wanted}"
