@@ -1,6 +1,8 @@
 """The rules that turn delivered rows into clean ones: type, fill, then drop copies."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.parsing import (
@@ -40,8 +42,7 @@ COPY_ORDER = {
 
 def cast_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     """Parse the typed columns and turn empty labels into null. Unreadable cells become null too."""
-    labels = {column.name: empty_to_null for column in feed.clean if column.dataType == TEXT}
-    return raw.withColumns({name: parse(F.col(name)) for name, parse in {**labels, **PARSERS[feed]}.items()})
+    return raw.withColumns(_parsed_columns(feed))
 
 
 def fill_missing(typed: DataFrame, feed: Feed) -> DataFrame:
@@ -67,3 +68,10 @@ def standardise(raw: DataFrame, feed: Feed) -> DataFrame:
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """The silver rows of a feed."""
     return drop_copies(standardise(raw, feed), feed)
+
+
+@cache
+def _parsed_columns(feed: Feed) -> dict[str, Column]:
+    """Building these takes hundreds of calls to the JVM, which a stream would otherwise repeat for every batch."""
+    labels = {column.name: empty_to_null for column in feed.clean if column.dataType == TEXT}
+    return {name: parse(F.col(name)) for name, parse in {**labels, **PARSERS[feed]}.items()}

@@ -4,12 +4,10 @@ Each is computed within every slice of a `Series` as if the slice stood alone, a
 by the state in which the key's earlier slices ended.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millwright.operators.series import Combine, Series
+from millwright.operators.series import Series
 
 _LAGS_PER_PASS = 8
 
@@ -25,8 +23,8 @@ def exponential_average(series: Series, value: str, weight: float, name: str) ->
     decay, window, current = 1 - weight, series.window, F.col(value)
     series = series.with_columns(
         _trail=F.coalesce(decay * F.lag(value).over(window) - decay * current, F.lit(0.0)),
-        _position=F.row_number().over(window),
-        _first=F.first(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        _memory=F.pow(F.lit(decay), F.row_number().over(window)),
+        _first=F.first(value).over(series.so_far),
     )
     reach = 1
     while decay**reach > 0:
@@ -35,14 +33,11 @@ def exponential_average(series: Series, value: str, weight: float, name: str) ->
         series = series.with_columns(_trail=sum(earlier, F.col("_trail")))
         reach *= _LAGS_PER_PASS
 
-    def continued(before: Column, row: Column) -> Column:
-        head_start = F.coalesce(before - row["_first"], F.lit(0.0))
-        return row["alone"] + F.pow(F.lit(decay), row["_position"]) * head_start
-
-    row = F.struct((current + F.col("_trail")).alias("alone"), "_position", "_first")
-    series = series.carry({"_before": series.final(row)}, _fold(continued))
-    averaged = series.with_columns(**{name: continued(F.col("_before"), row)})
-    return averaged.drop("_trail", "_position", "_first", "_before")
+    alone, memory, first = current + F.col("_trail"), F.col("_memory"), F.col("_first")
+    ends = {"_before": series.final(alone - memory * first), "_kept": F.min(memory), "_start": F.min(first)}
+    series = series.carry(ends, _average_before)
+    averaged = series.with_columns(**{name: alone + memory * F.coalesce(F.col("_before") - first, F.lit(0.0))})
+    return averaged.drop("_trail", "_memory", "_first", *ends)
 
 
 def floored_sum(series: Series, step: Column, name: str) -> Series:
@@ -50,17 +45,29 @@ def floored_sum(series: Series, step: Column, name: str) -> Series:
 
     That equals the plain running sum less the lowest point it has reached, counting its start.
     """
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    series = series.with_columns(_sum=F.sum(step).over(so_far)).with_columns(_lowest=F.min("_sum").over(so_far))
+    series = series.with_columns(_sum=F.sum(step).over(series.so_far))
+    series = series.carry({"_before": F.sum(step), "_dip": F.min("_sum")}, _floored_sum_before)
+    lowest = F.least(-F.coalesce("_before", F.lit(0.0)), F.min("_sum").over(series.so_far))
+    return series.with_columns(**{name: F.col("_sum") - lowest}).drop("_sum", "_before", "_dip")
 
-    def continued(before: Column, row: Column) -> Column:
-        return row["_sum"] - F.least(-F.coalesce(before, F.lit(0.0)), row["_lowest"])
 
-    row = F.struct("_sum", "_lowest")
-    series = series.carry({"_before": series.final(row)}, _fold(continued))
-    return series.with_columns(**{name: continued(F.col("_before"), row)}).drop("_sum", "_lowest", "_before")
+def _average_before(slices: Series) -> Series:
+    """A slice turns the average x that it begins with into `_before + _kept * x`.
 
-
-def _fold(continued: Callable[[Column, Column], Column]) -> Combine:
-    """Run the recurrence over the last rows of a key's earlier slices, starting from no state."""
-    return lambda ends, earlier: F.aggregate(F.collect_list(ends).over(earlier), F.lit(None).cast("double"), continued)
+    Two such steps in a row are again one, so each pass doubles the number of slices that a row covers.
+    """
+    offset, kept, window = F.col("_before"), F.col("_kept"), slices.window
+    for power in range(slices.slice_count.bit_length()):
+        slices = slices.with_columns(
+            _before=offset + kept * F.lag(offset, 2**power, 0.0).over(window),
+            _kept=kept * F.lag(kept, 2**power, 1.0).over(window),
+        )
+    slices = slices.with_columns(_before=offset + kept * F.first("_start").over(slices.so_far))
+    return slices.with_columns(_before=F.lag("_before").over(window))
+
+
+def _floored_sum_before(slices: Series) -> Series:
+    """From each slice's sum of steps, `_before`, and the lowest point on the way, `_dip`."""
+    slices = slices.with_columns(_before=F.coalesce(F.sum("_before").over(slices.before), F.lit(0.0)))
+    lowest = F.least(F.min(F.col("_before") + F.col("_dip")).over(slices.before), F.lit(0.0))
+    return slices.with_columns(_before=F.col("_before") - lowest)

@@ -5,14 +5,16 @@ samples the rows and cuts only the heavy keys into consecutive slices of about e
 running calculation is then a window over each slice, plus what the key's earlier slices carry
 into it. The cuts use the whole ordering, so even rows of one second are split.
 
-The sample decides only where the cuts lie, never a result. There are at most about
-SLICES_PER_PARTITION cuts per shuffle partition however large the input is, which bounds all that
-is collected or broadcast here. Without a heavy key the plan is a plain window.
+The sample decides only where the cuts lie, never a result. There are no more than about MAX_SLICES
+cuts however large the input is, which bounds all that is collected or broadcast here. Without a
+heavy key the plan is a plain window.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
 MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -27,21 +30,20 @@ MIN_SLICE_ROWS = 10_000
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Makes what a slice receives out of its key's slice summaries, given a window over the earlier slices.
-Combine = Callable[[Column, WindowSpec], Column]
-
 
 @dataclass(frozen=True, eq=False)
 class Series:
     """Rows that `order` ranks within `key`, without ties. Every method returns a series with more columns.
 
     `is_heavy` selects the rows of the keys that were cut, and is None if there are none.
+    `slice_count` is the number of their slices.
     """
 
     sliced: DataFrame
     key: str
     order: tuple[str, ...]
     is_heavy: Column | None = None
+    slice_count: int = 0
     descending: bool = False
 
     @classmethod
@@ -56,7 +58,7 @@ class Series:
         keys = {cut.get(key) for cut in cuts}
         listed = F.col(key).isin(sorted(keys - {None}))
         is_heavy = listed | F.isnull(key) if None in keys else listed
-        return cls(_with_slice(rows, [key, *order], cuts, is_heavy), key, tuple(order), is_heavy)
+        return cls(_with_slice(rows, [key, *order], cuts, is_heavy), key, tuple(order), is_heavy, len(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -68,6 +70,14 @@ class Series:
         slices = [self.key] if self.is_heavy is None else [self.key, _SLICE]
         return Window.partitionBy(*slices).orderBy(*map(self._direction, self.order))
 
+    @property
+    def so_far(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, 0)
+
+    @property
+    def before(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, -1)
+
     def reversed(self) -> "Series":
         return replace(self, descending=not self.descending)
 
@@ -82,17 +92,16 @@ class Series:
 
     def running_sum(self, **values: Column) -> "Series":
         """The sum of each value, which must not be null, up to and including the row."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
-        carried = self.carry({f"_{name}": F.sum(value) for name, value in values.items()}, _sum)
-        sums = {name: _sum(value, so_far) + F.coalesce(f"_{name}", F.lit(0)) for name, value in values.items()}
-        return carried.with_columns(**sums).drop(*[f"_{name}" for name in values])
+        carried = {f"_{name}": F.sum(value) for name, value in values.items()}
+        sums = {name: F.sum(value).over(self.so_far) + F.zeroifnull(f"_{name}") for name, value in values.items()}
+        return self.carry(carried, partial(_over_earlier, F.sum, carried)).with_columns(**sums).drop(*carried)
 
     def previous(self, **values: Column) -> "Series":
         """The last non-null of each value in the rows before this one."""
-        before = self.window.rowsBetween(Window.unboundedPreceding, -1)
-        carried = self.carry({f"_{name}": self.final(value) for name, value in values.items()}, _last)
-        found = {name: F.coalesce(_last(value, before), f"_{name}") for name, value in values.items()}
-        return carried.with_columns(**found).drop(*[f"_{name}" for name in values])
+        last = partial(F.last, ignorenulls=True)
+        carried = {f"_{name}": self.final(value) for name, value in values.items()}
+        found = {name: F.coalesce(last(value).over(self.before), f"_{name}") for name, value in values.items()}
+        return self.carry(carried, partial(_over_earlier, last, carried)).with_columns(**found).drop(*carried)
 
     def overall(self, **aggregates: Column) -> "Series":
         """Each aggregate over all rows of the row's key."""
@@ -110,17 +119,16 @@ class Series:
         pick = F.min_by if self.descending else F.max_by
         return pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
-    def carry(self, summaries: Mapping[str, Column], combine: Combine) -> "Series":
-        """Summarise each slice by the given aggregates, and give its rows the combined summaries of earlier slices.
+    def carry(self, summaries: Mapping[str, Column], hand_on: Callable[["Series"], "Series"]) -> "Series":
+        """Give each row what its key's earlier slices leave to it, in columns that are null for uncut keys.
 
-        The columns are null for keys that were not cut.
+        Each slice is reduced to the aggregates `summaries`. `hand_on` gets these as a series with one
+        row per slice, and replaces each summary by what the slice receives.
         """
         if self.is_heavy is None:
             return self.with_columns(**dict.fromkeys(summaries, F.lit(None)))
-        in_order = Window.partitionBy(self.key).orderBy(self._direction(_SLICE))
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: combine(F.col(name), earlier) for name in summaries}
-        return self._attach(self._summarise([self.key, _SLICE], summaries).withColumns(carried))
+        slices = replace(self, sliced=self._summarise([self.key, _SLICE], summaries), order=(_SLICE,), is_heavy=None)
+        return self._attach(hand_on(slices).sliced)
 
     def _summarise(self, keys: list[str], aggregates: Mapping[str, Column]) -> DataFrame:
         heavy = self.sliced.where(self.is_heavy)
@@ -134,12 +142,8 @@ class Series:
         return F.desc(name) if self.descending else F.asc(name)
 
 
-def _sum(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window)
-
-
-def _last(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window)
+def _over_earlier(aggregate: Callable[[str], Column], names: Iterable[str], slices: Series) -> Series:
+    return slices.with_columns(**{name: aggregate(name).over(slices.before) for name in names})
 
 
 def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
@@ -151,7 +155,7 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     row_count = positions.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, -(-row_count // (partitions * SLICES_PER_PARTITION)))
+    slice_rows = max(smallest, math.ceil(row_count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)))
     if row_count <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)

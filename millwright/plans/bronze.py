@@ -26,9 +26,13 @@ def load_feed(lake: Lake, source: CsvSource, feed: Feed, batch: Batch | None = N
     bronze_table(lake, feed).replace(rows, batch, audit=require_files)
 
 
-def run_bronze(lake: Lake, source: CsvSource, batch: Batch | None = None) -> DataFrame:
-    """Load all four feeds and return `bronze_summary`."""
+def build_bronze(lake: Lake, source: CsvSource, batch: Batch | None = None) -> None:
     run_concurrently(lake.spark, lambda feed: load_feed(lake, source, feed, batch), FEEDS)
+
+
+def run_bronze(lake: Lake, source: CsvSource) -> DataFrame:
+    """Load all four feeds and return `bronze_summary`."""
+    build_bronze(lake, source)
     return bronze_summary(lake)
 
 

@@ -32,14 +32,18 @@ def gold_rows(fleet: Fleet, name: str, limits: Limits = Limits()) -> DataFrame:
     return builders[name]()
 
 
-def run_gold(lake: Lake, limits: Limits = Limits(), batch: Batch | None = None) -> DataFrame:
-    """Rebuild the four gold tables from the stored silver ones and return `gold_summary`."""
+def build_gold(lake: Lake, limits: Limits = Limits(), batch: Batch | None = None) -> None:
     fleet = Fleet(lake.spark, lake.base)
 
     def rebuild(name: str) -> None:
         gold_table(lake, name).replace(gold_rows(fleet, name, limits), batch)
 
     run_concurrently(lake.spark, rebuild, GOLD)
+
+
+def run_gold(lake: Lake, limits: Limits = Limits()) -> DataFrame:
+    """Rebuild the four gold tables from the stored silver ones and return `gold_summary`."""
+    build_gold(lake, limits)
     return gold_summary(lake)
 
 

@@ -26,13 +26,16 @@ def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None
     table.replace(clean(bronze, feed), batch, audit)
 
 
-def run_silver(lake: Lake, batch: Batch | None = None) -> DataFrame:
-    """Rebuild the four silver tables from the stored bronze ones and return `silver_summary`."""
-
+def build_silver(lake: Lake, batch: Batch | None = None) -> None:
     def rebuild(feed: Feed) -> None:
         store_clean(silver_table(lake, feed), bronze_table(lake, feed).read(), feed, batch)
 
     run_concurrently(lake.spark, rebuild, FEEDS)
+
+
+def run_silver(lake: Lake) -> DataFrame:
+    """Rebuild the four silver tables from the stored bronze ones and return `silver_summary`."""
+    build_silver(lake)
     return silver_summary(lake)
 
 

@@ -1,7 +1,8 @@
 """Cell-level quality: missing values, time formats, text that cleaning cannot read and misspelt labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from millwright.fleet import Fleet
 from millwright.functions.parsing import TIME_FORMATS, empty_to_null, has_shape, parse_time
@@ -17,10 +18,9 @@ LABELS = {MACHINES: ["machine_type", "plant_location", "manufacturer"], MAINTENA
 def count_nulls(rows: DataFrame) -> DataFrame:
     """For every column, in one pass: how many rows there are and how many hold null or empty text."""
 
-    def missing(column):
-        value = F.col(column.name)
-        absent = F.isnull(empty_to_null(value) if column.dataType == TEXT else value)
-        return F.struct(F.lit(column.name).alias("column_name"), F.count_if(absent).alias("null_count"))
+    def missing(column: StructField) -> Column:
+        value = f"nullif(`{column.name}`, '')" if column.dataType == TEXT else f"`{column.name}`"
+        return F.expr(f"struct('{column.name}' AS column_name, count(*) - count({value}) AS null_count)")
 
     counted = rows.agg(F.count("*").alias("row_count"), F.array(*map(missing, rows.schema)).alias("columns"))
     return counted.select("row_count", F.inline("columns")).select(

@@ -17,7 +17,8 @@ from millwright.sources.lake import Batch, Lake
 from millwright.sources.replay import split_evenly
 from millwright.sources.scratch import scratch_folder
 
-ROWS_PER_FILE = 50_000
+# A delivery is cut into a file for every core, but no finer than this.
+MIN_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Streams:
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Put rows into the inbox as one delivery, which streams see whole or not at all."""
-        self._reveal(name, self._prepare(name, rows))
+        self._reveal(name, self._prepare(name, rows, rows.count()))
 
     def replay(
         self,
@@ -73,7 +74,8 @@ class Streams:
         """Deliver past feeds in order of arrival, restarting `job` from its checkpoint for each delivery."""
 
         def prepare_all(name: str) -> list[str]:
-            return run_concurrently(spark, partial(self._prepare, name), split_evenly(history[name], deliveries))
+            prepare = partial(self._prepare, name, row_count=history[name].count() // deliveries)
+            return run_concurrently(spark, prepare, split_evenly(history[name], deliveries))
 
         spark = self.lake.spark
         for prepared in zip(*run_concurrently(spark, prepare_all, history)):
@@ -81,10 +83,11 @@ class Streams:
                 self._reveal(name, delivery)
             wait_for(job(self))
 
-    def _prepare(self, name: str, rows: DataFrame) -> str:
+    def _prepare(self, name: str, rows: DataFrame, row_count: int) -> str:
         """Write a delivery under a name that starts with an underscore, which Spark does not list."""
         delivery = uuid.uuid4().hex
-        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.inbox}/{name}/_{delivery}")
+        rows_per_file = max(row_count // self.lake.spark.sparkContext.defaultParallelism, MIN_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.inbox}/{name}/_{delivery}")
         return delivery
 
     def _reveal(self, name: str, delivery: str) -> None:

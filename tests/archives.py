@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -152,3 +153,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "machine_updates": updates + updates[::7],
         "landing_files": files,
     }
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The awkward rows, and others at the very ends of what ids, numbers and times can be."""
+    tables, greatest = awkward_tables(seed=1), 2**63 - 1
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-25 00:00:00", "2024-03-10 00:00:00"]
+    times += ["2024-03-20 00:00:00", "2024-04-07 23:59:59"]
+    numbers = ["1.7e308", "-1.7e308", "1e-320", "1e19"]
+    tables["machines"] += [machine(greatest, "\x00", installed="0001-01-01"), machine(-greatest - 1)]
+    for index, (machine_id, time, number) in enumerate(product([1, greatest, -greatest - 1], times, numbers)):
+        row_id, count = (greatest - index) * (-1) ** index, greatest if float(number) > 0 else -greatest - 1
+        tables["sensor_readings"].append(reading(row_id, machine_id, time, *[number] * 4))
+        tables["maintenance_logs"].append(log(row_id, machine_id, time, hours=number, notes="\x00"))
+        tables["production_output"].append(record(row_id, machine_id, time, count, count))
+    return tables

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from millwright.catalog import all_queries
+from tests.archives import extreme_tables, write_archive
 from tests.comparing import assert_same_rows, defined
 
 QUERIES = all_queries()
@@ -34,12 +35,21 @@ WITHOUT_DEFINITION = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, spark_at_scale, small_fleet, awkward_fleet, empty_fleet):
+def inputs(spark, spark_at_scale, small_fleet, awkward_fleet, empty_fleet, tmp_path_factory) -> dict:
+    return {
+        "small": (spark, small_fleet),
+        "awkward": (spark_at_scale, awkward_fleet),
+        "empty": (spark, empty_fleet),
+        "extreme": (spark_at_scale, write_archive(tmp_path_factory.mktemp("extreme"), **extreme_tables())),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, inputs):
     """The selected cases, started side by side: each spends most of its time planning on a single core."""
-    inputs = {"small": (spark, small_fleet), "awkward": (spark_at_scale, awkward_fleet), "empty": (spark, empty_fleet)}
 
     def run(name: str, fleet: str):
-        return QUERIES[name](*inputs[fleet]).toArrow(), defined(inputs[fleet][1], SAME_RESULT_AS.get(name, name))
+        return QUERIES[name](*inputs[fleet]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -49,5 +59,12 @@ def results(request, spark, spark_at_scale, small_fleet, awkward_fleet, empty_fl
 
 @pytest.mark.parametrize("fleet", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_DEFINITION])
-def test_query_matches_its_definition(results, name, fleet):
-    assert_same_rows(*results[name, fleet].result())
+def test_query_matches_its_definition(results, inputs, name, fleet):
+    _, folder = inputs[fleet]
+    assert_same_rows(results[name, fleet].result(), defined(folder, SAME_RESULT_AS.get(name, name)))
+
+
+@pytest.mark.parametrize(("name", "fleet"), [(name, "extreme") for name in QUERIES])
+def test_values_that_overflow_do_not_fail_a_job(results, name, fleet):
+    """Such sums depend on the order of adding, so there is no one result to compare with."""
+    assert results[name, fleet].result().num_rows > 0

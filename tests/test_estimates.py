@@ -11,10 +11,12 @@ from millwright.signals.levels import QUANTILES, approx_sensor_quantiles
 from tests.archives import machine, reading
 from tests.comparing import as_tuples, assert_same_rows, defined, run_sql
 
+SESSIONS = {"small_fleet": "spark", "awkward_fleet": "spark_at_scale", "empty_fleet": "spark"}
 
-@pytest.fixture(params=[("spark", "small_fleet"), ("spark_at_scale", "awkward_fleet"), ("spark", "empty_fleet")], ids=str)
+
+@pytest.fixture(params=SESSIONS)
 def inputs(request):
-    return tuple(map(request.getfixturevalue, request.param))
+    return request.getfixturevalue(SESSIONS[request.param]), request.getfixturevalue(request.param)
 
 
 def by_machine_type(folder: str, name: str):
@@ -59,11 +61,11 @@ def test_distinct_counts_are_within_five_percent(inputs):
 
 
 def test_weibull_fit_is_the_maximum_likelihood(inputs):
-    expected = [
-        (kind, spells.ended.sum(), (~spells.ended).sum(), *weibull_by_bisection(spells.length.values, spells.ended.values))
-        for kind, spells in by_machine_type(inputs[1], "running_spells")
-        if spells.length[spells.ended].nunique() > 1
-    ]
+    expected = []
+    for kind, spells in by_machine_type(inputs[1], "running_spells"):
+        lengths, ended = spells.length.values, spells.ended.values
+        if len(set(lengths[ended])) > 1:
+            expected.append((kind, ended.sum(), (~ended).sum(), *weibull_by_bisection(lengths, ended)))
     assert_same_rows(weibull_life_fit(*inputs), expected, tolerance=1e-7)
 
 

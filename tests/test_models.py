@@ -21,7 +21,7 @@ from millwright.models.maintenance import (
 from millwright.models.modes import operating_modes
 from millwright.models.registry import quality_table
 from millwright.schemas import FACT_FEEDS
-from millwright.settings import CHANNELS, LAST_WEEK_START
+from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START
 from millwright.signals.wear import sensor_change_points
 from tests.archives import log, reading, write_archive
 from tests.comparing import as_tuples, assert_same_rows, defined, run_sql
@@ -73,7 +73,7 @@ def test_remaining_life_beats_the_best_constant(results):
 def test_outcomes_are_those_of_the_logs(results, medium_fleet):
     summary = defined(medium_fleet, "machine_day_summary").to_pylist()
     repaired = {(row["machine_id"], row["day"]) for row in summary if row["maintenance_events"]}
-    observed = [(row["machine_id"], row["day"]) for row in summary if row["readings"] and row["day"] >= date(2024, 3, 18)]
+    observed = [(row["machine_id"], row["day"]) for row in summary if row["readings"] and row["day"] >= HOLDOUT_START]
 
     def days_left(machine_id, day):
         return next((ahead for ahead in range(1, 10) if (machine_id, day + timedelta(ahead)) in repaired), 10)
