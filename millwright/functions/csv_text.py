@@ -17,7 +17,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 def lines(text: Column) -> Column:
     """The lines of a file, empty ones included, without byte order mark and LF or CRLF ends."""
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(body, r"\r?\n")
+    # Splitting at one plain character is several times faster than at a pattern.
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_names(line: Column) -> Column:

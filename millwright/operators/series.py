@@ -78,6 +78,10 @@ class Series:
     def before(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, -1)
 
+    @property
+    def whole_slice(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def reversed(self) -> "Series":
         return replace(self, descending=not self.descending)
 
@@ -105,12 +109,11 @@ class Series:
 
     def overall(self, **aggregates: Column) -> "Series":
         """Each aggregate over all rows of the row's key."""
-        whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        values = {name: aggregate.over(whole_slice) for name, aggregate in aggregates.items()}
+        values = {name: aggregate.over(self.whole_slice) for name, aggregate in aggregates.items()}
         if self.is_heavy is None:
             return self.with_columns(**values)
         of_key = {f"_{name}": aggregate for name, aggregate in aggregates.items()}
-        totals = self._summarise([self.key], {**of_key, _SLICE: F.sequence(F.min(_SLICE), F.max(_SLICE))})
+        totals = self._summarise(self.key, {**of_key, _SLICE: F.sequence(F.min(_SLICE), F.max(_SLICE))})
         values = {name: F.coalesce(f"_{name}", value) for name, value in values.items()}
         return self._attach(totals.withColumn(_SLICE, F.explode(_SLICE))).with_columns(**values).drop(*of_key)
 
@@ -127,12 +130,13 @@ class Series:
         """
         if self.is_heavy is None:
             return self.with_columns(**dict.fromkeys(summaries, F.lit(None)))
-        slices = replace(self, sliced=self._summarise([self.key, _SLICE], summaries), order=(_SLICE,), is_heavy=None)
-        return self._attach(hand_on(slices).sliced)
+        # Grouping by the join key alone lets Spark drop the join wherever its columns go unused.
+        slices = self._summarise(_SLICE, {self.key: F.any_value(self.key), **summaries})
+        return self._attach(hand_on(replace(self, sliced=slices, order=(_SLICE,), is_heavy=None)).sliced)
 
-    def _summarise(self, keys: list[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    def _summarise(self, group: str, aggregates: Mapping[str, Column]) -> DataFrame:
         heavy = self.sliced.where(self.is_heavy)
-        return heavy.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        return heavy.groupBy(group).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
     def _attach(self, summaries: DataFrame) -> "Series":
         """Join summaries, of which there is at most one per slice of a heavy key: few enough to broadcast."""

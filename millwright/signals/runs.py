@@ -1,10 +1,11 @@
 """Runs of consecutive readings: fault episodes and frozen sensors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet
 from millwright.functions.measures import is_flagged
+from millwright.operators.series import Series
 from millwright.settings import CHANNELS, LIMITED_CHANNELS, Limits
 
 
@@ -44,30 +45,53 @@ def anomaly_episodes(spark: SparkSession, folder: str, limits: Limits = Limits()
 def stuck_sensor_runs(spark: SparkSession, folder: str, min_readings: int = 5) -> DataFrame:
     """Each run of at least `min_readings`, two or more, in which a channel keeps one value. Nulls are skipped.
 
-    All channels share one sort, and only the readings that repeat a value are grouped.
+    Runs are found within each slice of the series. Only those at a slice's edges, two at most, meet
+    the machine's others to be joined up.
     """
-    series = Fleet(spark, folder).series(*CHANNELS)
-    series = series.previous(**{f"earlier_{channel}": F.col(channel) for channel in CHANNELS})
-
-    def opens_run(channel: str) -> Column:
-        changed = F.expr(f"{channel} IS NOT NULL AND NOT {channel} <=> earlier_{channel}")
-        return F.when(changed, F.struct("reading_id", "timestamp"))
-
-    def repeat(channel: str) -> Column:
-        found = F.struct(
-            F.lit(channel).alias("channel"),
-            F.col(f"opening_{channel}.reading_id").alias("first_reading_id"),
-            F.col(channel).alias("stuck_value"),
-            F.col(f"opening_{channel}.timestamp").alias("started_at"),
+    pieces = _runs_within_slices(Fleet(spark, folder).series(*CHANNELS))
+    inner_run = F.expr("IF(opens_slice OR closes_slice, NULL, first_reading_id)")
+    edges = Window.partitionBy("machine_id", "channel", "inner_run").orderBy("started_at", "first_reading_id")
+    continues = F.col("opens_slice") & F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(edges))
+    return (
+        pieces.withColumn("inner_run", inner_run)
+        .withColumn("own_start", F.when(~continues, F.col("first_reading_id")))
+        .withColumn("first_reading_id", F.last("own_start", ignorenulls=True).over(edges))
+        .groupBy("machine_id", "channel", "inner_run", "first_reading_id", "stuck_value")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("readings").alias("readings"),
         )
-        return F.when(F.col(channel) == F.col(f"earlier_{channel}"), found)
+        .where(F.col("readings") >= min_readings)
+        .drop("inner_run")
+    )
+
 
-    series = series.previous(**{f"opening_{channel}": opens_run(channel) for channel in CHANNELS})
+def _runs_within_slices(series: Series) -> DataFrame:
+    """The runs of equal values that are longer than one reading or lie at an edge. All channels share one sort."""
+    neighbours, starts, cells = {}, {}, []
+    for channel in CHANNELS:
+        neighbours[f"earlier_{channel}"] = F.last(channel, ignorenulls=True).over(series.before)
+        measured = F.when(F.isnotnull(channel), F.col("reading_id"))
+        neighbours[f"closing_{channel}"] = F.last(measured, ignorenulls=True).over(series.whole_slice)
+        start = F.expr(f"IF({channel} IS NULL OR {channel} <=> earlier_{channel}, NULL, struct(reading_id, timestamp))")
+        starts[f"start_{channel}"] = F.last(start, ignorenulls=True).over(series.so_far)
+        cell = f"""struct(
+            '{channel}' AS channel, {channel} AS stuck_value,
+            start_{channel}.reading_id AS first_reading_id, start_{channel}.timestamp AS started_at,
+            earlier_{channel} IS NULL AS opens_slice, reading_id = closing_{channel} AS closes_slice)"""
+        cells.append(F.expr(cell))
+    repeats = F.expr("reading_id <> first_reading_id")
     return (
-        series.rows.where(" OR ".join(f"{channel} = earlier_{channel}" for channel in CHANNELS))
-        .select("machine_id", "timestamp", F.inline(F.array(*map(repeat, CHANNELS))))
-        .where("channel IS NOT NULL")
+        series.with_columns(**neighbours)
+        .with_columns(**starts)
+        .rows.select("machine_id", "reading_id", "timestamp", F.inline(F.array(*cells)))
+        .where(F.isnotnull("stuck_value") & (repeats | F.expr("opens_slice OR closes_slice")))
         .groupBy("machine_id", "channel", "first_reading_id", "stuck_value", "started_at")
-        .agg(F.max("timestamp").alias("ended_at"), (F.count("*") + 1).alias("readings"))
-        .where(F.col("readings") >= min_readings)
+        .agg(
+            F.max("timestamp").alias("ended_at"),
+            (F.count_if(repeats) + 1).alias("readings"),
+            F.bool_or("opens_slice").alias("opens_slice"),
+            F.bool_or("closes_slice").alias("closes_slice"),
+        )
     )
