@@ -10,15 +10,16 @@ from millwright.functions.calendar import midnight
 from millwright.models.classifier import Classifier
 from millwright.models.features import FAILURE_WEAR, feature_columns, wear_features
 from millwright.models.registry import model_table, publish_predictions
+from millwright.operators.picks import last_by
 from millwright.settings import HOLDOUT_START
 from millwright.signals.wear import past_days, sensor_days, with_wear
 from millwright.sources.lake import Lake
-from millwright.sources.scratch import stage
+from millwright.sources.scratch import stage, stage_and_measure
 
 ISSUE_MODEL = "issue_type"
 
-# Issue types are free text. The model chooses among this many of the most frequent ones.
-MAX_ISSUE_TYPES = 32
+# Issue types are free text. One that is rarer than this is taken for a misspelling, not a cause to learn.
+MIN_ISSUE_SHARE = 0.01
 
 # For how many days the wear seen on a day still describes a machine that has sent nothing since.
 WEAR_VALID_DAYS = 3
@@ -43,6 +44,16 @@ def logs_with_symptoms(readings: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def learnable_issues(logs: DataFrame) -> list[str]:
+    """The most frequent issue type and all that have MIN_ISSUE_SHARE of the logs, which bounds their number."""
+    frequencies = logs.where("issue_type IS NOT NULL").groupBy("issue_type").count()
+    counts, total, commonest = stage_and_measure(
+        frequencies, F.sum("count"), last_by(F.col("issue_type"), ["count", "issue_type"])
+    )
+    frequent = (F.col("count") / total >= MIN_ISSUE_SHARE) | (F.col("issue_type") == commonest)
+    return sorted(row.issue_type for row in counts.where(frequent).collect())
+
+
 def issue_type_model(
     spark: SparkSession, folder: str, lake: Lake | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
@@ -51,8 +62,7 @@ def issue_type_model(
     in_training = F.col("maintenance_date") < midnight(holdout_start)
     repairs = stage(logs_with_symptoms(fleet.readings, fleet.logs))
 
-    frequencies = fleet.logs.where(in_training & F.isnotnull("issue_type")).groupBy("issue_type").count()
-    issues = [row.issue_type for row in frequencies.orderBy(F.desc("count"), "issue_type").take(MAX_ISSUE_TYPES)]
+    issues = learnable_issues(fleet.logs.where(in_training))
     diagnosis = F.lit(None).cast("string")
     if issues:
         model = Classifier.fit(repairs.where(in_training), list(FEATURES), "issue_type", issues)

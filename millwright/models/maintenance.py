@@ -14,7 +14,8 @@ from millwright.fleet import Fleet
 from millwright.models.classifier import Classifier
 from millwright.models.features import FEATURES, SIGNALS, machine_days
 from millwright.models.registry import model_table, publish_predictions
-from millwright.operators.picks import first_per_key
+from millwright.operators.picks import first_per_key, top_per_key
+from millwright.reports.production import usual_output
 from millwright.settings import HOLDOUT_START, REPORTING_DAY
 from millwright.sources.lake import Lake
 from millwright.sources.scratch import stage
@@ -87,18 +88,9 @@ def maintenance_risk_reasons(
     """
     days = labelled_days(Fleet(spark, folder))
     model = train_risk(lake or Lake.temporary(spark), days, holdout_start)
-    latest = first_per_key(days.where(F.col("day") < as_of), ["machine_id"], [F.desc("day")])
-    reasons = [
-        F.struct(
-            model.contribution(list(features)).alias("contribution"),
-            F.lit(signal).alias("signal"),
-            F.col(signal).cast("double").alias("signal_value"),
-        )
-        for signal, features in SIGNALS.items()
-    ]
-    ranked = F.posexplode(F.sort_array(F.array(*reasons), asc=False)).alias("index", "reason")
+    ranked = F.posexplode(_reasons(model)).alias("index", "reason")
     return (
-        score_risk(model, latest)
+        score_risk(model, _latest_days(days, as_of))
         .select("machine_id", "day", "risk", ranked)
         .selectExpr(
             "machine_id",
@@ -112,6 +104,29 @@ def maintenance_risk_reasons(
     )
 
 
+def maintenance_worklist(
+    spark: SparkSession, folder: str, lake: Lake | None = None, as_of: date = REPORTING_DAY, top: int = 10
+) -> DataFrame:
+    """Each plant's `top` machines to inspect on `as_of`, by risk times usual daily output, with what to look at.
+
+    The lake's stored risk model is used, or one is first learned from all that is known by then.
+    Machines that have been silent for longer than the model's horizon cannot be rated.
+    """
+    fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
+    days, stored = labelled_days(fleet), model_table(lake, RISK_MODEL)
+    model = Classifier.load(stored) if stored.exists() else train_risk(lake, days, as_of)
+    rated = (
+        score_risk(model, _latest_days(days.where(~_outcome_known(RISK_HORIZON_DAYS, as_of)), as_of))
+        .select("machine_id", "day", "risk", _reasons(model)[0]["signal"].alias("main_signal"))
+        .join(usual_output(fleet.production), "machine_id", "left")
+        .withColumn("units_at_risk", F.col("risk") * F.col("usual_units"))
+    )
+    placed = rated.join(fleet.machines.select("machine_id", "plant_location"), "machine_id")
+    order = [F.desc_nulls_last("units_at_risk"), F.desc("risk"), "machine_id"]
+    ranked = top_per_key(placed, ["plant_location"], order, top, rank="priority")
+    return ranked.select("plant_location", "priority", *rated.columns)
+
+
 def remaining_life_model(
     spark: SparkSession,
     folder: str,
@@ -136,6 +151,23 @@ def _held_out(days: DataFrame, horizon: int, holdout_start: date, as_of: date) -
     return days.where((F.col("day") >= holdout_start) & _outcome_known(horizon, as_of))
 
 
+def _latest_days(days: DataFrame, as_of: date) -> DataFrame:
+    return first_per_key(days.where(F.col("day") < as_of), ["machine_id"], [F.desc("day")])
+
+
+def _reasons(model: Classifier) -> Column:
+    """An array of a day's signals with their values and contributions, the greatest contribution first."""
+    reasons = [
+        F.struct(
+            model.contribution(list(features)).alias("contribution"),
+            F.lit(signal).alias("signal"),
+            F.col(signal).cast("double").alias("signal_value"),
+        )
+        for signal, features in SIGNALS.items()
+    ]
+    return F.sort_array(F.array(*reasons), asc=False)
+
+
 def _risk_quality(predictions: DataFrame) -> DataFrame:
     scored = predictions.withColumn("label", F.col("label").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)

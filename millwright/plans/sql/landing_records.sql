@@ -10,6 +10,7 @@ SELECT *, status IN ('ok', 'reordered')
           AND regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+')
           AND len(fields) = len(header)
           AND list_bool_and([regexp_full_match(fields[list_position(header, name)], '[0-9]{1,18}')
-                             OR (name = 'machine_id' AND feed <> 'machines' AND fields[list_position(header, name)] = '')
+                             OR (name = 'machine_id' AND feed <> 'machines'
+                                 AND fields[list_position(header, name)] = '')
                              FOR name IN header IF ends_with(name, '_id')]) AS is_accepted
 FROM split

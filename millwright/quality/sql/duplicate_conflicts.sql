@@ -5,7 +5,8 @@ WITH ids AS (
            ['machine_id', 'timestamp', 'temperature', 'vibration', 'pressure', 'rpm'] AS names
     FROM sensor_readings GROUP BY reading_id
     UNION ALL
-    SELECT 'maintenance', log_id, count(*), count(DISTINCT (machine_id, maintenance_date, issue_type, downtime_hours, notes)),
+    SELECT 'maintenance', log_id, count(*),
+           count(DISTINCT (machine_id, maintenance_date, issue_type, downtime_hours, notes)),
            ['machine_id', 'maintenance_date', 'issue_type', 'downtime_hours', 'notes']
     FROM maintenance_logs GROUP BY log_id
     UNION ALL

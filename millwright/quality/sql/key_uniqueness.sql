@@ -14,7 +14,8 @@ WITH copies AS (
                  ('production', 'record_id')) AS keys (table_name, key_column)
 )
 SELECT stage, table_name, key_column, coalesce(sum(n), 0)::BIGINT AS row_count, count(n) AS distinct_keys,
-       count(*) FILTER (n > 1) AS repeated_keys, coalesce(max(n), 0) AS max_copies, row_count = distinct_keys AS is_unique
+       count(*) FILTER (n > 1) AS repeated_keys, coalesce(max(n), 0) AS max_copies,
+       row_count = distinct_keys AS is_unique
 FROM keyed
 LEFT JOIN copies USING (stage, table_name)
 GROUP BY stage, table_name, key_column

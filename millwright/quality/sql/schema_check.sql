@@ -3,7 +3,8 @@ WITH kinds AS (
     SELECT table_name, column_name, $cell_kind(cell) AS kind, count(nullif(cell, '')) AS n FROM raw_cells GROUP BY ALL
 )
 SELECT table_name, column_name, declared_type, sum(n)::BIGINT AS cells, $widest_kind(kind) AS inferred_type,
-       first(kind ORDER BY n DESC, list_position(['bigint', 'double', 'date', 'timestamp', 'string'], kind)) AS common_type,
+       first(kind ORDER BY n DESC, list_position(['bigint', 'double', 'date', 'timestamp', 'string'], kind))
+           AS common_type,
        max(n) AS common_cells, declared_type = inferred_type AS agrees
 FROM kinds
 JOIN declared_columns USING (table_name, column_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.fleet import Fleet
 from millwright.functions.calendar import week_start
 from millwright.reliability.downtime import weekly_availability
-from millwright.reports.production import plausible_days
+from millwright.reports.production import plausible_days, usual_output
 from millwright.settings import PERIOD_START, PERIOD_WEEKS
 
 
@@ -46,22 +46,20 @@ def equipment_effectiveness(
 def lost_output_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """The units that each cause of repair cost each plant, so that an hour on a fast machine weighs more.
 
-    A stop is valued at its machine's median daily output. `unvalued_hours` are those of machines
-    that never reported any. A machine has one row per day in the median, so the calendar bounds it.
+    A stop is valued at its machine's usual output. `unvalued_hours` are those of machines that never reported any.
     """
     fleet = Fleet(spark, folder)
-    rates = plausible_days(fleet.production).groupBy("machine_id").agg(F.expr("median(units_produced) / 24 AS rate"))
     return (
         fleet.logs.where("downtime_hours > 0")
         .groupBy("machine_id", "issue_type")
         .agg(F.count("*").alias("stops"), F.sum("downtime_hours").alias("hours"))
-        .join(rates, "machine_id", "left")
+        .join(usual_output(fleet.production), "machine_id", "left")
         .join(fleet.machines, "machine_id", "left")
         .groupBy("plant_location", "issue_type")
         .agg(
             F.sum("stops").alias("stops"),
             F.sum("hours").alias("downtime_hours"),
-            F.expr("sum(IF(rate IS NULL, hours, 0)) AS unvalued_hours"),
-            F.expr("sum(hours * coalesce(rate, 0)) AS lost_units"),
+            F.expr("sum(IF(usual_units IS NULL, hours, 0)) AS unvalued_hours"),
+            F.expr("coalesce(sum(hours * usual_units / 24), 0) AS lost_units"),
         )
     )

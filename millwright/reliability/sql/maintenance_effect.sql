@@ -9,7 +9,8 @@ WITH nearby AS (
 )
 SELECT log_id, machine_id, issue_type,
        count(*) FILTER (is_before) AS readings_before, count(*) FILTER (is_after) AS readings_after,
-       avg(temperature) FILTER (is_before) AS temperature_before, avg(temperature) FILTER (is_after) AS temperature_after,
+       avg(temperature) FILTER (is_before) AS temperature_before,
+       avg(temperature) FILTER (is_after) AS temperature_after,
        avg(vibration) FILTER (is_before) AS vibration_before, avg(vibration) FILTER (is_after) AS vibration_after,
        avg(pressure) FILTER (is_before) AS pressure_before, avg(pressure) FILTER (is_after) AS pressure_after
 FROM nearby

@@ -4,5 +4,6 @@ SELECT log_id, l.machine_id, maintenance_date, issue_type, count(reading_id) AS
        epoch(maintenance_date - first_warning_at) / 3600 AS lead_hours
 FROM dated_logs l
 LEFT JOIN dated_readings r
-  ON r.machine_id = l.machine_id AND "timestamp" >= maintenance_date - INTERVAL 72 HOURS AND "timestamp" < maintenance_date
+  ON r.machine_id = l.machine_id AND "timestamp" >= maintenance_date - INTERVAL 72 HOURS
+      AND "timestamp" < maintenance_date
 GROUP BY log_id, l.machine_id, maintenance_date, issue_type

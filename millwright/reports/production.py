@@ -18,6 +18,11 @@ def plausible_days(production: DataFrame) -> DataFrame:
     return daily_production(production).where(all_present("machine_id", "date") & plausible)
 
 
+def usual_output(production: DataFrame) -> DataFrame:
+    """Each machine's median daily output as `usual_units`. It has one row per day, which bounds the median."""
+    return plausible_days(production).groupBy("machine_id").agg(F.median("units_produced").alias("usual_units"))
+
+
 def machine_day_summary(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Sensors, production and maintenance in one row per machine and day.
 

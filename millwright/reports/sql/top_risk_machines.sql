@@ -8,7 +8,8 @@ WITH last_week AS (
     GROUP BY plant_location, machine_id
 )
 SELECT plant_location,
-       (row_number() OVER (PARTITION BY plant_location ORDER BY flagged_share DESC, flagged DESC, machine_id))::INTEGER AS risk_rank,
+       (row_number() OVER (PARTITION BY plant_location ORDER BY flagged_share DESC, flagged DESC, machine_id))::INTEGER
+           AS risk_rank,
        machine_id, readings, flagged, flagged_share
 FROM last_week
 WHERE flagged > 0

@@ -1,6 +1,7 @@
 -- uses: dated_readings
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT machine_id, "timestamp", row_number() OVER (PARTITION BY machine_id ORDER BY "timestamp", reading_id) AS step,
+    SELECT machine_id, "timestamp",
+           row_number() OVER (PARTITION BY machine_id ORDER BY "timestamp", reading_id) AS step,
            (pressure - avg(pressure) OVER machine) / stddev_pop(pressure) OVER machine - 0.5 AS added
     FROM dated_readings
     WHERE pressure IS NOT NULL
@@ -13,7 +14,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     FROM walk w
     JOIN numbered n ON n.machine_id = w.machine_id AND n.step = w.step + 1
 )
-SELECT machine_id, "timestamp"::DATE AS "day", count(*) AS alarms, min("timestamp") AS first_alarm_at, max(score) AS peak_score
+SELECT machine_id, "timestamp"::DATE AS "day", count(*) AS alarms, min("timestamp") AS first_alarm_at,
+       max(score) AS peak_score
 FROM walk
 WHERE score > 5
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: judged_deliveries
 WITH alerts AS (
     SELECT machine_id, "timestamp",
-           "timestamp" > lag("timestamp") OVER (PARTITION BY machine_id ORDER BY "timestamp") + INTERVAL 8 HOURS AS opens
+           "timestamp" > lag("timestamp") OVER (PARTITION BY machine_id ORDER BY "timestamp") + INTERVAL 8 HOURS
+               AS opens
     FROM judged_deliveries
     WHERE is_flagged AND machine_id IS NOT NULL AND hours_off <= 72
 )

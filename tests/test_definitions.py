@@ -25,6 +25,7 @@ WITHOUT_DEFINITION = {
     "issue_type_model",
     "maintenance_risk_model",
     "maintenance_risk_reasons",
+    "maintenance_worklist",
     "multivariate_anomaly_scores",
     "operating_modes",
     "production_forecast",

@@ -1,29 +1,30 @@
 """The learned models: accurate on held-out days, blind to the future, and defined on any input."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from millwright import Lake
-from millwright.models.diagnosis import issue_type_model
+from millwright.models.diagnosis import issue_type_model, learnable_issues
 from millwright.models.features import SIGNALS
 from millwright.models.forecasts import production_forecast
 from millwright.models.maintenance import (
     RISK_MODEL,
     maintenance_risk_model,
     maintenance_risk_reasons,
+    maintenance_worklist,
     remaining_life_model,
 )
 from millwright.models.modes import operating_modes
-from millwright.models.registry import quality_table
+from millwright.models.registry import model_table, quality_table
 from millwright.schemas import FACT_FEEDS
-from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START
+from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START, PERIOD_START
 from millwright.signals.wear import sensor_change_points
-from tests.archives import log, reading, write_archive
+from tests.archives import log, machine, reading, record, write_archive
 from tests.comparing import as_tuples, assert_same_rows, defined, run_sql
 
 CUT_OFF = date(2024, 3, 24)
@@ -153,11 +154,61 @@ def test_wear_is_told_from_load_and_from_a_spike(spark, archive):
     assert_same_rows(phases.select("state", "first_day", "leading_channel"), expected)
 
 
-def test_held_out_quality_is_stored(spark, small_fleet):
-    lake = Lake.temporary(spark)
-    days = maintenance_risk_model(spark, small_fleet, lake).toArrow().to_pandas()
-    quality = quality_table(lake, RISK_MODEL).read().first()
-    assert (quality.rows, quality.area_under_roc) == (len(days), pytest.approx(area_under_roc(days.label, days.risk)))
+@pytest.fixture(scope="module")
+def clockwork_fleet(tmp_path_factory) -> str:
+    """Ten machines that wear for three days and are repaired on every tenth: odd ones by heat, even ones by shaking.
+
+    Machine n makes 100 + n units a day at weekends and twice as many otherwise. The junk cells are made up.
+    """
+    readings, logs, records = [reading(-1, None), reading(-2, 1, "junk", "ERR")], [log(-1, 1, None)], [record(-1, None)]
+    for row_id, (number, elapsed) in enumerate(product(range(10), range(63))):
+        day = datetime.combine(PERIOD_START + timedelta(days=elapsed), time())
+        days_left = (number - elapsed) % 10
+        wear = max(4 - days_left, 0) if days_left else 0
+        levels = {"temperature": 70 + 6 * wear} if number % 2 else {"vibration": 2 + 0.6 * wear}
+        readings += [reading(row_id, number, day + timedelta(hours=12), **levels)] * 2
+        records.append(record(row_id, number, day, (100 + number) * (2 if day.weekday() < 5 else 1), 0))
+        if not days_left:
+            logs.append(log(row_id, number, day, "overheating" if number % 2 else "bearing_wear"))
+    tables = {"sensor_readings": readings, "maintenance_logs": logs, "production_output": records}
+    return write_archive(tmp_path_factory.mktemp("clockwork"), machines=list(map(machine, range(10))), **tables)
+
+
+def test_a_regular_fleet_is_predicted_exactly(spark, clockwork_fleet):
+    found = run_side_by_side(spark, clockwork_fleet, issue_type_model, remaining_life_model, production_forecast)
+    logs, days, output = found.values()
+    assert len(logs) == 21 and logs.issue_type.equals(logs.predicted_issue)
+    assert (days.actual_days == days.predicted_days)[days.actual_days <= 3].all()
+    assert len(output) == 70 and np.allclose(output.actual_units, output.forecast_units)
+
+
+def test_the_stored_model_is_measured_and_then_used_for_the_worklist(spark, clockwork_fleet, lake):
+    days = maintenance_risk_model(spark, clockwork_fleet, lake)
+    assert_same_rows(quality_table(lake, RISK_MODEL).read().select("rows", "area_under_roc"), [(days.count(), 1.0)])
+    worklist = maintenance_worklist(spark, clockwork_fleet, lake, top=3).orderBy("priority").collect()
+    assert {row.machine_id for row in worklist} == {3, 4, 5}
+    assert worklist == sorted(worklist, key=lambda row: -row.risk * 2 * (100 + row.machine_id))
+    assert {row.machine_id: row.main_signal for row in worklist}[3] == "temperature_wear"
+    assert model_table(lake, RISK_MODEL).version().number == 1
+
+
+@pytest.mark.parametrize(
+    ("issue", "expected"),
+    [
+        ("IF(id = 0, 'WEAR', IF(id < 3, 'heat', 'wear'))", ["heat", "wear"]),
+        ("string(id)", ["99"]),
+        ("string(NULL)", []),
+    ],
+)
+def test_only_issues_with_enough_examples_are_learned(spark, issue, expected):
+    assert learnable_issues(spark.range(200).selectExpr(f"{issue} AS issue_type")) == expected
+
+
+def test_modes_are_relative_to_each_machine(spark, archive):
+    cases = list(enumerate(product([1, 10], range(3), range(4))))
+    rows = [reading(row_id, size, None, *[size * (20 * load + noise)] * 4) for row_id, (size, load, noise) in cases]
+    found = operating_modes(spark, archive(sensor_readings=[*rows, reading(-1, None), reading(-2, rpm="ERR")]))
+    assert_same_rows(found, [(row_id, size, load) for row_id, (size, load, _) in cases])
 
 
 @pytest.fixture
@@ -171,6 +222,7 @@ def test_predictions_stay_in_range_on_any_input(request, spark_at_scale, fleet):
     ranges = {
         maintenance_risk_model: ("risk", 0, 1),
         maintenance_risk_reasons: ("contribution", -100, 100),
+        maintenance_worklist: ("priority", 1, 10),
         remaining_life_model: ("predicted_days", 1, 10),
         operating_modes: ("operating_mode", 0, 2),
         production_forecast: ("forecast_units", 0, 1e9),
