@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.run(spark, options)
     if result is not None:

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 
 SALTS = 32
 
+# Keys with more than this share of the facts are frequent, so there are at most a thousand.
+FREQUENT_SHARE = 0.001
+FREQUENT_KEY_SALTS = 256
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Join facts to a much smaller table that has one row per key. `how` is left, inner or left_semi.
+    """Join facts to a table that has one row per key, of the same type. `how` is left, inner or left_semi.
 
     The dimension is broadcast only if it is within the session's broadcast threshold. Otherwise
-    its rows are repeated under SALTS salts and each fact picks one by a hash of `spread_by`, so
+    its rows are repeated under several salts and each fact picks one by a hash of `spread_by`, so
     that the facts of one key go to many tasks, which adaptive execution can split further.
     """
-    if fits_broadcast(dimension):
+    size = _estimated_bytes(dimension)
+    if size <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    salted_dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = _salts_per_key(facts, keys, size)
+    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted_dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -32,12 +38,20 @@ def with_machine(
     return lookup(facts, machines.select("machine_id", *columns), ["machine_id"], spread_by, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the size of the files read, allows a broadcast."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _salts_per_key(facts: DataFrame, keys: Sequence[str], dimension_bytes: int) -> Column:
+    """Salt every key if the facts dwarf the repeats. If not, a pass to find their frequent keys costs less."""
+    if facts.isStreaming or _estimated_bytes(facts) >= SALTS * dimension_bytes:
+        return F.lit(SALTS)
+    key_text = F.concat_ws(",", *[F.col(key).cast("string") for key in keys])
+    (frequent,) = facts.select(key_text.alias("key")).freqItems(["key"], FREQUENT_SHARE).first()
+    return F.when(key_text.isin(frequent), FREQUENT_KEY_SALTS).otherwise(1)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The estimate by which Spark itself chooses joins. It starts from the size of the files read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

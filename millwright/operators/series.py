@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICES_PER_PARTITION = 4
+from millwright.session import parallelism
+
+SLICES_PER_TASK = 4
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
 MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
@@ -156,10 +158,8 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
     A heavy key's first cut names only the key. Nulls sort first, so it lies before all of the key's rows.
     """
     spark = positions.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    row_count = positions.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, math.ceil(row_count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)))
+    row_count, slices = positions.count(), min(parallelism(spark) * SLICES_PER_TASK, MAX_SLICES)
+    slice_rows = max(math.ceil(row_count / slices), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
     if row_count <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)

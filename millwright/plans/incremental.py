@@ -143,7 +143,7 @@ def machine_health_versions(
 
 
 def _seen_ids(lake: Lake, feed: Feed) -> Table:
-    return lake.table("state", f"seen_{feed.table}_ids", partitioning=Partitioning.by_id_range(feed.key))
+    return lake.id_table("state", f"seen_{feed.table}_ids", feed.key)
 
 
 def _unseen(lake: Lake, facts: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:

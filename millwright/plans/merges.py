@@ -22,8 +22,8 @@ from millwright.sources.scratch import briefly_staged
 
 
 def merged_sensor_table(lake: Lake) -> Table:
-    """The silver sensor table, laid out by id range so that a merge finds an id's row in one partition."""
-    return silver_table(lake, SENSOR, Partitioning.by_id_range("reading_id"))
+    """The silver sensor table, laid out for merges."""
+    return lake.id_table("silver", SENSOR.table, SENSOR.key, silver_table(lake, SENSOR).schema)
 
 
 def merge_readings(lake: Lake, delivered: DataFrame) -> None:
@@ -43,7 +43,7 @@ def merge_sensor_files(lake: Lake, files: DataFrame) -> None:
 
 def current_production_table(lake: Lake) -> Table:
     columns = schema(PRODUCTION.clean, first_received_at=TIME)
-    return lake.table("silver", "current_production", columns, Partitioning.by_id_range("record_id"))
+    return lake.id_table("silver", "current_production", "record_id", columns)
 
 
 def apply_production_records(lake: Lake, production: DataFrame) -> None:
@@ -57,7 +57,7 @@ def apply_production_records(lake: Lake, production: DataFrame) -> None:
 
 def current_machines_table(lake: Lake) -> Table:
     columns = schema(MACHINES.clean, update_id=INTEGER, changed_at=TIME)
-    return lake.table("silver", "current_machines", columns, Partitioning.by_id_range("machine_id"))
+    return lake.id_table("silver", "current_machines", "machine_id", columns)
 
 
 def apply_register_rows(lake: Lake, rows: DataFrame) -> None:

@@ -10,11 +10,11 @@ from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
 from millwright.session import run_concurrently
-from millwright.sources.lake import Batch, Lake, Partitioning, Table
+from millwright.sources.lake import Batch, Lake, Table
 
 
-def silver_table(lake: Lake, feed: Feed, partitioning: Partitioning | None = None) -> Table:
-    return lake.table("silver", feed.table, schema(feed.clean, LINEAGE), partitioning)
+def silver_table(lake: Lake, feed: Feed) -> Table:
+    return lake.table("silver", feed.table, schema(feed.clean, LINEAGE))
 
 
 def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None = None) -> None:

@@ -37,6 +37,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that this session spreads a large job over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small tables do not queue behind large ones.
 

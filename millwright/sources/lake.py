@@ -9,6 +9,7 @@ itself, and older versions stay readable. Nothing is ever deleted. A table has o
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -20,12 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.session import use_utc
+from millwright.session import parallelism, use_utc
 from millwright.sources.files import Folder
 from millwright.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold", "reports", "models", "quarantine", "audit", "state")
 
+# A new table's id ranges are this wide for each task of the session.
+IDS_PER_TASK = 2**14
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns and types of the table they were to be written to."""
@@ -54,7 +60,7 @@ class Partitioning:
         return cls(f"week_of_{time}", f"trunc(`{time}`, 'week')")
 
     @classmethod
-    def by_id_range(cls, key: str, ids_per_range: int = 2**17, partitions: int = 1024) -> "Partitioning":
+    def by_id_range(cls, key: str, ids_per_range: int, partitions: int = 1024) -> "Partitioning":
         """Ids issued in sequence share a partition; the ranges wrap around so that any ids fit."""
         return cls(f"range_of_{key}_{ids_per_range}x{partitions}", f"pmod(`{key}` DIV {ids_per_range}, {partitions})")
 
@@ -150,6 +156,7 @@ class Table:
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         if self.has_applied(batch):
+            logger.info("%s already has %s", self.path, batch)
             return
         current = self.version()
         self._check_schema(rows.schema, current)
@@ -167,6 +174,7 @@ class Table:
         if audit:
             audit(self._load(upcoming, upcoming.folders))
         self._files.create_text(_version_file(upcoming.number), json.dumps(asdict(upcoming)))
+        logger.info("published version %d of %s", upcoming.number, self.path)
 
     def _write(self, rows: DataFrame, folder: str, table_format: str) -> list[str]:
         if not self.partitioning:
@@ -229,6 +237,15 @@ class Lake:
         stored = self.table(layer, name).version().partitioning
         return self.table(layer, name, partitioning=stored and Partitioning(**stored))
 
+    def id_table(self, layer: str, name: str, key: str, schema: StructType | None = None) -> Table:
+        """A table laid out by ranges of `key`, so that a merge finds an id's row in one partition.
+
+        A stored table keeps its ranges. Those of a new one grow with the cluster, as its batches do,
+        so that recent ids fill only a few partitions.
+        """
+        ranges = Partitioning.by_id_range(key, IDS_PER_TASK * parallelism(self.spark))
+        return self.table(layer, name, schema, self.open(layer, name).partitioning or ranges)
+
     def tables(self) -> list[tuple[str, str]]:
         """The layer and name of every published table."""
         files = Folder(self.spark, self.base)

@@ -31,7 +31,7 @@ SLOTS_PER_LEAD = 6
 
 
 def alerts_table(lake: Lake) -> Table:
-    return lake.table("gold", "sensor_alerts", partitioning=Partitioning.by_id_range("reading_id"))
+    return lake.id_table("gold", "sensor_alerts", "reading_id")
 
 
 def start_sensor_alerts(streams: Streams, machines: DataFrame, limits: Limits = Limits()) -> list[StreamingQuery]:
@@ -59,7 +59,7 @@ def start_alert_incidents(
 
 
 def matches_table(lake: Lake) -> Table:
-    return lake.table("gold", "alert_repair_matches", partitioning=Partitioning.by_id_range("reading_id"))
+    return lake.id_table("gold", "alert_repair_matches", "reading_id")
 
 
 def start_alert_repair_match(

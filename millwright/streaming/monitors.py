@@ -64,7 +64,7 @@ def start_plant_hourly(
 
 
 def machine_status_table(lake: Lake) -> Table:
-    return lake.table("gold", "machine_status", partitioning=Partitioning.by_id_range("machine_id"))
+    return lake.id_table("gold", "machine_status", "machine_id")
 
 
 def start_machine_status(streams: Streams) -> list[StreamingQuery]:

@@ -161,7 +161,7 @@ def extreme_tables() -> dict[str, list[tuple]]:
     times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-25 00:00:00", "2024-03-10 00:00:00"]
     times += ["2024-03-20 00:00:00", "2024-04-07 23:59:59"]
     numbers = ["1.7e308", "-1.7e308", "1e-320", "1e19"]
-    tables["machines"] += [machine(greatest, "\x00", installed="0001-01-01"), machine(-greatest - 1)]
+    tables["machines"] += [machine(greatest, "\x00", installed="0001-01-01"), machine(-greatest - 1, " LATHE")]
     for index, (machine_id, time, number) in enumerate(product([1, greatest, -greatest - 1], times, numbers)):
         row_id, count = (greatest - index) * (-1) ** index, greatest if float(number) > 0 else -greatest - 1
         tables["sensor_readings"].append(reading(row_id, machine_id, time, *[number] * 4))

@@ -13,7 +13,9 @@ from millwright.plans.bronze import add_lineage
 from millwright.plans.gold import gold_table
 from millwright.plans.silver import delivered_rows, silver_sensor
 from millwright.schemas import FACT_FEEDS, MACHINES, SENSOR
+from millwright.session import parallelism
 from millwright.sources.archive import read_landing_files, read_machine_updates
+from millwright.sources.lake import IDS_PER_TASK
 from millwright.sources.replay import split_at, split_evenly
 from tests.archives import NOON, SENSOR_HEADER, landing_file, reading
 from tests.comparing import assert_same_rows, defined
@@ -87,7 +89,7 @@ def test_an_older_register_change_never_undoes_a_newer_one(spark, awkward_fleet,
 
 
 def test_a_merge_rewrites_only_partitions_whose_rows_change(spark, archive, lake):
-    far, day = 10**6, timedelta(days=1)
+    far, day = 7 * IDS_PER_TASK * parallelism(spark), timedelta(days=1)
     stored = [reading(1), reading(far)]
     arriving = [reading(1, received=NOON + day), reading(2, received=NOON + day), reading(far, received=NOON - day)]
     rows = delivered_rows(Fleet(spark, archive(sensor_readings=stored + arriving)), SENSOR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millwright import Lake
 from millwright.quality.checks import QualityError, require_sound_rows
 from millwright.schemas import TEXT, schema
-from millwright.sources.lake import Batch, Partitioning, SchemaMismatch
+from millwright.sources.lake import IDS_PER_TASK, Batch, Partitioning, SchemaMismatch
 from millwright.sources.scratch import SHARED_FOLDER_SETTING, briefly_staged, scratch_folder, stage
 
 TENS = Partitioning.by_id_range("id", ids_per_range=10)
@@ -75,6 +75,15 @@ def test_replacing_a_partition_leaves_the_files_of_others(spark, lake):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_id_ranges_grow_with_the_cluster_but_a_stored_table_keeps_its_own(spark, lake):
+    stored = lake.id_table("gold", "numbers", "id")
+    stored.replace(spark.range(1))
+    larger = Lake(spark.newSession(), lake.base)
+    larger.spark.conf.set("spark.sql.shuffle.partitions", "50000")
+    assert larger.id_table("gold", "numbers", "id").partitioning == stored.partitioning
+    assert larger.id_table("gold", "others", "id").partitioning == Partitioning.by_id_range("id", 50000 * IDS_PER_TASK)
+
+
 @pytest.mark.parametrize("partitioning", [None, TENS])
 def test_compaction_keeps_rows_and_applied_batches(spark, lake, partitioning):
     table = lake.table("gold", "numbers", partitioning=partitioning)

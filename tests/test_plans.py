@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
+from collections import Counter
+
 import pytest
 
 from millwright import Fleet, Lake
+from millwright.operators.joins import lookup
 from millwright.plans.gold import gold_rows
 from millwright.plans.landing import landing_sensor_records
 from millwright.plans.silver import silver_layer_run
@@ -44,6 +47,34 @@ def test_the_register_is_broadcast_only_while_it_fits(spark, spark_at_scale, sil
     assert "Broadcast" not in beyond and "_salt" in beyond
 
 
+@pytest.fixture
+def skew_session(spark):
+    """A session without broadcasts in which a few kilobytes already count as a large partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def test_a_heavy_key_is_spread_even_if_the_dimension_is_as_large_as_the_facts(skew_session):
+    facts = skew_session.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    dimension = skew_session.range(50_000).selectExpr("id AS key", "id AS found")
+    rows = lookup(facts, dimension, ["key"], "id").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 60_000 and all(row.found == (row.key if row.key < 50_000 else None) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 60_000 / 16
+
+
+def test_adaptive_execution_splits_what_salts_leave_uneven(skew_session, plan_of):
+    skew_session.conf.set("spark.sql.shuffle.partitions", "200")
+    facts = skew_session.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id % 997, 0) AS key")
+    joined = lookup(facts, skew_session.range(997).toDF("key"), ["key"], "id")
+    assert joined.toArrow().num_rows == 200_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_health_snapshot_shuffles_each_table_once(spark_at_scale, silver_lake, plan_of):
     assert plan_of(gold_rows(Fleet(spark_at_scale, silver_lake), "machine_health")).count(") Exchange") == 4
 
