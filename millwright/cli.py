@@ -71,7 +71,6 @@ def _parser() -> argparse.ArgumentParser:
 
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the folder with the four CSV feeds")
-    source.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
     source.add_argument("--unstamped", action="store_true", help="the files have no received_at column")
 
     limits = argparse.ArgumentParser(add_help=False)
@@ -220,7 +219,7 @@ def _settings(query: Callable, assignments: Sequence[str]) -> dict:
 
 
 def _source(options: argparse.Namespace) -> CsvSource:
-    return CsvSource(options.source, multi_line=not options.single_line, stamped=not options.unstamped)
+    return CsvSource(options.source, stamped=not options.unstamped)
 
 
 def _limits(options: argparse.Namespace) -> Limits:

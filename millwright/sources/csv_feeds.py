@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millwright.schemas import Feed
-from millwright.session import use_utc
+from millwright.session import parallelism, use_utc
 
 # RFC 4180 quoting, in which a backslash is an ordinary character and spaces belong to the cell.
 _DIALECT = {
@@ -25,14 +25,13 @@ _WHOLE_FILES = "path string, modificationTime timestamp, length long, content bi
 class CsvSource:
     """A folder with the four feeds, where `<feed>.csv` is a file with a header or a folder of such files.
 
-    `multi_line` lets quoted cells hold line breaks, at the price of one task per file. Turn it
-    off for feeds that come as a few huge files without such cells, and Spark splits the files.
     Turn `stamped` off if the files have no `received_at` column; rows then arrive at load time.
+    A file of up to `small_file_bytes` is always read by one task.
     """
 
     folder: str
-    multi_line: bool = True
     stamped: bool = True
+    small_file_bytes: int = 128 * 2**20
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The feed under its declared schema. A wrong header or a malformed row fails the read."""
@@ -52,7 +51,19 @@ class CsvSource:
     def _read(self, spark: SparkSession, feed: Feed, **typing) -> DataFrame:
         use_utc(spark)
         strict = {"enforceSchema": False, "mode": "FAILFAST"}
-        return spark.read.csv(self._path(feed), multiLine=self.multi_line, **strict, **_DIALECT, **typing)
+        path = self._path(feed)
+        return spark.read.csv(path, multiLine=not self._splits_files(spark, path), **strict, **_DIALECT, **typing)
+
+    def _splits_files(self, spark: SparkSession, path: str) -> bool:
+        """Whether a file is too large for one task, and may be split because no cell holds a line break.
+
+        Such a cell leaves a line with an odd number of quotes, which all tasks can look for at once.
+        """
+        largest, total = spark.read.load(path, "binaryFile").agg(F.max("length"), F.sum("length")).first()
+        if not total or largest <= max(self.small_file_bytes, total / parallelism(spark)):
+            return False
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
     def _path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.file_name}"

@@ -1,5 +1,7 @@
 """From CSV files through bronze and silver to gold."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from millwright.reliability.around_repairs import readings_since_maintenance
 from millwright.schemas import FEEDS, GOLD, LINEAGE, MACHINES, PRODUCTION
 from millwright.signals.runs import anomaly_episodes
 from millwright.sources.csv_feeds import CsvSource
+from tests.archives import machine
 from tests.comparing import as_tuples, assert_same_rows, defined
 from tests.failures import stopped_before_publishing
 
@@ -97,6 +100,18 @@ def test_a_damaged_feed_is_not_loaded(lake, tmp_path, text):
 
 def test_rows_without_an_arrival_time_arrive_at_load_time(lake, tmp_path):
     (tmp_path / PRODUCTION.file_name).write_text(",".join(PRODUCTION.source_columns) + "\r\n1,2,2024-03-01,412.0,\r\n")
-    load_feed(lake, CsvSource(str(tmp_path), multi_line=False, stamped=False), PRODUCTION)
+    load_feed(lake, CsvSource(str(tmp_path), stamped=False), PRODUCTION)
     stored = bronze_table(lake, PRODUCTION).read().where("received_at = ingestion_timestamp")
     assert_same_rows(stored.select(PRODUCTION.source_columns), [(1, 2, "2024-03-01", "412.0", None)])
+
+
+@pytest.mark.parametrize(("plant", "is_split"), [('North, "B"', True), ("North\nB", False), ("North\rB", False)])
+def test_a_large_file_is_split_among_tasks_unless_a_cell_has_a_line_break(spark, tmp_path, plant, is_split):
+    rows = [machine(number, plant=plant if number == 250 else "South") for number in range(300)]
+    with open(tmp_path / MACHINES.file_name, "w", newline="") as file:
+        csv.writer(file).writerows([MACHINES.source_columns, *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    read = CsvSource(str(tmp_path), small_file_bytes=1000).read(session, MACHINES)
+    assert_same_rows(read, rows)
+    assert (len(set(as_tuples(read.select(F.spark_partition_id())))) > 1) == is_split
