@@ -30,7 +30,7 @@ MIN_SLICE_ROWS_SETTING = "spark.millwright.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -167,7 +167,7 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
         positions.sample(stride / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
         .where(F.col("_rank") % stride == 0)
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*positions.columns))), _EXACT_TIMES))
+        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*positions.columns))), _EXACT_JSON))
     )
     by_key = groupby(json.loads(cuts.first()[0]), lambda cut: cut.get(key))
     return [cut for value, of_key in by_key for cut in ({key: value}, *of_key)]
@@ -176,11 +176,13 @@ def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
 def _with_slice(rows: DataFrame, position: list[str], cuts: list[dict], is_heavy: Column) -> DataFrame:
     """Number each heavy row by how many cuts lie at or before it; other rows get 0.
 
-    The binary search is written out as one projection per step, which keeps it in generated code.
+    The binary search is one fold over its steps. Written out step by step, it would take the
+    optimiser a time that is exponential in their number.
     """
-    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(position).schema), _EXACT_TIMES)
-    rows = rows.withColumns({"_cuts": listed, "_position": F.when(is_heavy, F.struct(*position)), _SLICE: F.lit(0)})
-    for power in reversed(range(len(cuts).bit_length())):
-        ahead = f"{_SLICE} + {2**power}"
-        rows = rows.withColumn(_SLICE, F.expr(f"IF(_position >= get(_cuts, {ahead} - 1), {ahead}, {_SLICE})"))
-    return rows.drop("_cuts", "_position")
+    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(position).schema), _EXACT_JSON)
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.struct(*position) >= F.get(listed, passed + step - 1), passed + step).otherwise(passed)
+
+    return rows.withColumn(_SLICE, F.coalesce(F.when(is_heavy, F.aggregate(steps, F.lit(0), advance)), F.lit(0)))

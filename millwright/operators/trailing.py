@@ -4,10 +4,12 @@ Time is cut into blocks as long as the period. The period before any second is t
 previous block plus a head of the current one, and both are running totals. Events are first
 reduced to one row per key and second, so a window partition has at most three rows for each
 second of a block, however many events one key has. Nothing is subtracted, so an extreme value
-spoils no period but those it lies in.
+spoils no period but those it lies in. The totals are joined back by key and second, and adaptive
+execution splits a second that is crowded.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,8 +71,9 @@ def totals_before_probes(
         head, tail = F.when(is_head, F.col(f"_head_{name}")), F.when(~is_head, F.col(f"_tail_{name}"))
         return total.merge(total.aggregate(head), total.aggregate(tail)).alias(name)
 
-    found = scanned.where("_is_probe").groupBy(key, SECOND).agg(*[merged(*named) for named in totals.items()])
-    return probes.join(found, [key, SECOND])
+    # Adaptive execution splits a join only if both sides are shuffled for it, which the third key sees to.
+    found = scanned.where("_is_probe").groupBy(key, SECOND, "_is_probe").agg(*starmap(merged, totals.items()))
+    return probes.join(found.drop("_is_probe"), [key, SECOND])
 
 
 def _per_second(events: DataFrame, key: str, totals: Mapping[str, Total]) -> DataFrame:

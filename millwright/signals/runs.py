@@ -49,11 +49,13 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, min_readings: int = 5) -
     the machine's others to be joined up.
     """
     pieces = _runs_within_slices(Fleet(spark, folder).series(*CHANNELS))
+    long_enough = F.col("readings") >= min_readings
     inner_run = F.expr("IF(opens_slice OR closes_slice, NULL, first_reading_id)")
     edges = Window.partitionBy("machine_id", "channel", "inner_run").orderBy("started_at", "first_reading_id")
     continues = F.col("opens_slice") & F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(edges))
     return (
         pieces.withColumn("inner_run", inner_run)
+        .where(F.isnull("inner_run") | long_enough)
         .withColumn("own_start", F.when(~continues, F.col("first_reading_id")))
         .withColumn("first_reading_id", F.last("own_start", ignorenulls=True).over(edges))
         .groupBy("machine_id", "channel", "inner_run", "first_reading_id", "stuck_value")
@@ -62,7 +64,7 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, min_readings: int = 5) -
             F.max("ended_at").alias("ended_at"),
             F.sum("readings").alias("readings"),
         )
-        .where(F.col("readings") >= min_readings)
+        .where(long_enough)
         .drop("inner_run")
     )
 

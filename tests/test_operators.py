@@ -11,7 +11,7 @@ from millwright.operators.as_of import as_of_join
 from millwright.operators.iteration import iterate
 from millwright.operators.joins import lookup
 from millwright.operators.recurrences import exponential_average, floored_sum
-from millwright.operators.series import Series
+from millwright.operators.series import MIN_SLICE_ROWS_SETTING, Series
 from millwright.operators.trailing import count_of, least_of, sum_of, totals_before_events, totals_before_probes
 from tests.comparing import assert_same_rows
 
@@ -51,6 +51,28 @@ def test_a_heavy_key_is_cut_even_within_one_second(spark_at_scale):
     assert ranked.agg(F.max("place")).first()[0] < len(ROWS) / 16
 
 
+def test_cuts_may_fall_on_any_text_key_and_any_time(spark_at_scale):
+    times = ["0001-01-01", "1582-10-10", "2024-03-01", "9999-12-31"]
+    rows = spark_at_scale.range(200).select(
+        "id",
+        F.explode(F.lit(['a"b', "", "😀", "\uffee", None])).alias("key"),
+        F.expr(f"timestamp_micros(unix_micros(timestamp(array{tuple(times)}[id DIV 50])) + id) AS time"),
+    )
+    numbered = Series.of(rows, "key", ["time"]).running_sum(place=F.lit(1)).overall(size=F.count("*"))
+    assert numbered.slice_count > 20
+    assert_same_rows(numbered.rows.selectExpr("place - id", "size"), [(1, 200)] * 1000)
+
+
+def test_the_thousands_of_slices_of_a_large_cluster_can_be_planned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    series = Series.of(session.range(40_000).selectExpr("id", "1 AS key", "double(id) AS value"), "key", ["id"])
+    assert series.slice_count > 15_000
+    averaged = exponential_average(series, "value", 0.001, "average").rows.select("id", "average")
+    assert_same_rows(averaged, [(number, number - 999 * (1 - 0.999**number)) for number in range(40_000)])
+
+
 def test_running_values_cross_slices(session):
     series = (
         series_of(session, ROWS)

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright import Fleet, Lake
 from millwright.operators.joins import lookup
+from millwright.operators.trailing import count_of, totals_before_events, totals_before_probes
 from millwright.plans.gold import gold_rows
 from millwright.plans.landing import landing_sensor_records
 from millwright.plans.silver import silver_layer_run
@@ -75,6 +77,14 @@ def test_adaptive_execution_splits_what_salts_leave_uneven(skew_session, plan_of
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_crowded_second_is_split_when_totals_are_joined_back(skew_session, plan_of):
+    rows = skew_session.range(0, 40_000, 1, 8).selectExpr("id", "id % 2 AS key", "IF(id % 50 = 0, id, 7) AS second")
+    totals = {"count": count_of(F.lit(True))}
+    for joined in (totals_before_events(rows, "key", 60, totals), totals_before_probes(rows, rows, "key", 60, totals)):
+        assert joined.toArrow().num_rows == 40_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_health_snapshot_shuffles_each_table_once(spark_at_scale, silver_lake, plan_of):
     assert plan_of(gold_rows(Fleet(spark_at_scale, silver_lake), "machine_health")).count(") Exchange") == 4
 

@@ -12,6 +12,7 @@ from millwright.reliability.downtime import downtime_reconciliation, machine_ava
 from millwright.reliability.effectiveness import equipment_effectiveness
 from millwright.reliability.workshop import repair_crew_load
 from millwright.schemas import SENSOR
+from millwright.signals.runs import stuck_sensor_runs
 from tests.archives import NOON, log, machine, reading, record
 from tests.comparing import assert_same_rows
 
@@ -117,3 +118,10 @@ def test_a_repair_that_ends_frees_its_crew_for_one_that_begins(spark, archive):
     logs = [log(1, 1, NOON, hours=3), log(2, 2, NOON + HOUR, hours=1), log(3, 2, NOON + 2 * HOUR, hours=5)]
     found = repair_crew_load(spark, archive(machines=[machine(1), machine(2)], maintenance_logs=logs))
     assert_same_rows(found, [("North", NOON.date(), 3, 2)])
+
+
+def test_a_stuck_run_is_joined_up_across_slices_and_gaps(spark_at_scale, archive):
+    values = [1, *[2] * 20, *[None] * 30, *["2.0"] * 20, 3, *[2] * 4, *[4] * 5]
+    rows = [reading(number, 1, NOON, value, None, None, None) for number, value in enumerate(values)]
+    found = stuck_sensor_runs(spark_at_scale, archive(sensor_readings=rows))
+    assert_same_rows(found.select("first_reading_id", "stuck_value", "readings"), [(1, 2.0, 40), (76, 4.0, 5)])
