@@ -183,6 +183,8 @@ def _with_slice(rows: DataFrame, position: list[str], cuts: list[dict], is_heavy
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.struct(*position) >= F.get(listed, passed + step - 1), passed + step).otherwise(passed)
+        return F.when(F.col("_position") >= F.get(listed, passed + step - 1), passed + step).otherwise(passed)
 
-    return rows.withColumn(_SLICE, F.coalesce(F.when(is_heavy, F.aggregate(steps, F.lit(0), advance)), F.lit(0)))
+    found = F.when(F.isnotnull("_position"), F.aggregate(steps, F.lit(0), advance))
+    placed = rows.withColumn("_position", F.when(is_heavy, F.struct(*position)))
+    return placed.withColumn(_SLICE, F.coalesce(found, F.lit(0))).drop("_position")
