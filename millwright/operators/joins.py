@@ -22,10 +22,9 @@ def lookup(
     its rows are repeated under several salts and each fact picks one by a hash of `spread_by`, so
     that the facts of one key go to many tasks, which adaptive execution can split further.
     """
-    size = _estimated_bytes(dimension)
-    if size <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salts = _salts_per_key(facts, keys, size)
+    salts = _salts_per_key(facts, keys, _estimated_bytes(dimension))
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
@@ -38,6 +37,11 @@ def with_machine(
     return lookup(facts, machines.select("machine_id", *columns), ["machine_id"], spread_by, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's broadcast threshold."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
