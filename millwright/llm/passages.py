@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +117,11 @@ def _cut(width: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         parts = -(-np.diff(bounds) // reach)
         bounds = np.append(np.repeat(bounds[:-1], parts) + positions_within(parts) * reach, len(data))
         rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
-        inside = bounds[:-1] < window_ends[rows]
-        starts, rows = bounds[:-1][inside], rows[inside]
+        # A piece in which its anchor comes again may repeat itself, so it counts twice.
+        again = np.flatnonzero(hashes.view(np.int64)[reach:] == anchors[:-1]) + 1
+        inside = np.r_[: len(rows), np.unique(np.searchsorted(bounds, again, "right") - 1)]
+        inside = inside[bounds[inside] < window_ends[rows[inside]]]
+        starts, rows = bounds[inside], rows[inside]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
@@ -138,21 +142,27 @@ def _slide(values: np.ndarray, length: int, combine: Callable[..., np.ndarray])
 
 
 def _search(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, _ in whole_groups(slices(batches, "content", SHARD_BYTES), ["anchor"]):
-        data, offsets = to_bytes(shard["content"])
-        text = np.append(np.insert(data + np.int16(SEPARATOR + 1), offsets[1:], SEPARATOR), np.int16(0))
-        predecessors, common = permuted_common_prefixes(text, suffix_array(text))
-        is_repeat = common >= width
-        is_repeat[predecessors[is_repeat]] = True
-
-        starts, n_windows = offsets[:-1] + np.arange(len(shard)), np.diff(offsets) - width + 1
-        is_repeat[:-1] |= np.repeat(shard["copies"].to_numpy() > 1, np.diff(offsets) + 1)
-        repeats = np.flatnonzero(is_repeat)
-        low, high = np.searchsorted(repeats, [starts, starts + n_windows])
-        rows = np.flatnonzero(low < high)
-        first, last = repeats[low[rows]] - starts[rows], repeats[high[rows] - 1] - starts[rows] + width
-        columns = [*shard.select(["print", "copies"]).take(rows).columns, first.astype(np.int32), last.astype(np.int32)]
-        yield pa.record_batch(columns, ["print", "copies", "first", "last"])
+    """A piece with copies repeats whole. It joins the shard all the same if its anchor has a piece without any."""
+    for pieces, bounds in whole_groups(slices(batches, "content", SHARD_BYTES), ["anchor"]):
+        is_single = pieces["copies"].to_numpy() == 1
+        in_shard = np.repeat(np.logical_or.reduceat(is_single, bounds[:-1]), np.diff(bounds))
+        first, last = np.zeros((2, len(pieces)), np.int32)
+        first[in_shard], last[in_shard] = _shard_repeats(pieces["content"].filter(in_shard), width)
+        first, last = first * is_single, np.where(is_single, last, pc.binary_length(pieces["content"]))
+        found = pa.record_batch({"print": pieces["print"], "copies": pieces["copies"], "first": first, "last": last})
+        yield found.filter(first < last)
+
+
+def _shard_repeats(pieces: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per piece, the start of its first repeated window and the end of its last one; both 0 if it has none."""
+    data, offsets = to_bytes(pieces)
+    text = np.append(np.insert(data + np.int16(SEPARATOR + 1), offsets[1:], SEPARATOR), np.int16(0))
+    predecessors, common = permuted_common_prefixes(text, suffix_array(text))
+    is_repeat = common >= width
+    is_repeat[predecessors[is_repeat]] = is_repeat[-1] = True
+    repeats, starts = np.flatnonzero(is_repeat), offsets[:-1] + np.arange(len(pieces))
+    low, high = np.searchsorted(repeats, [starts, starts + np.diff(offsets) - width + 1])
+    return (repeats[low] - starts) * (low < high), (repeats[high - 1] - starts + width) * (low < high)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
