@@ -102,6 +102,12 @@ class Series:
         sums = {name: F.sum(value).over(self.so_far) + F.zeroifnull(f"_{name}") for name, value in values.items()}
         return self.carry(carried, partial(_over_earlier, F.sum, carried)).with_columns(**sums).drop(*carried)
 
+    def greatest_before(self, **values: Column) -> "Series":
+        """The maximum of each value over the rows before this one."""
+        carried = {f"_{name}": F.max(value) for name, value in values.items()}
+        found = {name: F.greatest(F.max(value).over(self.before), f"_{name}") for name, value in values.items()}
+        return self.carry(carried, partial(_over_earlier, F.max, carried)).with_columns(**found).drop(*carried)
+
     def previous(self, **values: Column) -> "Series":
         """The last non-null of each value in the rows before this one."""
         last = partial(F.last, ignorenulls=True)

@@ -89,22 +89,25 @@ def downtime_reconciliation(
 ) -> DataFrame:
     """The machine-days that production counts as downtime, or that the logs say it should, with a finding.
 
-    The health snapshot takes a day without reported units as a day down. That is 'explained' if a
-    logged stop touches the day and an 'unlogged_stop' otherwise. Units made on a day that stops
-    cover entirely are 'made_while_down'.
+    The health snapshot counts each of the `unreported_records` as a day down. That is 'explained' if a
+    logged stop touches the day and an 'unlogged_stop' otherwise. A day without any that stops cover
+    entirely is 'made_while_down' if units were made, and otherwise an 'uncounted_stop', recorded or not.
     """
     fleet = Fleet(spark, folder)
     day = F.col("date")
     stopped = down_seconds(fleet.logs, first_day, (as_of - first_day).days, days_each=1)
     finding = f"""
-        CASE WHEN units_produced IS NULL THEN IF(down_seconds > 0, 'explained', 'unlogged_stop')
-             WHEN units_produced > 0 AND down_seconds = {DAY} THEN 'made_while_down' END"""
+        CASE WHEN unreported_records > 0 THEN IF(down_seconds > 0, 'explained', 'unlogged_stop')
+             WHEN down_seconds = {DAY} THEN IF(units_produced > 0, 'made_while_down', 'uncounted_stop') END"""
     return (
         fleet.production.where(F.isnotnull("machine_id") & (day >= first_day) & (day < as_of))
         .groupBy("machine_id", "date")
-        .agg(F.expr("max(IF(units_reported, units_produced, NULL)) AS units_produced"))
-        .join(stopped.withColumnRenamed("period_start", "date"), ["machine_id", "date"], "left")
-        .fillna({"down_seconds": 0})
+        .agg(
+            F.expr("max(IF(units_reported, units_produced, NULL)) AS units_produced"),
+            F.expr("count_if(NOT units_reported) AS unreported_records"),
+        )
+        .join(stopped.withColumnRenamed("period_start", "date"), ["machine_id", "date"], "full")
+        .fillna({"down_seconds": 0, "unreported_records": 0})
         .withColumn("finding", F.expr(finding))
         .where("finding IS NOT NULL")
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet
 from millwright.functions.calendar import week_start
+from millwright.functions.measures import stop_seconds
+from millwright.operators.series import Series
 from millwright.reliability.downtime import weekly_availability
 from millwright.reports.production import plausible_days, usual_output
-from millwright.settings import PERIOD_START, PERIOD_WEEKS
+from millwright.settings import HOUR, PERIOD_START, PERIOD_WEEKS
 
 
 def equipment_effectiveness(
@@ -46,13 +48,19 @@ def equipment_effectiveness(
 def lost_output_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """The units that each cause of repair cost each plant, so that an hour on a fast machine weighs more.
 
-    A stop is valued at its machine's usual output. `unvalued_hours` are those of machines that never reported any.
+    Each second that a machine is down counts once, for the stop that began first, on a tie that with the
+    smaller id. A log without time or machine overlaps nothing. Hours are valued at the machine's usual
+    output; `unvalued_hours` are those of machines that never reported any.
     """
     fleet = Fleet(spark, folder)
+    begin = F.when(F.isnotnull("machine_id"), F.unix_seconds("maintenance_date")).alias("begin")
+    stops = fleet.logs.select("machine_id", "log_id", "issue_type", begin, stop_seconds().alias("seconds"))
+    series = Series.of(fleet.rescannable(stops.where("seconds > 0")), "machine_id", ["begin", "log_id"])
+    own_seconds = F.expr("greatest(seconds - greatest(down_until - begin, 0), 0)")
     return (
-        fleet.logs.where("downtime_hours > 0")
-        .groupBy("machine_id", "issue_type")
-        .agg(F.count("*").alias("stops"), F.sum("downtime_hours").alias("hours"))
+        series.greatest_before(down_until=F.expr("begin + seconds"))
+        .rows.groupBy("machine_id", "issue_type")
+        .agg(F.count("*").alias("stops"), (F.sum(own_seconds) / HOUR).alias("hours"))
         .join(usual_output(fleet.production), "machine_id", "left")
         .join(fleet.machines, "machine_id", "left")
         .groupBy("plant_location", "issue_type")

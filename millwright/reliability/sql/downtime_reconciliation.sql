@@ -1,8 +1,10 @@
 -- uses: silver_production, dated_logs
 WITH days AS (
-    SELECT machine_id, "date", max(units_produced) FILTER (units_reported) AS units_produced
-    FROM silver_production
-    WHERE machine_id IS NOT NULL AND "date" BETWEEN '2024-02-05' AND '2024-04-07'
+    SELECT machine_id, "date", max(units_produced) FILTER (units_reported) AS units_produced,
+           count(*) FILTER (NOT units_reported) AS unreported_records
+    FROM (SELECT machine_id, DATE '2024-02-05' + unnest(range(63))::INTEGER AS "date"
+          FROM (SELECT machine_id FROM silver_production UNION SELECT machine_id FROM dated_logs))
+    LEFT JOIN silver_production USING (machine_id, "date")
     GROUP BY machine_id, "date"
 ), stops AS (
     SELECT machine_id, "date", greatest(epoch(maintenance_date), epoch("date")) AS began,
@@ -15,11 +17,13 @@ WITH days AS (
     FROM (SELECT machine_id, "date", unnest([began, ended]) AS instant, unnest([1, -1]) AS step FROM stops)
     WINDOW sweep AS (PARTITION BY machine_id, "date" ORDER BY instant)
 )
-SELECT machine_id, "date", units_produced, coalesce(sum(length) FILTER (open_stops > 0), 0)::BIGINT AS down_seconds,
-       CASE WHEN units_produced IS NULL AND down_seconds > 0 THEN 'explained'
-            WHEN units_produced IS NULL THEN 'unlogged_stop'
-            WHEN units_produced > 0 AND down_seconds = 86400 THEN 'made_while_down' END AS finding
+SELECT machine_id, "date", units_produced, unreported_records,
+       coalesce(sum(length) FILTER (open_stops > 0), 0)::BIGINT AS down_seconds,
+       CASE WHEN unreported_records > 0 AND down_seconds > 0 THEN 'explained'
+            WHEN unreported_records > 0 THEN 'unlogged_stop'
+            WHEN down_seconds = 86400 AND units_produced > 0 THEN 'made_while_down'
+            WHEN down_seconds = 86400 THEN 'uncounted_stop' END AS finding
 FROM days
 LEFT JOIN stretches USING (machine_id, "date")
-GROUP BY machine_id, "date", units_produced
+GROUP BY machine_id, "date", units_produced, unreported_records
 HAVING finding IS NOT NULL

@@ -1,12 +1,17 @@
 -- uses: silver_machines, dated_logs
-WITH edges AS (
-    SELECT plant_location, maintenance_date::DATE AS "day", unnest([1, -1]) AS step,
-           epoch(maintenance_date) + unnest([0, round(downtime_hours * 3600)]) AS instant
+WITH stops AS (
+    SELECT plant_location, maintenance_date AS began,
+           began + to_seconds(least(round(downtime_hours * 3600), 366 * 86400)::BIGINT) AS ended
     FROM dated_logs
     LEFT JOIN silver_machines USING (machine_id)
     WHERE round(downtime_hours * 3600) > 0
+), days AS (
+    SELECT *, unnest(range(began::DATE::TIMESTAMP, ended, INTERVAL 1 DAY)) AS midnight FROM stops
 )
-SELECT plant_location, "day", count(*) AS repairs_begun, max(open_repairs)::BIGINT AS peak_open_repairs
-FROM (SELECT *, sum(step) OVER (PARTITION BY plant_location ORDER BY instant) AS open_repairs FROM edges)
-WHERE step = 1
-GROUP BY plant_location, "day"
+SELECT plant_location, midnight::DATE AS "day", count(*) FILTER (began >= midnight) AS repairs_begun,
+       max((SELECT count(*) FROM stops AS other
+            WHERE other.plant_location IS NOT DISTINCT FROM days.plant_location
+              AND other.began <= greatest(days.began, midnight)
+              AND other.ended > greatest(days.began, midnight))) AS peak_open_repairs
+FROM days
+GROUP BY plant_location, midnight

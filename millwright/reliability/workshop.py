@@ -12,25 +12,30 @@ from millwright.settings import DAY
 from millwright.sources.scratch import stage
 
 
-def repair_crew_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Per plant and day: the repairs begun, and the most that were under way when one began, to size crews.
+def repair_crew_load(spark: SparkSession, folder: str, longest_days: int = 366) -> DataFrame:
+    """Per plant and day with repair work: the repairs begun and the most under way at once, to size crews.
 
-    Each stop adds one at its first second and takes it away at its end, so a running sum counts the
-    open repairs without pairing them. Logs without downtime occupy nobody.
+    Each stop adds one at its first second, nothing at each midnight that it crosses and minus one at its
+    end, so a running sum counts the open repairs without pairing them. Logs without downtime occupy nobody,
+    and no repair occupies a crew for more than `longest_days`.
     """
     fleet = Fleet(spark, folder)
     stops = with_machine(dated_logs(fleet.logs).where(stop_seconds() > 0), fleet.machines, ["plant_location"], "log_id")
-    begin = F.unix_seconds("maintenance_date").cast("double")
-    edges = F.explode(F.create_map(begin, F.lit(1), begin + stop_seconds(), F.lit(-1))).alias("second", "change")
+    begin = F.unix_seconds("maintenance_date")
+    end = begin + F.least(stop_seconds(), F.lit(longest_days * DAY)).cast("bigint")
+    days = F.sequence(F.floor(begin / DAY) * DAY, end - 1, F.lit(DAY))
+    instants = F.array_append(F.transform(days, lambda day: F.greatest(day, begin)), end)
+    change = F.when(F.col("second") == begin, 1).when(F.col("second") == end, -1).otherwise(0)
     changes = (
-        stops.select("plant_location", edges)
+        stops.withColumn("second", F.explode(instants))
+        .withColumn("change", change)
         .groupBy("plant_location", "second")
         .agg(F.sum("change").alias("change"), F.expr("count_if(change = 1) AS begun"))
     )
     return (
         Series.of(stage(changes), "plant_location", ["second"])
         .running_sum(open_repairs=F.col("change"))
-        .rows.where("begun > 0")
+        .rows.where("open_repairs > 0")
         .groupBy("plant_location", F.to_date(F.timestamp_seconds("second")).alias("day"))
         .agg(F.sum("begun").alias("repairs_begun"), F.max("open_repairs").alias("peak_open_repairs"))
     )
