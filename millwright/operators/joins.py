@@ -1,22 +1,26 @@
 """Combining DataFrames: lookups that survive a dominant key, and stacking."""
 
+import json
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+from millwright.session import parallelism
 
-# Keys with more than this share of the facts are frequent, so there are at most a thousand.
-FREQUENT_SHARE = 0.001
-FREQUENT_KEY_SALTS = 256
+SALTS_PER_TASK = 8
+STREAM_SALTS = 32
+
+# A sketch of fixed size with the estimated counts of the hundred most frequent keys.
+FREQUENT_KEYS = "approx_top_k(key, 100)"
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Join facts to a table that has one row per key, of the same type. `how` is left, inner or left_semi.
+    """Join facts to a table with few rows per key, of the same type. `how` is left, inner or left_semi.
 
     The dimension is broadcast only if it is within the session's broadcast threshold. Otherwise
     its rows are repeated under several salts and each fact picks one by a hash of `spread_by`, so
@@ -49,11 +53,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str], dimension_bytes: int) -> Column:
     """Salt every key if the facts dwarf the repeats. If not, a pass to find their frequent keys costs less."""
-    if facts.isStreaming or _estimated_bytes(facts) >= SALTS * dimension_bytes:
-        return F.lit(SALTS)
+    salts = SALTS_PER_TASK * parallelism(facts.sparkSession)
+    if facts.isStreaming:
+        return F.lit(STREAM_SALTS)
+    if _estimated_bytes(facts) >= salts * dimension_bytes:
+        return F.lit(salts)
     key_text = F.concat_ws(",", *[F.col(key).cast("string") for key in keys])
-    (frequent,) = facts.select(key_text.alias("key")).freqItems(["key"], FREQUENT_SHARE).first()
-    return F.when(key_text.isin(frequent), FREQUENT_KEY_SALTS).otherwise(1)
+    top, n_facts = facts.select(key_text.alias("key")).selectExpr(FREQUENT_KEYS, "count(*)").first()
+    shares = {key: math.ceil(salts * count / n_facts) for key, count in top if salts * count > n_facts}
+    listed = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
+    return F.coalesce(F.try_element_at(listed, key_text), F.lit(1))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -4,28 +4,35 @@ Time is cut into blocks as long as the period. The period before any second is t
 previous block plus a head of the current one, and both are running totals. Events are first
 reduced to one row per key and second, so a window partition has at most three rows for each
 second of a block, however many events one key has. Nothing is subtracted, so an extreme value
-spoils no period but those it lies in. The totals are joined back by key and second, and adaptive
-execution splits a second that is crowded.
+spoils no period but those it lies in. The totals are joined back by key and second, with a
+crowded second salted.
 """
 
 from collections.abc import Callable, Mapping
 from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.operators.joins import stack
+from millwright.operators.joins import lookup, stack
 
 SECOND = "second"
 
 
 class Total(NamedTuple):
-    """A value of each event, an aggregate that also combines its own results, and the same for just two of them."""
+    """A value of each event, an aggregate that also combines its own results, and the same for just two of them.
+
+    `running` takes the place of the aggregate over a window, where that needs another form.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    running: Callable[[Column, WindowSpec], Column] | None = None
+
+    def over(self, values: Column, window: WindowSpec) -> Column:
+        return self.running(values, window) if self.running else self.aggregate(values).over(window)
 
 
 def sum_of(value: Column) -> Total:
@@ -41,6 +48,32 @@ def least_of(value: Column) -> Total:
     return Total(value, F.min, F.least)
 
 
+def moments_of(value: Column) -> Total:
+    """For `totals_before_events`: the `count`, `mean` and summed squared deviations, `squares`, of non-null values.
+
+    A running total is centred on the first second that it includes, so large values do not cancel.
+    """
+
+    def moments(count: Column, mean: Column, squares: Column) -> Column:
+        return F.struct(F.zeroifnull(count).alias("count"), mean.alias("mean"), F.zeroifnull(squares).alias("squares"))
+
+    def running(second: Column, window: WindowSpec) -> Column:
+        centre = F.first(second["mean"], ignorenulls=True).over(window.rangeBetween(Window.unboundedPreceding, 0))
+        offset = second["mean"] - centre
+        parts = [second["count"], second["count"] * offset, second["squares"] + second["count"] * offset * offset]
+        count, offsets, squares = (F.sum(part).over(window) for part in parts)
+        return moments(count, centre + offsets / count, squares - offsets * offsets / count)
+
+    def merge(head: Column, tail: Column) -> Column:
+        count, step = head["count"] + tail["count"], tail["mean"] - head["mean"]
+        shift = F.try_divide(step * tail["count"], count)
+        between = F.zeroifnull(step * shift * head["count"])
+        mean = F.coalesce(head["mean"] + shift, head["mean"], tail["mean"])
+        return moments(count, mean, head["squares"] + tail["squares"] + between)
+
+    return Total(value, lambda each: moments(F.count(each), F.avg(each), F.regr_sxx(each, each)), merge, running)
+
+
 def totals_before_events(events: DataFrame, key: str, period: int, totals: Mapping[str, Total]) -> DataFrame:
     """Add to each event the totals of its key's events from `period` seconds before it up to, not including, it.
 
@@ -51,7 +84,7 @@ def totals_before_events(events: DataFrame, key: str, period: int, totals: Mappi
     doubled = _per_second(events, key, totals).withColumn("_is_head", F.explode(F.lit([True, False])))
     scanned = _scan(doubled, key, period, totals, shift=period, in_tails=~is_head)
     merged = [total.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, total in totals.items()]
-    return events.join(scanned.where(is_head).select(key, SECOND, *merged), [key, SECOND])
+    return lookup(events, scanned.where(is_head).select(key, SECOND, *merged), [key, SECOND], F.struct("*"), "inner")
 
 
 def totals_before_probes(
@@ -71,9 +104,8 @@ def totals_before_probes(
         head, tail = F.when(is_head, F.col(f"_head_{name}")), F.when(~is_head, F.col(f"_tail_{name}"))
         return total.merge(total.aggregate(head), total.aggregate(tail)).alias(name)
 
-    # Adaptive execution splits a join only if both sides are shuffled for it, which the third key sees to.
-    found = scanned.where("_is_probe").groupBy(key, SECOND, "_is_probe").agg(*starmap(merged, totals.items()))
-    return probes.join(found.drop("_is_probe"), [key, SECOND])
+    found = scanned.where("_is_probe").groupBy(key, SECOND).agg(*starmap(merged, totals.items()))
+    return lookup(probes, found, [key, SECOND], F.struct("*"), "inner")
 
 
 def _per_second(events: DataFrame, key: str, totals: Mapping[str, Total]) -> DataFrame:
@@ -91,6 +123,6 @@ def _scan(
     onwards = block.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, 0)
     scanned = seconds.withColumns({"_place": place, "_block": F.floor(place / period)})
     for side, counts, window in (("head", F.col("_is_head"), before), ("tail", in_tails, onwards)):
-        running = {f"_{side}_{name}": total.aggregate(F.when(counts, F.col(name))) for name, total in totals.items()}
-        scanned = scanned.withColumns({name: total.over(window) for name, total in running.items()})
+        running = {f"_{side}_{name}": total.over(F.when(counts, F.col(name)), window) for name, total in totals.items()}
+        scanned = scanned.withColumns(running)
     return scanned

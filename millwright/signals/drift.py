@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_readings
 from millwright.operators.recurrences import exponential_average, floored_sum
-from millwright.operators.trailing import SECOND, count_of, sum_of, totals_before_events
+from millwright.operators.trailing import SECOND, moments_of, totals_before_events
 from millwright.settings import HOUR
 
 # A baseline needs this many values, and its deviation counts as at least this many degrees.
@@ -15,15 +15,13 @@ MIN_BASELINE_DEVIATION = 0.5
 
 def sensor_rolling_baseline(spark: SparkSession, folder: str, hours: int = 24, sigmas: float = 3.0) -> DataFrame:
     """Each temperature against the mean and spread of the same machine's previous `hours`."""
-    readings = dated_readings(Fleet(spark, folder).readings).where("temperature IS NOT NULL")
-    readings = readings.select("reading_id", "machine_id", "timestamp", "temperature")
+    fleet = Fleet(spark, folder)
+    readings = dated_readings(fleet.readings).where("temperature IS NOT NULL")
+    readings = fleet.rescannable(readings.select("reading_id", "machine_id", "timestamp", "temperature"))
     events = readings.withColumn(SECOND, F.unix_seconds("timestamp"))
-    value = F.col("temperature")
-    totals = {"count": count_of(F.lit(True)), "sum": sum_of(value), "squares": sum_of(value * value)}
-    judged = totals_before_events(events, "machine_id", hours * HOUR, totals)
-    count, mean = F.col("count"), F.try_divide("sum", "count")
-    # Rounding in plain sums of squares moves the limit by less than a ten-millionth of the mean.
-    spread = F.try_divide(F.col("squares") - F.col("sum") * mean, count - 1)
+    judged = totals_before_events(events, "machine_id", hours * HOUR, {"past": moments_of(F.col("temperature"))})
+    count, mean = F.col("past.count"), F.col("past.mean")
+    spread = F.try_divide("past.squares", count - 1)
     variance = F.greatest(spread, F.lit(MIN_BASELINE_DEVIATION**2))
     return judged.select(
         *readings.columns,

@@ -15,6 +15,7 @@ from millwright.settings import LIMITED_CHANNELS
 
 # The least day-to-day noise that a channel is credited with, as a fraction of its level.
 MIN_NOISE = 0.005
+MAX_GAP_DAYS = 3
 
 
 def day_aggregates() -> list[Column]:
@@ -66,12 +67,15 @@ def with_wear(days: DataFrame, history: WindowSpec) -> DataFrame:
     return days.withColumns(excess).withColumns(wear)
 
 
-def wear_phases(readings: DataFrame, onset_sigmas: float = 3.0, confirm_sigmas: float = 8.0) -> DataFrame:
-    """Each machine's days with readings, split into alternating steady and degrading phases.
+def wear_phases(
+    readings: DataFrame, onset_sigmas: float = 3.0, confirm_sigmas: float = 8.0, max_gap_days: int = MAX_GAP_DAYS
+) -> DataFrame:
+    """Each machine's days with readings, split into steady and degrading phases.
 
     Wear is measured against each channel's own noise on healthy days. A run of days above
     `onset_sigmas` is degrading if it lasts two days or more and peaks above `confirm_sigmas`. The
-    high bar ignores noise and single spikes, and the low one dates the onset early.
+    high bar ignores noise and single spikes, and the low one dates the onset early. Runs and phases
+    end where more than `max_gap_days` pass without a reading, as after a clock that fell back.
     """
     machine = Window.partitionBy("machine_id")
     in_order = machine.orderBy("day")
@@ -82,7 +86,8 @@ def wear_phases(readings: DataFrame, onset_sigmas: float = 3.0, confirm_sigmas:
         return F.struct(sigmas.alias("sigmas"), F.lit(name).alias("channel"), F.col(f"{name}_wear").alias("wear"))
 
     def numbered(days: DataFrame, flag: str, name: str) -> DataFrame:
-        changed = ~F.col(flag).eqNullSafe(F.lag(flag).over(in_order))
+        silent_days = F.datediff("day", F.lag("day").over(in_order)) - 1
+        changed = ~F.col(flag).eqNullSafe(F.lag(flag).over(in_order)) | (silent_days > max_gap_days)
         return days.withColumn(name, F.count_if(changed).over(in_order).cast("int"))
 
     days = (
@@ -108,6 +113,6 @@ def wear_phases(readings: DataFrame, onset_sigmas: float = 3.0, confirm_sigmas:
     )
 
 
-def sensor_change_points(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_change_points(spark: SparkSession, folder: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each machine's steady and degrading phases; a degrading phase's first day is the onset of wear."""
-    return wear_phases(Fleet(spark, folder).readings)
+    return wear_phases(Fleet(spark, folder).readings, max_gap_days=max_gap_days)
