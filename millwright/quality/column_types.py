@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millwright.fleet import Fleet
 from millwright.functions.measures import total
 from millwright.functions.parsing import ISO_DATE, ISO_TIMES, parse_number, parse_time
+from millwright.operators.cleaning import PARSERS
 from millwright.operators.joins import stack
 from millwright.plans.landing import accepted_records, declared_names, split_records
 from millwright.schemas import FEEDS, Feed
@@ -60,19 +61,26 @@ def landing_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
     return infer_types(cells.selectExpr("feed", "column_name", "cells[place] AS text"))
 
 
-def schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed column's declared silver type beside the type that its delivered cells would be given."""
+def schema_check(spark: SparkSession, folder: str, min_share: float = 0.99) -> DataFrame:
+    """Each feed column's declared silver type, and the share of its non-blank cells that its own parser reads.
+
+    A column `agrees` with its type if that is at least `min_share`, or if it has no such cells.
+    """
     fleet = Fleet(spark, folder)
 
-    def cells(feed: Feed) -> DataFrame:
-        described = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(feed.clean[name].dataType.simpleString()).alias("declared_type"),
-                F.col(name).cast("string").alias("text"),
-            )
-            for name in feed.source_columns
-        ]
-        return fleet.raw(feed).select(F.lit(feed.table).alias("table_name"), F.inline(F.array(*described)))
-
-    return infer_types(stack(map(cells, FEEDS))).withColumn("agrees", F.expr("declared_type = inferred_type"))
+    def describe(feed: Feed, name: str) -> Column:
+        cell = F.when(F.trim(F.col(name).cast("string")) != "", F.col(name))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(feed.clean[name].dataType.simpleString()).alias("declared_type"),
+            F.count(cell).alias("cells"),
+            F.count(PARSERS[feed][name](F.col(name)) if name in PARSERS[feed] else cell).alias("readable_cells"),
+        )
+
+    def columns(feed: Feed) -> DataFrame:
+        counted = fleet.raw(feed).agg(F.array(*[describe(feed, name) for name in feed.source_columns]).alias("columns"))
+        return counted.select(F.lit(feed.table).alias("table_name"), F.inline("columns"))
+
+    share = F.try_divide("readable_cells", "cells")
+    agrees = F.coalesce(share >= min_share, F.lit(True))
+    return stack(map(columns, FEEDS)).withColumns({"readable_share": share, "agrees": agrees})

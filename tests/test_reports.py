@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from millwright import Fleet, Limits
 from millwright.operators.cleaning import clean, drop_copies
 from millwright.plans.gold import gold_rows
+from millwright.quality.column_types import schema_check
 from millwright.reliability.downtime import downtime_reconciliation, machine_availability
-from millwright.reliability.effectiveness import equipment_effectiveness
+from millwright.reliability.effectiveness import equipment_effectiveness, lost_output_by_cause
 from millwright.reliability.workshop import repair_crew_load
 from millwright.schemas import SENSOR
+from millwright.signals.drift import sensor_rolling_baseline
 from millwright.signals.runs import stuck_sensor_runs
 from tests.archives import NOON, log, machine, reading, record
 from tests.comparing import assert_same_rows
@@ -120,6 +122,41 @@ def test_a_repair_that_ends_frees_its_crew_for_one_that_begins(spark, archive):
     assert_same_rows(found, [("North", NOON.date(), 3, 2)])
 
 
+def test_a_repair_occupies_its_crew_on_every_day_that_it_lasts(spark, archive):
+    logs = [log(number, 1, datetime(2024, 3, 1, 22), hours=30) for number in range(3)]
+    logs += [log(3, 1, datetime(2024, 3, 3, 12), hours=12)]
+    found = repair_crew_load(spark, archive(machines=[machine(1)], maintenance_logs=logs))
+    assert_same_rows(found.select(F.day("day"), "repairs_begun", "peak_open_repairs"), [(1, 3, 3), (2, 0, 3), (3, 1, 3)])
+
+
+def test_each_second_down_is_lost_once_and_to_the_stop_that_began_first(spark, archive):
+    logs = [log(1, issue="a", hours=24), log(2, issue="b", hours=24), log(3, 1, NOON + 23 * HOUR, "c", hours=3)]
+    folder = archive(machines=[machine(1)], maintenance_logs=logs, production_output=[record(1, units=240)])
+    lost = lost_output_by_cause(spark, folder).select("issue_type", "downtime_hours", "lost_units")
+    assert_same_rows(lost, [("a", 24.0, 240.0), ("b", 0.0, 0.0), ("c", 2.0, 20.0)])
+
+
+def test_a_stopped_day_without_a_record_and_a_day_with_one_unreported_record_are_listed(spark, archive):
+    records = [record(1, 1, MONDAY, None), record(2, 1, MONDAY, 50)]
+    found = downtime_reconciliation(spark, archive(maintenance_logs=[log(1, hours=48)], production_output=records))
+    expected = [(1, date(2024, 3, 2), None, 0, 86_400, "uncounted_stop"), (1, MONDAY, 50, 1, 0, "unlogged_stop")]
+    assert_same_rows(found, expected)
+
+
+def test_a_baseline_of_huge_values_keeps_its_spread(spark, archive):
+    levels = {-30: -1e15, 0: 0, 1: 2, 13: 4, 14: 6, 15: 8, 16: 10}
+    rows = [reading(hours, 1, NOON + hours * HOUR, 1e9 + level) for hours, level in levels.items()]
+    last = sensor_rolling_baseline(spark, archive(sensor_readings=rows)).where("reading_id = 16")
+    found = last.selectExpr("baseline_count", "baseline_mean - 1e9", "upper_limit - 1e9", "is_spike")
+    assert_same_rows(found, [(5, 4.0, 4 + 3 * 10**0.5, False)], tolerance=1e-6)
+
+
+def test_a_column_agrees_with_its_type_if_its_own_parser_reads_it(spark, archive):
+    rows = [reading(1, time="01/03/2024 10:00", temperature=70), reading(2, vibration="ERR", pressure=" ")]
+    checked = schema_check(spark, archive(machines=[machine(1)], sensor_readings=rows))
+    assert_same_rows(checked.where("NOT agrees"), [("sensor", "vibration", "double", 2, 1, 0.5, False)])
+
+
 def test_a_stuck_run_is_joined_up_across_slices_and_gaps(spark_at_scale, archive):
     values = [1, *[2] * 20, *[None] * 30, *["2.0"] * 20, 3, *[2] * 4, *[4] * 5]
     rows = [reading(number, 1, NOON, value, None, None, None) for number, value in enumerate(values)]
