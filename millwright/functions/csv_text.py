@@ -34,6 +34,12 @@ def fields(line: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line's last field is quoted and not closed yet. A quote that does not start a field opens nothing."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf'^(?:(?:{quoted}"|(?!"))[^,]*+,)*+{quoted}\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,69 +1,90 @@
-"""CSV input: whole feeds for a full load, and the small files that arrive in between."""
+"""CSV input: whole feeds for a full load, and the small files that arrive in between.
+
+A feed is read as lines, which Spark splits among tasks at any file size. Lines that a quoted line
+break tore apart are joined again, and then each record goes through Spark's CSV parser. So the same
+bytes give the same rows whatever the size of the file or of the cluster.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from millwright.schemas import Feed
-from millwright.session import parallelism, use_utc
+from millwright.functions import csv_text
+from millwright.operators.joins import lookup, stack
+from millwright.operators.series import Series
+from millwright.schemas import TEXT, Feed
+from millwright.session import use_utc
+from millwright.sources.scratch import stage
 
 # RFC 4180 quoting, in which a backslash is an ordinary character and spaces belong to the cell.
-_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
+class UnreadableFeed(ValueError):
+    """A feed's files do not name its declared columns."""
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A folder with the four feeds, where `<feed>.csv` is a file with a header or a folder of such files.
 
-    Turn `stamped` off if the files have no `received_at` column; rows then arrive at load time.
-    A file of up to `small_file_bytes` is always read by one task.
+    Lines end in LF or CRLF. Turn `stamped` off if the files have no `received_at` column; rows then
+    arrive at load time. A feed whose files have more than `max_headers` different headers is refused.
     """
 
     folder: str
     stamped: bool = True
-    small_file_bytes: int = 128 * 2**20
+    max_headers: int = 64
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The feed under its declared schema. A wrong header or a malformed row fails the read."""
-        if self.stamped or "received_at" not in feed.raw.names:
-            return self._read(spark, feed, schema=feed.raw)
-        unstamped = StructType([feed.raw[name] for name in feed.source_columns])
-        return self._read(spark, feed, schema=unstamped).withColumn("received_at", F.current_timestamp())
+        """The feed under its declared schema, matched by name in each file, followed by any other columns as text.
+
+        Empty lines and repeats of the header are skipped. A missing column or a malformed row fails the read.
+        """
+        use_utc(spark)
+        lines = spark.read.text(self._path(feed), lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line",
+            "value AS text",
+        )
+        files = _describe_files(lines, feed)
+        headers = files.groupBy("header").agg(F.bool_or("torn"), _names(F.col("header"))).take(self.max_headers + 1)
+        if len(headers) > self.max_headers:
+            raise UnreadableFeed(f"{feed.file_name} has more than {self.max_headers} different headers")
+        records = _rejoined(lines) if any(torn for _, torn, _ in headers) else lines
+        records = records.withColumn("text", _without_return(F.col("text")))
+
+        def under(header: str, names: list[str]) -> DataFrame:
+            own = files.where(F.col("header") == header).select("file")
+            rows = records if len(headers) < 2 else lookup(records, stage(own), ["file"], "text", "left_semi")
+            return self._parsed(rows.where(~F.col("text").isin("", header)), names or [], feed)
+
+        return stack(under(header, names) for header, _, names in headers or [("", False, feed.raw.names)])
 
     def read_inferred(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The feed under the types that Spark infers, which costs an extra pass over it."""
-        return self._read(spark, feed, inferSchema=True)
+        """The feed under the types that Spark infers, for a first look at it. One task reads each file."""
+        use_utc(spark)
+        return spark.read.csv(self._path(feed), header=True, inferSchema=True, multiLine=True, **_DIALECT)
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Lay rows out as this feed, in a form that `read` gives back unchanged but for empty text."""
-        rows.write.csv(self._path(feed), quoteAll=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
-
-    def _read(self, spark: SparkSession, feed: Feed, **typing) -> DataFrame:
-        use_utc(spark)
-        strict = {"enforceSchema": False, "mode": "FAILFAST"}
-        path = self._path(feed)
-        return spark.read.csv(path, multiLine=not self._splits_files(spark, path), **strict, **_DIALECT, **typing)
-
-    def _splits_files(self, spark: SparkSession, path: str) -> bool:
-        """Whether a file is too large for one task, and may be split because no cell holds a line break.
-
-        Such a cell leaves a line with an odd number of quotes, which all tasks can look for at once.
-        """
-        largest, total = spark.read.load(path, "binaryFile").agg(F.max("length"), F.sum("length")).first()
-        if not total or largest <= max(self.small_file_bytes, total / parallelism(spark)):
-            return False
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+        times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        rows.write.csv(self._path(feed), header=True, quoteAll=True, timestampFormat=times, **_DIALECT)
+
+    def _parsed(self, records: DataFrame, names: list[str], feed: Feed) -> DataFrame:
+        declared = feed.raw.names if self.stamped else feed.source_columns
+        if not set(declared) <= set(names) or len(set(names) - {""}) < len(names):
+            raise UnreadableFeed(f"a header of {feed.file_name} has {names}; it needs each of {declared} once")
+        types = [feed.raw[name].dataType if name in declared else TEXT for name in names]
+        fields = ", ".join(f"cell_{place} {kind.simpleString()}" for place, kind in enumerate(types))
+        cells = records.select(F.from_csv("text", fields, {**_DIALECT, "mode": "FAILFAST"}).alias("cells"))
+        columns = dict.fromkeys(feed.raw.names, F.current_timestamp())
+        columns |= {name: F.col(f"cells.cell_{place}") for place, name in enumerate(names)}
+        return cells.select([column.alias(name) for name, column in columns.items()])
 
     def _path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.file_name}"
@@ -80,3 +101,41 @@ def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str)
         F.col("content").cast("string").alias("csv_text"),
         F.col("modificationTime").alias("received_at"),
     )
+
+
+def _describe_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: its first line as `header`, or null if that lacks the feed's key, and whether a record is `torn`."""
+    text = F.col("text")
+    header = F.when(F.lower(text).contains(feed.key), _without_return(text)).alias("header")
+    kinds = lines.where(~text.isin("", "\r")).groupBy("file", "split", header)
+    kinds = kinds.agg(F.min("line").alias("line"), F.bool_or(csv_text.ends_in_quotes(text)).alias("torn"))
+    first = F.min_by("header", F.struct("split", "line"))
+    return kinds.groupBy("file").agg(first.alias("header"), F.bool_or("torn").alias("torn"))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Whole records from lines. A large file is sliced among tasks like any heavy series.
+
+    A line ends inside quotes or not, depending on how it began: it keeps that state, swaps it, or sets
+    it regardless. So a line begins in the state last set, swapped as often as happened since.
+    """
+    text = F.col("text")
+    from_outside, from_inside = (csv_text.ends_in_quotes(F.concat(F.lit(start), text)) for start in ("", '"'))
+    lines = stage(lines.withColumns({"from_outside": from_outside, "from_inside": from_inside}))
+    swap = F.expr("int(from_outside AND NOT from_inside)")
+    numbered = (
+        Series.of(lines, "file", ["split", "line"])
+        .running_sum(swaps=swap)
+        .previous(last_set=F.expr("IF(from_outside = from_inside, int(from_inside) + swaps, NULL)"))
+        .running_sum(record=1 - (F.zeroifnull("last_set") + F.col("swaps") - swap) % 2)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    return numbered.rows.groupBy("file", "record").agg(F.array_join(in_order["text"], "\n").alias("text"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
+def _names(header: Column) -> Column:
+    return csv_text.header_names(F.ltrim(header, F.lit(csv_text.BYTE_ORDER_MARK)))
