@@ -1,6 +1,9 @@
 """Encoding with a vocabulary of the `tokenizers` library."""
 
+import string
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +16,17 @@ from millwright.llm.arrays import slices
 from millwright.llm.chunk_table import TABLE_CHUNKS, TEXT_SLICE_BYTES, build_chunk_table, encode_texts
 from millwright.llm.columns import or_empty
 
+VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
+ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+CUT_BEFORE = " \n.,"
 
-class SpacedWords:
-    """Cuts before a space that follows a visible character, where a plain byte-level tokenizer cuts too.
 
-    Texts for any other kind of tokenizer stay whole.
+class WordsAndStops:
+    """Cuts where a plain byte-level tokenizer cuts too, whatever else surrounds the place.
+
+    That is before a space or line feed that follows a visible character, after such a line feed if a
+    visible character follows, and before a full stop or comma that follows a letter or digit. Texts for
+    any other kind of tokenizer stay whole.
     """
 
     def __init__(self, definition: str):
@@ -25,24 +34,27 @@ class SpacedWords:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = (
+        self._is_plain = (
             tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or set(token.content) & set(CUT_BEFORE) for token in added)
         )
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         return texts
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        if not self._cuts_at_spaces:
+        if not self._is_plain:
             return np.empty(0, np.int64)
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
-        # Printable ASCII, or U+00C0 to U+07FF: neither range holds white space.
-        return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+        places = np.flatnonzero(reduce(or_, [data[2:-1] == byte for byte in CUT_BEFORE.encode()])) + 2
+        lead, last, byte, following = (data[places + step] for step in (-2, -1, 0, 1))
+        # The characters that start with this byte are the accented letters of Latin-1, and the signs × and ÷.
+        accented = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+        is_cut = accented | np.where(VISIBLE[byte], ALPHANUMERIC[last], VISIBLE[last])
+        ends_line = is_cut & (byte == ord("\n")) & (VISIBLE[following] | (following == 0xC3))
+        return np.concatenate([places[is_cut], places[ends_line] + 1])
 
     def segment(self, chunks: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
@@ -55,10 +67,10 @@ def encode_byte_pairs(docs: DataFrame, tokenizer_path: str, end_id: int, table_c
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    table = build_chunk_table(texts, lambda: SpacedWords(definition.value), table_chunks)
+    table = build_chunk_table(texts, lambda: WordsAndStops(definition.value), table_chunks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = SpacedWords(definition.value)
+        words = WordsAndStops(definition.value)
         for batch in slices(batches, "text", TEXT_SLICE_BYTES):
             ids = encode_texts(batch["text"], words, table, [], [end_id])
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])

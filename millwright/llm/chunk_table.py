@@ -19,7 +19,8 @@ from millwright.llm.workspace import workspace
 ID_TYPE = np.dtype("<u4")
 TABLE_CHUNKS = 1_000_000
 LONGEST_TABLE_CHUNK = 48
-TEXT_SLICE_BYTES = 4 << 20
+ROWS_PER_BATCH = 1 << 16
+TEXT_SLICE_BYTES = 6 << 20
 
 
 class Segmenter(Protocol):
@@ -42,9 +43,10 @@ def build_chunk_table(texts: DataFrame, open_segmenter: Callable[[], Segmenter],
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = open_segmenter()
-        for batch in slices(batches, "text", 2 * TEXT_SLICE_BYTES):
-            chunks, _ = _cut(batch["text"], segmenter)
-            yield pa.record_batch(pc.value_counts(chunks).flatten(), ["chunk", "uses"])
+        for batch in filter(len, batches):
+            parts = [pc.value_counts(_cut(part["text"], segmenter)[0]) for part in slices([batch], "text", TEXT_SLICE_BYTES)]
+            sums = pa.Table.from_struct_array(pa.chunked_array(parts)).group_by("values", use_threads=False)
+            yield from sums.aggregate([("counts", "sum")]).rename_columns(["chunk", "uses"]).to_batches(ROWS_PER_BATCH)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = open_segmenter()
@@ -67,9 +69,12 @@ def encode_texts(
     known_chunks, known_ids = table.value
     chunks, first_chunks = _cut(texts, segmenter)
     chunks = chunks.dictionary_encode()
-    rows = pc.index_in(chunks.dictionary, known_chunks)
-    rare_ids = _segment(chunks.dictionary.filter(rows.is_null()), segmenter)
-    ids = pc.replace_with_mask(known_ids.take(rows), rows.is_null(), rare_ids)
+    # Hashing the batch's chunks and probing with the table is cheaper than hashing the table for every batch.
+    matches = pc.index_in(known_chunks, chunks.dictionary)
+    found = matches.drop_null().to_numpy()
+    rare = np.delete(np.arange(len(chunks.dictionary)), found)
+    ids = pa.concat_arrays([known_ids.filter(matches.is_valid()), _segment(chunks.dictionary.take(rare), segmenter)])
+    ids = ids.take(np.argsort(np.concatenate([found, rare])))
     data, offsets = to_bytes(ids.take(chunks.indices))
     head, tail = (np.array(ends, ID_TYPE).tobytes() for ends in (before, after))
     return pc.binary_join_element_wise(head, from_bytes(data, offsets[first_chunks]), tail, b"")
