@@ -1,8 +1,8 @@
 """Writing and reading uncompressed WARC archives (ISO 28500) through Spark's own file sources.
 
 The reader splits files of any size among tasks. Each task cuts its bytes into *fragments* at every
-occurrence of the magic, and emits where each fragment's header says the next record starts. Only
-fragments on the chain from the start of the file are records; the others are parts of a payload.
+line that starts with the magic, and emits where each fragment's header says the next record starts.
+Only fragments on the chain from the start of the file are records; the others are parts of a payload.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from millwright.llm.workspace import workspace
 from millwright.sources.scratch import stage
 
 MAGIC = "WARC/1."
+DELIMITER = f"\n{MAGIC}"
 CRLF = "\r\n"
 BLANK_LINE = CRLF * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -62,18 +63,19 @@ def read_warc(spark: SparkSession, path: str, stop_at_damage: bool = False) -> D
     The payload is the bytes of the block, after the HTTP header if it has one. A file whose chain breaks
     raises `DamagedArchive`, or with `stop_at_damage` gives its records up to the break. Empty files give none.
     """
-    files = spark.read.text(path, lineSep=MAGIC)
-    data = F.concat(F.lit(MAGIC), "value").cast("binary").alias("data")
-    fragments = files.select(F.expr("_metadata.file_path AS file"), F.expr("_metadata.file_block_start AS split"), data)
-    fragments = fragments.withColumn("size", F.length("data").cast("long"))
+    fragments = spark.read.text(path, lineSep=DELIMITER).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        f"octet_length(value) + {len(DELIMITER)}L AS size",
+        "binary(value) AS data",
+    )
     splits, irregular = _verify(fragments, stop_at_damage)
-
-    located, place = _located(fragments), ["file", "split", "local"]
-    whole = located.join(irregular, place, "left_anti").join(splits, ["file", "split"])
-    parts = located.join(irregular.where("record IS NOT NULL"), place)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "local", F.col("data").cast("string").alias("text"))))
-    joined = parts.groupBy("file", "record").agg(F.array_join(in_order["text"], "").cast("binary"))
-    return _parsed(whole.selectExpr("file", "base + local AS offset", "data").union(joined))
+    located = _located(fragments.drop("file_size")).join(splits, ["file", "split"]).withColumn("at", _offset())
+    parts = located.join(irregular.where("record IS NOT NULL"), ["file", "at"])
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.col("data").cast("string").alias("text"))))
+    joined = parts.groupBy("file", "record").agg(F.array_join(in_order["text"], DELIMITER).cast("binary"))
+    return _parsed(located.join(irregular, ["file", "at"], "left_anti").select("file", "at", "data").union(joined))
 
 
 def payload_index(records: DataFrame) -> DataFrame:
@@ -124,31 +126,39 @@ def _record(date: str) -> Column:
 def _verify(fragments: DataFrame, stop_at_damage: bool) -> tuple[DataFrame, DataFrame]:
     """The offset of each split, and the fragments that are not a whole record, with the `record` they belong to."""
     head = F.col("head")
-    claimed = F.octet_length(head) + _field(head, "Content-Length", r"\d{1,15}").cast("long") + 2 * len(BLANK_LINE)
-    claims = fragments.withColumn("head", _head(F.col("data"))).select("file", "split", "size", claimed.alias("claimed"))
+    claimed = F.octet_length(head) + _content_length(head) + 2 * len(BLANK_LINE) + len(MAGIC)
+    claims = fragments.withColumn("head", _head(F.col("data"))).select(
+        "file", "file_size", "split", "size", claimed.alias("claimed"), head.startswith(MAGIC).alias("has_magic")
+    )
     earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     with workspace(fragments.sparkSession) as work:
         claims = work.stage(_located(claims))
-        # What precedes a file's first magic is a fragment too, and lies before offset 0.
         base = F.coalesce(F.sum(F.sum("size")).over(earlier_splits), F.lit(0)) - len(MAGIC)
         splits = stage(claims.groupBy("file", "split").agg(base.alias("base")))
-        candidates = claims.join(splits, ["file", "split"]).selectExpr(
-            "file", "split", "base + local AS at", "size", "base + local + claimed AS successor"
+        candidates = claims.join(splits, ["file", "split"]).withColumn("at", _offset())
+        candidates = candidates.selectExpr(
+            *["file", "split", "at", "least(base + local + size, file_size) - at AS size"],
+            "if(at > 0 OR has_magic, base + local + claimed, NULL) AS successor",
         )
         marked = mark_reachable(work, candidates)
 
         record = F.when(F.col("reached"), F.struct("at", "successor"))
         carried = marked.groupBy("file", "split").agg(F.max(F.max(record)).over(earlier_splits).alias("carried"))
         owner = F.coalesce(F.max(record).over(Window.partitionBy("file", "split").orderBy("at")), "carried")
-        owned = marked.join(carried, ["file", "split"]).join(splits, ["file", "split"]).withColumn("owner", owner)
+        owned = marked.join(carried, ["file", "split"]).withColumn("owner", owner)
         parts = work.stage(owned.where("NOT (reached AND at + size <=> successor)"))
-        is_intact = F.max(F.col("at") + F.col("size")) == F.coalesce("owner.successor", F.lit(0))
+        is_intact = F.expr("max(at + size) <=> owner.successor")
         owners = parts.groupBy("file", "owner").agg(is_intact.alias("intact"))
         owners, damaged = work.measure(owners, F.min(F.when(~F.col("intact"), F.col("file"))))
         if damaged and not stop_at_damage:
             raise DamagedArchive(damaged)
         parts = parts.join(owners.where("intact"), ["file", "owner"], "left")
-        return splits, stage(parts.selectExpr("file", "split", "at - base AS local", "if(intact, owner.at, NULL) AS record"))
+        return splits, stage(parts.selectExpr("file", "at", "if(intact, owner.at, NULL) AS record"))
+
+
+def _offset() -> Column:
+    """Where a fragment's magic starts. A file's first fragment follows no delimiter and keeps its own."""
+    return F.greatest(F.col("base") + F.col("local"), F.lit(0))
 
 
 def _located(fragments: DataFrame) -> DataFrame:
@@ -170,15 +180,13 @@ def _located(fragments: DataFrame) -> DataFrame:
 
 def _parsed(records: DataFrame) -> DataFrame:
     head, block = F.col("head"), F.col("block")
-    block_start = F.octet_length(head) + len(BLANK_LINE)
-    records = records.withColumn("head", _head(F.col("data"))).withColumn(
-        "block", F.substring("data", block_start + 1, F.length("data") - block_start - len(BLANK_LINE))
-    )
+    content = F.substring("data", F.octet_length(head) + len(BLANK_LINE) + 1, _content_length(head).cast("int"))
+    records = records.withColumn("head", _head(F.col("data"))).withColumn("block", content)
     is_http = _field(head, "Content-Type").startswith("application/http")
     payload_start = F.when(is_http, F.octet_length(_head(block)) + len(BLANK_LINE)).otherwise(0)
     return records.select(
         "file",
-        "offset",
+        F.col("at").alias("offset"),
         _field(head, "WARC-Type").alias("record_type"),
         _field(head, "WARC-Record-ID").alias("record_id"),
         _field(head, "WARC-Refers-To").alias("refers_to"),
@@ -192,5 +200,9 @@ def _head(message: Column) -> Column:
     return F.substring_index(message.cast("string"), BLANK_LINE, 1)
 
 
+def _content_length(head: Column) -> Column:
+    return _field(head, "Content-Length", r"\d{1,15}").cast("long")
+
+
 def _field(head: Column, name: str, value: str = r"[^\r\n]*") -> Column:
     return F.nullif(F.regexp_extract(head, rf"(?i)\r\n{name}:[ \t]*({value})", 1), F.lit(""))

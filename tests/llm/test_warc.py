@@ -34,7 +34,7 @@ def small_splits(spark):
 
 def test_round_trip_with_archives_inside_payloads(small_splits, tmp_path):
     # Made-up payloads that imitate records; the first one's chain runs into the next real record.
-    forged = [(record(b"x" * 300) * 30)[:-4].decode(), "WARC/1.", "WARC/1.1\r\nContent-Length: 999999\r\n\r\nWARC/1.WARC"]
+    forged = [(record(b"x" * 300) * 30)[:-4].decode(), "WARC/1.", "WARC/1.1\r\nContent-Length: 999999\r\n\r\nWARC/1.\nWARC/1."]
     texts = [*forged, *ODD_TEXTS, prose(1, 4000), *[prose(seed, 30) for seed in range(20)]]
     rows = [(number, f"http://example.org/{number}/WARC/1.1", text) for number, text in enumerate(texts)]
     write_warc(documents(small_splits, [*rows, (None, None, "a"), (99, "a\r\nb", "b")], PAGES), f"{tmp_path}/out")
@@ -58,7 +58,7 @@ def test_revisits_refer_to_the_smallest_id(spark, tmp_path):
 
 def test_a_broken_chain_is_an_error_unless_reading_may_stop_there(spark, tmp_path):
     # Made-up damage: a record cut short, and a file that does not start with one.
-    binary = bytes(range(256)) + b"WARC/1.\xff"
+    binary = bytes(range(256)) + b"\nWARC/1.\xff"
     (tmp_path / "cut.warc").write_bytes(record(binary) + record(b"lost" * 20)[:-30] + record(b"unreached"))
     (tmp_path / "other.warc").write_bytes(b"junk" + record(b"unreached"))
     with pytest.raises(DamagedArchive, match="cut.warc"):
