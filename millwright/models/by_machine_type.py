@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet, complete_readings, dated_readings
+from millwright.fleet import Fleet, dated_readings
 from millwright.functions.measures import all_present
 from millwright.operators.joins import lookup, with_machine
 from millwright.operators.moments import factorise, is_invertible, least_squares, with_squared_distance
@@ -25,7 +25,8 @@ def multivariate_anomaly_scores(spark: SparkSession, folder: str, outlier_score:
     fleet = Fleet(spark, folder)
     # As a struct, the null type joins like any other.
     machines = fleet.machines.withColumn("kind", F.struct("machine_type"))
-    readings = with_machine(complete_readings(fleet), machines, ["kind"], "reading_id", "inner")
+    complete = fleet.readings.where(all_present("machine_id", *CHANNELS)).select("reading_id", "machine_id", *CHANNELS)
+    readings = stage(with_machine(complete, machines, ["kind"], "reading_id", "inner"))
     usable = (F.col("row_count") >= MIN_READINGS_PER_TYPE) & is_invertible(len(CHANNELS))
     shapes = stage(factorise(readings, "kind", CHANNELS)).where(usable)
     return with_squared_distance(lookup(readings, shapes, ["kind"], "reading_id"), CHANNELS, "score").select(

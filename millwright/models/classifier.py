@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.sources.lake import Table
+from millwright.sources.tables import Table
 
 REGULARISATION = 0.002
 TOLERANCE = 1e-4

@@ -1,8 +1,9 @@
 """The likely cause of a repair, from which channels were wearing before it."""
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_logs
@@ -14,13 +15,10 @@ from millwright.operators.picks import last_by
 from millwright.settings import HOLDOUT_START
 from millwright.signals.wear import past_days, sensor_days, with_wear
 from millwright.sources.lake import Lake
-from millwright.sources.scratch import stage, stage_and_measure
+from millwright.sources.scratch import stage
 
 ISSUE_MODEL = "issue_type"
 
-# Issue types are free text. One that is rarer than this is taken for a misspelling, not a cause to learn.
-MIN_ISSUE_SHARE = 0.01
-
 # For how many days the wear seen on a day still describes a machine that has sent nothing since.
 WEAR_VALID_DAYS = 3
 
@@ -44,28 +42,28 @@ def logs_with_symptoms(readings: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def learnable_issues(logs: DataFrame) -> list[str]:
-    """The most frequent issue type and all that have MIN_ISSUE_SHARE of the logs, which bounds their number."""
-    frequencies = logs.where("issue_type IS NOT NULL").groupBy("issue_type").count()
-    counts, total, commonest = stage_and_measure(
-        frequencies, F.sum("count"), last_by(F.col("issue_type"), ["count", "issue_type"])
-    )
-    frequent = (F.col("count") / total >= MIN_ISSUE_SHARE) | (F.col("issue_type") == commonest)
-    return sorted(row.issue_type for row in counts.where(frequent).collect())
+def usual_spellings(logs: DataFrame) -> dict[str, str]:
+    """Every cause in the logs, without case and outer spaces, with its most frequent spelling: the model's labels."""
+    spellings = logs.where("issue_type IS NOT NULL").groupBy("issue_type").count()
+    return dict(sorted(spellings.groupBy(_cause()).agg(last_by(F.col("issue_type"), ["count", "issue_type"])).collect()))
 
 
 def issue_type_model(
     spark: SparkSession, folder: str, lake: Lake | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
-    """For each repair from `holdout_start` on, its logged cause and the one diagnosed from the sensors."""
+    """For each repair from `holdout_start` on, its logged cause and the one diagnosed from the sensors.
+
+    The model learns from every earlier log that names a cause, however rare.
+    """
     fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
     in_training = F.col("maintenance_date") < midnight(holdout_start)
     repairs = stage(logs_with_symptoms(fleet.readings, fleet.logs))
 
-    issues = learnable_issues(fleet.logs.where(in_training))
+    causes = usual_spellings(fleet.logs.where(in_training))
     diagnosis = F.lit(None).cast("string")
-    if issues:
-        model = Classifier.fit(repairs.where(in_training), list(FEATURES), "issue_type", issues)
+    if causes:
+        examples = repairs.where(in_training).withColumn("cause", _cause())
+        model = replace(Classifier.fit(examples, list(FEATURES), "cause", list(causes)), labels=list(causes.values()))
         diagnosis = model.store(model_table(lake, ISSUE_MODEL)).most_likely()
 
     held_out = repairs.where(~in_training)
@@ -73,5 +71,9 @@ def issue_type_model(
     return publish_predictions(lake, ISSUE_MODEL, predictions, _quality)
 
 
+def _cause() -> Column:
+    return F.lower(F.trim("issue_type"))
+
+
 def _quality(predictions: DataFrame) -> DataFrame:
     return predictions.selectExpr("count(issue_type) AS rows", "avg(double(predicted_issue = issue_type)) AS accuracy")

@@ -1,5 +1,6 @@
 """Operating modes: k-means on readings that are standardised per machine."""
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, complete_readings
 from millwright.models.registry import model_table
+from millwright.operators.iteration import NotConverged
 from millwright.operators.joins import lookup
 from millwright.settings import CHANNELS
 from millwright.sources.lake import Lake
@@ -18,7 +20,7 @@ MODES_MODEL = "operating_modes"
 
 # The search stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-MAX_STEPS = 30
+MAX_STEPS = 100
 
 
 def standardised_readings(complete: DataFrame) -> DataFrame:
@@ -42,27 +44,31 @@ def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
-def fit_centres(points: DataFrame, modes: int) -> np.ndarray:
+def fit_centres(points: DataFrame, modes: int, max_steps: int = MAX_STEPS) -> np.ndarray:
     """Lloyd's algorithm, one aggregation per step. Centres are ordered by the mean rpm of their members.
 
     All channels rise with load, so the centres start spread along that diagonal. Unlike a random
     start, this cannot spend a mode on a few spikes, and it gives the same modes on every run.
     """
     moved = np.outer(np.linspace(-1.5, 1.0, modes), np.ones(len(CHANNELS)))
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         centres, moved = moved, moved.copy()
         for mode, *mean in points.groupBy(nearest_centre(centres)).avg(*CHANNELS).collect():
             moved[mode] = mean
         if np.abs(moved - centres).max() <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"the modes' centres still move after {max_steps} steps", NotConverged, stacklevel=2)
     return centres[np.argsort(moved[:, CHANNELS.index("rpm")], kind="stable")]
 
 
-def operating_modes(spark: SparkSession, folder: str, lake: Lake | None = None, modes: int = 3) -> DataFrame:
+def operating_modes(
+    spark: SparkSession, folder: str, lake: Lake | None = None, modes: int = 3, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Each complete reading's operating mode, from 0 for idling up to the heaviest load."""
     points = stage(standardised_readings(complete_readings(Fleet(spark, folder))))
     table = model_table(lake or Lake.temporary(spark), MODES_MODEL)
-    fitted = fit_centres(points, modes)
+    fitted = fit_centres(points, modes, max_steps)
     table.replace(spark.createDataFrame(pa.table({"operating_mode": range(modes), **dict(zip(CHANNELS, fitted.T))})))
     stored = [centre for _, *centre in sorted(table.read().collect())]
     return points.select("reading_id", "machine_id", nearest_centre(stored).alias("operating_mode"))

@@ -5,7 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from millwright.sources.lake import Lake, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 

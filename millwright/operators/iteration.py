@@ -1,5 +1,6 @@
 """Iterating a per-group state on Spark until every group has settled."""
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +9,23 @@ from pyspark.sql import functions as F
 from millwright.sources.scratch import stage_and_measure
 
 
+class NotConverged(RuntimeWarning):
+    """A fit ran out of steps, so its result is only the last estimate."""
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Column, max_steps: int) -> DataFrame:
-    """Replace the rows that are not `settled` by `step` of them, at most `max_steps` times.
+    """Replace the rows that are not `settled` by `step` of them, and warn if `max_steps` are not enough.
 
     The state is staged after every step. That keeps plans short, lets a lost executor cost at
     most one step, and gives the next step's join a measured size.
     """
     settled = F.coalesce(settled, F.lit(False))
+    state, unsettled = stage_and_measure(state, F.count_if(~settled))
     for _ in range(max_steps):
-        state, unsettled = stage_and_measure(state, F.count_if(~settled))
         if not unsettled:
             break
-        state = state.where(settled).unionByName(step(state.where(~settled)))
+        advanced = state.where(settled).unionByName(step(state.where(~settled)))
+        state, unsettled = stage_and_measure(advanced, F.count_if(~settled))
+    if unsettled:
+        warnings.warn(f"{unsettled} groups have not settled after {max_steps} steps", NotConverged, stacklevel=2)
     return state

@@ -1,5 +1,6 @@
 """How long machines of each type run between repairs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,18 +19,21 @@ SHAPE_TOLERANCE = 1e-5
 MAX_SOLVER_STEPS = 100
 
 
-def running_spells(machines: DataFrame, logs: DataFrame, as_of: date) -> DataFrame:
+def running_spells(machines: DataFrame, logs: DataFrame, as_of: date, planned_issues: Sequence[str] = ()) -> DataFrame:
     """The stretches from each repair of a registered machine to its next, in `seconds`.
 
-    A machine's last stretch is still running at `as_of`, so `ended` is false: it is censored.
+    A machine's last stretch is still running at `as_of`, so `ended` is false: it is censored. So is one
+    that only logs of `planned_issues` close.
     """
     repairs = dated_logs(logs).where(F.col("maintenance_date") < midnight(as_of))
-    starts = stage(repairs.select("machine_id", "maintenance_date").distinct())
-    spells = Series.of(starts, "machine_id", ["maintenance_date"]).reversed().previous(end=F.col("maintenance_date"))
+    planned = F.coalesce(F.col("issue_type").isin(list(planned_issues)), F.lit(False))
+    starts = stage(repairs.groupBy("machine_id", "maintenance_date").agg(F.bool_or(~planned).alias("failed")))
+    series = Series.of(starts, "machine_id", ["maintenance_date"])
+    spells = series.reversed().previous(end=F.col("maintenance_date"), ended=F.col("failed"))
     return with_machine(spells.rows, machines, ["machine_type"], "maintenance_date", "inner").select(
         "machine_type",
         seconds_between("maintenance_date", F.coalesce("end", midnight(as_of))).alias("seconds"),
-        F.isnotnull("end").alias("ended"),
+        F.coalesce("ended", F.lit(False)).alias("ended"),
     )
 
 
@@ -45,11 +49,12 @@ def kaplan_meier(spells: DataFrame) -> DataFrame:
     return counts.withColumn("survival", survival)
 
 
-def fit_weibull(spells: DataFrame) -> DataFrame:
+def fit_weibull(spells: DataFrame, max_steps: int = MAX_SOLVER_STEPS) -> DataFrame:
     """The maximum-likelihood Weibull shape and scale per machine type, with censoring.
 
     The scale follows from the shape, and the shape is the root of one rising function. All types
-    are solved together, each step being one aggregation over the distinct spell lengths.
+    are solved together, each step being one aggregation over the distinct spell lengths. A fit that
+    needs more than `max_steps` warns with `NotConverged`.
     """
     # As a struct, the null type joins like any other.
     lengths = stage(
@@ -72,7 +77,7 @@ def fit_weibull(spells: DataFrame) -> DataFrame:
     start = types.selectExpr(
         "*", "1D AS shape", "0D AS low", "double('inf') AS high", "double(NULL) AS scale_days", "false AS converged"
     )
-    fit = iterate(start, lambda state: _solver_step(lengths, state), F.col("converged"), MAX_SOLVER_STEPS)
+    fit = iterate(start, lambda state: _solver_step(lengths, state), F.col("converged"), max_steps)
     return fit.select("kind.machine_type", "events", "censored", "shape", "scale_days")
 
 
@@ -82,10 +87,12 @@ def maintenance_survival_curve(spark: SparkSession, folder: str, as_of: date = R
     return kaplan_meier(running_spells(fleet.machines, fleet.logs, as_of))
 
 
-def weibull_life_fit(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def weibull_life_fit(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, max_steps: int = MAX_SOLVER_STEPS
+) -> DataFrame:
     """A wear-out distribution for the time between repairs of each machine type, to set service intervals."""
     fleet = Fleet(spark, folder)
-    return fit_weibull(running_spells(fleet.machines, fleet.logs, as_of))
+    return fit_weibull(running_spells(fleet.machines, fleet.logs, as_of), max_steps)
 
 
 def _solver_step(lengths: DataFrame, state: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from millwright.models.diagnosis import issue_type_model, learnable_issues
+from millwright.models.diagnosis import issue_type_model, usual_spellings
 from millwright.models.features import SIGNALS
 from millwright.models.forecasts import production_forecast
 from millwright.models.maintenance import (
@@ -21,6 +21,8 @@ from millwright.models.maintenance import (
 )
 from millwright.models.modes import operating_modes
 from millwright.models.registry import model_table, quality_table
+from millwright.operators.iteration import NotConverged
+from millwright.reliability.lifetimes import weibull_life_fit
 from millwright.schemas import FACT_FEEDS
 from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START, PERIOD_START
 from millwright.signals.wear import sensor_change_points
@@ -192,16 +194,34 @@ def test_the_stored_model_is_measured_and_then_used_for_the_worklist(spark, cloc
     assert model_table(lake, RISK_MODEL).version().number == 1
 
 
-@pytest.mark.parametrize(
-    ("issue", "expected"),
-    [
-        ("IF(id = 0, 'WEAR', IF(id < 3, 'heat', 'wear'))", ["heat", "wear"]),
-        ("string(id)", ["99"]),
-        ("string(NULL)", []),
-    ],
-)
-def test_only_issues_with_enough_examples_are_learned(spark, issue, expected):
-    assert learnable_issues(spark.range(200).selectExpr(f"{issue} AS issue_type")) == expected
+def test_spellings_of_one_cause_are_learned_as_its_usual_one(spark):
+    logs = spark.range(200).selectExpr("CASE id WHEN 0 THEN 'WEAR ' WHEN 1 THEN 'heat' WHEN 2 THEN NULL ELSE 'Wear' END")
+    assert usual_spellings(logs.toDF("issue_type")) == {"heat": "heat", "wear": "Wear"}
+
+
+def test_a_clear_cause_with_half_a_percent_of_the_logs_is_predicted(spark, archive):
+    readings, logs = [], []
+    for number in range(1002):
+        repair, is_rare = datetime(2024, 3, 10 if number < 1000 else 25), number % 200 == 0
+        logs.append(log(number, number, repair, "leak" if is_rare else "wear"))
+        for days in range(1, 6):
+            levels = {"pressure": 130} if is_rare else {"vibration": 3}
+            readings.append(reading(10 * number + days, number, repair - timedelta(days), **(levels if days < 3 else {})))
+    diagnosed = issue_type_model(spark, archive(sensor_readings=readings, maintenance_logs=logs))
+    assert_same_rows(diagnosed.select("log_id", "predicted_issue"), [(1000, "leak"), (1001, "wear")])
+
+
+@pytest.mark.parametrize("fit", [operating_modes, weibull_life_fit])
+def test_a_fit_that_runs_out_of_steps_says_so(spark, small_fleet, fit):
+    with pytest.warns(NotConverged):
+        fit(spark, small_fleet, max_steps=1)
+
+
+def test_no_phase_spans_a_long_gap(spark, archive):
+    days = [datetime(2000, 1, 1), *[datetime(2024, 3, day) for day in (1, 5, 10)]]
+    phases = sensor_change_points(spark, archive(sensor_readings=[reading(n, time=day) for n, day in enumerate(days)]))
+    spans = [(first.date(), last.date()) for first, last in ((days[0], days[0]), days[1:3], (days[3], days[3]))]
+    assert_same_rows(phases.select("first_day", "last_day"), spans)
 
 
 def test_modes_are_relative_to_each_machine(spark, archive):

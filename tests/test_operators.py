@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators.as_of import as_of_join
-from millwright.operators.iteration import iterate
+from millwright.operators.iteration import NotConverged, iterate
 from millwright.operators.joins import lookup
 from millwright.operators.recurrences import exponential_average, floored_sum
 from millwright.operators.series import MIN_SLICE_ROWS_SETTING, Series
@@ -147,8 +147,9 @@ def test_lookup_equals_a_plain_join(session, how):
     assert_same_rows(lookup(facts, dimension, ["key"], "id", how), facts.join(dimension, "key", how))
 
 
-@pytest.mark.parametrize(("max_steps", "expected"), [(1, [1, 1, 4]), (9, [1, 1, 1])])
-def test_iterate_stops_when_settled_or_out_of_steps(spark, max_steps, expected):
+@pytest.mark.parametrize(("max_steps", "expected"), [(1, [1, 1, 4]), (3, [1, 1, 1])])
+def test_iterate_stops_when_settled_or_out_of_steps(spark, recwarn, max_steps, expected):
     start = spark.sql("SELECT explode(array(1L, 2L, 8L)) AS n")
     halved = iterate(start, lambda state: state.selectExpr("n DIV 2 AS n"), F.col("n") == 1, max_steps)
     assert_same_rows(halved, zip(expected))
+    assert any(warning.category is NotConverged for warning in recwarn) == (max_steps == 1)
