@@ -1,14 +1,17 @@
 """Sketches against exact answers, and fitted parameters against NumPy."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
 from millwright.models.by_machine_type import OUTLIER_SCORE, defect_rate_regression, multivariate_anomaly_scores
 from millwright.quality.arrivals import approx_reporting_machines
 from millwright.reliability.lifetimes import fit_weibull, weibull_life_fit
+from millwright.reliability.service_intervals import ROUTINE_SERVICE, service_interval_plan, with_best_interval
 from millwright.settings import CHANNELS, DAY
 from millwright.signals.levels import QUANTILES, approx_sensor_quantiles
-from tests.archives import machine, reading
+from tests.archives import log, machine, reading
 from tests.comparing import as_tuples, assert_same_rows, defined, run_sql
 
 SESSIONS = {"small_fleet": "spark", "awkward_fleet": "spark_at_scale", "empty_fleet": "spark"}
@@ -114,3 +117,25 @@ def test_defect_regression_is_the_least_squares_fit(inputs):
             fit, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(len(days)), days[means]]), target)
             expected.append((kind, len(days), *fit, 1 - residual / (target.var() * len(days))))
     assert_same_rows(defect_rate_regression(*inputs), expected, tolerance=1e-7)
+
+
+def test_the_service_interval_minimises_the_downtime_rate(spark):
+    cases = [(2.5, 20.0, 1.0, 8.0), (1.3, 9.0, 2.0, 9.0), (40.0, 7.0, 1.0, 2.0), (0.8, 20.0, 1.0, 8.0), (3.0, 5.0, 4.0, 4.0)]
+    types = spark.createDataFrame([*cases, (2.0, 9.0, None, 1.0)], ["shape", "scale_days", "service_hours", "repair_hours"])
+    found = {row[:4]: row[4:] for row in as_tuples(with_best_interval(types, 365))}
+    assert found[2.0, 9.0, None, 1.0] == (None, None)
+    step, days = 1e-4, np.arange(1, 3_650_001) * 1e-4
+    for shape, scale, service, repair in cases:
+        lasting, midway = np.exp(-((days / scale) ** shape)), np.exp(-(((days - step / 2) / scale) ** shape))
+        rates = (service * lasting + repair * (1 - lasting)) / (np.cumsum(midway) * step)
+        best = days[rates.argmin()] if rates.min() < rates[-1] else 365
+        interval, rate = found[shape, scale, service, repair]
+        assert (interval, rate) == (pytest.approx(best, abs=1e-3), pytest.approx(rates.min(), rel=1e-7))
+
+
+def test_a_spell_that_only_routine_services_close_is_censored(spark, archive):
+    stops = [(1, "wear", 9), (4, None, 3), (9, ROUTINE_SERVICE, 1), (16, ROUTINE_SERVICE, 0), (16, "wear", 6)]
+    logs = [log(number, 1, datetime(2024, 3, day), *stop) for number, (day, *stop) in enumerate(stops)]
+    plan = service_interval_plan(spark, archive(machines=[machine(1, None)], maintenance_logs=logs))
+    fit = weibull_by_bisection(np.array([3.0, 5, 7, 23]), np.array([True, False, True, False]))
+    assert_same_rows(plan.select(plan.columns[:5]), [(None, *fit, 1.0, 6.0)], tolerance=1e-7)
