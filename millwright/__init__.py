@@ -3,6 +3,6 @@
 from millwright.fleet import Fleet
 from millwright.session import build_session
 from millwright.settings import Limits
-from millwright.sources.lake import Lake
+from millwright.sources.lake import Lake, PlainLake
 
-__all__ = ["Fleet", "Lake", "Limits", "build_session"]
+__all__ = ["Fleet", "Lake", "Limits", "PlainLake", "build_session"]

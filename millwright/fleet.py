@@ -1,9 +1,11 @@
 """One handle on a fleet's raw and clean tables, wherever they are kept."""
 
 from collections.abc import Iterator
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.functions.measures import all_present
 from millwright.operators.cleaning import clean
@@ -14,6 +16,16 @@ from millwright.sources.archive import read_feed
 from millwright.sources.files import Folder
 from millwright.sources.lake import Lake
 from millwright.sources.scratch import stage
+from millwright.sources.tables import Partitioning
+
+READINGS_BY_DAY = Partitioning.by_day(SENSOR.time_column)
+
+# Rebuilds, merges and streams share one layout per silver table.
+SILVER_LAYOUTS = {
+    SENSOR: READINGS_BY_DAY,
+    MAINTENANCE: Partitioning.by_week(MAINTENANCE.time_column),
+    PRODUCTION: Partitioning.by_week(PRODUCTION.time_column),
+}
 
 
 class Fleet:
@@ -23,22 +35,29 @@ class Fleet:
     cleaned on the fly by the same rules.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Lake):
+        lake = folder if isinstance(folder, Lake) else Lake(spark, str(folder))
+        files = Folder(spark, lake.base)
         self.spark = spark
-        self.folder = str(folder)
-        files = Folder(spark, self.folder)
-        self.lake = Lake(spark, self.folder) if files.exists("silver") or files.exists("bronze") else None
+        self.folder = lake.base
+        self.lake = lake if files.exists("silver") or files.exists("bronze") else None
 
     def raw(self, feed: Feed) -> DataFrame:
         if self.lake:
-            return self.lake.table("bronze", feed.table).read().select(feed.raw.names)
+            return self.lake.table("bronze", feed.table, feed.raw).read().select(feed.raw.names)
         return read_feed(self.spark, self.folder, feed)
 
     def clean(self, feed: Feed) -> DataFrame:
         if self.lake:
-            return self.lake.table("silver", feed.table).read().select(feed.clean.names)
+            table = self.lake.table("silver", feed.table, feed.clean, SILVER_LAYOUTS.get(feed))
+            return table.read().select(feed.clean.names)
         return clean(self.raw(feed), feed)
 
+    def readings_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The readings of those days, both included. In a lake only their partitions are read."""
+        day = F.col(READINGS_BY_DAY.label) if self.lake else F.expr(READINGS_BY_DAY.rule)
+        return self.readings.where(day.between(first_day, last_day))
+
     def rescannable(self, rows: DataFrame) -> DataFrame:
         """A selection from a clean table that is cheap to read repeatedly: an archive's is cleaned only once."""
         return rows if self.lake else stage(rows)

@@ -34,6 +34,16 @@ def channel_averages(channels: Iterable[str] = LIMITED_CHANNELS) -> list[Column]
     return [F.avg(channel).alias(f"avg_{channel}") for channel in channels]
 
 
+def channel_totals(channels: Iterable[str] = LIMITED_CHANNELS) -> list[Column]:
+    """The aggregates `sum_<channel>` and `count_<channel>`, which unlike means add up."""
+    return [F.expr(f"{kind}({channel}) AS {kind}_{channel}") for channel in channels for kind in ("sum", "count")]
+
+
+def channel_means(channels: Iterable[str] = LIMITED_CHANNELS) -> dict[str, Column]:
+    """`avg_<channel>` from the columns of `channel_totals`."""
+    return {f"avg_{channel}": F.try_divide(f"sum_{channel}", f"count_{channel}") for channel in channels}
+
+
 def stop_seconds() -> Column:
     """How long a maintenance log stops its machine, rounded. It stays a double, which no logged value overflows."""
     return F.round(F.col("downtime_hours") * HOUR)

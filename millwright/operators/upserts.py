@@ -5,8 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.sources.lake import Batch, Table
 from millwright.sources.scratch import briefly_staged
+from millwright.sources.tables import Batch, Table
 
 
 def upsert(table: Table, arrivals: DataFrame, key: str, survivor: Column) -> None:
@@ -25,10 +25,13 @@ def upsert(table: Table, arrivals: DataFrame, key: str, survivor: Column) -> Non
         .groupBy(key)
         .agg(survivor.alias("after"), F.first("_stored", ignorenulls=True).alias("before"))
         .where("NOT after <=> before")
-        .select("after.*", F.isnotnull("before").alias("_replaces"))
     )
-    with briefly_staged(changed, table.partitioning.touched(F.col("_replaces"))) as (changes, outdated):
-        _rewrite(table, outdated, changes.drop("_replaces"), [key])
+    moves = changed.select("after", "before.*", F.isnotnull("before").alias("_replaces")).select(
+        "after.*", F.when(F.col("_replaces"), table.partitioning.value()).alias("_leaves")
+    )
+    with briefly_staged(moves, F.count("*"), F.collect_set("_leaves")) as (changes, any_changes, outdated):
+        if any_changes:
+            _rewrite(table, outdated, changes.drop("_leaves"), [key])
 
 
 def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -53,7 +56,7 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
 
 
 def stored_near(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows in the partitions and the key range of `rows`: all that may share a key with them."""
+    """The stored rows in the key range of `rows`: all that may share a key with them."""
     return _read(table, key, *rows.agg(*_reach(table, key)).first())
 
 
@@ -62,8 +65,9 @@ def _reach(table: Table, key: str) -> list[Column]:
 
 
 def _read(table: Table, key: str, partitions: Collection[str], low: int | None, high: int | None) -> DataFrame:
-    """Ids mostly rise with time, so the range lets the scan skip older files by their statistics."""
-    return table.read(partitions=partitions).where(F.col(key).between(low, high) | F.isnull(key))
+    """Ids mostly rise with time, so the range lets the scan skip files by their statistics in any layout."""
+    stored = table.read(partitions=partitions if table.partitioning.follows(key) else None)
+    return stored.where(F.col(key).between(low, high) | F.isnull(key))
 
 
 def _rewrite(

@@ -8,11 +8,13 @@ from millwright.quality.checks import require_files
 from millwright.schemas import FEEDS, LINEAGE, Feed, schema
 from millwright.session import run_concurrently
 from millwright.sources.csv_feeds import CsvSource
-from millwright.sources.lake import Batch, Lake, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Batch, Table
 
 
 def bronze_table(lake: Lake, feed: Feed) -> Table:
-    return lake.table("bronze", feed.table, schema(feed.raw, LINEAGE))
+    """It has at least the feed's declared columns and keeps any others that are delivered."""
+    return lake.table("bronze", feed.table, schema(feed.raw, LINEAGE), widens=True)
 
 
 def add_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:

@@ -15,7 +15,8 @@ from millwright.reports.machine_measures import (
 from millwright.schemas import FEEDS, GOLD
 from millwright.session import run_concurrently
 from millwright.settings import Limits
-from millwright.sources.lake import Batch, Lake, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Batch, Table
 
 
 def gold_table(lake: Lake, name: str) -> Table:
@@ -33,7 +34,7 @@ def gold_rows(fleet: Fleet, name: str, limits: Limits = Limits()) -> DataFrame:
 
 
 def build_gold(lake: Lake, limits: Limits = Limits(), batch: Batch | None = None) -> None:
-    fleet = Fleet(lake.spark, lake.base)
+    fleet = Fleet(lake.spark, lake)
 
     def rebuild(name: str) -> None:
         gold_table(lake, name).replace(gold_rows(fleet, name, limits), batch)

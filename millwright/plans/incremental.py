@@ -2,9 +2,10 @@
 
 Means are kept as sums and counts, which add up. A table is published together with the number of
 the load it includes, so a load that is applied again, after a crash or by mistake, counts once.
+A query that is called again on the same lake loads what has arrived since.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_readings
 from millwright.functions.calendar import midnight
-from millwright.functions.measures import reading_counts
+from millwright.functions.measures import channel_means, channel_totals, reading_counts
 from millwright.operators.cleaning import COPY_ORDER, clean
 from millwright.operators.joins import stack
 from millwright.operators.upserts import stored_near
@@ -26,65 +27,82 @@ from millwright.reports.machine_measures import (
 from millwright.schemas import FACT_FEEDS, MAINTENANCE, PRODUCTION, SENSOR, Feed
 from millwright.session import run_concurrently
 from millwright.settings import CHANNELS, HOLDOUT_START, LAST_WEEK_START, LIMITED_CHANNELS, Limits
-from millwright.sources.lake import Batch, Lake, Partitioning, Table
-from millwright.sources.replay import split_at
+from millwright.sources.lake import Lake
+from millwright.sources.replay import plan_loads
 from millwright.sources.scratch import stage_and_measure
+from millwright.sources.tables import Batch, Partitioning, Table
 
 
-def apply_health_load(lake: Lake, machines: DataFrame, facts: Mapping[Feed, DataFrame], load: int) -> None:
-    """Add one load of raw facts to the health snapshot. Loads are numbered and applied in order of arrival.
+def apply_health_load(
+    lake: Lake, machines: DataFrame, facts: Mapping[Feed, DataFrame], load: int, anew: bool = False
+) -> None:
+    """Add one load of raw facts to the health snapshot, or start it `anew`. Loads are numbered in order of arrival.
 
     The totals are published before the load's ids are marked as seen. If the job stops between
     the two, applying the load again skips the totals and completes the rest.
     """
     batch = Batch("health_load", load)
-    totals = lake.table("state", "health_totals")
+    totals, snapshot = lake.table("state", "health_totals"), gold_table(lake, "machine_health")
+    if snapshot.has_applied(batch):
+        return
+
+    def unseen(feed: Feed) -> DataFrame:
+        """The load's clean rows, less those whose first copy came in an earlier load."""
+        rows, seen = clean(facts[feed], feed), _seen_ids(lake, feed)
+        if anew or not seen.exists():
+            return rows
+        return rows.join(stored_near(seen, facts[feed], feed.key), feed.key, "left_anti")
+
     if not totals.has_applied(batch):
         last_log = F.struct("last_maintenance_date", "last_log_id", "last_issue_type").alias("last_log")
         parts = [
-            _unseen(lake, facts, SENSOR).groupBy("machine_id").agg(*_channel_totals(LIMITED_CHANNELS)),
+            unseen(SENSOR).groupBy("machine_id").agg(*channel_totals(LIMITED_CHANNELS)),
             production_totals(clean(facts[PRODUCTION], PRODUCTION)),
-            latest_logs(_unseen(lake, facts, MAINTENANCE)).select("machine_id", last_log),
+            latest_logs(unseen(MAINTENANCE)).select("machine_id", last_log),
         ]
-        combined = stack([*parts, totals.read()] if totals.exists() else parts)
+        combined = stack([*parts, totals.read()] if totals.exists() and not anew else parts)
         totals.replace(_add_up(combined, ["machine_id"], greatest=["last_log"]), batch)
 
-    snapshot = gold_table(lake, "machine_health")
-    measures = totals.read().select("*", "last_log.*").withColumns(_channel_means(LIMITED_CHANNELS))
+    measures = totals.read().select("*", "last_log.*").withColumns(channel_means(LIMITED_CHANNELS))
     health = with_downtime_percentage(machines.join(measures, "machine_id", "left")).select(snapshot.schema.names)
 
     def mark_seen(feed: Feed) -> None:
-        _seen_ids(lake, feed).append(facts[feed].select(feed.key).distinct(), batch)
+        seen = _seen_ids(lake, feed)
+        (seen.replace if anew else seen.append)(facts[feed].select(feed.key).distinct(), batch)
 
     run_concurrently(lake.spark, mark_seen, COPY_ORDER)
     snapshot.replace(health, batch)
 
 
 def daily_sensor_table(lake: Lake) -> Table:
-    return lake.table("gold", "daily_sensor", partitioning=Partitioning.by_day("day"))
+    return lake.table("gold", "daily_sensor", partitioning=Partitioning.by_column("day"))
 
 
-def add_to_daily_table(lake: Lake, readings: DataFrame, load: int, limits: Limits = Limits()) -> None:
+def add_to_daily_table(
+    lake: Lake, readings: DataFrame, load: int, late_from: date, anew: bool = False, limits: Limits = Limits()
+) -> None:
     """Add silver readings that the daily table has not seen, rewriting only the days they fall on.
 
-    `added_readings` counts those that came after the table's first build.
+    `added_readings` counts those received from the day `late_from` on.
     """
-    table = daily_sensor_table(lake)
+    table, batch = daily_sensor_table(lake), Batch("daily_load", load)
+    if table.has_applied(batch):
+        return
     keys = ["machine_id", "day"]
     days = (
         dated_readings(readings)
         .groupBy("machine_id", F.to_date("timestamp").alias("day"))
         .agg(
             *reading_counts(limits),
-            F.count_if(F.lit(table.exists())).alias("added_readings"),
-            *_channel_totals(CHANNELS),
+            F.count_if(F.col("received_at") >= midnight(late_from)).alias("added_readings"),
+            *channel_totals(CHANNELS),
         )
     )
-    affected = []
-    if table.exists():
+    affected = table.partitions()
+    if table.exists() and not anew:
         days, affected = stage_and_measure(days, table.partitioning.touched())
         days = _add_up(days.unionByName(table.read(partitions=affected).select(days.columns)), keys)
-    table.replace_partitions(affected, days.withColumns(_channel_means(CHANNELS)), Batch("daily_load", load))
+    table.replace_partitions(affected, days.withColumns(channel_means(CHANNELS)), batch)
 
 
 def health_changes(lake: Lake, old_version: int, new_version: int) -> DataFrame:
@@ -110,10 +128,10 @@ def machine_health_incremental(
 ) -> DataFrame:
     """Build the health snapshot load by load, split by day of arrival, and return the final one."""
     fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
-    boundaries = [midnight(day) for day in load_starts]
-    loads = zip(*[split_at(fleet.raw(feed), boundaries) for feed in FACT_FEEDS])
-    for number, facts in enumerate(loads):
-        apply_health_load(lake, fleet.machines, dict(zip(FACT_FEEDS, facts)), number)
+    arrivals = stack(fleet.raw(feed).select("received_at") for feed in FACT_FEEDS)
+    for load in plan_loads(lake.table("state", "health_loads"), arrivals, load_starts):
+        facts = {feed: load.select(fleet.raw(feed)) for feed in FACT_FEEDS}
+        apply_health_load(lake, fleet.machines, facts, load.number, anew=load.after is None)
     return gold_table(lake, "machine_health").read()
 
 
@@ -123,10 +141,10 @@ def sensor_daily_backfill(
     """Build the daily sensor table from what arrived before `cutoff`, backfill the rest and read it back."""
     fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
     readings = fleet.rescannable(fleet.readings.drop("reading_id"))
-    for number, delivery in enumerate(split_at(readings, [midnight(cutoff)])):
-        add_to_daily_table(lake, delivery, number)
+    for load in plan_loads(lake.table("state", "daily_loads"), readings, [cutoff]):
+        add_to_daily_table(lake, load.select(readings), load.number, cutoff, anew=load.after is None)
     counts = ["readings", "added_readings", "flagged"]
-    return daily_sensor_table(lake).read().select("machine_id", "day", *counts, *_channel_means(CHANNELS))
+    return daily_sensor_table(lake).read().select("machine_id", "day", *counts, *channel_means(CHANNELS))
 
 
 def machine_health_versions(
@@ -146,22 +164,6 @@ def _seen_ids(lake: Lake, feed: Feed) -> Table:
     return lake.id_table("state", f"seen_{feed.table}_ids", feed.key)
 
 
-def _unseen(lake: Lake, facts: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
-    """A load's clean rows, less those whose first copy came in an earlier load."""
-    rows, seen = clean(facts[feed], feed), _seen_ids(lake, feed)
-    if not seen.exists():
-        return rows
-    return rows.join(stored_near(seen, facts[feed], feed.key), feed.key, "left_anti")
-
-
-def _channel_totals(channels: Iterable[str]) -> list[Column]:
-    return [F.expr(f"{total}({channel}) AS {total}_{channel}") for channel in channels for total in ("sum", "count")]
-
-
-def _channel_means(channels: Iterable[str]) -> dict[str, Column]:
-    return {f"avg_{channel}": F.try_divide(f"sum_{channel}", f"count_{channel}") for channel in channels}
-
-
 def _add_up(totals: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """One row per key, with every column summed but those in `greatest`."""
     names = [name for name in totals.columns if name not in keys]

@@ -4,7 +4,7 @@ Files come as rows that hold their whole text, so they are split and checked whe
 without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from millwright.plans.bronze import add_lineage
 from millwright.schemas import FEEDS, MACHINES, SENSOR, Feed
 from millwright.session import run_concurrently
 from millwright.sources.archive import read_landing_files
-from millwright.sources.lake import Batch, Lake, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Batch, Table
 
 _MOST_COLUMNS = max(len(feed.source_columns) for feed in FEEDS)
 
@@ -42,12 +43,12 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record and `line_no`: its `cells` in declared order, or its `text` and the `reason` to refuse it.
+def split_fields(files: DataFrame) -> DataFrame:
+    """One row per record and `line_no`, with its `text`, its `fields` and what `inspect_headers` found.
 
-    Every file also has one row with a null `line_no`, so that files without records stay visible.
+    `places` are the positions of the declared names in the header. Every file also has one row with a
+    null `line_no`, so that files without records stay visible.
     """
-    of_file = ["file_id", "feed", "source_file", "received_at", "status"]
     described = inspect_headers(files.withColumnRenamed("file_name", "source_file")).withColumns(
         {
             "header_no": F.array_position("lines", F.col("header_line")),
@@ -55,11 +56,16 @@ def split_records(files: DataFrame) -> DataFrame:
         }
     )
     is_record = (F.col("index") >= F.col("header_no")) & (F.col("text") != "")
-    lines = (
-        described.select(*of_file, "header_no", "places", F.posexplode_outer("lines").alias("index", "text"))
+    return (
+        described.select("*", F.posexplode_outer("lines").alias("index", "text"))
         .where(is_record | (F.coalesce("index", F.lit(0)) == 0))
         .withColumn("line_no", F.when(is_record, F.col("index") + 1).cast("bigint"))
+        .withColumn("fields", _computed_once(csv_text.fields(F.col("text"))))
     )
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """The rows of `split_fields`, with their `cells` in declared order, or their `text` and a `reason` to refuse it."""
     cells = F.array(*[F.expr(f"get(fields, get(places, {index}))") for index in range(_MOST_COLUMNS)])
     # The first column is the feed's key. In every feed but the register, the second is an optional machine id.
     sound_machine = (F.col("feed") == MACHINES.name) | cells[1].rlike(r"^[0-9]{0,18}\z")
@@ -70,10 +76,10 @@ def split_records(files: DataFrame) -> DataFrame:
         .when(~(cells[0].rlike(r"^[0-9]{1,18}\z") & sound_machine), "unsound_id")
     )
     return (
-        lines.withColumn("fields", _computed_once(csv_text.fields(F.col("text"))))
+        split_fields(files)
         .withColumn("reason", reason)
         .withColumns({"cells": F.when(F.isnull("reason"), cells), "text": F.when(F.isnotnull("reason"), F.col("text"))})
-        .select(*of_file, "line_no", "cells", "text", "reason")
+        .select("file_id", "feed", "source_file", "received_at", "status", "line_no", "cells", "text", "reason")
     )
 
 
@@ -115,21 +121,46 @@ def loaded_files_table(lake: Lake) -> Table:
     return lake.table("audit", "loaded_files")
 
 
-def load_files(lake: Lake, files: DataFrame, feeds: Sequence[Feed] | None = None) -> None:
-    """Load the files that were not loaded before, of all feeds or only of `feeds`.
+def load_once(
+    lake: Lake,
+    ledger: str,
+    files: DataFrame,
+    split: Callable[[DataFrame], DataFrame],
+    hand_out: Callable[[DataFrame, Batch], None],
+) -> None:
+    """Split the files that `audit/<ledger>` does not list into records, hand those out, and list the files.
 
-    The new files' records are first stored together as one numbered load, and only then handed
-    out to the bronze tables, the quarantine and the list of loaded files. Each of those takes a
-    load once. So a load that was interrupted is simply handed out again before the next begins.
+    The records are first stored together as one numbered load. Each table takes a load once, so a load
+    that was interrupted is simply handed out again before the next begins.
     """
-    if feeds:
-        files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    loads = lake.table("state", "landing_loads")
+    loads, loaded = lake.table("state", f"{ledger}_load"), lake.table("audit", ledger)
+
+    def complete_load() -> None:
+        batch = Batch(ledger, loads.version().number)
+        if not loaded.has_applied(batch):
+            hand_out(loads.read(), batch)
+            loaded.append(file_audit(loads.read()), batch)
+            loads.expire(kept_versions=1)
+
     if loads.exists():
-        _hand_out(lake, loads)
-        files = files.join(loaded_files_table(lake).read(), "file_id", "left_anti")
-    loads.replace(split_records(files))
-    _hand_out(lake, loads, feeds or FEEDS)
+        complete_load()
+        files = files.join(loaded.read(), "file_id", "left_anti")
+        if files.isEmpty():
+            return
+    loads.replace(split(files))
+    complete_load()
+
+
+def load_files(lake: Lake, files: DataFrame, feeds: Sequence[Feed] | None = None) -> None:
+    """Append the sound records of new files, of all feeds or only of `feeds`, to bronze and quarantine the others."""
+
+    def hand_out(records: DataFrame, batch: Batch) -> None:
+        shares = {landed_table(lake, feed): add_lineage(feed_rows(records, feed), F.col("source_file")) for feed in FEEDS}
+        shares[quarantine_table(lake)] = refused_records(records)
+        run_concurrently(lake.spark, lambda table: table.append(shares[table], batch), shares)
+
+    chosen = files.where(F.col("feed").isin([feed.name for feed in feeds])) if feeds else files
+    load_once(lake, "loaded_files", chosen, split_records, hand_out)
 
 
 def landing_schema_check(spark: SparkSession, archive: str) -> DataFrame:
@@ -159,17 +190,6 @@ def landing_sensor_records(spark: SparkSession, archive: str) -> DataFrame:
     return feed_rows(split_records(read_landing_files(spark, archive)), SENSOR)
 
 
-def _hand_out(lake: Lake, loads: Table, feeds: Sequence[Feed] = FEEDS) -> None:
-    batch = Batch("landing", loads.version().number)
-    if loaded_files_table(lake).has_applied(batch):
-        return
-    records = loads.read()
-    shares = [(landed_table(lake, feed), add_lineage(feed_rows(records, feed), F.col("source_file"))) for feed in feeds]
-    shares.append((quarantine_table(lake), refused_records(records)))
-    run_concurrently(lake.spark, lambda share: Table.append(*share, batch), shares)
-    loaded_files_table(lake).append(file_audit(records), batch)
-
-
 def _computed_once(value: Column) -> Column:
     """Spark copies a column's expression into each later filter on it, but not if a generator made the column."""
     return F.explode_outer(F.array(value))

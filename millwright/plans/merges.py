@@ -14,23 +14,19 @@ from millwright.operators.upserts import append_new, upsert
 from millwright.plans.bronze import add_lineage
 from millwright.plans.landing import feed_rows, refused_records, split_records
 from millwright.plans.silver import delivered_rows, silver_table, store_clean
-from millwright.schemas import INTEGER, MACHINES, PRODUCTION, SENSOR, TIME, schema
+from millwright.schemas import INTEGER, MACHINES, PRODUCTION, SENSOR, TIME, Feed, schema
 from millwright.sources.archive import read_landing_files, read_machine_updates
-from millwright.sources.lake import Lake, Partitioning, Table
+from millwright.sources.lake import Lake
 from millwright.sources.replay import split_evenly
 from millwright.sources.scratch import briefly_staged
+from millwright.sources.tables import Partitioning, Table
 
 
-def merged_sensor_table(lake: Lake) -> Table:
-    """The silver sensor table, laid out for merges."""
-    return lake.id_table("silver", SENSOR.table, SENSOR.key, silver_table(lake, SENSOR).schema)
-
-
-def merge_readings(lake: Lake, delivered: DataFrame) -> None:
-    """Merge raw readings with lineage into silver; a stored row yields only to a copy that comes before it."""
-    table = merged_sensor_table(lake)
-    first_copy = first_by(F.struct(*table.schema.names), [*COPY_ORDER[SENSOR], "ingestion_timestamp", "source_file"])
-    upsert(table, standardise(delivered, SENSOR).select(table.schema.names), "reading_id", first_copy)
+def merge_copies(lake: Lake, delivered: DataFrame, feed: Feed) -> None:
+    """Merge raw readings or logs with lineage into silver; a stored row yields only to a copy that comes before it."""
+    table = silver_table(lake, feed)
+    first_copy = first_by(F.struct(*table.schema.names), [*COPY_ORDER[feed], "ingestion_timestamp", "source_file"])
+    upsert(table, standardise(delivered, feed).select(table.schema.names), feed.key, first_copy)
 
 
 def merge_sensor_files(lake: Lake, files: DataFrame) -> None:
@@ -38,7 +34,7 @@ def merge_sensor_files(lake: Lake, files: DataFrame) -> None:
     quarantine = lake.table("quarantine", "sensor_merge", partitioning=Partitioning.by_day("received_at"))
     with briefly_staged(split_records(files.where(F.col("feed") == SENSOR.name))) as (records,):
         append_new(quarantine, refused_records(records), ["file_id", "line_no"])
-        merge_readings(lake, add_lineage(feed_rows(records, SENSOR), F.col("source_file")))
+        merge_copies(lake, add_lineage(feed_rows(records, SENSOR), F.col("source_file")), SENSOR)
 
 
 def current_production_table(lake: Lake) -> Table:
@@ -73,10 +69,10 @@ def apply_register_rows(lake: Lake, rows: DataFrame) -> None:
 def silver_sensor_merge(spark: SparkSession, archive: str, lake: Lake | None = None, batches: int = 2) -> DataFrame:
     """Store the silver readings, merge the arrived sensor files into them in batches and read them back."""
     lake = lake or Lake.temporary(spark)
-    store_clean(merged_sensor_table(lake), delivered_rows(Fleet(spark, archive), SENSOR), SENSOR)
+    store_clean(silver_table(lake, SENSOR), delivered_rows(Fleet(spark, archive), SENSOR), SENSOR)
     for files in split_evenly(read_landing_files(spark, archive), batches):
         merge_sensor_files(lake, files)
-    return merged_sensor_table(lake).read().select(SENSOR.clean.names)
+    return silver_table(lake, SENSOR).read().select(SENSOR.clean.names)
 
 
 def production_corrections_upsert(

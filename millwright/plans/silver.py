@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.fleet import Fleet
+from millwright.fleet import SILVER_LAYOUTS, Fleet
 from millwright.operators.cleaning import COPY_ORDER, FILLS, clean
 from millwright.operators.joins import stack
+from millwright.operators.picks import first_per_key
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
 from millwright.session import run_concurrently
-from millwright.sources.lake import Batch, Lake, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Batch, Table
+
+# Of a machine's register rows the last landed one counts; exported rows have none of these and yield to it.
+LANDED_ORDER = ("received_at", "file_id", "line_no")
 
 
 def silver_table(lake: Lake, feed: Feed) -> Table:
-    return lake.table("silver", feed.table, schema(feed.clean, LINEAGE))
+    return lake.table("silver", feed.table, schema(feed.clean, LINEAGE), SILVER_LAYOUTS.get(feed))
 
 
 def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None = None) -> None:
@@ -23,7 +28,9 @@ def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None
     def audit(written: DataFrame) -> None:
         require_sound_rows(written, table.path, FILLS[feed], unique=feed.key if feed in COPY_ORDER else None)
 
-    table.replace(clean(bronze, feed), batch, audit)
+    if feed == MACHINES and set(LANDED_ORDER) <= set(bronze.columns):
+        bronze = first_per_key(bronze, [feed.key], [F.desc_nulls_last(name) for name in LANDED_ORDER])
+    table.replace(clean(bronze, feed).select(table.schema.names), batch, audit)
 
 
 def build_silver(lake: Lake, batch: Batch | None = None) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet
-from millwright.functions.calendar import midnight
 from millwright.functions.measures import reading_counts, total
 from millwright.operators.joins import stack
 from millwright.operators.picks import top_per_key
@@ -29,10 +28,8 @@ def top_risk_machines(
 ) -> DataFrame:
     """Each plant's `top` machines by the share of their readings that were flagged in one week."""
     fleet = Fleet(spark, folder)
-    time = F.col("timestamp")
-    in_week = (time >= midnight(week_start)) & (time < midnight(week_start + timedelta(weeks=1)))
     at_risk = (
-        fleet.readings.where(in_week)
+        fleet.readings_between(week_start, week_start + timedelta(days=6))
         .groupBy("machine_id")
         .agg(*reading_counts(limits))
         .where("flagged > 0")

@@ -1,6 +1,9 @@
 """Small file operations through Spark's own Hadoop file systems, so any URI and credential it knows works."""
 
 import uuid
+from collections.abc import Container
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +23,9 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def children(self, name: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
+        """The names in a folder; none if it does not exist."""
+        listed = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(status.getPath().getName() for status in listed)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -48,14 +53,48 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new subfolder of `parent` with a random name, removed at the latest when this application ends."""
+class OwnFolder(Folder):
+    """A subfolder of `parent` under a new, random name. Only such folders are ever removed, and only by their maker."""
+
+    _made: ClassVar[dict[str, dict[str, "OwnFolder"]]] = {}
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._siblings = self._made.setdefault(parent.rstrip("/"), {})
+        self._siblings[self.name] = self
+
+    @classmethod
+    def named_before(cls, parent: str, limit: str) -> list["OwnFolder"]:
+        """The folders that this application made in `parent` whose names sort before `limit`."""
+        return [folder for name, folder in list(cls._made.get(parent, {}).items()) if name < limit]
+
+    def remove(self, but: Container[str] = ()) -> None:
+        """Remove the folder, unless its URI is in `but`. If only subfolders are, remove the other ones."""
+        if self.uri in but:
+            return
+        unneeded = {part for part in self._parts if f"{self.uri}/{part}" not in but} if but else None
+        if unneeded is None or unneeded == self._parts:
+            self._siblings.pop(self.name, None)
+            self._system.delete(self._path(""), True)
+            return
+        for part in unneeded:
+            self._system.delete(self._path(part), True)
+        self._parts -= unneeded
+
+    @cached_property
+    def _parts(self) -> set[str]:
+        return set(self.children(""))
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed at the latest when this application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, prefix)
         self.create()
         self._system.deleteOnExit(self._path(""))
 
-    def remove(self) -> None:
-        self._system.delete(self._path(""), True)
+    def discard(self) -> None:
+        self.remove()
         self._system.cancelDeleteOnExit(self._path(""))

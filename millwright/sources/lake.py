@@ -1,31 +1,12 @@
-"""Lake tables: folders of Spark output that are published one version at a time.
+"""A lake: the tables at `<base>/<layer>/<table>`, on any file system that Spark can write to."""
 
-    <base>/<layer>/<table>/data/<write>/...     files written by Spark and never changed
-    <base>/<layer>/<table>/versions/<n>.json    the folders that make up version n
-
-A write goes to a new folder and only counts once its version file exists. So readers never see a
-half-written table, a failed job leaves the last version in place, a table can be rewritten from
-itself, and older versions stay readable. Nothing is ever deleted. A table has one writer at a time.
-"""
-
-import json
-import logging
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.session import parallelism, use_utc
 from millwright.sources.files import Folder
 from millwright.sources.scratch import scratch_folder
-
-logger = logging.getLogger(__name__)
+from millwright.sources.tables import Partitioning, PlainTable, Table
 
 LAYERS = ("bronze", "silver", "gold", "reports", "models", "quarantine", "audit", "state")
 
@@ -33,185 +14,10 @@ LAYERS = ("bronze", "silver", "gold", "reports", "models", "quarantine", "audit"
 IDS_PER_TASK = 2**14
 
 
-class SchemaMismatch(ValueError):
-    """Rows do not have the columns and types of the table they were to be written to."""
-
-
-class Batch(NamedTuple):
-    """Names a write so that repeating it has no effect. Each writer's numbers must rise."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Puts each row in a folder `<label>=<value of rule>`, so that updates can leave other folders alone."""
-
-    label: str
-    rule: str
-
-    @classmethod
-    def by_day(cls, time: str) -> "Partitioning":
-        return cls(f"day_of_{time}", f"CAST(`{time}` AS DATE)")
-
-    @classmethod
-    def by_week(cls, time: str) -> "Partitioning":
-        return cls(f"week_of_{time}", f"trunc(`{time}`, 'week')")
-
-    @classmethod
-    def by_id_range(cls, key: str, ids_per_range: int, partitions: int = 1024) -> "Partitioning":
-        """Ids issued in sequence share a partition; the ranges wrap around so that any ids fit."""
-        return cls(f"range_of_{key}_{ids_per_range}x{partitions}", f"pmod(`{key}` DIV {ids_per_range}, {partitions})")
-
-    def value(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.rule} AS STRING), 'none')")
-
-    def touched(self, condition: Column | bool = True) -> Column:
-        """Aggregate: the partitions of the rows that meet `condition`. Each rule here has a bounded number."""
-        return F.collect_set(F.when(F.lit(condition), self.value()))
-
-    def may_hold(self, folder: str, partitions: Collection[str]) -> bool:
-        """A folder written without this partitioning may hold rows of any partition."""
-        _, labelled, value = folder.partition(f"/{self.label}=")
-        return value in partitions or not labelled
-
-
-@dataclass(frozen=True)
-class Version:
-    number: int = 0
-    table_format: str | None = None
-    schema: dict | None = None
-    partitioning: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-
-class Table:
-    """One stored table. Writes must match the declared `schema`, if any, and the stored one."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        table_format: str = "parquet",
-        schema: StructType | None = None,
-        partitioning: Partitioning | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.table_format = table_format
-        self.schema = schema
-        self.partitioning = partitioning
-        self._files = Folder(spark, path)
-
-    def version(self, number: int | None = None) -> Version:
-        """A published version, by default the latest. Version 0 is the table before its first write."""
-        number = self._latest_number() if number is None else number
-        return Version(**json.loads(self._files.read_text(_version_file(number)))) if number else Version()
-
-    def exists(self) -> bool:
-        return self._files.exists(_version_file(1))
-
-    def partitions(self) -> Counter[str]:
-        """Each partition with the number of folders that it is spread over."""
-        return Counter(folder.partition("=")[2] for folder in self.version().folders)
-
-    def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self.version().batches.get(batch.writer, -1) >= batch.number
-
-    def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, unaffected by later writes. `partitions` skips folders that cannot hold them."""
-        published = self.version(version)
-        if not published.number:
-            raise FileNotFoundError(f"no version of {self.path} has been published")
-        return self._load(published, self._folders(published, partitions))
-
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, audit: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Make `rows` the table's content. `audit` sees the written rows first and may raise to refuse them."""
-        self._publish(rows, None, batch, audit)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._publish(rows, (), batch)
-
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Put `rows` in the place of everything that `read(partitions=partitions)` returns."""
-        self._publish(rows, partitions, batch)
-
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders. The rows stay the same."""
-        scattered = [partition for partition, folders in self.partitions().items() if folders > 1]
-        if scattered and self.partitioning:
-            self.replace_partitions(scattered, self.read(partitions=scattered))
-        elif scattered:
-            self.replace(self.read().hint("rebalance"))
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        replaced_partitions: Collection[str] | None,
-        batch: Batch | None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        if self.has_applied(batch):
-            logger.info("%s already has %s", self.path, batch)
-            return
-        current = self.version()
-        self._check_schema(rows.schema, current)
-        replaced = set(self._folders(current, replaced_partitions))
-        table_format = current.table_format or self.table_format
-        written = self._write(rows, f"data/{current.number + 1:06d}-{uuid.uuid4().hex[:8]}", table_format)
-        upcoming = Version(
-            number=current.number + 1,
-            table_format=table_format,
-            schema=rows.schema.jsonValue(),
-            partitioning=self.partitioning and asdict(self.partitioning),
-            folders=[folder for folder in current.folders if folder not in replaced] + written,
-            batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
-        )
-        if audit:
-            audit(self._load(upcoming, upcoming.folders))
-        self._files.create_text(_version_file(upcoming.number), json.dumps(asdict(upcoming)))
-        logger.info("published version %d of %s", upcoming.number, self.path)
-
-    def _write(self, rows: DataFrame, folder: str, table_format: str) -> list[str]:
-        if not self.partitioning:
-            rows.write.save(f"{self.path}/{folder}", table_format)
-            return [folder]
-        label = self.partitioning.label
-        # Rebalancing gives each partition few files, yet spreads a very large one over many tasks.
-        clustered = rows.withColumn(label, self.partitioning.value()).hint("rebalance", label)
-        clustered.write.save(f"{self.path}/{folder}", table_format, partitionBy=label)
-        return [f"{folder}/{child}" for child in self._files.children(folder) if child.startswith(label)]
-
-    def _load(self, version: Version, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, version.table_format, StructType.fromJson(version.schema))
-
-    def _folders(self, version: Version, partitions: Collection[str] | None) -> list[str]:
-        if partitions is None:
-            return version.folders
-        wanted = set(partitions)
-        return [folder for folder in version.folders if wanted and self.partitioning.may_hold(folder, wanted)]
-
-    def _check_schema(self, actual: StructType, current: Version) -> None:
-        stored = StructType.fromJson(current.schema) if current.schema else None
-        for kind, expected in (("declared", self.schema), ("stored", stored)):
-            if expected is not None and expected.simpleString() != actual.simpleString():
-                raise SchemaMismatch(f"{self.path} is {kind} as {expected.simpleString()}, not {actual.simpleString()}")
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
-        beyond = 1
-        while self._files.exists(_version_file(beyond)):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda number: not self._files.exists(_version_file(number)))
-
-
 class Lake:
-    """The tables under one base folder, on any file system that Spark can write to."""
+    """A lake of versioned tables, in a file format such as Parquet or ORC."""
+
+    table_kind = Table
 
     def __init__(self, spark: SparkSession, base: str, table_format: str = "parquet"):
         use_utc(spark)
@@ -220,21 +26,26 @@ class Lake:
         self.table_format = table_format
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, table_format: str = "parquet") -> "Lake":
         """An empty lake in scratch space."""
-        return cls(spark, scratch_folder(spark, "lake").uri)
+        return cls(spark, scratch_folder(spark, "lake").uri, table_format)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.base}/{layer}/{name}"
 
     def table(
-        self, layer: str, name: str, schema: StructType | None = None, partitioning: Partitioning | None = None
+        self,
+        layer: str,
+        name: str,
+        schema: StructType | None = None,
+        partitioning: Partitioning | None = None,
+        widens: bool = False,
     ) -> Table:
-        return Table(self.spark, self.path(layer, name), self.table_format, schema, partitioning)
+        return self.table_kind(self.spark, self.path(layer, name), self.table_format, schema, partitioning, widens)
 
     def open(self, layer: str, name: str) -> Table:
         """A table with the partitioning that it was last written with."""
-        stored = self.table(layer, name).version().partitioning
+        stored = Table(self.spark, self.path(layer, name)).version().partitioning
         return self.table(layer, name, partitioning=stored and Partitioning(**stored))
 
     def id_table(self, layer: str, name: str, key: str, schema: StructType | None = None) -> Table:
@@ -249,8 +60,7 @@ class Lake:
     def tables(self) -> list[tuple[str, str]]:
         """The layer and name of every published table."""
         files = Folder(self.spark, self.base)
-        found = [(layer, name) for layer in LAYERS if files.exists(layer) for name in files.children(layer)]
-        return [(layer, name) for layer, name in found if self.table(layer, name).exists()]
+        return [(layer, name) for layer in LAYERS for name in files.children(layer) if self.table(layer, name).exists()]
 
     def create_views(self) -> None:
         """Make each table's latest version available to Spark SQL as the view `<layer>_<name>`."""
@@ -258,5 +68,10 @@ class Lake:
             self.table(layer, name).read().createOrReplaceTempView(f"{layer}_{name}")
 
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:06d}.json"
+class PlainLake(Lake):
+    """A lake of ordinary tables in any format that the cluster has, which readers open by folder and format alone.
+
+    It takes the jobs that replace whole tables; merges and streams need a versioned lake.
+    """
+
+    table_kind = PlainTable

@@ -1,10 +1,55 @@
 """Cutting an archived feed back into the sequence of deliveries in which it arrived."""
 
+import calendar
+import json
+import logging
 from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.sources.tables import Table
+
+logger = logging.getLogger(__name__)
+
+
+class Load(NamedTuple):
+    """The rows received after one microsecond of the epoch and until another. Without `after`, a table starts anew."""
+
+    number: int
+    after: int | None
+    until: int
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        after, until = (F.timestamp_micros(F.lit(instant)) for instant in (self.after, self.until))
+        return rows.where((after.isNull() | (F.col("received_at") > after)) & (F.col("received_at") <= until))
+
+
+def plan_loads(ledger: Table, arrivals: DataFrame, first_days: Sequence[date]) -> list[Load]:
+    """The numbered loads that bring a table up to all `arrivals`; each of `first_days` begins a new one.
+
+    The ledger records the loads before they are applied, so a later call finishes them and goes on from
+    where they end. If rows have meanwhile appeared among those already loaded, the table starts anew.
+    """
+    earlier, covered = ledger.read().first() if ledger.exists() else ([], 0)
+    loads = [Load(*load) for load in earlier]
+    number, reached = (loads[-1].number + 1, loads[-1].until) if loads else (0, None)
+    arrival = F.unix_micros("received_at")
+    n_rows, n_reached, latest = arrivals.agg(F.count("*"), F.count_if(arrival <= reached), F.max(arrival)).first()
+    if n_reached != covered:
+        logger.warning("%s covers %d rows, but %d arrived in its time: starting anew", ledger.path, covered, n_reached)
+        loads, reached = [], None
+    latest = max(instant for instant in (latest or 0, reached) if instant is not None)
+    ends = [calendar.timegm(day.timetuple()) * 10**6 - 1 for day in sorted(first_days)]
+    ends = [end for end in ends if end < latest and (reached is None or end > reached)]
+    loads += [Load(number, *span) for number, span in enumerate(pairwise([reached, *ends, latest]), number)]
+    listed = F.from_json(F.lit(json.dumps(loads)), "array<array<bigint>>")
+    ledger.replace(ledger.spark.range(1, numPartitions=1).select(listed.alias("loads"), F.expr(f"{n_rows}L AS covered")))
+    return loads
+
 
 def split_at(rows: DataFrame, boundaries: Sequence[Column], time: str = "received_at") -> list[DataFrame]:
     """Consecutive deliveries that together hold every row; each boundary begins a new one."""

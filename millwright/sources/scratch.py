@@ -38,7 +38,7 @@ def briefly_staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple[Any,
     try:
         yield _stage_in(folder, rows, *aggregates)
     finally:
-        folder.remove()
+        folder.discard()
 
 
 def _stage_in(folder: TemporaryFolder, rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:

@@ -17,13 +17,14 @@ from millwright.fleet import Fleet
 from millwright.functions.calendar import arrived_within, seconds_between, slot_number, week_start
 from millwright.functions.measures import is_flagged
 from millwright.operators.cleaning import standardise
-from millwright.operators.joins import stack
+from millwright.operators.joins import lookup, stack
 from millwright.operators.upserts import append_new
 from millwright.reports.machine_measures import sensor_anomalies
 from millwright.schemas import MAINTENANCE, SENSOR, Feed
 from millwright.settings import DAY, HOUR, LIMITED_CHANNELS, WEEK, Limits
-from millwright.sources.lake import Batch, Lake, Partitioning, Table
+from millwright.sources.lake import Lake
 from millwright.sources.scratch import briefly_staged
+from millwright.sources.tables import Batch, Partitioning, Table
 from millwright.streaming.runner import Streams
 
 # More slots spread a busy machine over more tasks and pair fewer rows in vain, but repeat each log more often.
@@ -68,27 +69,29 @@ def start_alert_repair_match(
     """Match each alert with the repairs of its machine in the next `lead_hours`, whichever arrives first."""
     alerts = _timely(streams, SENSOR, tolerance_days * DAY).where(is_flagged(limits))
     logs = _timely(streams, MAINTENANCE, tolerance_days * DAY)
-    events = stack([alerts.select("machine_id", "time", "reading_id"), logs.select("machine_id", "time", "log_id")])
-    return [streams.start("alert_repair_match", events, partial(_add_matches, streams.lake, lead_hours * HOUR))]
+    shared = ["machine_id", "time", "received_at"]
+    events = stack([alerts.select(*shared, "reading_id"), logs.select(*shared, "log_id")])
+    add_matches = partial(_add_matches, streams.lake, lead_hours * HOUR, tolerance_days * DAY)
+    return [streams.start("alert_repair_match", events, add_matches)]
 
 
 def stream_sensor_anomalies(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor feed, with restarts, and return the stored alerts."""
-    fleet, streams = Fleet(spark, folder), Streams.with_new_inbox(spark, lake)
+    fleet, streams = Fleet(spark, folder), Streams.with_own_inbox(spark, lake)
     streams.replay({SENSOR.name: fleet.raw(SENSOR)}, partial(start_sensor_alerts, machines=fleet.machines))
     return alerts_table(streams.lake).read()
 
 
 def stream_alert_incidents(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor feed, with restarts, and return the stored incidents, open ones included."""
-    streams = Streams.with_new_inbox(spark, lake)
+    streams = Streams.with_own_inbox(spark, lake)
     streams.replay({SENSOR.name: Fleet(spark, folder).raw(SENSOR)}, start_alert_incidents)
     return incidents_table(streams.lake).read()
 
 
 def stream_alert_repair_match(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor and maintenance feeds, with restarts, and return the stored matches."""
-    fleet, streams = Fleet(spark, folder), Streams.with_new_inbox(spark, lake)
+    fleet, streams = Fleet(spark, folder), Streams.with_own_inbox(spark, lake)
     streams.replay({feed.name: fleet.raw(feed) for feed in (SENSOR, MAINTENANCE)}, start_alert_repair_match)
     return matches_table(streams.lake).read()
 
@@ -136,20 +139,26 @@ def _joined_up(spans: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _add_matches(lake: Lake, lead: int, events: DataFrame, batch: Batch) -> None:
-    """Remember new alerts and logs, and match them with each other and with those of nearby weeks."""
+def _add_matches(lake: Lake, lead: int, tolerance: int, events: DataFrame, batch: Batch) -> None:
+    """Match new alerts and logs with each other and with those of nearby weeks, then remember them.
+
+    Each feed comes in order of arrival, so weeks that neither can reach any more are forgotten.
+    """
     memory = lake.table("state", "alerts_and_repairs", partitioning=Partitioning.by_week("time"))
     reach = math.ceil(lead / WEEK)
     steps = [timedelta(weeks=step) for step in range(-reach, reach + 1)]
-    with briefly_staged(events.distinct(), memory.partitioning.touched()) as (new, weeks):
-        memory.append(new, batch)
-        known = memory.read(partitions={str(date.fromisoformat(week) + step) for week in weeks for step in steps})
-        matches = _matches(new, known, lead).unionByName(_matches(known, new, lead))
+    earliest = F.timestamp_seconds(F.unix_seconds(F.min("received_at")) - tolerance - lead)
+    horizon = F.when((F.count("reading_id") > 0) & (F.count("log_id") > 0), week_start(earliest).cast("string"))
+    with briefly_staged(events.distinct(), memory.partitioning.touched(), horizon) as (new, weeks, first_week):
+        nearby = {str(date.fromisoformat(week) + step) for week in weeks for step in steps}
+        known = memory.read(partitions=nearby) if memory.exists() else new.limit(0)
+        matches = match_alerts(new, known.unionByName(new), lead).unionByName(match_alerts(known, new, lead))
         append_new(matches_table(lake), matches, matches.columns)
+        memory.replace_partitions([week for week in memory.partitions() if week < (first_week or "")], new, batch)
 
 
-def _matches(alert_side: DataFrame, log_side: DataFrame, lead: int) -> DataFrame:
-    """A log is offered only to the slots of time that its lead touches, so the work follows the matches."""
+def match_alerts(alert_side: DataFrame, log_side: DataFrame, lead: int) -> DataFrame:
+    """A log is offered only to the slots of time that its lead touches, and a crowded slot is salted."""
     width = math.ceil(lead / SLOTS_PER_LEAD)
     slot = slot_number("time", width)
     alerts = alert_side.where("reading_id IS NOT NULL").select("machine_id", slot.alias("slot"), "reading_id", "time")
@@ -160,7 +169,7 @@ def _matches(alert_side: DataFrame, log_side: DataFrame, lead: int) -> DataFrame
         F.col("time").alias("repaired_at"),
     )
     return (
-        alerts.join(logs, ["machine_id", "slot"])
+        lookup(alerts, logs, ["machine_id", "slot"], F.struct("reading_id", "time"), "inner")
         .select("reading_id", "log_id", "machine_id", seconds_between("time", "repaired_at").alias("lead_seconds"))
         .where(F.col("lead_seconds").between(1, lead))
     )

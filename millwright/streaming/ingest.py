@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.fleet import Fleet
 from millwright.plans.bronze import add_lineage
 from millwright.plans.landing import landed_table, load_files
-from millwright.plans.merges import merge_readings, merged_sensor_table
+from millwright.plans.merges import merge_copies
+from millwright.plans.silver import silver_table
 from millwright.schemas import LANDING_FILES, SENSOR
 from millwright.sources.archive import read_landing_files
 from millwright.sources.csv_feeds import read_landing_folder
@@ -35,20 +36,20 @@ def start_silver_sensor(streams: Streams) -> list[StreamingQuery]:
     """
 
     def merge(rows: DataFrame, _) -> None:
-        merge_readings(streams.lake, add_lineage(rows, F.col("source_file")))
+        merge_copies(streams.lake, add_lineage(rows, F.col("source_file")), SENSOR)
 
     return [streams.start("silver_sensor", streams.read_feed(SENSOR), merge)]
 
 
 def stream_bronze_ingest(spark: SparkSession, archive: str, lake: Lake | None = None) -> DataFrame:
     """Stream an archive's landing files, with restarts, and return the stored bronze sensor records."""
-    streams = Streams.with_new_inbox(spark, lake)
+    streams = Streams.with_own_inbox(spark, lake)
     streams.replay({"landing_files": read_landing_files(spark, archive)}, start_bronze_ingest)
     return landed_table(streams.lake, SENSOR).read().drop("ingestion_timestamp")
 
 
 def stream_silver_sensor(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor feed, with restarts, and return the stored silver readings."""
-    streams = Streams.with_new_inbox(spark, lake)
+    streams = Streams.with_own_inbox(spark, lake)
     streams.replay({SENSOR.name: Fleet(spark, folder).raw(SENSOR)}, start_silver_sensor)
-    return merged_sensor_table(streams.lake).read().select(SENSOR.clean.names)
+    return silver_table(streams.lake, SENSOR).read().select(SENSOR.clean.names)

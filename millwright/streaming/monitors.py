@@ -18,7 +18,8 @@ from millwright.operators.joins import with_machine
 from millwright.operators.upserts import overwrite_keys
 from millwright.schemas import SENSOR
 from millwright.settings import HOUR, LIMITED_CHANNELS, Limits
-from millwright.sources.lake import Batch, Lake, Partitioning, Table
+from millwright.sources.lake import Lake
+from millwright.sources.tables import Batch, Partitioning, Table
 from millwright.streaming.runner import Streams
 
 
@@ -102,13 +103,13 @@ def status_board(lake: Lake, silent_hours: int = 12) -> DataFrame:
 
 def stream_plant_hourly(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor feed, with restarts, and return the stored figures per plant and hour."""
-    fleet, streams = Fleet(spark, folder), Streams.with_new_inbox(spark, lake)
+    fleet, streams = Fleet(spark, folder), Streams.with_own_inbox(spark, lake)
     streams.replay({SENSOR.name: fleet.raw(SENSOR)}, partial(start_plant_hourly, machines=fleet.machines))
     return plant_hourly_table(streams.lake).read()
 
 
 def stream_machine_status(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Stream the sensor feed, with restarts, and return the status board."""
-    streams = Streams.with_new_inbox(spark, lake)
+    streams = Streams.with_own_inbox(spark, lake)
     streams.replay({SENSOR.name: Fleet(spark, folder).raw(SENSOR)}, start_machine_status)
     return status_board(streams.lake)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 from millwright.schemas import Feed
 from millwright.session import run_concurrently
 from millwright.sources.files import Folder
-from millwright.sources.lake import Batch, Lake
+from millwright.sources.lake import Lake
 from millwright.sources.replay import split_evenly
-from millwright.sources.scratch import scratch_folder
+from millwright.sources.scratch import stage
+from millwright.sources.tables import Batch
 
 # A delivery is cut into a file for every core, but no finer than this.
 MIN_ROWS_PER_FILE = 25_000
@@ -35,8 +37,10 @@ class Streams:
     interval: str | None = None
 
     @classmethod
-    def with_new_inbox(cls, spark: SparkSession, lake: Lake | None = None) -> "Streams":
-        return cls(lake or Lake.temporary(spark), scratch_folder(spark, "inbox").uri)
+    def with_own_inbox(cls, spark: SparkSession, lake: Lake | None = None) -> "Streams":
+        """Streams whose inbox lies in the lake, beside the checkpoints that remember what was read from it."""
+        lake = lake or Lake.temporary(spark)
+        return cls(lake, f"{lake.base}/inbox")
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The rows delivered under `name` as they arrive. A job may start before the first delivery."""
@@ -71,18 +75,30 @@ class Streams:
         job: Callable[["Streams"], Sequence[StreamingQuery]],
         deliveries: int = 3,
     ) -> None:
-        """Deliver past feeds in order of arrival, restarting `job` from its checkpoint for each delivery."""
+        """Deliver past feeds in order of arrival, restarting `job` from its checkpoint for each delivery.
+
+        Rows that the inbox already holds are not delivered again, so a replay may be repeated or extended.
+        """
 
         def prepare_all(name: str) -> list[str]:
-            prepare = partial(self._prepare, name, row_count=history[name].count() // deliveries)
-            return run_concurrently(spark, prepare, split_evenly(history[name], deliveries))
+            rows = self._undelivered(name, history[name])
+            row_count = rows.count()
+            parts = split_evenly(rows, deliveries) if row_count else [rows]
+            return run_concurrently(spark, partial(self._prepare, name, row_count=row_count // deliveries), parts)
 
         spark = self.lake.spark
-        for prepared in zip(*run_concurrently(spark, prepare_all, history)):
+        for prepared in zip_longest(*run_concurrently(spark, prepare_all, history)):
             for name, delivery in zip(history, prepared):
-                self._reveal(name, delivery)
+                if delivery:
+                    self._reveal(name, delivery)
             wait_for(job(self))
 
+    def _undelivered(self, name: str, rows: DataFrame) -> DataFrame:
+        if not Folder(self.lake.spark, self.inbox).children(name):
+            return rows
+        delivered = self.lake.spark.read.schema(rows.schema).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
+        return stage(rows.exceptAll(delivered))
+
     def _prepare(self, name: str, rows: DataFrame, row_count: int) -> str:
         """Write a delivery under a name that starts with an underscore, which Spark does not list."""
         delivery = uuid.uuid4().hex

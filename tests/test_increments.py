@@ -11,11 +11,9 @@ from millwright.operators.cleaning import standardise
 from millwright.plans import incremental, landing, merges
 from millwright.plans.bronze import add_lineage
 from millwright.plans.gold import gold_table
-from millwright.plans.silver import delivered_rows, silver_sensor
+from millwright.plans.silver import delivered_rows, silver_sensor, silver_table, store_clean
 from millwright.schemas import FACT_FEEDS, MACHINES, SENSOR
-from millwright.session import parallelism
 from millwright.sources.archive import read_landing_files, read_machine_updates
-from millwright.sources.lake import IDS_PER_TASK
 from millwright.sources.replay import split_at, split_evenly
 from tests.archives import NOON, SENSOR_HEADER, landing_file, reading
 from tests.comparing import assert_same_rows, defined
@@ -60,8 +58,8 @@ def test_no_file_is_lost_or_loaded_twice_after_a_stop(spark, awkward_fleet, lake
 
 def test_readings_merge_in_any_order(spark, awkward_fleet, lake):
     for batch in jumbled(Fleet(spark, awkward_fleet).raw(SENSOR)):
-        merges.merge_readings(lake, add_lineage(batch, SENSOR.file_name))
-    merged = merges.merged_sensor_table(lake).read().select(SENSOR.clean.names)
+        merges.merge_copies(lake, add_lineage(batch, SENSOR.file_name), SENSOR)
+    merged = silver_table(lake, SENSOR).read().select(SENSOR.clean.names)
     assert_same_rows(merged, defined(awkward_fleet, "silver_sensor"))
 
 
@@ -88,17 +86,17 @@ def test_an_older_register_change_never_undoes_a_newer_one(spark, awkward_fleet,
     assert_same_rows(merges.current_machines_table(lake).read(), defined(awkward_fleet, "machines_upsert"))
 
 
-def test_a_merge_rewrites_only_partitions_whose_rows_change(spark, archive, lake):
-    far, day = 7 * IDS_PER_TASK * parallelism(spark), timedelta(days=1)
-    stored = [reading(1), reading(far)]
-    arriving = [reading(1, received=NOON + day), reading(2, received=NOON + day), reading(far, received=NOON - day)]
+def test_a_merge_after_a_rebuild_rewrites_only_the_days_whose_rows_change(spark, archive, lake):
+    day = timedelta(days=1)
+    stored = [reading(1), reading(9, time=NOON + day)]
+    arriving = [reading(1, received=NOON + day), reading(2, received=NOON + day), reading(9, received=NOON - day)]
     rows = delivered_rows(Fleet(spark, archive(sensor_readings=stored + arriving)), SENSOR)
-    table = merges.merged_sensor_table(lake)
-    merges.merge_readings(lake, rows.where(F.col("received_at") == NOON))
+    table = silver_table(lake, SENSOR)
+    store_clean(table, rows.where(F.col("received_at") == NOON), SENSOR)
     unchanged, outdated = sorted(table.version().folders)
-    merges.merge_readings(lake, rows.where(F.col("received_at") != NOON))
+    merges.merge_copies(lake, rows.where(F.col("received_at") != NOON), SENSOR)
     assert unchanged in table.version().folders and outdated not in table.version().folders
-    assert_same_rows(table.read().select("reading_id", "received_at"), [(1, NOON), (2, NOON + day), (far, NOON - day)])
+    assert_same_rows(table.read().select("reading_id", "received_at"), [(1, NOON), (2, NOON + day), (9, NOON - day)])
 
 
 @pytest.mark.parametrize("table", ["state/health_totals", "state/seen_sensor_ids"])

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright import Lake
+from millwright.plans.compaction import compact
 from millwright.quality.checks import QualityError, require_sound_rows
 from millwright.schemas import TEXT, schema
-from millwright.sources.lake import IDS_PER_TASK, Batch, Partitioning, SchemaMismatch
+from millwright.sources.lake import IDS_PER_TASK
 from millwright.sources.scratch import SHARED_FOLDER_SETTING, briefly_staged, scratch_folder, stage
+from millwright.sources.tables import KEPT_VERSIONS, Batch, Partitioning, SchemaMismatch
 
 TENS = Partitioning.by_id_range("id", ids_per_range=10)
 
@@ -69,10 +71,10 @@ def test_each_writer_s_batch_is_applied_once(spark, lake):
 def test_replacing_a_partition_leaves_the_files_of_others(spark, lake):
     table = lake.table("gold", "numbers", partitioning=TENS)
     table.replace(spark.range(8, 12))
-    untouched = set(table.read(partitions=["0"]).inputFiles())
+    untouched = {file for file in table.read().inputFiles() if f"{TENS.label}=0/" in file}
     table.replace_partitions(["1"], spark.range(15, 16))
     assert ids(table.read()) == [8, 9, 15]
-    assert untouched < set(table.read().inputFiles())
+    assert set() < untouched < set(table.read().inputFiles())
 
 
 def test_id_ranges_grow_with_the_cluster_but_a_stored_table_keeps_its_own(spark, lake):
@@ -89,12 +91,28 @@ def test_compaction_keeps_rows_and_applied_batches(spark, lake, partitioning):
     table = lake.table("gold", "numbers", partitioning=partitioning)
     for number in range(3):
         table.append(spark.range(4 * number, 4 * number + 4), Batch("load", number))
-    lake.open("gold", "numbers").compact()
-    assert set(table.partitions().values()) == {1}
+    compact(lake.open("gold", "numbers"))
+    assert len(list(Path(lake.base).rglob("*.parquet"))) == len(table.partitions()) == (2 if partitioning else 1)
     assert ids(table.read()) == list(range(12))
     assert table.has_applied(Batch("load", 2))
 
 
+def test_old_versions_expire_but_only_folders_of_this_application_are_removed(spark, lake):
+    table = lake.table("gold", "numbers", partitioning=TENS)
+    (foreign := Path(table.path, "data", "write=v000000000-foreign")).mkdir(parents=True)
+    table.replace(spark.range(9, 11))
+    for _ in range(KEPT_VERSIONS + 1):
+        table.replace_partitions(["1"], spark.range(10, 11))
+    assert len(list(Path(table.path).rglob("*.parquet"))) == KEPT_VERSIONS + 1 and foreign.exists()
+    assert ids(table.read(version=3)) == ids(table.read()) == [9, 10]
+
+
+def test_a_partial_write_must_keep_the_layout(spark, lake):
+    lake.table("gold", "numbers").replace(spark.range(1))
+    with pytest.raises(SchemaMismatch, match="partitioned"):
+        lake.table("gold", "numbers", partitioning=TENS).append(spark.range(1))
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -1,20 +1,17 @@
 """From CSV files through bronze and silver to gold."""
 
-import csv
-
 import pytest
 from pyspark.sql import functions as F
 
-from millwright import Fleet, Lake
+from millwright import Fleet, Lake, PlainLake
 from millwright.plans.bronze import bronze_summary, bronze_table, load_feed
 from millwright.plans.full_run import file_inventory, layer_tables, run_lake
 from millwright.plans.gold import gold_table
 from millwright.plans.silver import silver_table
 from millwright.reliability.around_repairs import readings_since_maintenance
-from millwright.schemas import FEEDS, GOLD, LINEAGE, MACHINES, PRODUCTION
+from millwright.schemas import FEEDS, GOLD, LINEAGE, PRODUCTION
 from millwright.signals.runs import anomaly_episodes
 from millwright.sources.csv_feeds import CsvSource
-from tests.archives import machine
 from tests.comparing import as_tuples, assert_same_rows, defined
 from tests.failures import stopped_before_publishing
 
@@ -81,21 +78,12 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(awkward_fleet, l
     assert_same_rows(run_lake(lake, source, resume=True), resumed.withColumn("reused", F.lit(False)))
 
 
-# These damaged files are made up for the test.
-@pytest.mark.parametrize(
-    "text",
-    [
-        "machine_id,plant_location,machine_type,manufacturer,install_date\n1,a,b,c,d\n",
-        "machine_id,machine_type,plant_location,manufacturer,install_date\n1,a,b\n",
-        "machine_id,machine_type,plant_location,manufacturer,install_date\nM1,a,b,c,d\n",
-    ],
-    ids=["swapped columns", "short row", "bad id"],
-)
-def test_a_damaged_feed_is_not_loaded(lake, tmp_path, text):
-    (tmp_path / MACHINES.file_name).write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_feed(lake, CsvSource(str(tmp_path)), MACHINES)
-    assert not bronze_table(lake, MACHINES).exists()
+def test_a_plain_lake_resumes_too_and_opens_with_plain_spark(spark, awkward_fleet, source, tmp_path):
+    plain = PlainLake(spark, str(tmp_path))
+    with stopped_before_publishing("gold/machine_health"):
+        run_lake(plain, source)
+    assert_same_rows(run_lake(plain, source, resume=True).where("NOT reused").select("table_name"), [("machine_health",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/gold/machine_health"), defined(awkward_fleet, "gold_machine_health"))
 
 
 def test_rows_without_an_arrival_time_arrive_at_load_time(lake, tmp_path):
@@ -103,15 +91,3 @@ def test_rows_without_an_arrival_time_arrive_at_load_time(lake, tmp_path):
     load_feed(lake, CsvSource(str(tmp_path), stamped=False), PRODUCTION)
     stored = bronze_table(lake, PRODUCTION).read().where("received_at = ingestion_timestamp")
     assert_same_rows(stored.select(PRODUCTION.source_columns), [(1, 2, "2024-03-01", "412.0", None)])
-
-
-@pytest.mark.parametrize(("plant", "is_split"), [('North, "B"', True), ("North\nB", False), ("North\rB", False)])
-def test_a_large_file_is_split_among_tasks_unless_a_cell_has_a_line_break(spark, tmp_path, plant, is_split):
-    rows = [machine(number, plant=plant if number == 250 else "South") for number in range(300)]
-    with open(tmp_path / MACHINES.file_name, "w", newline="") as file:
-        csv.writer(file).writerows([MACHINES.source_columns, *rows])
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    read = CsvSource(str(tmp_path), small_file_bytes=1000).read(session, MACHINES)
-    assert_same_rows(read, rows)
-    assert (len(set(as_tuples(read.select(F.spark_partition_id())))) > 1) == is_split

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,10 +10,14 @@ from millwright import Fleet, Lake
 from millwright.operators.joins import lookup
 from millwright.operators.trailing import count_of, totals_before_events, totals_before_probes
 from millwright.plans.gold import gold_rows
+from millwright.plans.incremental import sensor_daily_backfill
 from millwright.plans.landing import landing_sensor_records
 from millwright.plans.silver import silver_layer_run
 from millwright.reliability import around_repairs, downtime
+from millwright.reports.anomalies import top_risk_machines
 from millwright.signals import coverage, drift, runs
+from millwright.streaming.alerts import match_alerts
+from tests.comparing import assert_same_rows, defined
 
 
 @pytest.fixture
@@ -69,20 +74,38 @@ def test_a_heavy_key_is_spread_even_if_the_dimension_is_as_large_as_the_facts(sk
     assert max(Counter(row.task for row in rows).values()) < 60_000 / 16
 
 
-def test_adaptive_execution_splits_what_salts_leave_uneven(skew_session, plan_of):
-    skew_session.conf.set("spark.sql.shuffle.partitions", "200")
-    facts = skew_session.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id % 997, 0) AS key")
+def largest_task(rows) -> float:
+    """The rows of the busiest of the 32 tasks, as a multiple of an even share."""
+    sizes = Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return 32 * max(sizes.values()) / sizes.total()
+
+
+def test_salts_grow_with_the_tasks_so_that_even_nine_tenths_on_one_key_are_spread(skew_session):
+    facts = skew_session.range(0, 300_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id % 997, 0) AS key")
     joined = lookup(facts, skew_session.range(997).toDF("key"), ["key"], "id")
-    assert joined.toArrow().num_rows == 200_000
-    assert "skew=true" in plan_of(joined)
+    assert joined.count() == 300_000 and largest_task(joined) < 2
 
 
-def test_a_crowded_second_is_split_when_totals_are_joined_back(skew_session, plan_of):
-    rows = skew_session.range(0, 40_000, 1, 8).selectExpr("id", "id % 2 AS key", "IF(id % 50 = 0, id, 7) AS second")
+def test_a_third_of_the_rows_on_one_machine_and_instant_is_spread(skew_session):
+    crowded = ["IF(id % 3 = 0, 0, id % 4000 + 1) AS machine_id", "IF(id % 3 = 0, 7, id) AS second"]
+    rows = skew_session.range(0, 60_000, 1, 8).selectExpr("id AS reading_id", *crowded, "timestamp(second) AS time")
+    logs = skew_session.range(4001).selectExpr("id AS log_id", "id AS machine_id", "timestamp(70000) AS time")
     totals = {"count": count_of(F.lit(True))}
-    for joined in (totals_before_events(rows, "key", 60, totals), totals_before_probes(rows, rows, "key", 60, totals)):
-        assert joined.toArrow().num_rows == 40_000
-        assert "skew=true" in plan_of(joined)
+    for joined in (
+        totals_before_events(rows, "machine_id", 60, totals),
+        totals_before_probes(rows, rows, "machine_id", 60, totals),
+        match_alerts(rows, logs, lead=72 * 3600),
+    ):
+        assert joined.count() == 60_000 and largest_task(joined) < 2
+
+
+def test_spark_prunes_the_days_of_stored_tables(spark, awkward_fleet, silver_lake, lake, plan_of):
+    assert re.search(r"PartitionFilters: .*day_of_timestamp\S* >= 2024-04-01", plan_of(top_risk_machines(spark, silver_lake)))
+    assert_same_rows(top_risk_machines(spark, silver_lake), defined(awkward_fleet, "top_risk_machines"))
+    sensor_daily_backfill(spark, silver_lake, lake)
+    lake.create_views()
+    one_day = spark.sql("SELECT * FROM gold_daily_sensor WHERE day = '2024-03-15'")
+    assert re.search(r"PartitionFilters: .*day\S* = 2024-03-15", plan_of(one_day))
 
 
 def test_health_snapshot_shuffles_each_table_once(spark_at_scale, silver_lake, plan_of):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from millwright import Fleet
 from millwright.plans.landing import landed_table
-from millwright.plans.merges import merged_sensor_table
+from millwright.plans.silver import silver_table
 from millwright.schemas import MAINTENANCE, SENSOR
 from millwright.sources.archive import read_landing_files
 from millwright.streaming import alerts, ingest, monitors
@@ -22,7 +22,7 @@ HOUR = timedelta(hours=1)
 # For each SQL definition: the job that should arrive at it, and how to read that job's result.
 JOBS = {
     "landing_sensor_records": (lambda _: ingest.start_bronze_ingest, lambda lake: landed_table(lake, SENSOR).read()),
-    "silver_sensor": (lambda _: ingest.start_silver_sensor, lambda lake: merged_sensor_table(lake).read()),
+    "silver_sensor": (lambda _: ingest.start_silver_sensor, lambda lake: silver_table(lake, SENSOR).read()),
     "stream_sensor_anomalies": (
         lambda machines: partial(alerts.start_sensor_alerts, machines=machines),
         lambda lake: alerts.alerts_table(lake).read(),
@@ -67,7 +67,7 @@ def results_after_failures(spark, awkward_fleet):
     history["landing_files"] = read_landing_files(spark, awkward_fleet)
 
     def run(make_job, read_result):
-        job, streams = make_job(fleet.machines), Streams.with_new_inbox(spark)
+        job, streams = make_job(fleet.machines), Streams.with_own_inbox(spark)
 
         def fail_and_restart(_):
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -106,6 +106,20 @@ def test_an_alert_matches_a_repair_that_arrived_before_it(spark, archive, stream
     assert_same_rows(alerts.matches_table(streams.lake).read(), [(72, 5, 1, 72 * 3600)])
 
 
+def test_alerts_and_repairs_that_nothing_can_reach_any_more_are_forgotten(spark, archive, streams):
+    times = [NOON, NOON + 1000 * HOUR]
+    rows = [reading(number, time=time, vibration=5, received=time) for number, time in enumerate(times)]
+    logs = [log(number, time=time + HOUR, received=time) for number, time in enumerate(times)]
+    fleet = Fleet(spark, archive(sensor_readings=rows, maintenance_logs=logs))
+    for number in range(2):
+        for feed in (SENSOR, MAINTENANCE):
+            streams.deliver(feed.name, fleet.raw(feed).where(f"{feed.key} = {number}"))
+        wait_for(alerts.start_alert_repair_match(streams))
+    assert alerts.matches_table(streams.lake).read().count() == 2
+    remembered = streams.lake.table("state", "alerts_and_repairs").read()
+    assert_same_rows(remembered.select("received_at"), [(times[1],)] * 2)
+
+
 def test_the_watermark_drops_no_timely_row_and_the_others_are_set_aside(spark, archive, streams):
     times = [NOON + 72 * HOUR, NOON - 72 * HOUR, NOON - 73 * HOUR, None]
     rows = [reading(number, time=measured) for number, measured in enumerate(times)]
