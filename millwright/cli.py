@@ -11,23 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.catalog import all_queries
 from millwright.fleet import Fleet
 from millwright.plans.bronze import run_bronze
+from millwright.plans.compaction import TARGET_FILE_BYTES, compact
 from millwright.plans.full_run import file_inventory, run_lake
-from millwright.plans.gold import run_gold
-from millwright.plans.landing import load_files, loaded_files_table
+from millwright.plans.gold import gold_summary, run_gold
+from millwright.plans.landing import load_files
 from millwright.plans.merges import merge_sensor_files
+from millwright.plans.open_landing import load_as_delivered
+from millwright.plans.publication import describe_publication, publish_layers
+from millwright.plans.refresh import refresh_layers
 from millwright.plans.silver import run_silver
 from millwright.schemas import FEEDS
 from millwright.session import build_session
 from millwright.settings import LIMITED_CHANNELS, Limits
 from millwright.sources.csv_feeds import CsvSource, read_landing_folder
-from millwright.sources.lake import Lake, Table
+from millwright.sources.lake import Lake, PlainLake
+from millwright.sources.tables import Table
 from millwright.streaming import alerts, ingest, monitors
 from millwright.streaming.runner import Streams, wait_for
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 # How `--set` reads a value for each type of query parameter.
-PARAMETER_TYPES = {int: int, float: float, date: date.fromisoformat}
+PARAMETER_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
 
 STREAMING_JOBS = {
     "csv_ingest": lambda streams, fleet, limits: ingest.start_csv_ingest(streams),
@@ -58,7 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--base", required=True, help="the lake's base folder, as any URI that Spark can write to")
-    lake.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="file format of new tables")
+    lake.add_argument("--format", default="parquet", help="the format of new tables")
+    lake.add_argument("--plain", action="store_true", help="ordinary tables that any reader opens, without versions")
 
     table = argparse.ArgumentParser(add_help=False, parents=[lake])
     table.add_argument("table", help="layer and name, such as gold/machine_health")
@@ -93,17 +99,23 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, lake, limits)
     run = command("run", _run, lake, source, limits)
     run.add_argument("--resume", action="store_true", help="finish a stopped run")
-    command("land", _land, landing)
+    land = command("land", _land, landing)
+    land.add_argument("--as-delivered", action="store_true", help="take any columns and ids, all as text")
+    command("refresh", _refresh, landing, limits)
     command("merge", _merge, landing)
     command("inventory", _inventory, lake)
     command("show", _show, version)
-    command("compact", _compact, table)
+    command("compact", _compact, table).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("sql", _sql, lake).add_argument("statement")
 
     export = command("export", _export, version)
     export.add_argument("--to", required=True, help="a folder that does not exist yet")
     export.add_argument("--as", dest="export_format", default="parquet", help="any format that the cluster can write")
 
+    publish = command("publish", _publish, lake)
+    publish.add_argument("--to", required=True, help="the base folder of the ordinary tables, which are replaced")
+    publish.add_argument("--as", dest="export_format", default="parquet", help="any format that the cluster can write")
+
     query = command("query", _query, lake, limits)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` prints")
     query.add_argument("--data", help="the archive or lake to read, if not the lake at --base")
@@ -151,8 +163,23 @@ def _inventory(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append newly arrived CSV files to bronze, quarantining malformed records."""
     lake = _lake(spark, options)
-    load_files(lake, read_landing_folder(spark.read, options.files))
-    return loaded_files_table(lake).read().groupBy("feed", "status").sum("accepted", "quarantined")
+    load, ledger = (load_as_delivered, "delivered_files") if options.as_delivered else (load_files, "loaded_files")
+    load(lake, read_landing_folder(spark.read, options.files))
+    return lake.table("audit", ledger).read().groupBy("feed", "status").sum("accepted", "quarantined")
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry newly arrived CSV files of all feeds through bronze and silver into gold."""
+    lake = _lake(spark, options)
+    refresh_layers(lake, read_landing_folder(spark.read, options.files), _limits(options))
+    return gold_summary(lake)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the lake's three layers as ordinary tables for dashboards."""
+    target = PlainLake(spark, options.to, options.export_format)
+    publish_layers(Fleet(spark, _lake(spark, options)), target)
+    return describe_publication(target)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,14 +189,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print a stored table's schema and first rows."""
-    rows = _table(spark, options).read(options.version)
+    rows = _rows(spark, options)
     rows.printSchema()
     return rows
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Gather a table's many small appends into few files."""
-    _table(spark, options).compact()
+    return compact(_table(spark, options), options.file_bytes)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -180,7 +207,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a stored table to a plain folder for other tools."""
-    _table(spark, options).read(options.version).write.save(options.to, options.export_format, header=True)
+    _rows(spark, options).write.save(options.to, options.export_format, header=True)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -188,8 +215,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lake, query = _lake(spark, options), all_queries()[options.name]
     offered = {"lake": lake, "limits": _limits(options)}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    data = options.data or (lake if "folder" in inspect.signature(query).parameters else lake.base)
     table = lake.table("reports", options.name)
-    table.replace(query(spark, options.data or options.base, **accepted, **_settings(query, options.set)))
+    table.replace(query(spark, data, **accepted, **_settings(query, options.set)))
     return table.read()
 
 
@@ -200,7 +228,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(spark, options.base, options.format)
+    return (PlainLake if options.plain else Lake)(spark, options.base, options.format)
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> Table:
@@ -208,6 +236,11 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> Table:
     return _lake(spark, options).open(layer, name)
 
 
+def _rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table = _table(spark, options)
+    return table.read(options.version) if options.version else table.read()
+
+
 def _settings(query: Callable, assignments: Sequence[str]) -> dict:
     """`NAME=VALUE` texts as arguments of the types that the query declares."""
     parameters = inspect.signature(query).parameters.values()

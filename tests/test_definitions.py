@@ -17,20 +17,24 @@ SAME_RESULT_AS = {
     "stream_silver_sensor": "silver_sensor",
 }
 
-# Estimates and learned models, which test_estimates.py and test_models.py hold to other standards.
+# Estimates, learned models and storage jobs, which their own test modules hold to other standards.
 WITHOUT_DEFINITION = {
     "approx_reporting_machines",
     "approx_sensor_quantiles",
     "defect_rate_regression",
     "issue_type_model",
+    "landing_gold_refresh",
     "maintenance_risk_model",
     "maintenance_risk_reasons",
     "maintenance_worklist",
     "multivariate_anomaly_scores",
+    "open_table_publish",
     "operating_modes",
     "production_forecast",
     "remaining_life_model",
     "sensor_change_points",
+    "sensor_table_compaction",
+    "service_interval_plan",
     "weibull_life_fit",
 }
 
