@@ -44,7 +44,8 @@ def build_chunk_table(texts: DataFrame, open_segmenter: Callable[[], Segmenter],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = open_segmenter()
         for batch in filter(len, batches):
-            parts = [pc.value_counts(_cut(part["text"], segmenter)[0]) for part in slices([batch], "text", TEXT_SLICE_BYTES)]
+            parts = slices([batch], "text", TEXT_SLICE_BYTES)
+            parts = [pc.value_counts(_cut(part["text"], segmenter)[0]) for part in parts]
             sums = pa.Table.from_struct_array(pa.chunked_array(parts)).group_by("values", use_threads=False)
             yield from sums.aggregate([("counts", "sum")]).rename_columns(["chunk", "uses"]).to_batches(ROWS_PER_BATCH)
 

@@ -99,7 +99,8 @@ def find_items(
 
         suspects = _with_shingles(texts.join(candidates, "doc"), shingle_words)
         suspects = suspects.select("doc_id", "doc", "items", _spelled(F.col("shingles")).alias("shingles"))
-        pairs = join_items(suspects.withColumn("item", F.explode("items")), items.select("item", "item_shingles"), "item")
+        pairs = suspects.withColumn("item", F.explode("items"))
+        pairs = join_items(pairs, items.select("item", "item_shingles"), "item")
         shared, whole = F.size(F.array_intersect("shingles", "item_shingles")), F.size("item_shingles")
         verified = pairs.where(shared >= needed(whole))
         verified = verified.select("doc_id", "doc", "item", (shared / whole).alias("containment")).distinct()

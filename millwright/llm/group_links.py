@@ -42,7 +42,7 @@ def link_members(work: Workspace, members: DataFrame, matcher: Matcher, block_ro
     forest, n_strays = work.measure(_link_tiles(tiles, matcher), F.count_if("stray"))
     if n_strays:
         divided = groups.where(n_blocks > 1).attach(members, "node")
-        divided = divided.select("group", "node", "payload", n_blocks.alias("n_blocks"), F.col("group_size").alias("size"))
+        divided = divided.select(*members.columns, n_blocks.alias("n_blocks"), F.col("group_size").alias("size"))
         strays = forest.where("stray").select("group", "node", "stray").distinct()
         forest = forest.union(work.stage(_link_tiles(_stray_tiles(work, divided, strays), matcher)))
     return forest.where("node != parent").select("node", "parent")

@@ -102,7 +102,8 @@ def _matching(rules: Sequence[Rule]) -> Column:
     ]
     considered = F.when(F.size("keywords") > 0, _constant(table, f"array<{RULE_TYPE}>")).otherwise(F.array())
     return F.filter(
-        considered, lambda rule: F.array_contains("keywords", rule["keyword"]) & F.regexp_like("spaced", rule["pattern"])
+        considered,
+        lambda rule: F.array_contains("keywords", rule["keyword"]) & F.regexp_like("spaced", rule["pattern"]),
     )
 
 

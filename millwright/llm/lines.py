@@ -69,7 +69,7 @@ def _removals(texts: DataFrame, min_chars: int) -> DataFrame:
         copies = distinct.where(F.col("group_size") > 1).attach(prints.select("print", "place"), "place")
         suspects = _suspects(work, distinct.table, texts)
         places = copies.where("place > first").select("place").union(_near_repeats(work, suspects))
-        return stage(places.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_set("place.number").alias("removed")))
+        return stage(places.select("place.*").groupBy("doc").agg(F.collect_set("number").alias("removed")))
 
 
 def _suspects(work: Workspace, distinct: DataFrame, texts: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def _suspects(work: Workspace, distinct: DataFrame, texts: DataFrame) -> DataFra
     wanted = shared.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_set("first.number").alias("numbers"))
     found = texts.join(work.stage(wanted), "doc").select("doc", "numbers", F.split("text", "\n").alias("lines"))
     found = found.withColumn("number", F.explode("numbers"))
-    return work.stage(found.select(F.struct("doc", "number").alias("place"), F.expr("lines[number] AS line")).distinct())
+    return work.stage(found.selectExpr("struct(doc, number) AS place", "lines[number] AS line").distinct())
 
 
 def _near_repeats(work: Workspace, suspects: DataFrame) -> DataFrame:

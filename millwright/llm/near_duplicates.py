@@ -138,7 +138,8 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         sketches["registers"] = sketch_sets(hashes, owners, len(batch), similarity.n_registers)
         sketches["size"] = sizes = np.bincount(owners, minlength=len(batch))
         packed = from_bytes(sketches.view(np.uint8), np.arange(len(batch) + 1) * sketches.itemsize)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "print": batch["print"], "n_shingles": sizes, "sketch": packed})
+        columns = {"doc_id": batch["doc_id"], "print": batch["print"], "n_shingles": sizes, "sketch": packed}
+        yield pa.record_batch(columns)
 
 
 def _distinct_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

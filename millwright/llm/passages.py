@@ -77,7 +77,7 @@ def _repeated_ranges(work: Workspace, texts: DataFrame, width: int, reach: int,
         again = crowded.select(F.col("print").alias("key"), "content")
         parts = _repeated_ranges(work, again, width, max(reach // REFINEMENT, 1), anchor_pieces)
         parts = parts.union(crowded.where("copies > 1").select("print", F.lit(0), F.length("content")))
-        parts = parts.groupBy(F.col("key").alias("print")).agg(F.min("start").alias("first"), F.max("end").alias("last"))
+        parts = parts.groupBy("key").agg(F.min("start"), F.max("end")).toDF("print", "first", "last")
         found = _search_shards(crowds.attach(distinct, "print", "left_anti"), width)
         found = found.union(crowded.select("print", "copies").join(parts, "print"))
     else:
@@ -93,7 +93,7 @@ def _shared_pieces(work: Workspace, texts: DataFrame, width: int, reach: int) ->
         schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, length int, anchor long"
         cuts = briefly.stage(texts.mapInArrow(partial(_cut, width, reach), schema))
         shared = briefly.summarise(cuts, "anchor", larger_than=1).attach(cuts, F.struct("key", "start"))
-        wanted = work.stage(shared.groupBy("key").agg(F.collect_set(F.struct("start", "length", "anchor")).alias("cuts")))
+        wanted = work.stage(shared.groupBy("key").agg(F.expr("collect_set(struct(start, length, anchor)) AS cuts")))
     pieces = texts.join(wanted, "key").select("key", "content", F.inline(F.sort_array("cuts")))
     pieces = pieces.withColumn("content", F.substring("content", F.col("start") + 1, F.col("length")))
     return work.stage(pieces.select("key", "start", "anchor", "content", fingerprint("content").alias("print")))

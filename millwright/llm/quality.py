@@ -48,7 +48,9 @@ class QualityRules:
     max_languages: int = 500
 
 
-def quality_report(docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None) -> DataFrame:
+def quality_report(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """Per row of `doc_id`, `text` and `lang`: the id and the columns of `MEASURES`, measured on the whole text.
 
     Words are split at ASCII white space. A document fails the base rules with too few words or too many in
@@ -63,7 +65,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules(), truste
     return docs.select("doc_id", _verdict(docs, rules, trusted).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """The documents that `quality_report` keeps, with all their columns."""
     return docs.where(_verdict(docs, rules, trusted)["kept"])
 
@@ -85,7 +89,7 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         counts = work.stage(counts.groupBy("lang", "kind", "item").agg(F.sum("uses").alias("uses")))
         words, shares = counts.where("kind = 'word'"), counts.where("kind != 'word'")
         common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-        medians = shares.groupBy("lang", "kind").agg(F.percentile(F.col("item").cast("int"), 0.5, F.col("uses")).alias("share"))
+        medians = shares.groupBy("lang", "kind").agg(F.expr("percentile(int(item), 0.5, uses) AS share"))
         totals = words.groupBy("lang").agg(F.sum("uses").alias("n_words"))
         profiles = totals.where(F.col("n_words") >= rules.min_profile_words)
         profiles = profiles.join(mapped(common, "item", "uses", "words"), "lang")

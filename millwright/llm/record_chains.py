@@ -26,7 +26,7 @@ def mark_reachable(work: Workspace, candidates: DataFrame) -> DataFrame:
         landed = hops.where("reached").selectExpr("file", "successor AS at", "true AS landed")
         onward = hops.selectExpr("file", "at AS successor", "successor AS further")
         hops = hops.join(landed, ["file", "at"], "left").join(onward, ["file", "successor"], "left")
-        hops = hops.selectExpr("file", "split", "at", "further AS successor", "reached OR landed IS NOT NULL AS reached")
+        hops = hops.selectExpr("file", "split", "at", "further AS successor", "coalesce(landed, reached) AS reached")
     entries = hops.where("reached").selectExpr("file", "split", "at AS entry")
     entered = candidates.join(entries, ["file", "split"], "left").groupBy("file", "split")
     return work.stage(entered.applyInArrow(_mark, f"{CANDIDATES}, reached boolean"))

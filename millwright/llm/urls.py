@@ -97,14 +97,15 @@ def _with_features(urls: DataFrame, suffix_statistics: Sequence[DataFrame], bloc
         return F.regexp_count(text, F.lit(pattern))
 
     query = F.regexp_extract("url", r"\A[^?#]*\?([^#]*)", 1)
-    features = [count("path", "/[^/]"), count("host", r"\."), count("host", "-"), count(query, "[^&;]+"), F.length(query)]
+    depth, n_parameters = count("path", "/[^/]"), count(query, "[^&;]+")
+    features = [depth, count("host", r"\."), count("host", "-"), n_parameters, F.length(query)]
     for part in ("url", "host", "path"):
         digit_ratio = count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1))
         features += [F.length(part), digit_ratio, _entropy(F.col(part))]
     for name, statistics in zip(SUFFIXES, suffix_statistics):
         # One row per suffix in the training sample, so at most `max_rows`.
         urls = urls.join(F.broadcast(statistics), name, "left")
-        features += [F.length(name), F.coalesce(f"{name}_rate", F.lit(block_rate)), F.coalesce(f"{name}_share", F.lit(0))]
+        features += [F.length(name), F.coalesce(f"{name}_rate", F.lit(block_rate)), F.zeroifnull(f"{name}_share")]
     return urls.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 

@@ -45,8 +45,8 @@ def write_warc(
     that tie on the smallest id are told apart by their url, and wholly repeated rows give equal records.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = or_empty("html")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"))
+    rows = rows.withColumn("digest", F.sha2("html", 256))
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     rows = rows.withColumn("record_id", record_id)

@@ -18,8 +18,9 @@ def test_equals_exact_containment_of_all_pairs(request, session, broadcast_bytes
     spark = request.getfixturevalue(session)
     passages = [prose(1000 + size, size) for size in (5, 9, 14, 29, 54, 200, 900)]
     items = list(enumerate([*passages, None, "", "one"]))
-    planted = [form for text in passages for form in (text, edited(text, 1, 1), edited(text, 2, 3), text.partition(" ")[2])]
-    texts = [f"{prose(size, size)}\n{text.replace(' ', ', ')} {prose(1, size)}" for text in planted for size in (0, 300)]
+    planted = [edited(text, n_edits, n_edits) for text in passages for n_edits in (0, 1, 3)]
+    planted += [text.partition(" ")[2] for text in passages]
+    texts = [f"{prose(n, n)}\n{text.replace(' ', ', ')} {prose(1, n)}" for text in planted for n in (0, 300)]
     rows = list(enumerate([*ODD_TEXTS, *texts, f"{prose(5, 50_000)} {passages[0]} {passages[2].title()}"]))
     wanted = [(item_id, shingles(text)) for item_id, text in items]
     expected = [
@@ -38,7 +39,8 @@ def test_ties_and_odd_ids(spark):
     items = documents(spark, [(8, item), (8, item), (5, item)], ITEMS)
     docs = documents(spark, [(1, item), (1, item), (1, "clean"), (None, item), (None, None)])
     hit, clean = (True, 2, 5, 1.0), (False, 0, None, 0.0)
-    assert_same_rows(contamination_report(docs, items), [(1, *hit), (1, *hit), (1, *clean), (None, *hit), (None, *clean)])
+    expected = [(1, *hit), (1, *hit), (1, *clean), (None, *hit), (None, *clean)]
+    assert_same_rows(contamination_report(docs, items), expected)
 
 
 def test_an_empty_benchmark_drops_nothing(spark):

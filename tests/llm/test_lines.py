@@ -47,8 +47,8 @@ def test_equals_comparing_with_every_earlier_line(request, session, min_chars):
 
 
 def test_odd_ids_and_emptied_documents(spark):
-    rows = [(None, "shared\nmine"), (1, "shared\n\nshared"), (1, "shared\n\nshared"), (2, "shared\n "), (3, ""), (4, None)]
+    rows = [(None, "shared\nmine"), *[(1, "shared\n\nshared")] * 2, (2, "shared\n "), (3, ""), (4, None)]
     docs = documents(spark, rows)
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(None, "mine"), (1, "shared\n"), (1, "shared\n"), (3, ""), (4, None)])
+    assert_same_rows(kept.select("doc_id", "text"), [(None, "mine"), *[(1, "shared\n")] * 2, (3, ""), (4, None)])

@@ -26,7 +26,7 @@ def test_base_measures_equal_plain_counting(spark):
     numbered = [f"w{number}" for number in range(40)]
     at_limit, over_limit = (" ".join(["a b c d e", *numbered[skip:], "a b c d e"]) for skip in (0, 1))
     texts = [*ODD_TEXTS, at_limit, over_limit, "x x x x x", "x x x x x x", "a#\n \n \na#\na#\r\n<&>", prose(1, 60_000)]
-    rows = [*enumerate(texts), (None, " ".join(numbered[:9])), (1, " ".join(numbered[:10])), (1, " ".join(numbered[:10]))]
+    rows = [*enumerate(texts), (None, " ".join(numbered[:9])), *[(1, " ".join(numbered[:10]))] * 2]
     report = quality_report(documents(spark, [(*row, None) for row in rows], DOCUMENTS))
     assert_same_rows(report.select(report.columns[:7]), [(doc_id, *base_measures(text or "")) for doc_id, text in rows])
 

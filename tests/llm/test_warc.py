@@ -34,7 +34,8 @@ def small_splits(spark):
 
 def test_round_trip_with_archives_inside_payloads(small_splits, tmp_path):
     # Made-up payloads that imitate records; the first one's chain runs into the next real record.
-    forged = [(record(b"x" * 300) * 30)[:-4].decode(), "WARC/1.", "WARC/1.1\r\nContent-Length: 999999\r\n\r\nWARC/1.\nWARC/1."]
+    forged = [(record(b"x" * 300) * 30)[:-4].decode(), "WARC/1."]
+    forged += ["WARC/1.1\r\nContent-Length: 999999\r\n\r\nWARC/1.\nWARC/1."]
     texts = [*forged, *ODD_TEXTS, prose(1, 4000), *[prose(seed, 30) for seed in range(20)]]
     rows = [(number, f"http://example.org/{number}/WARC/1.1", text) for number, text in enumerate(texts)]
     write_warc(documents(small_splits, [*rows, (None, None, "a"), (99, "a\r\nb", "b")], PAGES), f"{tmp_path}/out")
