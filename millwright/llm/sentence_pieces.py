@@ -63,7 +63,7 @@ def encode_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = MarkedWords(model.value)
         begin, end = ([token] if token >= 0 else [] for token in (words.processor.bos_id(), words.processor.eos_id()))
-        for batch in slices(batches, "text", TEXT_SLICE_BYTES):
+        for batch in slices(batches, "text", TEXT_SLICE_BYTES // 2):
             ids = encode_texts(batch["text"], words, table, begin, end)
             rows = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(unpack_ids(ids)[1]), "ids": ids})
             for part in slices([rows], "ids"):
