@@ -243,7 +243,7 @@ def _rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _settings(query: Callable, assignments: Sequence[str]) -> dict:
     """`NAME=VALUE` texts as arguments of the types that the query declares."""
-    parameters = inspect.signature(query).parameters.values()
+    _, _, *parameters = inspect.signature(query).parameters.values()
     readers = {each.name: PARAMETER_TYPES[each.annotation] for each in parameters if each.annotation in PARAMETER_TYPES}
     texts = dict(assignment.partition("=")[::2] for assignment in assignments)
     if unknown := texts.keys() - readers.keys():

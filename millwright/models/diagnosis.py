@@ -45,7 +45,8 @@ def logs_with_symptoms(readings: DataFrame, logs: DataFrame) -> DataFrame:
 def usual_spellings(logs: DataFrame) -> dict[str, str]:
     """Every cause in the logs, without case and outer spaces, with its most frequent spelling: the model's labels."""
     spellings = logs.where("issue_type IS NOT NULL").groupBy("issue_type").count()
-    return dict(sorted(spellings.groupBy(_cause()).agg(last_by(F.col("issue_type"), ["count", "issue_type"])).collect()))
+    usual = spellings.groupBy(_cause()).agg(last_by(F.col("issue_type"), ["count", "issue_type"]))
+    return dict(sorted(usual.collect()))
 
 
 def issue_type_model(

@@ -22,7 +22,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     Returns each `partition` with its `files_before`, `bytes_before` and whether it was `rewritten`.
     A stop midway leaves the last version in place. Earlier versions expire at once.
     """
-    sizes = _files(table).groupBy("partition").agg(F.count("*").alias("files_before"), F.sum("size").alias("bytes_before"))
+    figures = [F.count("*").alias("files_before"), F.sum("file_size").alias("bytes_before")]
+    sizes = _files(table).groupBy("partition").agg(*figures)
     sizes = sizes.withColumn("bound", F.ceil(F.col("bytes_before") / target_bytes))
     sizes = sizes.withColumn("rewritten", F.col("files_before") > F.col("bound"))
     sizes, scattered = stage_and_measure(sizes, F.collect_list(F.when(F.col("rewritten"), F.col("partition"))))
@@ -60,7 +61,7 @@ def sensor_table_compaction(
 
 
 def _files(table: Table) -> DataFrame:
-    return table.read().select(_partition(table), "_metadata.file_path", F.expr("_metadata.file_size AS size")).distinct()
+    return table.read().select(_partition(table), "_metadata.file_path", "_metadata.file_size").distinct()
 
 
 def _partition(table: Table) -> Column:

@@ -155,7 +155,8 @@ def load_files(lake: Lake, files: DataFrame, feeds: Sequence[Feed] | None = None
     """Append the sound records of new files, of all feeds or only of `feeds`, to bronze and quarantine the others."""
 
     def hand_out(records: DataFrame, batch: Batch) -> None:
-        shares = {landed_table(lake, feed): add_lineage(feed_rows(records, feed), F.col("source_file")) for feed in FEEDS}
+        landed = {landed_table(lake, feed): feed_rows(records, feed) for feed in FEEDS}
+        shares = {table: add_lineage(rows, F.col("source_file")) for table, rows in landed.items()}
         shares[quarantine_table(lake)] = refused_records(records)
         run_concurrently(lake.spark, lambda table: table.append(shares[table], batch), shares)
 

@@ -82,7 +82,8 @@ def _refresh_gold(lake: Lake, limits: Limits, batch: Batch | None = None) -> Non
         if name == "sensor_anomalies":
             above = "_".join(f"{limit:g}".replace(".", "p") for limit in limits.by_channel().values())
             table = lake.table("state", f"readings_above_{above}", partitioning=Partitioning.by_day("timestamp"))
-            return sensor_anomalies(fleet.machines, _follow(lake, table, lambda new: new.where(is_flagged(limits))), limits)
+            flagged = _follow(lake, table, lambda readings: readings.where(is_flagged(limits)))
+            return sensor_anomalies(fleet.machines, flagged, limits)
         return gold_rows(fleet, name)
 
     run_concurrently(lake.spark, lambda name: gold_table(lake, name).replace(rows(name), batch), GOLD)
@@ -92,5 +93,6 @@ def _follow(lake: Lake, table: Table, derive: Callable[[DataFrame], DataFrame])
     """The rows of a table that is derived from the readings day by day, redone for the days that changed."""
     source = silver_table(lake, SENSOR)
     days = source.partitions(changed_since=table.batches().get("silver_version", 0))
-    table.replace_partitions(days, derive(source.read(partitions=days)), Batch("silver_version", source.version().number))
+    batch = Batch("silver_version", source.version().number)
+    table.replace_partitions(days, derive(source.read(partitions=days)), batch)
     return table.read()

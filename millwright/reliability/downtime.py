@@ -37,23 +37,27 @@ def downtime_pareto(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def down_seconds(logs: DataFrame, first_day: date, periods: int, days_each: int) -> DataFrame:
-    """Per machine and `period_start`: the seconds of that period which at least one stop covers.
+def stop_spans(logs: DataFrame) -> DataFrame:
+    """When each dated log stops its machine: `begin` and exclusive `end`, in seconds of the epoch."""
+    begin = F.unix_seconds("maintenance_date")
+    return dated_logs(logs).select("machine_id", begin.alias("begin"), (begin + stop_seconds()).alias("end"))
+
 
-    Stops are cut at the periods' boundaries and reduced to the longest per starting second, so a window
-    holds at most one row per second of a period. Each stop then adds what reaches beyond all earlier ones.
+def covered_seconds(spans: DataFrame, first_day: date, periods: int, days_each: int, name: str) -> DataFrame:
+    """Per machine and `period_start`, in the column `name`: the seconds of that period which at least one span covers.
+
+    Spans are cut at the periods' boundaries and reduced to the longest per starting second, so a window
+    holds at most one row per second of a period. Each span then adds what reaches beyond all earlier ones.
     """
-    length = days_each * DAY
-    begin = seconds_between(midnight(first_day), "maintenance_date")
-    stops = dated_logs(logs).select(
-        "machine_id",
-        *[
-            F.least(F.greatest(bound, F.lit(0)), F.lit(periods * length)).cast("bigint").alias(name)
-            for name, bound in (("begin", begin), ("end", begin + stop_seconds()))
-        ],
-    )
+    length, origin = days_each * DAY, F.unix_seconds(midnight(first_day))
+    clamped = {
+        bound: F.least(F.greatest(F.col(bound) - origin, F.lit(0)), F.lit(periods * length)).cast("bigint")
+        for bound in ("begin", "end")
+    }
     pieces = (
-        stops.where("begin < end")
+        spans.where("begin < end")
+        .withColumns(clamped)
+        .where("begin < end")
         .withColumn("period", F.expr(f"explode(sequence(begin DIV {length}, (end - 1) DIV {length}))"))
         .groupBy("machine_id", "period", F.expr(f"greatest(begin, period * {length}) AS begin"))
         .agg(F.expr(f"max(least(end, (period + 1) * {length})) AS end"))
@@ -62,7 +66,11 @@ def down_seconds(logs: DataFrame, first_day: date, periods: int, days_each: int)
     added = F.greatest(F.col("end") - F.greatest("begin", F.max("end").over(earlier)), F.lit(0))
     covered = pieces.withColumn("added", added).groupBy("machine_id", "period").agg(F.sum("added").alias("seconds"))
     period_start = F.date_add(F.lit(first_day), F.col("period").cast("int") * days_each)
-    return covered.select("machine_id", period_start.alias("period_start"), F.col("seconds").alias("down_seconds"))
+    return covered.select("machine_id", period_start.alias("period_start"), F.col("seconds").alias(name))
+
+
+def down_seconds(logs: DataFrame, first_day: date, periods: int, days_each: int) -> DataFrame:
+    return covered_seconds(stop_spans(logs), first_day, periods, days_each, "down_seconds")
 
 
 def weekly_availability(machines: DataFrame, logs: DataFrame, first_monday: date, weeks: int) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet
 from millwright.functions.calendar import week_start
-from millwright.functions.measures import stop_seconds
+from millwright.functions.measures import stop_seconds, total
+from millwright.operators.joins import stack
 from millwright.operators.series import Series
-from millwright.reliability.downtime import weekly_availability
+from millwright.reliability.downtime import covered_seconds, stop_spans, weekly_availability
 from millwright.reports.production import plausible_days, usual_output
-from millwright.settings import HOUR, PERIOD_START, PERIOD_WEEKS
+from millwright.settings import DAY, HOUR, PERIOD_START, PERIOD_WEEKS
+from millwright.sources.archive import read_machine_ratings, read_planned_shifts
 
 
 def equipment_effectiveness(
@@ -24,16 +26,8 @@ def equipment_effectiveness(
     A machine has one row per week in the window, so the calendar bounds it.
     """
     fleet = Fleet(spark, folder)
-    output = (
-        plausible_days(fleet.production)
-        .groupBy("machine_id", week_start("date").alias("week_start"))
-        .agg(
-            F.expr("sum(double(units_produced)) AS units"),
-            F.expr("sum(double(units_produced - defect_count)) AS good_units"),
-            F.max("units_produced").alias("best_day"),
-        )
-        .withColumn("capacity", 7.0 * F.max("best_day").over(Window.partitionBy("machine_id")))
-    )
+    capacity = 7.0 * F.max("best_day").over(Window.partitionBy("machine_id"))
+    output = _weekly_output(fleet.production).withColumn("capacity", capacity)
     running = weekly_availability(fleet.machines, fleet.logs, first_monday, weeks)
     return running.join(output, ["machine_id", "week_start"]).selectExpr(
         "machine_id",
@@ -45,6 +39,39 @@ def equipment_effectiveness(
     )
 
 
+def planned_effectiveness(
+    spark: SparkSession, archive: str, first_monday: date = PERIOD_START, weeks: int = PERIOD_WEEKS
+) -> DataFrame:
+    """OEE against the shift plan and the rated output, for each machine in each week in which it was meant to run.
+
+    Overlapping shifts count once, and a stop only as far as it falls into one. A week without plausible
+    production made nothing. `performance` and `oee` are null for a machine without a positive rating.
+    """
+    fleet, keys = Fleet(spark, archive), ["machine_id", "week_start"]
+    shifts = read_planned_shifts(spark, archive).where("machine_id IS NOT NULL")
+    shifts = shifts.selectExpr("machine_id", "unix_seconds(starts_at) AS begin", "unix_seconds(ends_at) AS end")
+    stops = stop_spans(fleet.logs)
+    covers = {"planned_seconds": shifts, "down": stops, "either": shifts.unionByName(stops)}
+    seconds = stack(covered_seconds(spans, first_monday, weeks, 7, name) for name, spans in covers.items())
+    ratings = read_machine_ratings(spark, archive).selectExpr("machine_id", f"rated_daily_units / {DAY} AS rate")
+    return (
+        seconds.groupBy("machine_id", F.col("period_start").alias("week_start"))
+        .agg(*[total(name).alias(name) for name in covers])
+        .where("planned_seconds > 0")
+        .join(_weekly_output(fleet.production), keys, "left")
+        .join(ratings.where("rate > 0"), "machine_id", "left")
+        .selectExpr(
+            *keys,
+            "planned_seconds",
+            "either - down AS running_seconds",
+            "running_seconds / planned_seconds AS availability",
+            "try_divide(zeroifnull(units), rate * running_seconds) AS performance",
+            "good_units / units AS quality",
+            "zeroifnull(good_units) / (rate * planned_seconds) AS oee",
+        )
+    )
+
+
 def lost_output_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """The units that each cause of repair cost each plant, so that an hour on a fast machine weighs more.
 
@@ -71,3 +98,15 @@ def lost_output_by_cause(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("coalesce(sum(hours * usual_units / 24), 0) AS lost_units"),
         )
     )
+
+
+def _weekly_output(production: DataFrame) -> DataFrame:
+    return (
+        plausible_days(production)
+        .groupBy("machine_id", week_start("date").alias("week_start"))
+        .agg(
+            F.expr("sum(double(units_produced)) AS units"),
+            F.expr("sum(double(units_produced - defect_count)) AS good_units"),
+            F.max("units_produced").alias("best_day"),
+        )
+    )

@@ -137,6 +137,10 @@ FACT_FEEDS = (SENSOR, MAINTENANCE, PRODUCTION)
 # The register's change log: the whole register row as it was after each change.
 MACHINE_UPDATES = schema(schema(update_id=INTEGER), MACHINES.raw, changed_at=TIME)
 
+# What a machine makes in 24 hours at its ideal rate, and when it is meant to run.
+MACHINE_RATINGS = schema(machine_id=INTEGER, rated_daily_units=INTEGER)
+PLANNED_SHIFTS = schema(shift_id=INTEGER, machine_id=INTEGER, starts_at=TIME, ends_at=TIME)
+
 # CSV files as they arrive in the landing zone, one row per file.
 LANDING_FILES = schema(file_id=INTEGER, feed=TEXT, file_name=TEXT, csv_text=TEXT, received_at=TIME)
 

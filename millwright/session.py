@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing text costs far more than opening a file, so modest inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # Listing a few months of daily partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the default INT96, this encoding has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps the compiled cleaning code, which nearly every job and micro-batch runs, from being evicted.

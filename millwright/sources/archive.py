@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millwright.schemas import LANDING_FILES, MACHINE_UPDATES, Feed
+from millwright.schemas import LANDING_FILES, MACHINE_RATINGS, MACHINE_UPDATES, PLANNED_SHIFTS, Feed
 from millwright.session import use_utc
 
 
@@ -15,6 +15,14 @@ def read_machine_updates(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "machine_updates", MACHINE_UPDATES)
 
 
+def read_machine_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, "machine_ratings", MACHINE_RATINGS)
+
+
+def read_planned_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, "planned_shifts", PLANNED_SHIFTS)
+
+
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "landing_files", LANDING_FILES)
 

@@ -47,7 +47,8 @@ def plan_loads(ledger: Table, arrivals: DataFrame, first_days: Sequence[date]) -
     ends = [end for end in ends if end < latest and (reached is None or end > reached)]
     loads += [Load(number, *span) for number, span in enumerate(pairwise([reached, *ends, latest]), number)]
     listed = F.from_json(F.lit(json.dumps(loads)), "array<array<bigint>>")
-    ledger.replace(ledger.spark.range(1, numPartitions=1).select(listed.alias("loads"), F.expr(f"{n_rows}L AS covered")))
+    entry = [listed.alias("loads"), F.lit(n_rows).cast("bigint").alias("covered")]
+    ledger.replace(ledger.spark.range(1, numPartitions=1).select(*entry))
     return loads
 
 

@@ -137,7 +137,7 @@ class PlainTable(StoredTable):
     def read(self) -> DataFrame:
         rows = self.spark.read.load(self.path, self.table_format, header=True, multiLine=True)
         rows = self.partitioning.ensure(rows) if self.partitioning else rows
-        return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema]) if self.schema else rows
+        return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema or []] or "*")
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> None:
         """Make `rows` the table's content. If `audit` raises, the batch does not count as complete."""
@@ -148,7 +148,8 @@ class PlainTable(StoredTable):
         self._check(rows.schema, self.schema, "declared")
         options = {"format": self.table_format, "mode": "overwrite", "header": True, "partitionOverwriteMode": "static"}
         self._writer(rows).save(self.path, **options)
-        if self.partitioning and not any("=" in name and NULL_PARTITION not in name for name in self._files.children("")):
+        values = {_partition_of(name) for name in self._files.children("") if "=" in name}
+        if self.partitioning and values <= {NULL_PARTITION}:
             # Without any partition value, readers could not infer the columns or the partition column's type.
             rows.write.save(self.path, **options)
         if audit:

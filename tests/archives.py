@@ -8,9 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from millwright.schemas import FEEDS, LANDING_FILES, MACHINE_UPDATES, MACHINES, SENSOR
+from millwright.schemas import FEEDS, LANDING_FILES, MACHINE_RATINGS, MACHINE_UPDATES, MACHINES, PLANNED_SHIFTS, SENSOR
 
 SCHEMAS = {feed.name: feed.raw for feed in FEEDS} | {"machine_updates": MACHINE_UPDATES, "landing_files": LANDING_FILES}
+SCHEMAS |= {"machine_ratings": MACHINE_RATINGS, "planned_shifts": PLANNED_SHIFTS}
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us")}
 SENSOR_HEADER = ",".join(SENSOR.source_columns)
 NOON = datetime(2024, 3, 1, 12)
@@ -114,6 +115,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         labels = [pick.choice(choices) for choices in (["lathe"], ["North", "North", "South"], ["Acme"])]
         return *[mostly(label, ODD_LABELS) for label in labels], mostly("2020-01-01", ODD_DATES)
 
+    def shift(number: int) -> tuple:
+        start, length = instant(), timedelta(hours=pick.choice([8, 8, 72, 0, -8]))
+        return number, machine_id(), *[pick.choice([time] * 9 + [None]) for time in (start, start + length)]
+
     readings, logs, records = [], [], []
     for number in range(1200):
         levels = [
@@ -152,6 +157,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "production_output": with_copies(records),
         "machine_updates": updates + updates[::7],
         "landing_files": files,
+        "machine_ratings": [(1, 900), (2, 0), (3, None), (4, -1), (8, 50)],
+        "planned_shifts": [shift(number) for number in range(200)],
     }
 
 

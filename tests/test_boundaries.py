@@ -75,7 +75,7 @@ def test_only_the_last_update_of_an_instant_counts_and_only_if_it_changes_someth
 
 def test_spells_are_rounded_up_to_days_and_censored_at_the_reporting_time(spark, archive):
     times = [at(*offset, REPORTING_TIME) for offset in ((-96, -1), (-72, -1), (-48, 0), (-48, 0), (0, 0))]
-    folder = archive(machines=[machine(1)], maintenance_logs=[log(number, 1, time) for number, time in enumerate(times)])
+    folder = archive(machines=[machine(1)], maintenance_logs=[log(n, 1, time) for n, time in enumerate(times)])
     expected = [("lathe", 1, 3, 1, 0, 2 / 3), ("lathe", 2, 2, 1, 1, 1 / 3)]
     assert_same_rows(maintenance_survival_curve(spark, folder), expected)
 

@@ -120,8 +120,10 @@ def test_defect_regression_is_the_least_squares_fit(inputs):
 
 
 def test_the_service_interval_minimises_the_downtime_rate(spark):
-    cases = [(2.5, 20.0, 1.0, 8.0), (1.3, 9.0, 2.0, 9.0), (40.0, 7.0, 1.0, 2.0), (0.8, 20.0, 1.0, 8.0), (3.0, 5.0, 4.0, 4.0)]
-    types = spark.createDataFrame([*cases, (2.0, 9.0, None, 1.0)], ["shape", "scale_days", "service_hours", "repair_hours"])
+    cases = [(2.5, 20.0, 1.0, 8.0), (1.3, 9.0, 2.0, 9.0), (40.0, 7.0, 1.0, 2.0)]
+    cases += [(0.8, 20.0, 1.0, 8.0), (3.0, 5.0, 4.0, 4.0)]
+    columns = ["shape", "scale_days", "service_hours", "repair_hours"]
+    types = spark.createDataFrame([*cases, (2.0, 9.0, None, 1.0)], columns)
     found = {row[:4]: row[4:] for row in as_tuples(with_best_interval(types, 365))}
     assert found[2.0, 9.0, None, 1.0] == (None, None)
     step, days = 1e-4, np.arange(1, 3_650_001) * 1e-4

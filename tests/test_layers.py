@@ -82,8 +82,10 @@ def test_a_plain_lake_resumes_too_and_opens_with_plain_spark(spark, awkward_flee
     plain = PlainLake(spark, str(tmp_path))
     with stopped_before_publishing("gold/machine_health"):
         run_lake(plain, source)
-    assert_same_rows(run_lake(plain, source, resume=True).where("NOT reused").select("table_name"), [("machine_health",)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/gold/machine_health"), defined(awkward_fleet, "gold_machine_health"))
+    rewritten = run_lake(plain, source, resume=True).where("NOT reused")
+    assert_same_rows(rewritten.select("table_name"), [("machine_health",)])
+    opened = spark.read.parquet(f"{tmp_path}/gold/machine_health")
+    assert_same_rows(opened, defined(awkward_fleet, "gold_machine_health"))
 
 
 def test_rows_without_an_arrival_time_arrive_at_load_time(lake, tmp_path):

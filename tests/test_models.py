@@ -195,7 +195,7 @@ def test_the_stored_model_is_measured_and_then_used_for_the_worklist(spark, cloc
 
 
 def test_spellings_of_one_cause_are_learned_as_its_usual_one(spark):
-    logs = spark.range(200).selectExpr("CASE id WHEN 0 THEN 'WEAR ' WHEN 1 THEN 'heat' WHEN 2 THEN NULL ELSE 'Wear' END")
+    logs = spark.range(200).selectExpr("decode(id, 0, 'WEAR ', 1, 'heat', 2, NULL, 'Wear')")
     assert usual_spellings(logs.toDF("issue_type")) == {"heat": "heat", "wear": "Wear"}
 
 
@@ -206,7 +206,8 @@ def test_a_clear_cause_with_half_a_percent_of_the_logs_is_predicted(spark, archi
         logs.append(log(number, number, repair, "leak" if is_rare else "wear"))
         for days in range(1, 6):
             levels = {"pressure": 130} if is_rare else {"vibration": 3}
-            readings.append(reading(10 * number + days, number, repair - timedelta(days), **(levels if days < 3 else {})))
+            worn = levels if days < 3 else {}
+            readings.append(reading(10 * number + days, number, repair - timedelta(days), **worn))
     diagnosed = issue_type_model(spark, archive(sensor_readings=readings, maintenance_logs=logs))
     assert_same_rows(diagnosed.select("log_id", "predicted_issue"), [(1000, "leak"), (1001, "wear")])
 

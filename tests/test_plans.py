@@ -100,7 +100,8 @@ def test_a_third_of_the_rows_on_one_machine_and_instant_is_spread(skew_session):
 
 
 def test_spark_prunes_the_days_of_stored_tables(spark, awkward_fleet, silver_lake, lake, plan_of):
-    assert re.search(r"PartitionFilters: .*day_of_timestamp\S* >= 2024-04-01", plan_of(top_risk_machines(spark, silver_lake)))
+    one_week = plan_of(top_risk_machines(spark, silver_lake))
+    assert re.search(r"PartitionFilters: .*day_of_timestamp\S* >= 2024-04-01", one_week)
     assert_same_rows(top_risk_machines(spark, silver_lake), defined(awkward_fleet, "top_risk_machines"))
     sensor_daily_backfill(spark, silver_lake, lake)
     lake.create_views()

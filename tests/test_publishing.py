@@ -69,7 +69,8 @@ def test_the_gate_names_every_fault_and_passes_the_rest(spark, archive, lake):
     rows = [reading(1, temperature=-5, vibration=0), reading(2, 9, NOON + second, rpm=-1), reading(3, None, None)]
     records = [record(4, units=5, defects=5), record(5, units=None), record(6, day="2019-12-31", units=0)]
     folder = archive(machines=[machine(1)], sensor_readings=rows, production_output=records)
-    faults = [(2, "future,negative,unknown_machine"), (3, "undated,unknown_machine"), (6, "before_install,excess_defects")]
+    faults = [(2, "future,negative,unknown_machine"), (3, "undated,unknown_machine")]
+    faults += [(6, "before_install,excess_defects")]
     assert_same_rows(silver_quality_gate(spark, folder, lake).select("row_id", "faults"), faults)
     assert_same_rows(passed_table(lake, SENSOR).read().select("reading_id"), [(1,)])
     assert ("sensor", "unknown_machine", 2) in as_tuples(lake.table("audit", "quality_gate").read())

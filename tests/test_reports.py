@@ -10,7 +10,7 @@ from millwright.operators.cleaning import clean, drop_copies
 from millwright.plans.gold import gold_rows
 from millwright.quality.column_types import schema_check
 from millwright.reliability.downtime import downtime_reconciliation, machine_availability
-from millwright.reliability.effectiveness import equipment_effectiveness, lost_output_by_cause
+from millwright.reliability.effectiveness import equipment_effectiveness, lost_output_by_cause, planned_effectiveness
 from millwright.reliability.workshop import repair_crew_load
 from millwright.schemas import SENSOR
 from millwright.signals.drift import sensor_rolling_baseline
@@ -108,6 +108,17 @@ def test_effectiveness_is_the_product_of_its_three_parts(spark, archive):
     assert_same_rows(equipment_effectiveness(spark, folder), [(1, MONDAY, 0.5, 0.4, 0.9, 0.5 * 0.4 * 0.9)])
 
 
+def test_only_stops_within_planned_shifts_lower_planned_effectiveness(spark, archive):
+    start = datetime(2024, 3, 4, 6)
+    folder = archive(
+        planned_shifts=[(1, 1, start, start + 8 * HOUR), (2, 1, start + 4 * HOUR, start + 12 * HOUR)],
+        maintenance_logs=[log(1, time=start + 9 * HOUR, hours=10)],
+        production_output=[record(1, 1, MONDAY, 45, 9)],
+        machine_ratings=[(1, 240)],
+    )
+    assert_same_rows(planned_effectiveness(spark, folder), [(1, MONDAY, 12 * 3600, 9 * 3600, 0.75, 0.5, 0.8, 0.3)])
+
+
 def test_downtime_days_are_reconciled_with_the_logs(spark, archive):
     units = {1: None, 2: 50, 3: 50, 4: None}
     records = [record(day, 1, date(2024, 3, day), made) for day, made in units.items()]
@@ -126,7 +137,8 @@ def test_a_repair_occupies_its_crew_on_every_day_that_it_lasts(spark, archive):
     logs = [log(number, 1, datetime(2024, 3, 1, 22), hours=30) for number in range(3)]
     logs += [log(3, 1, datetime(2024, 3, 3, 12), hours=12)]
     found = repair_crew_load(spark, archive(machines=[machine(1)], maintenance_logs=logs))
-    assert_same_rows(found.select(F.day("day"), "repairs_begun", "peak_open_repairs"), [(1, 3, 3), (2, 0, 3), (3, 1, 3)])
+    expected = [(1, 3, 3), (2, 0, 3), (3, 1, 3)]
+    assert_same_rows(found.select(F.day("day"), "repairs_begun", "peak_open_repairs"), expected)
 
 
 def test_each_second_down_is_lost_once_and_to_the_stop_that_began_first(spark, archive):
