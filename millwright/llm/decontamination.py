@@ -107,26 +107,38 @@ def find_items(
         return stage(verified.select("doc_id", "item.item_id", "containment", "doc"))
 
 
-def _signatures(texts: DataFrame, shingle_words: int, share: Column) -> DataFrame:
-    """One row per value of each document's signature, whose length is `share` of its partition's `ceiling`."""
-    hashed = _with_shingles(texts, shingle_words).select("doc", _ascending_hashes(F.col("shingles")).alias("hashes"))
-    hashed = hashed.withColumn("ceiling", _partition_bounds(F.size("hashes"))[1])
-    signature = F.slice("hashes", 1, F.ceil(share * F.col("ceiling")).cast("int"))
-    return hashed.select("doc", "ceiling", F.posexplode(signature).alias("rank", "hash"))
+def _signatures(texts: DataFrame, width: int, share: Column) -> DataFrame:
+    """One row per value of each document's signature, whose length is `share` of its partition's `ceiling`.
+
+    Hashes are uniform, so a hash's size tells its expected `rank` and no document needs sorting.
+    """
+    rows = texts.select("doc", _words().alias("words")).withColumn("size", _n_shingles(width))
+    rows = rows.withColumn("ceiling", _partition_bounds(F.col("size"))[1])
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    rows = rows.withColumn("hash", F.xxhash64(*[F.get("words", F.col("start") + step) for step in range(width)]))
+    rows = rows.withColumn("rank", (F.col("hash") / 2.0**64 + 0.5) * F.col("size"))
+    return rows.where(F.col("rank") < share * F.col("ceiling")).select("doc", "ceiling", "rank", "hash")
 
 
 def _partition_bounds(size: Column) -> tuple[Column, Column]:
     """The lower and upper bound of the geometric size partition that holds `size`."""
-    partition = F.floor(F.log(PARTITION_RATIO, F.greatest(size, F.lit(1))))
+    # Were this nullable, Spark would infer a null filter from later comparisons and split each text again for it.
+    partition = F.coalesce(F.floor(F.log(PARTITION_RATIO, size)), F.lit(0))
     return F.pow(PARTITION_RATIO, partition), F.pow(PARTITION_RATIO, partition + 1)
 
 
 def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
     """Add `shingles`: one struct of words per position in `text`."""
-    rows = rows.withColumn("words", F.array_remove(F.split(F.lower(or_empty("text")), r"[^\p{L}\p{M}\p{N}]+"), ""))
-    count = F.greatest(F.size("words") - width + 1, F.lit(1))
-    shifted = [F.slice("words", start + 1, count).alias(f"word_{start}") for start in range(width)]
-    return rows.withColumn("shingles", F.arrays_zip(*shifted))
+    shifted = [F.slice("words", start + 1, _n_shingles(width)).alias(f"word_{start}") for start in range(width)]
+    return rows.withColumn("words", _words()).withColumn("shingles", F.arrays_zip(*shifted))
+
+
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower(or_empty("text")), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def _n_shingles(width: int) -> Column:
+    return F.greatest(F.size("words") - width + 1, F.lit(1))
 
 
 def _ascending_hashes(shingles: Column) -> Column:
