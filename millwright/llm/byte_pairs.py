@@ -63,7 +63,8 @@ class WordsAndStops:
 def encode_byte_pairs(docs: DataFrame, tokenizer_path: str, end_id: int, table_chunks: int = TABLE_CHUNKS) -> DataFrame:
     """Per row: `doc_id` and packed `ids`, the library's for the whole text followed by `end_id`.
 
-    A null or empty text has only the end id. Rows with null or repeated ids are encoded like any other.
+    A null or empty text has only the end id, and a long one is never truncated. Rows with null or repeated
+    ids are encoded like any other, and no rows give none. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

@@ -61,6 +61,7 @@ def find_items(
     Texts of any length are searched whole. One with fewer words than a shingle is a single shingle, so
     such an item matches only a document of the same words. Null and wordless texts match nothing. Null
     ids are reported as they are, rows equal in id and text count once, and an empty table finds nothing.
+    Other columns are ignored.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")

@@ -55,7 +55,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     confidence among these. Labels are sorted and joined by commas.
 
     A null or empty text has no words, no labels and a score of 0. Long texts are scanned whole. Every row
-    gets its own result, whatever its id, and no rows give none.
+    gets its own result, whatever its id, and no rows give none. Other columns are ignored.
     """
     rules = read_rules() if rules is None else rules
     rows = docs.select("doc_id", _words(or_empty("text")).alias("words"))

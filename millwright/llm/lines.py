@@ -32,7 +32,7 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     A null text stays null and has no lines. Rows without id come last, and rows that share an id are
     ordered by a hash of their text. Rows equal in id and text are one document, and each gets its
-    result. No rows give none.
+    result. No rows give none. Other columns are ignored.
     """
     return _deduped(docs.select("doc_id", "text"), min_chars).select("row.doc_id", "text", "n_lines", "n_removed")
 

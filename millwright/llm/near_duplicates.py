@@ -17,15 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import (
-    Words,
-    from_bytes,
-    offsets_of,
-    run_bounds,
-    slices,
-    split_words,
-    to_bytes,
-)
+from millwright.llm.arrays import Words, from_bytes, offsets_of, run_bounds, slices, split_words, to_bytes
 from millwright.llm.columns import fingerprint, or_empty
 from millwright.llm.components import connected_components
 from millwright.llm.group_links import BLOCK_ROWS, link_members
@@ -74,7 +66,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Null and wordless texts are linked with nothing. So are rows without id, which are kept and have no
     component. Rows that share an id are one vertex with the links of all their texts, and each gets a
-    result. No rows give none.
+    result. No rows give none. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as work:
         sketches = _sketches(work, docs, similarity)

@@ -51,6 +51,7 @@ def remove_repeated_passages(
 
     Null and short texts lose nothing, and long ones are searched whole. Ids do not matter: rows with a
     null or repeated id are documents like any other, so repeated rows repeat each other. No rows give none.
+    Other columns are ignored.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), document_key().alias("key"), or_empty("text").cast("binary").alias("content")

@@ -60,7 +60,7 @@ def quality_report(
 
     A null text has no words and fails. A null `lang` is judged like any other; a named language with too
     little text for a profile is held to the base rules only. Every row gets its own verdict, whatever its
-    id, and no rows give none.
+    id, and no rows give none. Equally common words are ranked by spelling. Other columns are ignored.
     """
     return docs.select("doc_id", _verdict(docs, rules, trusted).alias("verdict")).select("doc_id", "verdict.*")
 

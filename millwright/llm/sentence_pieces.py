@@ -54,7 +54,8 @@ def encode_pieces(
     text that the ids decode to.
 
     A null or empty text has only the begin and end ids. Texts of any length are encoded whole.
-    Every row gets its own result, also one with a null or repeated id; no rows give none.
+    Every row gets its own result, also one with a null or repeated id; no rows give none. Other
+    columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

@@ -35,9 +35,9 @@ def write_token_files(encoded: DataFrame, folder: str, max_bits: int = 18, block
     No code word exceeds `max_bits`. Ids must be below `ID_LIMIT`, which bounds the collected counts.
     Documents are coded before they are sorted, so only compressed bytes are shuffled.
 
-    Every row is stored whole, repeated ones too. Null ids count as none. Rows without `doc_id` come
-    first, and rows that share one are ordered by a hash of their ids. No rows give an empty folder
-    that can be read.
+    Every row is stored whole, long and repeated ones too. Null ids count as none. Rows without `doc_id`
+    come first, and rows that share one are ordered by a hash of their ids. No rows give an empty folder
+    that can be read. Other columns are ignored.
     """
     spark = encoded.sparkSession
     with workspace(spark) as work:

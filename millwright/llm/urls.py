@@ -45,6 +45,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, bloc
 
     A null url, or one without "://", has an empty host and path and is left to the model. Urls of any
     length are read whole. Every row gets its own verdict, whatever its id, and no rows give none.
+    Other columns are ignored.
     """
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("score") > block_above, "block").otherwise("allow")
     for name in sorted(rules, key=lambda name: (len(name), name.index("/"))):

@@ -43,6 +43,7 @@ def write_warc(
     A null html is an empty payload, and payloads of any size are written whole. A null url or id leaves
     its header out, and line breaks in a url are percent-encoded. A null id counts as the largest. Rows
     that tie on the smallest id are told apart by their url, and wholly repeated rows give equal records.
+    No rows give an empty archive. Other columns are ignored. Spark names the files `part-*.txt`.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"))
