@@ -18,6 +18,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds((np.cumsum(lengths) - lengths) // size)):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's allocator holds in reserve; an idle worker would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import from_bytes, slices, to_bytes
+from millwright.llm.arrays import from_bytes, release_memory, slices, to_bytes
 from millwright.llm.workspace import workspace
 
 ID_TYPE = np.dtype("<u4")
@@ -100,8 +100,7 @@ def _top_tiers(chunks: DataFrame, max_chunks: int) -> list[int]:
 
 def _cut(texts: pa.Array, segmenter: Segmenter) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in order, and the offsets of the texts among them."""
-    # Arrow's allocator would otherwise hold on to the large hash tables of earlier slices.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     data, offsets = to_bytes(segmenter.prepare(texts))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = is_cut[segmenter.cuts(data)] = True

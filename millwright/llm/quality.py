@@ -16,6 +16,7 @@ from millwright.llm.columns import or_empty
 from millwright.llm.workspace import workspace
 
 REPEAT_WINDOW = 5
+SUMMED_BYTES = 12 << 20
 CLASSES = ("space", "symbol", "stop", "lower", "upper", "caseless", "digit", "punctuation", "other")
 CLASS_OF_CHARACTERS = {" \t\n\v\f\r": "space", "#*$%&|<>": "symbol", ".,;:": "stop"}
 # By Unicode general category, or else by its first letter.
@@ -172,11 +173,10 @@ def _nearest_profile(
 def _count(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language and batch: the uses of each word, and the documents with each share of a character class."""
     classes = _class_table()
-    for batch in batches:
+    for batch in slices(batches, "text", SUMMED_BYTES):
         counts = [part for piece in slices([batch], "text") for part in _count_slice(piece, classes, rules)]
-        if counts:
-            sums = pa.Table.from_batches(counts).group_by(["lang", "kind", "item"], use_threads=False)
-            yield from sums.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"}).to_batches()
+        sums = pa.Table.from_batches(counts).group_by(["lang", "kind", "item"], use_threads=False)
+        yield from sums.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"}).to_batches()
 
 
 def _count_slice(batch: pa.RecordBatch, classes: np.ndarray, rules: QualityRules) -> Iterator[pa.RecordBatch]:
