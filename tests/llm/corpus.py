@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     "  Two  words  ",
     "line\r\nbreaks\n\nand\ttabs\n",
-    "no break  em\u0085space ▁marker▁ ▁▁",
-    "İSTANBUL Straße ÀÉ ﬁ 漢字かな 🙂🙂 é",
+    "no\u00a0break \u2003em\u0085space ▁marker▁ ▁▁",
+    "İSTANBUL Straße ÀÉ ﬁ 漢字かな 🙂🙂 e\u0301",
     "nul\x00byte <s> </s> <unk> <|endoftext|> it's 'll 12345",
     " " * 40 + "x" * 300 + " " * 19,
 ]

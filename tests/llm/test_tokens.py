@@ -25,7 +25,7 @@ from millwright.llm.token_files import read_token_files, write_token_files
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-SPACINGS = ["".join(parts) for parts in itertools.product([" ", "\n", "a", "é", "×", ".", "▁", " "], repeat=4)]
+SPACINGS = ["".join(parts) for parts in itertools.product([" ", "\n", "a", "é", "×", ".", "▁", "\u00a0"], repeat=4)]
 ROWS = [*enumerate([*ODD_TEXTS, *SPACINGS, prose(1, 50), prose(2, 60_000)]), (None, "no id"), (4, "one"), (4, "other")]
 
 
