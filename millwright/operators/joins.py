@@ -13,8 +13,8 @@ from millwright.session import parallelism
 SALTS_PER_TASK = 8
 STREAM_SALTS = 32
 
-# A sketch of fixed size with the estimated counts of the hundred most frequent keys.
-FREQUENT_KEYS = "approx_top_k(key, 100)"
+# A sketch of fixed size with the estimated counts of the thousand most frequent keys.
+FREQUENT_KEYS = "approx_top_k(key, 1000)"
 
 
 def lookup(

@@ -49,12 +49,12 @@ class Series:
     descending: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Series":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS) -> "Series":
         """Slice `rows`, whose `key` is an integer or text column.
 
         The rows are counted and sampled here and read again later, so they should be stored or staged.
         """
-        cuts = _sample_cuts(rows.select(key, *order), key, order)
+        cuts = _sample_cuts(rows.select(key, *order), key, order, min_slice_rows)
         if not cuts:
             return cls(rows, key, tuple(order))
         keys = {cut.get(key) for cut in cuts}
@@ -158,14 +158,14 @@ def _over_earlier(aggregate: Callable[[str], Column], names: Iterable[str], slic
     return slices.with_columns(**{name: aggregate(name).over(slices.before) for name in names})
 
 
-def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
+def _sample_cuts(positions: DataFrame, key: str, order: Sequence[str], min_slice_rows: int) -> list[dict]:
     """The positions at which a new slice begins, in ascending order. Light keys get none.
 
     A heavy key's first cut names only the key. Nulls sort first, so it lies before all of the key's rows.
     """
     spark = positions.sparkSession
     row_count, slices = positions.count(), min(parallelism(spark) * SLICES_PER_TASK, MAX_SLICES)
-    slice_rows = max(math.ceil(row_count / slices), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+    slice_rows = max(math.ceil(row_count / slices), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows))))
     if row_count <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)

@@ -32,6 +32,9 @@ from millwright.sources.replay import plan_loads
 from millwright.sources.scratch import stage_and_measure
 from millwright.sources.tables import Batch, Partitioning, Table
 
+HEALTH_LOAD = "health_load"
+DAILY_LOAD = "daily_load"
+
 
 def apply_health_load(
     lake: Lake, machines: DataFrame, facts: Mapping[Feed, DataFrame], load: int, anew: bool = False
@@ -41,7 +44,7 @@ def apply_health_load(
     The totals are published before the load's ids are marked as seen. If the job stops between
     the two, applying the load again skips the totals and completes the rest.
     """
-    batch = Batch("health_load", load)
+    batch = Batch(HEALTH_LOAD, load)
     totals, snapshot = lake.table("state", "health_totals"), gold_table(lake, "machine_health")
     if snapshot.has_applied(batch):
         return
@@ -85,7 +88,7 @@ def add_to_daily_table(
 
     `added_readings` counts those received from the day `late_from` on.
     """
-    table, batch = daily_sensor_table(lake), Batch("daily_load", load)
+    table, batch = daily_sensor_table(lake), Batch(DAILY_LOAD, load)
     if table.has_applied(batch):
         return
     keys = ["machine_id", "day"]
@@ -129,7 +132,8 @@ def machine_health_incremental(
     """Build the health snapshot load by load, split by day of arrival, and return the final one."""
     fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
     arrivals = stack(fleet.raw(feed).select("received_at") for feed in FACT_FEEDS)
-    for load in plan_loads(lake.table("state", "health_loads"), arrivals, load_starts):
+    applied = gold_table(lake, "machine_health").batches().get(HEALTH_LOAD, -1)
+    for load in plan_loads(lake.table("state", "health_loads"), applied, arrivals, load_starts):
         facts = {feed: load.select(fleet.raw(feed)) for feed in FACT_FEEDS}
         apply_health_load(lake, fleet.machines, facts, load.number, anew=load.after is None)
     return gold_table(lake, "machine_health").read()
@@ -141,7 +145,8 @@ def sensor_daily_backfill(
     """Build the daily sensor table from what arrived before `cutoff`, backfill the rest and read it back."""
     fleet, lake = Fleet(spark, folder), lake or Lake.temporary(spark)
     readings = fleet.rescannable(fleet.readings.drop("reading_id"))
-    for load in plan_loads(lake.table("state", "daily_loads"), readings, [cutoff]):
+    applied = daily_sensor_table(lake).batches().get(DAILY_LOAD, -1)
+    for load in plan_loads(lake.table("state", "daily_loads"), applied, readings, [cutoff]):
         add_to_daily_table(lake, load.select(readings), load.number, cutoff, anew=load.after is None)
     counts = ["readings", "added_readings", "flagged"]
     return daily_sensor_table(lake).read().select("machine_id", "day", *counts, *channel_means(CHANNELS))

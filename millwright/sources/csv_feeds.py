@@ -22,6 +22,9 @@ from millwright.sources.scratch import stage
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
+# Joining lines costs so little that slicing pays only from about this many.
+MIN_SLICE_LINES = 200_000
+
 
 class UnreadableFeed(ValueError):
     """A feed's files do not name its declared columns."""
@@ -72,8 +75,7 @@ class CsvSource:
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Lay rows out as this feed, in a form that `read` gives back unchanged but for empty text."""
-        times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-        rows.write.csv(self._path(feed), header=True, quoteAll=True, timestampFormat=times, **_DIALECT)
+        rows.write.csv(self._path(feed), header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
 
     def _parsed(self, records: DataFrame, names: list[str], feed: Feed) -> DataFrame:
         declared = feed.raw.names if self.stamped else feed.source_columns
@@ -124,13 +126,15 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     lines = stage(lines.withColumns({"from_outside": from_outside, "from_inside": from_inside}))
     swap = F.expr("int(from_outside AND NOT from_inside)")
     numbered = (
-        Series.of(lines, "file", ["split", "line"])
+        Series.of(lines, "file", ["split", "line"], MIN_SLICE_LINES)
         .running_sum(swaps=swap)
         .previous(last_set=F.expr("IF(from_outside = from_inside, int(from_inside) + swaps, NULL)"))
         .running_sum(record=1 - (F.zeroifnull("last_set") + F.col("swaps") - swap) % 2)
     )
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    return numbered.rows.groupBy("file", "record").agg(F.array_join(in_order["text"], "\n").alias("text"))
+    records = numbered.rows.groupBy("file", "record").agg(F.array_join(in_order["text"], "\n").alias("text"))
+    unclosed = F.raise_error(F.concat(F.lit("MALFORMED_RECORD: a quote is never closed in "), "file"))
+    return records.withColumn("text", F.when(csv_text.ends_in_quotes(text), unclosed).otherwise(text))
 
 
 def _without_return(text: Column) -> Column:

@@ -28,8 +28,8 @@ class Load(NamedTuple):
         return rows.where((after.isNull() | (F.col("received_at") > after)) & (F.col("received_at") <= until))
 
 
-def plan_loads(ledger: Table, arrivals: DataFrame, first_days: Sequence[date]) -> list[Load]:
-    """The numbered loads that bring a table up to all `arrivals`; each of `first_days` begins a new one.
+def plan_loads(ledger: Table, applied: int, arrivals: DataFrame, first_days: Sequence[date]) -> list[Load]:
+    """The loads that bring a table from load number `applied` up to all `arrivals`; `first_days` begin new ones.
 
     The ledger records the loads before they are applied, so a later call finishes them and goes on from
     where they end. If rows have meanwhile appeared among those already loaded, the table starts anew.
@@ -37,7 +37,7 @@ def plan_loads(ledger: Table, arrivals: DataFrame, first_days: Sequence[date]) -
     earlier, covered = ledger.read().first() if ledger.exists() else ([], 0)
     loads = [Load(*load) for load in earlier]
     number, reached = (loads[-1].number + 1, loads[-1].until) if loads else (0, None)
-    arrival = F.unix_micros("received_at")
+    loads, arrival = [load for load in loads if load.number > applied], F.unix_micros("received_at")
     n_rows, n_reached, latest = arrivals.agg(F.count("*"), F.count_if(arrival <= reached), F.max(arrival)).first()
     if n_reached != covered:
         logger.warning("%s covers %d rows, but %d arrived in its time: starting anew", ledger.path, covered, n_reached)

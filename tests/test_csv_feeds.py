@@ -31,11 +31,11 @@ def read(session, folder, text: str, feed=MACHINES):
 
 @pytest.mark.parametrize("ends", [("\n", "\r\n", "\r\n"), ("\r\n", "\n", "\r\n\r\n"), ("\n\n", "\n", "")])
 def test_line_ends_may_be_mixed(session, tmp_path, ends):
-    text = "".join(line + end for line, end in zip([f"﻿{HEADER}", f"1,{ROW}", f"2,{ROW}"], ends))
+    text = "".join(line + end for line, end in zip([f"\ufeff{HEADER}", f"1,{ROW}", f"2,{ROW}"], ends))
     assert_same_rows(read(session, tmp_path, text), [machine(1), machine(2)])
 
 
-@pytest.mark.parametrize("line", [" ", "1,a,b", f"M1,{ROW}", f"1,{ROW},extra"])
+@pytest.mark.parametrize("line", [" ", "1,a,b", f"M1,{ROW}", f"1,{ROW},extra", '1,a,b,c,"d\n3,a,b,c,d'])
 def test_a_malformed_row_fails_the_read(session, tmp_path, line):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read(session, tmp_path, f"{HEADER}\n2,{ROW}\n{line}\n").collect()
