@@ -3,8 +3,11 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "é", "ßen", "ñu", "bra", "dor", "quin"]
 COMMON_WORDS = ["the", "of", "and", "to", "in", "is"]
@@ -46,5 +49,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in three partitions, with extra columns whose names clash with the operators' own."""
-    table = spark.createDataFrame(list(rows), schema).coalesce(3)
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    table = spark.createDataFrame(table).coalesce(3)
     return table.withColumns({name: F.lit(name) for name in CLASHING_COLUMNS if name not in table.columns})
