@@ -1,6 +1,6 @@
-"""Writing and reading uncompressed WARC archives (ISO 28500) through Spark's own file sources.
+"""Writing and reading WARC archives (ISO 28500) through Spark's own file sources.
 
-The reader splits files of any size among tasks. Each task cuts its bytes into *fragments* at every
+The reader splits plain files of any size among tasks. Each task cuts its bytes into *fragments* at every
 line that starts with the magic, and emits where each fragment's header says the next record starts.
 Only fragments on the chain from the start of the file are records; the others are parts of a payload.
 """
@@ -63,10 +63,13 @@ def read_warc(spark: SparkSession, path: str, stop_at_damage: bool = False) -> D
 
     The payload is the bytes of the block, after the HTTP header if it has one. A file whose chain breaks
     raises `DamagedArchive`, or with `stop_at_damage` gives its records up to the break. Empty files give none.
+
+    Files named `*.gz` are unpacked, whether compressed whole or record by record as crawlers do. Such a file
+    is streamed by one task, and its offsets count unpacked bytes.
     """
     fragments = spark.read.text(path, lineSep=DELIMITER).selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_size",
+        "if(endswith(_metadata.file_name, '.gz'), NULL, _metadata.file_size) AS file_size",
         "_metadata.file_block_start AS split",
         f"octet_length(value) + {len(DELIMITER)}L AS size",
         "binary(value) AS data",
@@ -128,17 +131,20 @@ def _verify(fragments: DataFrame, stop_at_damage: bool) -> tuple[DataFrame, Data
     """The offset of each split, and the fragments that are not a whole record, with the `record` they belong to."""
     head = F.col("head")
     claimed = F.octet_length(head) + _content_length(head) + 2 * len(BLANK_LINE) + len(MAGIC)
-    claims = fragments.withColumn("head", _head(F.col("data"))).select(
+    # Where a block starts with the magic, the delimiter has taken the last line feed of the header before it.
+    claims = fragments.withColumn("head", _head(F.concat("data", F.lit(b"\n")))).select(
         "file", "file_size", "split", "size", claimed.alias("claimed"), head.startswith(MAGIC).alias("has_magic")
     )
     earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     with workspace(fragments.sparkSession) as work:
         claims = work.stage(_located(claims))
         base = F.coalesce(F.sum(F.sum("size")).over(earlier_splits), F.lit(0)) - len(MAGIC)
-        splits = stage(claims.groupBy("file", "split").agg(base.alias("base")))
+        # A compressed file is a single split, whose fragments tell its unpacked size.
+        end = F.coalesce(F.max("file_size"), F.sum("size") - len(DELIMITER))
+        splits = stage(claims.groupBy("file", "split").agg(base.alias("base"), end.alias("file_end")))
         candidates = claims.join(splits, ["file", "split"]).withColumn("at", _offset())
         candidates = candidates.selectExpr(
-            *["file", "split", "at", "least(base + local + size, file_size) - at AS size"],
+            *["file", "split", "at", "least(base + local + size, file_end) - at AS size"],
             "if(at > 0 OR has_magic, base + local + claimed, NULL) AS successor",
         )
         marked = mark_reachable(work, candidates)

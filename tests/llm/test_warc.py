@@ -1,5 +1,8 @@
+import gzip
 import hashlib
+import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -67,6 +70,33 @@ def test_a_broken_chain_is_an_error_unless_reading_may_stop_there(spark, tmp_pat
     assert_same_rows(read_warc(spark, str(tmp_path), stop_at_damage=True).select("payload"), [(binary,)])
 
 
+def test_compressed_archives_read_like_plain_ones(small_splits, tmp_path):
+    # Made-up payloads; the second one imitates records.
+    payloads = [b"first", record(b"inner") * 3, prose(1, 3000).encode(), b""]
+    records = list(map(record, payloads))
+    files = {
+        "plain.warc": b"".join(records),
+        "whole.warc.gz": gzip.compress(b"".join(records)),
+        "by_record.warc.gz": b"".join(map(gzip.compress, records)),
+    }
+    for name, content in {**files, "empty.warc.gz": gzip.compress(b"")}.items():
+        (tmp_path / name).write_bytes(content)
+    located = list(zip(accumulate(map(len, records), initial=0), payloads))
+    found = read_warc(small_splits, str(tmp_path)).selectExpr("substring_index(file, '/', -1)", "offset", "payload")
+    assert_same_rows(found, [(name, *row) for name in files for row in located])
+
+
+def test_any_mix_of_magic_line_ends_and_headers_stays_inside_its_block(small_splits, tmp_path):
+    # Made-up payloads of the parts that a reader could mistake for the bounds of a record.
+    parts = [b"WARC/1.", b"\r\n", b"\n", b"\r", b"\xff", b"Content-Length: 4", record(b""), record(b"x")[:-4]]
+    chance = random.Random(0)
+    payloads = [b"".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(400)]
+    records = list(map(record, payloads))
+    (tmp_path / "mixed.warc").write_bytes(b"".join(records))
+    found = read_warc(small_splits, str(tmp_path)).select("offset", "payload")
+    assert_same_rows(found, list(zip(accumulate(map(len, records), initial=0), payloads)))
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), f"{tmp_path}/out")
     assert payload_index(read_warc(spark, f"{tmp_path}/out")).count() == 0
