@@ -59,8 +59,8 @@ def quality_report(
     limits of the nearest language profile, so a wrong language tag does no harm. Profiles are counted over
     all `trusted` documents, by default `docs`, that pass the base rules.
 
-    A null text has no words and fails. A null `lang` is judged like any other; a named language with too
-    little text for a profile is held to the base rules only. Every row gets its own verdict, whatever its
+    A null text has no words and fails. A null or absent `lang` is judged like any other; a named language with
+    too little text for a profile is held to the base rules only. Every row gets its own verdict, whatever its
     id, and no rows give none. Equally common words are ranked by spelling. Other columns are ignored.
     """
     return docs.select("doc_id", _verdict(docs, rules, trusted).alias("verdict")).select("doc_id", "verdict.*")
@@ -77,9 +77,10 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     """Per language: `lang`, `n_words`, the counts of its most common `words`, and its `classes` per mille.
 
     A class's share is the median over the documents, which junk among them hardly moves. All documents
-    are counted; only the summaries of the `max_languages` largest languages are collected.
+    are counted, and only the profiles are collected. More than `max_languages` of them are refused with a
+    `ValueError`, since a language left without its profile would pass unexamined.
     """
-    texts = docs.select(or_empty("text").alias("text"), or_empty("lang").alias("lang"))
+    texts = docs.select(or_empty("text").alias("text"), F.coalesce(_language(docs), F.lit("")).alias("lang"))
     counts = texts.mapInArrow(partial(_count, rules), "lang string, kind string, item string, uses long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "item"))
 
@@ -95,7 +96,10 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         profiles = totals.where(F.col("n_words") >= rules.min_profile_words)
         profiles = profiles.join(mapped(common, "item", "uses", "words"), "lang")
         profiles = profiles.join(mapped(medians, "kind", "share", "classes"), "lang")
-        return [row.asDict() for row in profiles.orderBy(F.desc("n_words"), "lang").take(rules.max_languages)]
+        rows = profiles.orderBy(F.desc("n_words"), "lang").take(rules.max_languages + 1)
+    if len(rows) > rules.max_languages:
+        raise ValueError(f"more than {rules.max_languages} languages need a profile; raise max_languages")
+    return [row.asDict() for row in rows]
 
 
 def jensen_shannon(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -118,7 +122,11 @@ def _verdict(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) ->
             parts = slices([pa.record_batch(list(columns), ["text", "lang"])], "text")
             yield pa.concat_batches([_judge(part, classes, profiles, rules) for part in parts]).to_struct_array()
 
-    return judge(or_empty("text"), F.col("lang").cast("string"))
+    return judge(or_empty("text"), _language(docs))
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)).cast("string")
 
 
 def _judge(batch: pa.RecordBatch, classes: np.ndarray, profiles: list[dict], rules: QualityRules) -> pa.RecordBatch:

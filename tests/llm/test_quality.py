@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from millwright.llm.quality import drop_low_quality, jensen_shannon, quality_report
+from millwright.llm.quality import QualityRules, drop_low_quality, jensen_shannon, language_profiles, quality_report
 from millwright.llm.queries import quality_verdicts, read_table
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -43,6 +43,20 @@ def test_divergent_texts_go_and_unknown_languages_stay(spark):
     assert_same_rows(kept.select("doc_id", "text", "lang"), good)
 
 
+def test_documents_need_no_language_column(spark):
+    # The last text is made-up shouting.
+    good = [(seed, prose(seed, 200)) for seed in range(30)]
+    kept = drop_low_quality(documents(spark, [*good, (30, prose(30, 200).upper())]))
+    assert_same_rows(kept.select("doc_id", "text"), good)
+
+
+def test_no_language_silently_loses_its_profile(spark):
+    docs = documents(spark, [(seed, prose(seed, 1200), f"x{seed}") for seed in range(3)], DOCUMENTS)
+    assert len(language_profiles(docs, QualityRules(max_languages=3))) == 3
+    with pytest.raises(ValueError, match="max_languages"):
+        quality_report(docs, QualityRules(max_languages=2))
+
+
 def test_verdicts_agree_with_labels_that_the_profiles_never_saw(spark, medium_fleet):
     judged = quality_verdicts(spark, medium_fleet).join(read_table(spark, medium_fleet, "labels"), "doc_id")
     shares = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
