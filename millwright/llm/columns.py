@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share."""
 
+import json
 import string
 
 from pyspark.sql import Column
@@ -17,6 +18,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested literal in one piece; the optimiser folds it."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def fingerprint(content: Column | str) -> Column:
     """128 bits of SHA-256, which stand for the content wherever only equality matters."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))

@@ -6,7 +6,6 @@ higher priority wins; at equal priority one that contains the other does, and th
 """
 
 import csv
-import json
 from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -14,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import ascii_lower, or_empty
+from millwright.llm.columns import ascii_lower, constant, or_empty
 
 # Kinds of evidence in ascending priority, with the confidence that each gives. A denial only suppresses.
 CONFIDENCE = {"base": 0.4, "mention": 0.5, "name": 0.7, "version": 0.9, "wording": 0.95, "tag": 1.0, "denial": 0.0}
@@ -59,7 +58,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """
     rules = read_rules() if rules is None else rules
     rows = docs.select("doc_id", _words(or_empty("text")).alias("words"))
-    keywords = _constant(sorted({rule.keyword for rule in rules}), "array<string>")
+    keywords = constant(sorted({rule.keyword for rule in rules}), "array<string>")
     rows = rows.withColumn("keywords", F.array_intersect("words", keywords))
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     rows = rows.withColumn("spaced", F.when(F.size("keywords") > 0, spaced))
@@ -100,7 +99,7 @@ def _matching(rules: Sequence[Rule]) -> Column:
         }
         for rank, rule in enumerate(rules)
     ]
-    considered = F.when(F.size("keywords") > 0, _constant(table, f"array<{RULE_TYPE}>")).otherwise(F.array())
+    considered = F.when(F.size("keywords") > 0, constant(table, f"array<{RULE_TYPE}>")).otherwise(F.array())
     return F.filter(
         considered,
         lambda rule: F.array_contains("keywords", rule["keyword"]) & F.regexp_like("spaced", rule["pattern"]),
@@ -136,10 +135,5 @@ def _survives(one: Column, index: Column) -> Column:
     return one["label"].isNotNull() & ~F.exists(nearby, beats)
 
 
-def _constant(value: list, data_type: str) -> Column:
-    """A nested literal in one piece; the optimiser folds it."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import ascii_lower, or_empty
+from millwright.llm.columns import ascii_lower, constant, or_empty
 from millwright.sources.scratch import briefly_staged, stage
 
 # Words in a host name that usually mark gambling, adult, pharmacy, advertising or spam sites.
@@ -41,19 +41,18 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, bloc
 
     `rules` maps a host and path prefix, such as "example.org/es/", to "allow" or "block". A rule fits its
     host and all subdomains. The longest fitting rule decides, of equally long ones that with the longer
-    host; without one, the model does.
+    host; without one, the model does. A rule without "/" covers its whole host, and the case of a rule's
+    host does not matter. Any other verdict is a `ValueError`.
 
     A null url, or one without "://", has an empty host and path and is left to the model. Urls of any
     length are read whole. Every row gets its own verdict, whatever its id, and no rows give none.
     Other columns are ignored.
     """
-    rule, verdict = F.lit(None).cast("string"), F.when(F.col("score") > block_above, "block").otherwise("allow")
-    for name in sorted(rules, key=lambda name: (len(name), name.index("/"))):
-        host, path = name[: name.index("/")], name[name.index("/") :]
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
-        rule, verdict = F.when(fits, name).otherwise(rule), F.when(fits, rules[name]).otherwise(verdict)
-    scored = model.score(_with_parts(pages.select("page_id", "url")))
-    return scored.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "score")
+    if unknown := set(rules.values()) - {"allow", "block"}:
+        raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
+    scored = model.score(_with_parts(pages.select("page_id", "url"))).withColumn("deciding", _deciding_rule(rules))
+    verdict = F.coalesce("deciding.verdict", F.when(F.col("score") > block_above, "block").otherwise("allow"))
+    return scored.select("page_id", "host", "path", "deciding.rule", verdict.alias("verdict"), "score")
 
 
 def label_by_terms(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFrame:
@@ -82,6 +81,19 @@ def train_url_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS, n_trees:
         return UrlModel(block_rate, statistics, booster.fit(training))
 
 
+def _deciding_rule(rules: Mapping[str, str]) -> Column:
+    """The `rule` and `verdict` that fit `host` and `path` best. The rules are one constant, so the plan stays flat."""
+    table = []
+    for name, verdict in rules.items():
+        host, slash, path = name.partition("/")
+        suffix = f".{host}".encode().lower().decode()
+        table.append({"rule": name, "verdict": verdict, "suffix": suffix, "prefix": slash + path})
+    table.sort(key=lambda entry: (-len(entry["rule"]), -len(entry["suffix"]), entry["rule"]))
+    listed = constant(table, "array<struct<rule:string, verdict:string, suffix:string, prefix:string>>")
+    host, path = F.concat(F.lit("."), "host"), F.col("path")
+    return F.get(F.filter(listed, lambda entry: host.endswith(entry["suffix"]) & path.startswith(entry["prefix"])), 0)
+
+
 def _with_parts(urls: DataFrame) -> DataFrame:
     url = or_empty("url")
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))

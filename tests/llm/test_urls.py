@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from millwright.llm.queries import URL_RULES, url_verdicts
 from millwright.llm.urls import UrlModel, judge_urls, label_by_terms, train_url_model
 from tests.comparing import as_tuples, assert_same_rows
@@ -26,6 +28,24 @@ def test_parts_and_the_longest_rule(spark):
     assert_same_rows(judge_urls(pages, URL_RULES, UrlModel(0.0)).drop("score"), expected)
 
 
+def test_a_long_block_list_with_bare_and_capitalised_hosts(spark):
+    rules = {f"Site{number}.example": "block" for number in range(5000)} | {"site7.example/open": "allow"}
+    cases = {
+        "http://site7.example": ("Site7.example", "block"),
+        "http://a.SITE7.example/open/1": ("site7.example/open", "allow"),
+        "http://site4999.example/open": ("Site4999.example", "block"),
+        "http://mysite7.example/": (None, "allow"),
+    }
+    judged = judge_urls(documents(spark, enumerate(cases), PAGES), rules, UrlModel(0.0))
+    expected = [(page_id, *result) for page_id, result in enumerate(cases.values())]
+    assert_same_rows(judged.select("page_id", "rule", "verdict"), expected)
+
+
+def test_a_misspelt_verdict_is_refused(spark):
+    with pytest.raises(ValueError, match="blok"):
+        judge_urls(documents(spark, [], PAGES), {"example.org/": "blok"}, UrlModel(0.0))
+
+
 def test_trees_generalise_to_held_out_urls(spark):
     # Made-up addresses: readable articles, and generated hosts with tracking parameters.
     def example(seed: int) -> tuple[str, bool]:
