@@ -23,6 +23,15 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once_per_row(value: Column) -> Column:
+    """`value`, stored in its row together with the other columns before an explode multiplies that row.
+
+    Generated code computes a column where it is first used, so after an explode once per element, which is
+    quadratic for a column that reads a whole text. A higher-order function ends the generated stage instead.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def fingerprint(content: Column | str) -> Column:
     """128 bits of SHA-256, which stand for the content wherever only equality matters."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))

@@ -12,13 +12,15 @@ blocks that pass are emitted. No match is lost by this. Everything here is built
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import document_key, fingerprint
+from millwright.llm.columns import document_key, fingerprint, once_per_row
 from millwright.llm.workspace import Workspace, workspace
 from millwright.sources.scratch import stage
 
 MAX_EDITS = 1
 MIN_CHARS = 20
 COARSE_BLOCKS = 4
+MAX_BLOCKS = 64
+LONGEST_BLOCK = 256
 # Blocks are laid out on lengths rounded down to this step, so most lines need only one layout.
 LENGTH_STEP = 8
 
@@ -44,7 +46,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
 
 def _deduped(docs: DataFrame, min_chars: int) -> DataFrame:
-    removals = _removals(docs.select(document_key().alias("doc"), "text"), min_chars)
+    removals = _removals(docs.select(once_per_row(document_key()).alias("doc"), "text"), min_chars)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).join(removals, "doc", "left")
     lines, removed = F.col("lines"), F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -77,35 +79,69 @@ def _suspects(work: Workspace, distinct: DataFrame, texts: DataFrame) -> DataFra
     outlines = distinct.select("first", F.explode("outlines").alias("outline"))
     shared = work.summarise(outlines, "outline", larger_than=1).attach(outlines, "first")
     wanted = shared.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_set("first.number").alias("numbers"))
-    found = texts.join(work.stage(wanted), "doc").select("doc", "numbers", F.split("text", "\n").alias("lines"))
+    found = texts.join(work.stage(wanted), "doc").withColumn("lines", once_per_row(F.split("text", "\n")))
     found = found.withColumn("number", F.explode("numbers"))
     return work.stage(found.selectExpr("struct(doc, number) AS place", "lines[number] AS line").distinct())
 
 
 def _near_repeats(work: Workspace, suspects: DataFrame) -> DataFrame:
     """Places of the suspects that are within the edit bound of an earlier one."""
-    blocks = suspects.withColumn("size", F.length("line")).select("*", F.inline(_blocks(coarse=False)))
-    inside = F.substr("line", F.col("head") + 1, F.col("size") - F.col("head") - F.col("tail"))
-    blocks = work.stage(blocks.select("place", "outline", inside.alias("inside")))
-    shared = work.stage(work.summarise(blocks, "outline", larger_than=1).attach(blocks, "place"))
-
-    variants = shared.select("place", F.explode(_variants(F.col("outline"), F.col("inside"))).alias("variant"))
+    blocks = _shared_blocks(work, suspects)
+    variants = blocks.withColumn("variant", F.explode(_variants(F.col("outline"), F.col("line"))))
     matches = work.summarise(variants, "variant", F.min("place").alias("first"), larger_than=1)
-    pairs = matches.attach(variants, "place").where("place > first").select("place", "first").distinct()
+    pairs = matches.attach(variants, "place").where("place > first").groupBy("place", "first")
+    pairs = pairs.agg(F.min(F.struct("head", "tail")).alias("block"))
     compared = pairs.join(suspects, "place").join(suspects.toDF("first", "first_line"), "first")
-    return compared.where(F.levenshtein("line", "first_line", MAX_EDITS) >= 0).select("place")
+    return compared.where(_within_edit_bound("line", "first_line", F.col("block"))).select("place")
+
+
+def _shared_blocks(work: Workspace, suspects: DataFrame) -> DataFrame:
+    """Narrow each `line` down to the short blocks whose surroundings, the `outline`, another line shares.
+
+    `head` and `tail` count the characters cut off. The blocks of a very long line are divided again,
+    each time into `MAX_BLOCKS`, so that the work stays in proportion to its length.
+    """
+    shared = suspects.withColumns(dict.fromkeys(("outline", "head", "tail"), F.lit(0)))
+    while True:
+        blocks = shared.withColumn("size", F.length("line")).withColumn("block", F.explode(_blocks(coarse=False)))
+        blocks = work.stage(
+            blocks.select(
+                "place",
+                F.xxhash64("outline", "block.outline").alias("outline"),
+                *[(F.col(end) + F.col("block")[end]).alias(end) for end in ("head", "tail")],
+                _inside("line", F.col("block")).alias("line"),
+            )
+        )
+        shared = work.summarise(blocks, "outline", larger_than=1).attach(blocks, "place")
+        shared, n_long = work.measure(shared.select(blocks.columns), F.count_if(F.length("line") > LONGEST_BLOCK))
+        if not n_long:
+            return shared
+
+
+def _within_edit_bound(one: str, other: str, block: Column) -> Column:
+    """Whether two lines are equal around a block and close enough inside it.
+
+    Equal ends do not change an edit distance, and `levenshtein` takes quadratic time even under a threshold.
+    """
+    same_head = F.left(one, block["head"]) == F.left(other, block["head"])
+    same_tail = F.right(one, block["tail"]) == F.right(other, block["tail"])
+    return F.when(same_head & same_tail, F.levenshtein(_inside(one, block), _inside(other, block), MAX_EDITS)) >= 0
+
+
+def _inside(line: str, block: Column) -> Column:
+    return F.substr(line, block["head"] + 1, F.length(line) - block["head"] - block["tail"])
 
 
 def _blocks(coarse: bool) -> Column:
     """Per block of `line`: how many characters lie before and after it, and their hash, the `outline`.
 
     A line takes the layouts of its own `size` and of one less, so it shares one with every line that
-    is one edit away. Fine blocks have about the square root of its length.
+    is one edit away. It has about as many fine blocks as each has characters, up to `MAX_BLOCKS`.
     """
     line, size = F.col("line"), F.col("size")
 
     def laid_out(length: Column) -> Column:
-        count = F.lit(COARSE_BLOCKS) if coarse else F.floor(F.sqrt(length)) + 1
+        count = F.lit(COARSE_BLOCKS) if coarse else F.least(F.floor(F.sqrt(length)) + 1, F.lit(MAX_BLOCKS))
 
         def block(index: Column) -> Column:
             head = F.floor(length.cast("long") * index / count).cast("int")

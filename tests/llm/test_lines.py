@@ -52,3 +52,12 @@ def test_odd_ids_and_emptied_documents(spark):
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(None, "mine"), *[(1, "shared\n")] * 2, (3, ""), (4, None)])
+
+
+def test_lines_of_a_million_characters_are_narrowed_down_to_their_edit(spark):
+    line = prose(2, 1000) * 170
+    middle = len(line) // 2
+    one_edit = [f"!{line}", line[:middle] + line[middle + 1 :], f"{line[:-1]}!"]
+    two_edits = f"{line[:middle]}??{line[middle:]}"
+    found = dedupe_lines(documents(spark, enumerate([line, *one_edit, two_edits])))
+    assert_same_rows(found.select("doc_id", "n_removed"), enumerate([0, 1, 1, 1, 0]))
