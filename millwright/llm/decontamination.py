@@ -10,7 +10,7 @@ expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import document_key, or_empty
+from millwright.llm.columns import document_key, once_per_row, or_empty
 from millwright.llm.workspace import workspace
 from millwright.operators.joins import lookup
 from millwright.sources.scratch import stage
@@ -94,18 +94,21 @@ def find_items(
         entries = items.select(F.explode(signature).alias("hash"), "item", sampled_share(size).alias("share"))
         index = entries.groupBy("hash").agg(F.collect_list(F.struct("item", "share")).alias("entries"))
         minima = _signatures(texts, shingle_words, sampled_share(F.lit(smallest or 1)))
-        met = join_items(minima, index, "hash").select("doc", "rank", "ceiling", F.inline("entries"))
+        met = join_items(minima, index, "hash").select("doc_id", "doc", "rank", "ceiling", F.inline("entries"))
         met = met.where(F.col("rank") < F.col("share") * F.col("ceiling"))
-        candidates = work.stage(met.groupBy("doc").agg(F.collect_set("item").alias("items")))
+        candidates = work.stage(met.select("doc_id", "doc", "item").distinct())
 
-        suspects = _with_shingles(texts.join(candidates, "doc"), shingle_words)
-        suspects = suspects.select("doc_id", "doc", "items", _spelled(F.col("shingles")).alias("shingles"))
-        pairs = suspects.withColumn("item", F.explode("items"))
-        pairs = join_items(pairs, items.select("item", "item_shingles"), "item")
-        shared, whole = F.size(F.array_intersect("shingles", "item_shingles")), F.size("item_shingles")
-        verified = pairs.where(shared >= needed(whole))
-        verified = verified.select("doc_id", "doc", "item", (shared / whole).alias("containment")).distinct()
-        return stage(verified.select("doc_id", "item.item_id", "containment", "doc"))
+        # Shingles meet one by one, so a page that quotes the whole benchmark is not read again for each item.
+        suspects = _with_shingles(texts.join(candidates, "doc", "left_semi"), shingle_words)
+        suspects = suspects.select(once_per_row(F.col("doc")).alias("doc"), "shingles")
+        held = suspects.select("doc", F.explode(_spelled(F.col("shingles"))).alias("shingle"))
+        item_shingle = F.explode("item_shingles").alias("shingle")
+        held = join_items(held, items.select(item_shingle).distinct(), "shingle")
+        wanted = join_items(candidates, items.select("item", "item_shingles"), "item")
+        wanted = wanted.select(*candidates.columns, F.size("item_shingles").alias("whole"), item_shingle)
+        shared = wanted.join(held, ["doc", "shingle"], "left_semi").groupBy(*candidates.columns, "whole").count()
+        verified = shared.where(F.col("count") >= needed(F.col("whole")))
+        return stage(verified.selectExpr("doc_id", "item.item_id", "count / whole AS containment", "doc"))
 
 
 def _signatures(texts: DataFrame, width: int, share: Column) -> DataFrame:
@@ -113,12 +116,12 @@ def _signatures(texts: DataFrame, width: int, share: Column) -> DataFrame:
 
     Hashes are uniform, so a hash's size tells its expected `rank` and no document needs sorting.
     """
-    rows = texts.select("doc", _words().alias("words")).withColumn("size", _n_shingles(width))
-    rows = rows.withColumn("ceiling", _partition_bounds(F.col("size"))[1])
+    rows = texts.select("doc_id", "doc", _words().alias("words")).withColumn("size", _n_shingles(width))
+    rows = rows.withColumn("ceiling", once_per_row(_partition_bounds(F.col("size"))[1]))
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     rows = rows.withColumn("hash", F.xxhash64(*[F.get("words", F.col("start") + step) for step in range(width)]))
     rows = rows.withColumn("rank", (F.col("hash") / 2.0**64 + 0.5) * F.col("size"))
-    return rows.where(F.col("rank") < share * F.col("ceiling")).select("doc", "ceiling", "rank", "hash")
+    return rows.where(F.col("rank") < share * F.col("ceiling")).select("doc_id", "doc", "ceiling", "rank", "hash")
 
 
 def _partition_bounds(size: Column) -> tuple[Column, Column]:

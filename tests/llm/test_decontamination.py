@@ -46,3 +46,10 @@ def test_ties_and_odd_ids(spark):
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert_same_rows(drop_contaminated(docs, documents(spark, [], ITEMS)), docs)
+
+
+def test_a_page_that_quotes_the_whole_benchmark(spark):
+    items = [prose(seed, 20) for seed in range(5000)]
+    docs = documents(spark, [(1, "\n".join(items)), (2, prose(5000, 200))])
+    report = contamination_report(docs, documents(spark, enumerate(items), ITEMS))
+    assert_same_rows(report, [(1, True, 5000, 0, 1.0), (2, False, 0, None, 0.0)])
