@@ -5,6 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import stack
+from millwright.operators.sifting import repeated_keys, sift
 from millwright.sources.scratch import briefly_staged
 from millwright.sources.tables import Batch, Table
 
@@ -12,26 +14,30 @@ from millwright.sources.tables import Batch, Table
 def upsert(table: Table, arrivals: DataFrame, key: str, survivor: Column) -> None:
     """Leave one row per key: the struct that the aggregate `survivor` makes of its stored and arriving rows.
 
-    Only stored rows whose key arrives take part. New keys are appended, and a partition is
-    rewritten only if one of its rows really changes, so a repeated batch rewrites nothing.
+    Keys are compared first, on their own. Whole rows are grouped only where a key has several, so
+    `survivor` must leave a lone row as it is. New keys are appended, and a partition is rewritten
+    only if one of its rows really changes, so a repeated batch rewrites nothing.
     """
+    arrivals = arrivals.select(arrivals.groupBy(key).agg(survivor.alias("row")).select("row.*").columns)
     if not table.exists():
         table.append(arrivals.groupBy(key).agg(survivor.alias("row")).select("row.*"))
         return
-    rivals = _having_keys(stored_near(table, arrivals, key), arrivals, [key], "left_semi")
-    changed = (
-        rivals.withColumn("_stored", F.struct(*rivals.columns))
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(survivor.alias("after"), F.first("_stored", ignorenulls=True).alias("before"))
-        .where("NOT after <=> before")
-    )
-    moves = changed.select("after", "before.*", F.isnotnull("before").alias("_replaces")).select(
-        "after.*", F.when(F.col("_replaces"), table.partitioning.value()).alias("_leaves")
-    )
-    with briefly_staged(moves, F.count("*"), F.collect_set("_leaves")) as (changes, any_changes, outdated):
-        if any_changes:
-            _rewrite(table, outdated, changes.drop("_leaves"), [key])
+    partitions, low, high = arrivals.agg(*_reach(table, key)).first()
+    if not partitions:
+        return
+    stored = _read(table, key, partitions, low, high).select(key, table.partitioning.value().alias("_home"))
+    shared = stack([_having_keys(stored, arrivals, [key], "left_semi"), repeated_keys(arrivals, key)])
+    with briefly_staged(shared, F.count("*"), F.collect_set("_home")) as (contested, any_contested, homes):
+        if not any_contested:
+            table.append(arrivals)
+            return
+        contenders, lone = sift(arrivals, contested, key)
+        rivals, _ = sift(table.read(partitions=homes), contested, key)
+        moves = _moves(table, rivals, contenders, key, survivor)
+        with briefly_staged(moves, F.count("*"), F.collect_set("_leaves")) as (changes, any_changes, outdated):
+            if any_changes or not lone.isEmpty():
+                rows = _overlaid(table, outdated, changes.drop("_leaves"), [key])
+                table.replace_partitions(outdated, rows.unionByName(lone))
 
 
 def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -41,7 +47,7 @@ def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str], batch: Ba
         return
     with briefly_staged(rows, table.partitioning.touched()) as (staged, partitions):
         if partitions:
-            _rewrite(table, partitions, staged, keys, batch)
+            table.replace_partitions(partitions, _overlaid(table, partitions, staged, keys), batch)
 
 
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -70,12 +76,29 @@ def _read(table: Table, key: str, partitions: Collection[str], low: int | None,
     return stored.where(F.col(key).between(low, high) | F.isnull(key))
 
 
-def _rewrite(
-    table: Table, partitions: Collection[str], rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
-) -> None:
-    if partitions:
-        rows = _having_keys(table.read(partitions=partitions), rows, keys, "left_anti").unionByName(rows)
-    table.replace_partitions(partitions, rows, batch)
+def _moves(table: Table, rivals: DataFrame, arrivals: DataFrame, key: str, survivor: Column) -> DataFrame:
+    """The survivors that are not stored yet. `_leaves` is the partition of the row that one replaces."""
+    changed = (
+        rivals.withColumn("_stored", F.struct(*rivals.columns))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            survivor.alias("after"),
+            F.first("_stored", ignorenulls=True).alias("before"),
+            F.bool_or(F.isnull("_stored")).alias("arrives"),
+        )
+        .where("arrives AND NOT after <=> before")
+    )
+    return changed.select("after", "before.*", F.isnotnull("before").alias("_replaces")).select(
+        "after.*", F.when(F.col("_replaces"), table.partitioning.value()).alias("_leaves")
+    )
+
+
+def _overlaid(table: Table, partitions: Collection[str], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows`, and the stored rows of those partitions that have other keys."""
+    if not partitions:
+        return rows
+    return _having_keys(table.read(partitions=partitions), rows, keys, "left_anti").unionByName(rows)
 
 
 def _having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The bronze layer: the four CSV feeds stored as delivered, with a record of where and when they came."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ def bronze_table(lake: Lake, feed: Feed) -> Table:
 
 def add_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:
     """Add the time of this load, which is one value for all rows, and the name of the file they came from."""
-    return rows.withColumns({"ingestion_timestamp": F.current_timestamp(), "source_file": F.lit(source_file)})
+    # A merge reads its batch in several jobs, each of which has a current time of its own.
+    now = F.current_timestamp() if rows.isStreaming else F.lit(datetime.now(UTC))
+    return rows.withColumns({"ingestion_timestamp": now, "source_file": F.lit(source_file)})
 
 
 def load_feed(lake: Lake, source: CsvSource, feed: Feed, batch: Batch | None = None) -> None:
