@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.fleet import SILVER_LAYOUTS, Fleet
-from millwright.operators.cleaning import COPY_ORDER, FILLS, clean
+from millwright.operators.cleaning import COPY_ORDER, FILLS, clean, standardise
 from millwright.operators.joins import stack
 from millwright.operators.picks import first_per_key
+from millwright.operators.sifting import repeated_keys, sift
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
@@ -23,14 +24,22 @@ def silver_table(lake: Lake, feed: Feed) -> Table:
 
 
 def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None = None) -> None:
-    """Replace a silver table, unless a filled column holds a null or a deduplicated id repeats."""
+    """Replace a silver table, unless a filled column holds a null or a deduplicated id repeats.
+
+    Only the rows of repeated ids are brought together by id. The others go straight to their partition.
+    """
 
     def audit(written: DataFrame) -> None:
         require_sound_rows(written, table.path, FILLS[feed], unique=feed.key if feed in COPY_ORDER else None)
 
     if feed == MACHINES and set(LANDED_ORDER) <= set(bronze.columns):
         bronze = first_per_key(bronze, [feed.key], [F.desc_nulls_last(name) for name in LANDED_ORDER])
-    table.replace(clean(bronze, feed).select(table.schema.names), batch, audit)
+    if feed in COPY_ORDER:
+        copies, lone = sift(bronze, repeated_keys(bronze, feed.key), feed.key)
+        rows = clean(copies, feed).unionByName(standardise(lone, feed))
+    else:
+        rows = clean(bronze, feed)
+    table.replace(rows.select(table.schema.names), batch, audit)
 
 
 def build_silver(lake: Lake, batch: Batch | None = None) -> None:
