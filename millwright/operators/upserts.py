@@ -20,7 +20,9 @@ def upsert(table: Table, arrivals: DataFrame, key: str, survivor: Column) -> Non
     """
     arrivals = arrivals.select(arrivals.groupBy(key).agg(survivor.alias("row")).select("row.*").columns)
     if not table.exists():
-        table.append(arrivals.groupBy(key).agg(survivor.alias("row")).select("row.*"))
+        with briefly_staged(repeated_keys(arrivals, key)) as (contested,):
+            contenders, lone = sift(arrivals, contested, key)
+            table.append(contenders.groupBy(key).agg(survivor.alias("row")).select("row.*").unionByName(lone))
         return
     partitions, low, high = arrivals.agg(*_reach(table, key)).first()
     if not partitions:

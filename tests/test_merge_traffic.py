@@ -37,3 +37,12 @@ def test_repeated_and_lone_rows_of_a_batch_share_one_load_time(spark, lake):
     merge_copies(lake, add_lineage(batch, "second"), SENSOR)
     loads = silver_table(lake, SENSOR).read().groupBy("source_file", "ingestion_timestamp").count()
     assert_same_rows(loads.drop("ingestion_timestamp"), [("first", 1), ("second", 3)])
+
+
+def test_the_first_batch_and_later_ones_shuffle_their_rows_once(spark_at_scale, tmp_path):
+    lake = Lake(spark_at_scale, str(tmp_path))
+    with traffic(lake.spark) as moved:
+        for ids in (range(10_010), range(10_000, 20_000)):
+            merge_copies(lake, add_lineage(noisy_readings(lake.spark, ids), "arriving"), SENSOR)
+    stored = silver_table(lake, SENSOR).read()
+    assert stored.count() == 20_000 and moved["shuffled"] < 1.5 * one_shuffle(stored)
