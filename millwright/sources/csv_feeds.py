@@ -20,6 +20,7 @@ from millwright.sources.scratch import stage
 
 # RFC 4180 quoting, in which a backslash is an ordinary character and spaces belong to the cell.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # Joining lines costs so little that slicing pays only from about this many.
@@ -73,9 +74,13 @@ class CsvSource:
         use_utc(spark)
         return spark.read.csv(self._path(feed), header=True, inferSchema=True, multiLine=True, **_DIALECT)
 
-    def write(self, rows: DataFrame, feed: Feed) -> None:
-        """Lay rows out as this feed, in a form that `read` gives back unchanged but for empty text."""
-        rows.write.csv(self._path(feed), header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
+    def write(self, rows: DataFrame, feed: Feed, gzipped: bool = False) -> None:
+        """Lay rows out as this feed, in a form that `read` gives back unchanged but for empty text.
+
+        Each task writes one file. A `gzipped` one is much smaller, but is also read by one task.
+        """
+        writer = rows.write.options(**_QUICK_GZIP) if gzipped else rows.write
+        writer.csv(self._path(feed), header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
 
     def _parsed(self, records: DataFrame, names: list[str], feed: Feed) -> DataFrame:
         declared = feed.raw.names if self.stamped else feed.source_columns
