@@ -22,3 +22,13 @@ def test_silver_brings_only_repeated_ids_together(spark, fleet):
         stored = silver.silver_sensor(spark, fleet.folder)
     assert moved["shuffled"] < 1.6 * one_shuffle(stored)
     assert_same_rows(stored, defined(fleet.folder, "silver_sensor"))
+
+
+def test_a_full_run_from_gzipped_feeds_shuffles_the_readings_once(spark, fleet, lake, tmp_path):
+    source = CsvSource(str(tmp_path / "feeds"))
+    for feed in FEEDS:
+        source.write(fleet.raw(feed), feed, gzipped=True)
+    with traffic(spark) as moved:
+        full_run.run_lake(lake, source)
+    stored = Fleet(spark, lake).readings
+    assert stored.count() == 20_000 and moved["shuffled"] < 1.6 * one_shuffle(stored)
