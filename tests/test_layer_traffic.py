@@ -32,3 +32,11 @@ def test_a_full_run_from_gzipped_feeds_shuffles_the_readings_once(spark, fleet,
         full_run.run_lake(lake, source)
     stored = Fleet(spark, lake).readings
     assert stored.count() == 20_000 and moved["shuffled"] < 1.6 * one_shuffle(stored)
+
+
+def test_a_publication_shuffles_the_readings_once(spark, fleet, tmp_path):
+    target = PlainLake(spark, str(tmp_path / "published"), "orc")
+    with traffic(spark) as moved:
+        publication.publish_layers(fleet, target)
+    stored = Fleet(spark, target).readings
+    assert stored.count() == 20_000 and moved["shuffled"] < 1.6 * one_shuffle(stored)
