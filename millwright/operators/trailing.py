@@ -1,14 +1,16 @@
 """Totals over a sliding period per key, in linear time and without a range join.
 
 Time is cut into blocks as long as the period. The period before any second is then a tail of the
-previous block plus a head of the current one, and both are running totals. Events are first
-reduced to one row per key and second, so a window partition has at most three rows for each
-second of a block, however many events one key has. Nothing is subtracted, so an extreme value
-spoils no period but those it lies in. The totals are joined back by key and second, with a
-crowded second salted.
+previous block plus a head of the current one, and both are running totals. Nothing is subtracted,
+so an extreme value spoils no period but those it lies in.
+
+Events pass through the windows themselves, after one shuffle by key and span of blocks. Those of a
+key that would crowd a task, and those that probes ask about, are first reduced to one row per key
+and second, so a window partition has at most three rows for each second of a block, however many
+events one key has. Their totals are joined back by key and second, with a crowded second salted.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import starmap
 from typing import NamedTuple
 
@@ -16,20 +18,27 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import lookup, stack
+from millwright.operators.spans import SPAN, crowded_keys, deal, task_sample
 
 SECOND = "second"
+BLOCKS_PER_SPAN = 4
 
 
 class Total(NamedTuple):
     """A value of each event, an aggregate that also combines its own results, and the same for just two of them.
 
     `running` takes the place of the aggregate over a window, where that needs another form.
+    `single` gives the aggregate of just one value, where that is not the value itself.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     running: Callable[[Column, WindowSpec], Column] | None = None
+    single: Callable[[Column], Column] | None = None
+
+    def of_event(self) -> Column:
+        return self.single(self.value) if self.single else self.value
 
     def over(self, values: Column, window: WindowSpec) -> Column:
         return self.running(values, window) if self.running else self.aggregate(values).over(window)
@@ -71,7 +80,13 @@ def moments_of(value: Column) -> Total:
         mean = F.coalesce(head["mean"] + shift, head["mean"], tail["mean"])
         return moments(count, mean, head["squares"] + tail["squares"] + between)
 
-    return Total(value, lambda each: moments(F.count(each), F.avg(each), F.regr_sxx(each, each)), merge, running)
+    def aggregate(each: Column) -> Column:
+        return moments(F.count(each), F.avg(each), F.regr_sxx(each, each))
+
+    def single(one: Column) -> Column:
+        return moments(one.isNotNull().cast("bigint"), one.cast("double"), F.lit(0.0))
+
+    return Total(value, aggregate, merge, running, single)
 
 
 def totals_before_events(events: DataFrame, key: str, period: int, totals: Mapping[str, Total]) -> DataFrame:
@@ -80,11 +95,23 @@ def totals_before_events(events: DataFrame, key: str, period: int, totals: Mappi
     `events` has a non-null key and the integer column SECOND. Each second is repeated one block
     later, so that head and tail meet in the same window.
     """
-    is_head = F.col("_is_head")
-    doubled = _per_second(events, key, totals).withColumn("_is_head", F.explode(F.lit([True, False])))
-    scanned = _scan(doubled, key, period, totals, shift=period, in_tails=~is_head)
+    row_count, length = events.count(), BLOCKS_PER_SPAN * period
+    crowded = crowded_keys(task_sample(events, row_count), key, F.col(SECOND), length)
+    is_crowded, is_head = F.col(key).isin(crowded), F.col("_is_head")
     merged = [total.merge(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, total in totals.items()]
-    return lookup(events, scanned.where(is_head).select(key, SECOND, *merged), [key, SECOND], F.struct("*"), "inner")
+
+    def heads(rows: DataFrame, *keys: str) -> DataFrame:
+        doubled = rows.withColumn("_is_head", F.explode(F.lit([True, False])))
+        return _scan(doubled, keys, period, totals, shift=period, in_tails=~is_head).where(is_head)
+
+    dealt = deal(events.where(~is_crowded), key, F.col(SECOND), length, period, row_count)
+    scanned = heads(dealt.withColumns({name: total.of_event() for name, total in totals.items()}), key, SPAN)
+    judged = scanned.where(F.floor(F.col("_block") / BLOCKS_PER_SPAN) == F.col(SPAN)).select(*events.columns, *merged)
+    if not crowded:
+        return judged
+    crowd = events.where(is_crowded)
+    seconds = heads(_per_second(crowd, key, totals), key).select(key, SECOND, *merged)
+    return judged.unionByName(lookup(crowd, seconds, [key, SECOND], F.struct("*"), "inner"))
 
 
 def totals_before_probes(
@@ -98,7 +125,7 @@ def totals_before_probes(
     seconds = _per_second(events, key, totals).withColumn("_is_head", F.lit(True))
     sides = {"_is_probe": F.lit(True), "_is_head": F.explode(F.lit([True, False]))}
     wanted = probes.select(key, SECOND).distinct().withColumns(sides)
-    scanned = _scan(stack([seconds, wanted]), key, period, totals, shift=-period, in_tails=is_head)
+    scanned = _scan(stack([seconds, wanted]), [key], period, totals, shift=-period, in_tails=is_head)
 
     def merged(name: str, total: Total) -> Column:
         head, tail = F.when(is_head, F.col(f"_head_{name}")), F.when(~is_head, F.col(f"_tail_{name}"))
@@ -114,11 +141,11 @@ def _per_second(events: DataFrame, key: str, totals: Mapping[str, Total]) -> Dat
 
 
 def _scan(
-    seconds: DataFrame, key: str, period: int, totals: Mapping[str, Total], shift: int, in_tails: Column
+    seconds: DataFrame, keys: Sequence[str], period: int, totals: Mapping[str, Total], shift: int, in_tails: Column
 ) -> DataFrame:
     """Move the rows that are not heads by `shift`, then total each block's heads before a row and tails from it on."""
     place = F.expr(f"IF(_is_head, {SECOND}, {SECOND} + {shift})")
-    block = Window.partitionBy(key, "_block")
+    block = Window.partitionBy(*keys, "_block")
     before = block.orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
     onwards = block.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, 0)
     scanned = seconds.withColumns({"_place": place, "_block": F.floor(place / period)})
