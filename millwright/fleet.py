@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.measures import all_present
-from millwright.operators.cleaning import clean
+from millwright.operators.cleaning import clean, standardise
 from millwright.operators.series import Series
+from millwright.operators.spans import task_sample
 from millwright.schemas import FEEDS, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed
 from millwright.settings import CHANNELS
 from millwright.sources.archive import read_feed
@@ -62,6 +63,13 @@ class Fleet:
         """A selection from a clean table that is cheap to read repeatedly: an archive's is cleaned only once."""
         return rows if self.lake else stage(rows)
 
+    def sampled_readings(self) -> tuple[DataFrame, int]:
+        """A `task_sample` of the readings, and their number. An archive's copies count, which spares a shuffle."""
+        rows = self.readings if self.lake else self.raw(SENSOR)
+        row_count = rows.count()
+        sample = task_sample(rows, row_count)
+        return sample if self.lake else standardise(sample, SENSOR), row_count
+
     def series(self, *channels: str, complete: bool = False) -> Series:
         """Each machine's dated readings in order of time, then id; if `complete`, only those with all `channels`."""
         needed = all_present("machine_id", "timestamp", *(channels if complete else ()))

@@ -7,40 +7,53 @@ from pyspark.sql import functions as F
 
 from millwright.fleet import Fleet, dated_readings
 from millwright.functions.calendar import midnight, seconds_between, slot_number
+from millwright.operators.spans import SPAN, crowded_keys, deal
 from millwright.settings import HOUR, LIMITED_CHANNELS, REPORTING_DAY
 
+CARRIES_PER_SPAN = 12
+
 
 def sensor_hourly_grid(spark: SparkSession, folder: str, carry_hours: int = 6) -> DataFrame:
     """Each machine's last known values at every full hour, carried forward for less than `carry_hours`.
 
-    Readings are first reduced to the newest values up to each full hour, so the calendar bounds
-    each machine's window. Every such hour then fills the grid up to the next one.
+    Readings are sorted once, by machine and span of hours, and the last one up to each full hour fills
+    the grid up to the next. A machine that would crowd a task is first reduced to the newest values up
+    to each full hour, so the calendar bounds its windows.
     """
 
     def newest(channel: str) -> Column:
         return F.max_by(channel, F.when(F.isnotnull(channel), F.struct("timestamp", "reading_id"))).alias(channel)
 
-    hours = (
-        dated_readings(Fleet(spark, folder).readings)
-        .groupBy("machine_id", F.ceil(F.unix_seconds("timestamp") / HOUR).alias("hour"))
-        .agg(F.max("timestamp").alias("newest"), *map(newest, LIMITED_CHANNELS))
-    )
-    in_order = Window.partitionBy("machine_id").orderBy("hour")
+    fleet, length = Fleet(spark, folder), CARRIES_PER_SPAN * carry_hours
+    hour = F.ceil(F.unix_seconds("timestamp") / HOUR)
+    readings = dated_readings(fleet.readings).select("machine_id", "timestamp", "reading_id", *LIMITED_CHANNELS)
+    sample, row_count = fleet.sampled_readings()
+    if crowded := crowded_keys(dated_readings(sample), "machine_id", hour, length):
+        is_crowded = F.col("machine_id").isin(crowded)
+        crowd = readings.where(is_crowded).groupBy("machine_id", hour.alias("hour"))
+        reduced = crowd.agg(F.max("timestamp").alias("timestamp"), *map(newest, LIMITED_CHANNELS)).drop("hour")
+        readings = readings.where(~is_crowded).unionByName(reduced, allowMissingColumns=True)
+    hours = deal(readings, "machine_id", hour, length, carry_hours - 1, row_count).withColumn("hour", hour)
+    in_order = Window.partitionBy("machine_id", SPAN).orderBy("timestamp", "reading_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     expiry = F.col("hour") + carry_hours
-    carried = {"until": F.least(F.lead("hour").over(in_order), expiry)}
+    carried = {
+        "since": F.greatest("hour", F.col(SPAN) * length),
+        "until": F.least(F.lead("hour").over(in_order), expiry, (F.col(SPAN) + 1) * length),
+    }
     for channel in LIMITED_CHANNELS:
         carried[f"last_{channel}"] = F.last(channel, ignorenulls=True).over(so_far)
         carried[f"{channel}_expiry"] = F.max(F.when(F.isnotnull(channel), expiry)).over(so_far)
     grid_time = F.timestamp_seconds(F.col("grid_hour") * HOUR)
     return (
         hours.withColumns(carried)
-        .withColumn("grid_hour", F.expr("explode(sequence(hour, until - 1))"))
+        .where("since < until")
+        .withColumn("grid_hour", F.expr("explode(sequence(since, until - 1))"))
         .select(
             "machine_id",
             grid_time.alias("grid_time"),
             *[F.expr(f"IF(grid_hour < {name}_expiry, last_{name}, NULL) AS {name}") for name in LIMITED_CHANNELS],
-            seconds_between("newest", grid_time).alias("age_seconds"),
+            seconds_between("timestamp", grid_time).alias("age_seconds"),
         )
     )
 

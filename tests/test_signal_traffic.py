@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.plans.silver import silver_sensor
-from millwright.signals import drift
+from millwright.signals import coverage, drift
 from tests.comparing import assert_same_rows, defined
 from tests.traffic import noisy_readings, one_shuffle, traffic, with_readings
 
 CHANNELS_READ = {
     drift.sensor_rolling_baseline: ["temperature"],
+    coverage.sensor_hourly_grid: ["temperature", "vibration", "pressure"],
 }
 
 
