@@ -1,9 +1,10 @@
 """Encoding with a vocabulary of the `tokenizers` library."""
 
+import codecs
+import re
 import string
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,14 @@ from millwright.llm.columns import or_empty
 VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 CUT_BEFORE = " \n.,"
+# Masks of this many bytes stay in the processor's cache.
+SCAN_BYTES = 1 << 16
+
+# Latin, Greek and Cyrillic letters after at most one space, which the byte-level pattern keeps in one piece.
+WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481]+")
+# How byte-level vocabularies spell each byte: as in Latin-1, but the invisible ones from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class WordsAndStops:
@@ -30,9 +39,7 @@ class WordsAndStops:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._definition, tokenizer = definition, tokenizers.Tokenizer.from_str(definition)
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self._is_plain = (
             tokenizer.normalizer is None
@@ -41,23 +48,45 @@ class WordsAndStops:
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or set(token.content) & set(CUT_BEFORE) for token in added)
         )
+        self._words_stay_whole = self._is_plain and not any(WORD.fullmatch(token.content) for token in added)
+
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer:
+        """Loaded on first use, as tasks that only cut do not need it."""
+        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         return texts
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        if not self._is_plain:
-            return np.empty(0, np.int64)
-        places = np.flatnonzero(reduce(or_, [data[2:-1] == byte for byte in CUT_BEFORE.encode()])) + 2
-        lead, last, byte, following = (data[places + step] for step in (-2, -1, 0, 1))
-        # The characters that start with this byte are the accented letters of Latin-1, and the signs × and ÷.
-        accented = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
-        is_cut = accented | np.where(VISIBLE[byte], ALPHANUMERIC[last], VISIBLE[last])
-        ends_line = is_cut & (byte == ord("\n")) & (VISIBLE[following] | (following == 0xC3))
-        return np.concatenate([places[is_cut], places[ends_line] + 1])
+        starts = range(0, len(data) - 3, SCAN_BYTES) if self._is_plain else ()
+        found = [_cuts_within(data[start : start + SCAN_BYTES + 3]) + start for start in starts]
+        return np.concatenate([np.empty(0, np.int64), *found])
 
     def segment(self, chunks: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+        """A single word goes straight to the tokenizer's model, since the steps before it would only spell it."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        return [
+            [token.id for token in tokenize(codecs.charmap_decode(chunk.encode(), "strict", BYTE_SPELLING)[0])]
+            if self._words_stay_whole and WORD.fullmatch(chunk)
+            else encode(chunk, add_special_tokens=False).ids
+            for chunk in chunks
+        ]
+
+
+def _cuts_within(data: np.ndarray) -> np.ndarray:
+    """The cuts that the bytes cause which have two others before them and one after."""
+    lead, last, byte, following = data[:-3], data[1:-2], data[2:-1], data[3:]
+    # The characters that start with this byte are the accented letters of Latin-1, and the signs × and ÷.
+    accented = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+    after_visible = accented | ((last > 0x20) & (last < 0x7F))
+    spaces, feeds = (np.flatnonzero(after_visible & (byte == ord(blank))) for blank in " \n")
+    ends_line = VISIBLE[following[feeds]] | (following[feeds] == 0xC3)
+    stops = np.flatnonzero((byte == ord(".")) | (byte == ord(",")))
+    return np.concatenate([spaces, feeds, feeds[ends_line] + 1, stops[accented[stops] | ALPHANUMERIC[last[stops]]]]) + 2
 
 
 def encode_byte_pairs(docs: DataFrame, tokenizer_path: str, end_id: int, table_chunks: int = TABLE_CHUNKS) -> DataFrame:
@@ -66,14 +95,14 @@ def encode_byte_pairs(docs: DataFrame, tokenizer_path: str, end_id: int, table_c
     A null or empty text has only the end id, and a long one is never truncated. Rows with null or repeated
     ids are encoded like any other, and no rows give none. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    words = docs.sparkSession.sparkContext.broadcast(WordsAndStops(Path(tokenizer_path).read_text(encoding="utf-8")))
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    table = build_chunk_table(texts, lambda: WordsAndStops(definition.value), table_chunks)
+    # Shuffling the many words that a batch has only once costs more than segmenting them in place.
+    table = build_chunk_table(texts, lambda: words.value, table_chunks, min_batch_uses=2)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordsAndStops(definition.value)
         for batch in slices(batches, "text", TEXT_SLICE_BYTES):
-            ids = encode_texts(batch["text"], words, table, [], [end_id])
+            ids = encode_texts(batch["text"], words.value, table, [], [end_id])
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
 
     return texts.mapInArrow(encode, "doc_id long, ids binary")

@@ -34,20 +34,24 @@ class Segmenter(Protocol):
         """The ids of each chunk."""
 
 
-def build_chunk_table(texts: DataFrame, open_segmenter: Callable[[], Segmenter], max_chunks: int) -> Broadcast:
+def build_chunk_table(
+    texts: DataFrame, open_segmenter: Callable[[], Segmenter], max_chunks: int, min_batch_uses: int = 1
+) -> Broadcast:
     """Count the distinct chunks of column `text`, segment each once and broadcast chunks and ids.
 
-    The table is bounded: it takes at most `max_chunks` short chunks, the most frequent ones.
-    `encode_texts` segments the others where it meets them, so the bound never changes a result.
+    The table is bounded: it takes at most `max_chunks` short chunks, the most frequent ones among those
+    that some batch of texts has `min_batch_uses` times. `encode_texts` segments the others where it
+    meets them, so neither number ever changes a result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = open_segmenter()
         for batch in filter(len, batches):
             parts = slices([batch], "text", TEXT_SLICE_BYTES)
-            parts = [pc.value_counts(_cut(part["text"], segmenter)[0]) for part in parts]
-            sums = pa.Table.from_struct_array(pa.chunked_array(parts)).group_by("values", use_threads=False)
-            yield from sums.aggregate([("counts", "sum")]).rename_columns(["chunk", "uses"]).to_batches(ROWS_PER_BATCH)
+            parts = [_uses(_cut(part["text"], segmenter)[0]) for part in parts]
+            sums = pa.concat_tables(parts).group_by("chunk", use_threads=False).aggregate([("uses", "sum")])
+            recurring = sums.filter(pc.greater_equal(sums["uses_sum"], min_batch_uses))
+            yield from recurring.rename_columns(["chunk", "uses"]).to_batches(ROWS_PER_BATCH)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = open_segmenter()
@@ -91,6 +95,11 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return from_bytes(ids.astype(ID_TYPE, copy=False), offsets.astype(np.int64) * ID_TYPE.itemsize)
 
 
+def _uses(chunks: pa.Array) -> pa.Table:
+    groups = pa.table({"chunk": chunks}).group_by("chunk", use_threads=False)
+    return groups.aggregate([([], "count_all")]).rename_columns(["chunk", "uses"])
+
+
 def _top_tiers(chunks: DataFrame, max_chunks: int) -> list[int]:
     """The most frequent of the at most 64 powers of two in frequency whose chunks fit the table together."""
     sizes = sorted(chunks.groupBy("tier").count().collect(), reverse=True)
@@ -109,6 +118,6 @@ def _cut(texts: pa.Array, segmenter: Segmenter) -> tuple[pa.Array, np.ndarray]:
 
 
 def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.Array:
-    lists = segmenter.segment(chunks.cast(pa.string()).to_pylist()) if len(chunks) else []
+    lists = segmenter.segment(chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()) if len(chunks) else []
     ids = pa.array(lists, pa.list_(pa.uint32()))
     return pack_ids(ids.values.to_numpy(), ids.offsets.to_numpy())

@@ -2,6 +2,8 @@ import hashlib
 import heapq
 import itertools
 import zlib
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwright.llm.byte_pairs import encode_byte_pairs
+from millwright.llm.byte_pairs import WordsAndStops, encode_byte_pairs
 from millwright.llm.huffman import CanonicalCode, code_lengths
 from millwright.llm.queries import (
     BYTE_PAIR_VOCABULARY,
@@ -68,6 +70,22 @@ def test_byte_pairs_equal_the_library(spark, vocabulary):
     assert_same_rows(encoded, [(doc_id, packed([*own, 2])) for (doc_id, _), own in zip(ROWS, ids)])
 
 
+def test_single_words_skip_the_splitter_and_keep_the_ids_of_the_library():
+    definition = Path(tokenizer_file(BYTE_PAIR_VOCABULARY)).read_text(encoding="utf-8")
+    tokenizer, words = tokenizers.Tokenizer.from_str(definition), WordsAndStops(definition)
+    chunks = [form.format(chr(point)) for point in range(0x500) for form in ("{}", " the{}s", "{0}{0}t")]
+    assert words.segment(chunks) == [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    words._tokenizer = Mock(wraps=tokenizer)
+    words.segment([" Grüße", "слово", " it's"])
+    words._tokenizer.encode.assert_called_once_with(" it's", add_special_tokens=False)
+
+
+def test_an_added_token_is_found_inside_a_word():
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file(BYTE_PAIR_VOCABULARY))
+    tokenizer.add_tokens(["llwri"])
+    assert WordsAndStops(tokenizer.to_str()).segment([" millwright"]) == [tokenizer.encode(" millwright").ids]
+
+
 def test_token_files_of_a_sample_corpus_are_ordered_and_small(spark, small_fleet, tmp_path):
     tokenizer, start, expected = tokenizers.Tokenizer.from_file(tokenizer_file(BYTE_PAIR_VOCABULARY)), 0, []
     for doc_id, text in sorted(as_tuples(read_table(spark, small_fleet, "documents").select("doc_id", "text"))):
