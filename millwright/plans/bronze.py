@@ -29,6 +29,8 @@ def add_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:
 def load_feed(lake: Lake, source: CsvSource, feed: Feed, batch: Batch | None = None) -> None:
     """Replace one bronze table by the feed's CSV files."""
     rows = add_lineage(source.read(lake.spark, feed), feed.file_name)
+    # This load is one job, whose time is also the arrival time of rows that have none.
+    rows = rows.withColumn("ingestion_timestamp", F.current_timestamp())
     bronze_table(lake, feed).replace(rows, batch, audit=require_files)
 
 
