@@ -13,10 +13,13 @@ from millwright.sources.csv_feeds import CsvSource
 from millwright.sources.lake import Lake
 from millwright.sources.tables import Batch, Table
 
+# One task may get a whole file to clean, however many rows the format packs into it.
+BRONZE_FILE_ROWS = 1_000_000
+
 
 def bronze_table(lake: Lake, feed: Feed) -> Table:
     """It has at least the feed's declared columns and keeps any others that are delivered."""
-    return lake.table("bronze", feed.table, schema(feed.raw, LINEAGE), widens=True)
+    return lake.table("bronze", feed.table, schema(feed.raw, LINEAGE), widens=True, file_rows=BRONZE_FILE_ROWS)
 
 
 def add_lineage(rows: DataFrame, source_file: Column | str) -> DataFrame:

@@ -1,23 +1,28 @@
 """The silver layer: typed, filled and deduplicated tables, checked before they are published."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.fleet import SILVER_LAYOUTS, Fleet
 from millwright.operators.cleaning import COPY_ORDER, FILLS, clean, standardise
-from millwright.operators.joins import stack
+from millwright.operators.joins import fits_broadcast, stack
 from millwright.operators.picks import first_per_key
 from millwright.operators.sifting import repeated_keys, sift
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
-from millwright.session import run_concurrently
+from millwright.session import run_concurrently, small_tasks
 from millwright.sources.lake import Lake
-from millwright.sources.tables import Batch, Table
+from millwright.sources.scratch import briefly_staged
+from millwright.sources.tables import Batch, Partitioning, Table
 
 # Of a machine's register rows the last landed one counts; exported rows have none of these and yield to it.
 LANDED_ORDER = ("received_at", "file_id", "line_no")
 
+# A run is what one delivered file holds of one partition. With this many rows it is worth a file of its own.
+MIN_RUN_ROWS = 2**15
+
 
 def silver_table(lake: Lake, feed: Feed) -> Table:
     return lake.table("silver", feed.table, schema(feed.clean, LINEAGE), SILVER_LAYOUTS.get(feed))
@@ -26,7 +31,8 @@ def silver_table(lake: Lake, feed: Feed) -> Table:
 def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None = None) -> None:
     """Replace a silver table, unless a filled column holds a null or a deduplicated id repeats.
 
-    Only the rows of repeated ids are brought together by id. The others go straight to their partition.
+    Only the rows of repeated ids are brought together by id. Of the others, long runs are written by
+    the task that read them, and the scattered rest is shuffled to its partitions.
     """
 
     def audit(written: DataFrame) -> None:
@@ -34,12 +40,17 @@ def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None
 
     if feed == MACHINES and set(LANDED_ORDER) <= set(bronze.columns):
         bronze = first_per_key(bronze, [feed.key], [F.desc_nulls_last(name) for name in LANDED_ORDER])
-    if feed in COPY_ORDER:
-        copies, lone = sift(bronze, repeated_keys(bronze, feed.key), feed.key)
-        rows = clean(copies, feed).unionByName(standardise(lone, feed))
-    else:
-        rows = clean(bronze, feed)
-    table.replace(rows.select(table.schema.names), batch, audit)
+    layout, columns = table.partitioning, table.schema.names
+    with small_tasks(bronze.sparkSession):
+        traced = _with_origin(bronze) if layout and not fits_broadcast(bronze) else None
+        if traced is None:
+            table.replace(stack(_clean_parts(bronze, feed)).select(columns), batch, audit)
+            return
+        with briefly_staged(_long_runs(standardise(traced, feed), layout)) as (runs,):
+            *survivors, lone = _clean_parts(traced, feed)
+            settled, scattered = sift(_with_run(lone, layout), runs, "_run")
+            gathered = layout.gather(stack(rows.select(columns) for rows in (*survivors, scattered)))
+            table.replace(settled.select(columns).unionByName(gathered), batch, audit, arranged=True)
 
 
 def build_silver(lake: Lake, batch: Batch | None = None) -> None:
@@ -111,3 +122,31 @@ def _rebuild(spark: SparkSession, folder: str, feed: Feed, lake: Lake | None) ->
     table = silver_table(lake or Lake.temporary(spark), feed)
     store_clean(table, delivered_rows(Fleet(spark, folder), feed), feed)
     return table.read().select(feed.clean.names)
+
+
+def _clean_parts(bronze: DataFrame, feed: Feed) -> list[DataFrame]:
+    """The silver rows in parts, of which the last has taken no shuffle."""
+    if feed not in COPY_ORDER:
+        return [clean(bronze, feed)]
+    copies, lone = sift(bronze, repeated_keys(bronze, feed.key), feed.key)
+    return [clean(copies, feed), standardise(lone, feed)]
+
+
+def _with_origin(rows: DataFrame) -> DataFrame | None:
+    """The rows with the `_file` and `_split` that they are read from, or None if Spark cannot name these."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        return rows.withColumns({"_file": origin["file_path"], "_split": origin["file_block_start"]})
+    except AnalysisException:
+        return None
+
+
+def _with_run(rows: DataFrame, layout: Partitioning) -> DataFrame:
+    """Two scans may split a file differently, so a run is named by its file alone."""
+    return rows.withColumn("_run", F.xxhash64("_file", F.expr(layout.rule)))
+
+
+def _long_runs(rows: DataFrame, layout: Partitioning) -> DataFrame:
+    """The runs of which the tasks that read them get MIN_RUN_ROWS rows on average."""
+    pieces = _with_run(rows, layout).groupBy("_run", "_split").count()
+    return pieces.groupBy("_run").agg(F.avg("count").alias("rows")).where(F.col("rows") >= MIN_RUN_ROWS).select("_run")

@@ -1,7 +1,11 @@
 """Spark session set-up and concurrent job submission."""
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +31,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and a reading takes ten times its stored size in memory.
+# Either size holds about a million readings, which a task sorts without spilling.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * 2**20,
+}
+
+_resizing = Lock()
+_small_task_users: Counter[SparkSession] = Counter()
+_own_task_sizes: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -44,6 +59,23 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Hold the session's tasks to SMALL_TASK_BYTES. Its own sizes return when the last such block in it ends."""
+    with _resizing:
+        if not _small_task_users[spark]:
+            _own_task_sizes[spark] = _lower_task_sizes(spark)
+        _small_task_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _resizing:
+            _small_task_users[spark] -= 1
+            if not _small_task_users[spark]:
+                del _small_task_users[spark]
+                _own_task_sizes.pop(spark).close()
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small tables do not queue behind large ones.
 
@@ -53,3 +85,20 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in started]
+
+
+def _lower_task_sizes(spark: SparkSession) -> ExitStack:
+    with ExitStack() as undo:
+        for name, most in SMALL_TASK_BYTES.items():
+            own = spark.conf.get(name, None)
+            if own is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, own)
+            spark.conf.set(name, min(most, _as_bytes(own or str(most))))
+        return undo.pop_all()
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -40,8 +40,10 @@ class Lake:
         schema: StructType | None = None,
         partitioning: Partitioning | None = None,
         widens: bool = False,
+        file_rows: int | None = None,
     ) -> Table:
-        return self.table_kind(self.spark, self.path(layer, name), self.table_format, schema, partitioning, widens)
+        path = self.path(layer, name)
+        return self.table_kind(self.spark, path, self.table_format, schema, partitioning, widens, file_rows)
 
     def open(self, layer: str, name: str) -> Table:
         """A table with the partitioning that it was last written with."""

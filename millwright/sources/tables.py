@@ -77,6 +77,11 @@ class Partitioning:
         """The rows with the partition column, which new rows and empty tables may lack."""
         return rows if self.label in rows.columns else rows.withColumn(self.label, F.expr(self.rule))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that each partition gets few files, yet a very large one is spread over many tasks."""
+        gathered = self.ensure(rows).hint("rebalance", self.label)
+        return gathered if self.label in rows.columns else gathered.drop(self.label)
+
     def value(self) -> Column:
         """A row's partition, as it is spelled in the folder's name."""
         return F.expr(f"coalesce(CAST({self.rule} AS STRING), '{NULL_PARTITION}')")
@@ -92,7 +97,10 @@ class Partitioning:
 
 @dataclass(eq=False)
 class StoredTable:
-    """Writes must match the declared `schema`, if any. A table that `widens` takes further columns too."""
+    """Writes must match the declared `schema`, if any. A table that `widens` takes further columns too.
+
+    A write begins a new file after `file_rows` rows. Rows that come `arranged` in tasks are not dealt anew.
+    """
 
     spark: SparkSession
     path: str
@@ -100,6 +108,7 @@ class StoredTable:
     schema: StructType | None = None
     partitioning: Partitioning | None = None
     widens: bool = False
+    file_rows: int | None = None
 
     def __post_init__(self) -> None:
         self._files = Folder(self.spark, self.path)
@@ -117,11 +126,11 @@ class StoredTable:
             raise SchemaMismatch(f"{self.path} is {kind} as {expected.simpleString()}, not {actual.simpleString()}")
 
     def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        options = {"maxRecordsPerFile": self.file_rows} if self.file_rows else {}
         if not self.partitioning:
-            return rows.write
+            return rows.write.options(**options)
         rows, label = self.partitioning.ensure(rows), self.partitioning.label
-        # Rebalancing gives each partition few files, yet spreads a very large one over many tasks.
-        return (rows if arranged else rows.hint("rebalance", label)).write.partitionBy(label)
+        return (rows if arranged else self.partitioning.gather(rows)).write.options(**options).partitionBy(label)
 
 
 class PlainTable(StoredTable):
@@ -139,7 +148,9 @@ class PlainTable(StoredTable):
         rows = self.partitioning.ensure(rows) if self.partitioning else rows
         return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema or []] or "*")
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None, arranged: bool = False
+    ) -> None:
         """Make `rows` the table's content. If `audit` raises, the batch does not count as complete."""
         if self.has_applied(batch):
             return
@@ -147,7 +158,7 @@ class PlainTable(StoredTable):
             raise SchemaMismatch(f"{self.path} is a versioned table")
         self._check(rows.schema, self.schema, "declared")
         options = {"format": self.table_format, "mode": "overwrite", "header": True, "partitionOverwriteMode": "static"}
-        self._writer(rows).save(self.path, **options)
+        self._writer(rows, arranged).save(self.path, **options)
         values = {_partition_of(name) for name in self._files.children("") if "=" in name}
         if self.partitioning and values <= {NULL_PARTITION}:
             # Without any partition value, readers could not infer the columns or the partition column's type.
@@ -194,9 +205,11 @@ class Table(StoredTable):
         rows = self._load(published)
         return rows if partitions is None else rows.where(self.partitioning.among(partitions))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None, arranged: bool = False
+    ) -> None:
         """Make `rows` the table's content. `audit` sees the written rows first and may raise to refuse them."""
-        self._publish(rows, None, batch, audit)
+        self._publish(rows, None, batch, audit, arranged)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._publish(rows, (), batch)

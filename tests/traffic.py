@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.schemas import SENSOR
 from millwright.settings import CHANNELS
@@ -39,6 +40,14 @@ def noisy_readings(spark: SparkSession, ids: range) -> DataFrame:
     return spark.range(ids.start, ids.stop, ids.step, 2).selectExpr(*columns, *values).select(SENSOR.raw.names)
 
 
+def busy_days(spark: SparkSession, count: int) -> DataFrame:
+    """`noisy_readings` made up for the tests, of two days. One in a hundred is days late, and a few are undated."""
+    late = "IF(reading_id % 100 = 0, 1 + reading_id % 7, 0)"
+    time = f"timestamp_seconds(1709251200 + reading_id * 172800 DIV {count} - 86400 * {late})"
+    text = F.expr(f"IF(reading_id % 1001 = 0, 'ERR', string({time}))")
+    return noisy_readings(spark, range(count)).withColumn("timestamp", text)
+
+
 def with_readings(archive: str, readings: DataFrame) -> str:
     """A new archive inside the given one, with these readings and its other tables."""
     spark, folder = readings.sparkSession, f"{archive}/larger"
