@@ -12,6 +12,28 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
 
 
+def id_blocks(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """One row per `_block` of 64 neighbouring values of an integer key; null is a block of its own.
+
+    It has the number of `_rows`, a bit for each id `_seen`, a bit for each id seen an `_odd` number of times,
+    and the `figures`. Ids issued in sequence shrink 64-fold before the shuffle, others take a row each.
+    """
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    blocks = rows.groupBy(F.shiftright(F.col(f"`{key}`"), 6).alias("_block"))
+    return blocks.agg(F.count("*").alias("_rows"), F.bit_or(bit).alias("_seen"), F.bit_xor(bit).alias("_odd"), *figures)
+
+
+def suspect_ids(rows: DataFrame, key: str) -> DataFrame:
+    """All `repeated_keys` of an integer key, found by block. An id with over two rows brings its block's others too."""
+    surplus, even = "_rows - bit_count(_seen)", "_seen ^ _odd"
+    # If the ids seen an even number of times account for a block's surplus rows, no other id there repeats.
+    suspects = F.expr(f"IF({surplus} = bit_count({even}), {even}, _seen)")
+    blocks = id_blocks(rows, key).where("_rows > coalesce(bit_count(_seen), 1)")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(suspects, place) == 1)
+    found = blocks.select("_block", F.explode_outer(places).alias("_place"))
+    return found.select(F.expr("shiftleft(_block, 6) + _place").cast(rows.schema[key].dataType).alias(key))
+
+
 def sift(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
     """Part the rows, without a shuffle, into those whose `key` may be in `wanted` and those whose key is not.
 

@@ -8,7 +8,7 @@ from millwright.fleet import SILVER_LAYOUTS, Fleet
 from millwright.operators.cleaning import COPY_ORDER, FILLS, clean, standardise
 from millwright.operators.joins import fits_broadcast, stack
 from millwright.operators.picks import first_per_key
-from millwright.operators.sifting import repeated_keys, sift
+from millwright.operators.sifting import sift, suspect_ids
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
@@ -47,8 +47,10 @@ def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None
             table.replace(stack(_clean_parts(bronze, feed)).select(columns), batch, audit)
             return
         with briefly_staged(_long_runs(standardise(traced, feed), layout)) as (runs,):
-            *survivors, lone = _clean_parts(traced, feed)
+            *survivors, lone = _clean_parts(traced.withColumn("_raw", F.struct(*feed.raw.names, *LINEAGE.names)), feed)
             settled, scattered = sift(_with_run(lone, layout), runs, "_run")
+            # Typing these few anew lets the scan that finds them parse nothing but the time.
+            scattered = standardise(scattered.select("_raw.*"), feed)
             gathered = layout.gather(stack(rows.select(columns) for rows in (*survivors, scattered)))
             table.replace(settled.select(columns).unionByName(gathered), batch, audit, arranged=True)
 
@@ -128,7 +130,7 @@ def _clean_parts(bronze: DataFrame, feed: Feed) -> list[DataFrame]:
     """The silver rows in parts, of which the last has taken no shuffle."""
     if feed not in COPY_ORDER:
         return [clean(bronze, feed)]
-    copies, lone = sift(bronze, repeated_keys(bronze, feed.key), feed.key)
+    copies, lone = sift(bronze, suspect_ids(bronze, feed.key), feed.key)
     return [clean(copies, feed), standardise(lone, feed)]
 
 

@@ -4,6 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from millwright.operators.sifting import id_blocks
 
 
 class QualityError(ValueError):
@@ -17,9 +20,15 @@ def require_files(written: DataFrame) -> None:
 
 def require_sound_rows(written: DataFrame, name: str, not_null: Iterable[str], unique: str | None = None) -> None:
     """In one pass, require that the `not_null` columns hold no null and that no `unique` value repeats."""
-    violations = [F.count_if(F.isnull(column)).alias(f"null values in {column}") for column in not_null]
-    if unique:
-        violations.append((F.count(unique) - F.count_distinct(unique)).alias(f"repeated values of {unique}"))
-    found = [f"{count} {rule}" for rule, count in written.agg(*violations).first().asDict().items() if count]
+    violations = {f"null values in {column}": F.count_if(F.isnull(column)) for column in not_null}
+    repeats = f"repeated values of {unique}"
+    if unique and isinstance(written.select(unique).schema[0].dataType, IntegralType):
+        nulls = [count.alias(f"_nulls_{place}") for place, count in enumerate(violations.values())]
+        written = id_blocks(written.withColumn("_unique", F.col(unique)), "_unique", *nulls)
+        violations = {rule: F.sum(f"_nulls_{place}") for place, rule in enumerate(violations)}
+        violations[repeats] = F.sum(F.col("_rows") - F.bit_count("_seen"))
+    elif unique:
+        violations[repeats] = F.count(unique) - F.count_distinct(unique)
+    found = [f"{count} {rule}" for rule, count in zip(violations, written.agg(*violations.values()).first()) if count]
     if found:
         raise QualityError(f"{name} has {', '.join(found)}")

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright import Fleet, Lake, PlainLake
+from millwright.operators.sifting import suspect_ids
 from millwright.plans.bronze import add_lineage, bronze_table
+from millwright.plans.publication import publish_layers
 from millwright.plans.silver import delivered_rows, silver_table, store_clean
+from millwright.quality.checks import QualityError, require_sound_rows
 from millwright.schemas import SENSOR
 from tests.comparing import assert_same_rows, defined
 from tests.traffic import busy_days, noisy_readings, one_shuffle, traffic, with_readings
@@ -38,3 +41,23 @@ def test_a_large_delivery_is_stored_in_files_that_one_task_can_clean(spark, lake
     rows = noisy_readings(spark, range(1)).withColumn("reading_id", F.expr("explode(sequence(0L, 1000000L))"))
     bronze.replace(add_lineage(rows, "large"))
     assert_same_rows(bronze.read().groupBy("_metadata.file_path").count().select("count"), [(1_000_000,), (1,)])
+
+
+def test_a_publication_shuffles_less_than_its_ids(spark_at_scale, archive, tmp_path):
+    target = PlainLake(spark_at_scale, str(tmp_path / "published"), "orc")
+    fleet = Fleet(target.spark, with_readings(archive(), busy_days(target.spark, 80_000)))
+    with traffic(target.spark) as moved:
+        publish_layers(fleet, target)
+    ids = silver_table(target, SENSOR).read().select("reading_id")
+    assert ids.count() == 80_000 and moved["shuffled"] < one_shuffle(ids)
+
+
+def test_blocks_of_ids_hide_no_repeat(spark):
+    twice, thrice, once = [None, -(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [1000], [-64, -2, 1, 62, 2**40]
+    ids = [*twice * 2, *thrice * 3, 1001, *[5000] * 4, *once]
+    rows = spark.createDataFrame([(value,) for value in ids], "id bigint")
+    assert_same_rows(suspect_ids(rows, "id"), [(value,) for value in (*twice, *thrice, 1001, 5000)])
+    for typed in (rows, rows.selectExpr("string(id) AS id")):
+        with pytest.raises(QualityError, match="^ids has 2 null values in id, 12 repeated values of id$"):
+            require_sound_rows(typed, "ids", ["id"], unique="id")
+    require_sound_rows(rows.distinct().union(rows.where("id IS NULL")), "ids", [], unique="id")
