@@ -8,7 +8,7 @@ from millwright.fleet import SILVER_LAYOUTS, Fleet
 from millwright.operators.cleaning import COPY_ORDER, FILLS, clean, standardise
 from millwright.operators.joins import fits_broadcast, stack
 from millwright.operators.picks import first_per_key
-from millwright.operators.sifting import sift, suspect_ids
+from millwright.operators.sifting import repeated_keys, sift, suspect_ids
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
@@ -130,7 +130,8 @@ def _clean_parts(bronze: DataFrame, feed: Feed) -> list[DataFrame]:
     """The silver rows in parts, of which the last has taken no shuffle."""
     if feed not in COPY_ORDER:
         return [clean(bronze, feed)]
-    copies, lone = sift(bronze, suspect_ids(bronze, feed.key), feed.key)
+    suspects, _ = sift(bronze.select(feed.key), suspect_ids(bronze, feed.key), feed.key)
+    copies, lone = sift(bronze, repeated_keys(suspects, feed.key), feed.key)
     return [clean(copies, feed), standardise(lone, feed)]
 
 
