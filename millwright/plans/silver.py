@@ -12,7 +12,7 @@ from millwright.operators.sifting import repeated_keys, sift, suspect_ids
 from millwright.plans.bronze import add_lineage, bronze_table
 from millwright.quality.checks import require_sound_rows
 from millwright.schemas import FEEDS, LINEAGE, MACHINES, MAINTENANCE, PRODUCTION, SENSOR, Feed, schema
-from millwright.session import run_concurrently, small_tasks
+from millwright.session import run_concurrently, small_tasks, with_open_files
 from millwright.sources.lake import Lake
 from millwright.sources.scratch import briefly_staged
 from millwright.sources.tables import Batch, Partitioning, Table
@@ -52,7 +52,7 @@ def store_clean(table: Table, bronze: DataFrame, feed: Feed, batch: Batch | None
             # Typing these few anew lets the scan that finds them parse nothing but the time.
             scattered = standardise(scattered.select("_raw.*"), feed)
             gathered = layout.gather(stack(rows.select(columns) for rows in (*survivors, scattered)))
-            table.replace(settled.select(columns).unionByName(gathered), batch, audit, arranged=True)
+            table.replace(with_open_files(settled.select(columns).unionByName(gathered)), batch, audit, arranged=True)
 
 
 def build_silver(lake: Lake, batch: Batch | None = None) -> None:

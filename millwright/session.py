@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from threading import Lock
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,12 +33,16 @@ RECOMMENDED_SETTINGS = {
 }
 
 # Spark sizes tasks by compressed bytes, and a reading takes ten times its stored size in memory.
-# Either size holds about a million readings, which a task sorts without spilling.
+# Either size holds about a million readings.
 SMALL_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * 2**20,
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# An open file's buffers cannot spill, so the number is modest and meant for small tasks.
+OPEN_FILES = 16
+
 _resizing = Lock()
 _small_task_users: Counter[SparkSession] = Counter()
 _own_task_sizes: dict[SparkSession, ExitStack] = {}
@@ -76,6 +81,25 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
                 _own_task_sizes.pop(spark).close()
 
 
+def with_open_files(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write that does not begin by sorting them, which may spill.
+
+    A task keeps a file open for each partition, and sorts only what is left once OPEN_FILES are open, or
+    as many as the session has set. The rows move to a copy of their session, because any other write
+    would fail if it were planned with this setting and run after its end.
+    """
+    spark, view = rows.sparkSession, f"millwright_{uuid4().hex}"
+    session = spark.newSession()
+    settings = {OPEN_FILES_SETTING: str(OPEN_FILES), **spark.conf.getAll}
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent job per item at once, so that small tables do not queue behind large ones.
 

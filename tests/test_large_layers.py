@@ -12,7 +12,7 @@ from millwright.quality.checks import QualityError, require_sound_rows
 from millwright.schemas import SENSOR
 from millwright.settings import LIMITED_CHANNELS
 from tests.comparing import assert_same_rows, defined
-from tests.traffic import busy_days, noisy_readings, one_shuffle, traffic, with_readings
+from tests.traffic import busy_days, noisy_readings, one_shuffle, short_of_memory, traffic, with_readings
 
 
 @pytest.mark.parametrize(("kind", "table_format"), [(Lake, "parquet"), (PlainLake, "orc")])
@@ -37,6 +37,18 @@ def test_days_scattered_over_many_files_still_get_one_file_each(spark_at_scale,
     assert silver.read().count() == 80_000 and len(silver.read().inputFiles()) == len(silver.partitions())
 
 
+@pytest.mark.parametrize(("days", "spills"), [(2, False), (40, True)])
+def test_a_task_sorts_its_readings_only_if_they_span_many_days(spark_at_scale, archive, tmp_path, days, spills):
+    lake, time = Lake(spark_at_scale, str(tmp_path / "lake")), f"1709251200 + 86400 * (reading_id % {days})"
+    readings = noisy_readings(lake.spark, range(8000)).coalesce(1)
+    readings = readings.withColumn("timestamp", F.expr(f"string(timestamp_seconds({time}))"))
+    fleet, silver = Fleet(lake.spark, with_readings(archive(), readings)), silver_table(lake, SENSOR)
+    with short_of_memory(lake.spark, 1000), traffic(lake.spark) as moved:
+        store_clean(silver, delivered_rows(fleet, SENSOR), SENSOR)
+    assert (moved["spilled"] > 0) == spills and len(silver.read().inputFiles()) == days
+    assert_same_rows(silver.read().select(SENSOR.clean.names), defined(fleet.folder, "silver_sensor"))
+
+
 def test_a_large_delivery_is_stored_in_files_that_one_task_can_clean(spark, lake):
     bronze = bronze_table(lake, SENSOR)
     rows = noisy_readings(spark, range(1)).withColumn("reading_id", F.expr("explode(sequence(0L, 1000000L))"))

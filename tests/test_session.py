@@ -2,7 +2,7 @@
 
 import pytest
 
-from millwright.session import SMALL_TASK_BYTES, small_tasks
+from millwright.session import OPEN_FILES_SETTING, SMALL_TASK_BYTES, small_tasks, with_open_files
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 
@@ -19,3 +19,14 @@ def test_tasks_stay_small_until_the_last_job_ends(spark, own, held):
         assert session.conf.get(SCAN) == str(held)
         raise InterruptedError
     assert [session.conf.get(name, None) for name in SMALL_TASK_BYTES] == before
+
+
+@pytest.mark.parametrize(("own", "held"), [(None, "16"), ("0", "0"), ("40", "40")])
+def test_open_files_do_not_reach_the_other_writes_of_a_session(spark, own, held):
+    session = spark.newSession()
+    session.conf.set(SCAN, "2k")
+    if own:
+        session.conf.set(OPEN_FILES_SETTING, own)
+    rows = with_open_files(session.range(3))
+    assert [rows.sparkSession.conf.get(name) for name in (OPEN_FILES_SETTING, SCAN)] == [held, "2k"]
+    assert rows.count() == 3 and session.conf.get(OPEN_FILES_SETTING, None) == own

@@ -13,7 +13,7 @@ from millwright.settings import CHANNELS
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the counter holds the bytes that it `shuffled` and those `written`."""
+    """Once the block has ended, the counter holds the bytes that it `shuffled` and `spilled`, and those `written`."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().numTotalJobs()
     yield moved
@@ -23,6 +23,18 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            moved.update(spilled=stage.diskBytesSpilled())
+
+
+@contextmanager
+def short_of_memory(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, a sort spills whenever it holds that many rows."""
+    settings, name = spark.sparkContext._jsc.sc().env().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(name, str(rows))
+    try:
+        yield
+    finally:
+        settings.remove(name)
 
 
 def one_shuffle(rows: DataFrame) -> int:
